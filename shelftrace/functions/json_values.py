@@ -19,6 +19,10 @@ _ANY_MEMBERS = "map<string, struct<>>"
 
 _EMPTY_VALUES = ("null", '""', "[]", "{}")
 
+# Spark's JSON reader is lenient unless told otherwise, and names in this column a text that it could not read in full.
+_DAMAGED = "_damaged"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
+
 
 def object_of(*leaves: str, **nested: str) -> str:
     """The shape of an object with the given variant ``leaves`` and ``nested`` shapes."""
@@ -45,6 +49,23 @@ def parse_json(text: Column, shape: str = "variant") -> Column:
     )
 
 
+def parse_large_object(text: Column, *leaves: str, **nested: str) -> Column:
+    """Some members of the one JSON object that is the whole of ``text``; null also if one has not its ``nested`` shape.
+
+    Other members are checked but never built, and the object as a whole never becomes a variant, whose size is limited.
+    The end of the text is marked as in ``parse_json``.
+    """
+    end_mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"pair": ['), text, F.lit(', {"_end": '), end_mark.cast("string"), F.lit("}]}"))
+    schema = object_of(pair=array_of(object_of(*leaves, **nested, _end="bigint")), **{_DAMAGED: "string"})
+
+    def whole_object(parsed: Column) -> Column:
+        value, mark = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        return F.when(F.isnull(parsed[_DAMAGED]) & (mark["_end"] == end_mark), value)
+
+    return let(F.from_json(wrapped, schema, _STRICT), whole_object)
+
+
 def member(value: Column, path: str, shape: str = "variant") -> Column:
     """The part of a variant at a JSON path, null if the path leads nowhere."""
     return F.try_variant_get(value, path, shape)

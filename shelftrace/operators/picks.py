@@ -15,20 +15,20 @@ from shelftrace.operators.frames import stack
 from shelftrace.operators.joins import lookup
 
 
-def _pick(choose: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_picked"))
+def _pick(choose: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    values = (name for name in rows.columns if name not in (*keys, *order))
+    picked = rows.groupBy(*keys).agg(choose(F.struct(*order, *values)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first in ``order``, which should leave no ties."""
-    return _pick(F.min_by, rows, keys, order)
+    return _pick(F.min, rows, keys, order)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in ``order``, which should leave no ties."""
-    return _pick(F.max_by, rows, keys, order)
+    return _pick(F.max, rows, keys, order)
 
 
 def side_by_side(

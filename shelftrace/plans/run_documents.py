@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.evaluation import once
 from shelftrace.functions.json_values import (
-    array_length,
     array_of,
     as_integer,
     as_number,
@@ -26,7 +25,7 @@ from shelftrace.functions.json_values import (
     member,
     non_empty_json,
     object_of,
-    parse_json,
+    parse_large_object,
 )
 from shelftrace.functions.product_fields import BOOK_BRAND
 from shelftrace.functions.times import parse_stamp, parse_time
@@ -60,17 +59,19 @@ def _time_of(value: str) -> Column:
     return parse_time(as_text(F.col(value)))
 
 
-def _documents(files: DataFrame, *leaves: str, **nested: str) -> DataFrame:
-    """Parse each run file once into ``document``, with the members that the caller asks for."""
-    shape = object_of("start_time", "all_products", *leaves, **nested)
-    listed = F.col("document.all_products")
-    entry_count = F.when(F.isnotnull("document") & F.isnull(listed), 0).otherwise(array_length(listed))
+def _documents(files: DataFrame, *leaves: str, **shapes: str) -> DataFrame:
+    """Parse each run file once into ``document``. Members that are asked for with a shape get a column of their own."""
+    parsed = parse_large_object(F.col("file_text"), "start_time", *leaves, *shapes, all_products=array_of("variant"))
+    # Only a document without entries is looked at again, to tell a missing list from a null one.
+    unlisted = F.isnotnull("document") & ~F.array_contains(F.json_object_keys("file_text"), "all_products")
+    entry_count = F.coalesce(F.array_size("document.all_products"), F.when(unlisted, 0))
     readable = F.isnotnull("entry_count")
+    shaped = {name: F.col(f"document.{name}").try_cast(shape) for name, shape in shapes.items()}
     return (
         run_files(files)
-        .withColumn("document", once(parse_json(F.col("file_text"), shape)))
-        .withColumn("entry_count", entry_count.cast("bigint"))
-        .withColumns({"readable": readable, "start_time": F.when(readable, _time_of("document.start_time"))})
+        .withColumn("document", once(parsed))
+        .withColumn("entry_count", once(entry_count.cast("bigint")))
+        .withColumns({"readable": readable, "start_time": F.when(readable, _time_of("document.start_time")), **shaped})
     )
 
 
@@ -81,6 +82,41 @@ def manifest(files: DataFrame) -> DataFrame:
     return with_row_number(inspected, BY_FILE_TIME, "load_rank").select(*naming, "load_rank", *content)
 
 
+def run_headers(files: DataFrame) -> DataFrame:
+    """What each readable file states about its run: when it ran, how fast, and how many products it got."""
+    counts = ("total_categories", "total_products", "successful_products", "failed_products")
+    measures = ("duration_seconds", "overall_speed")
+    stated = {
+        "end_time": _time_of("document.end_time"),
+        **{name: as_number(F.col(f"document.{name}")) for name in measures},
+        **{name: as_integer(F.col(f"stats.{name}")) for name in counts},
+    }
+    documents = _documents(files, "end_time", *measures, stats=object_of(*counts)).where("readable")
+    return documents.select("file_name", "start_time", *named(stated))
+
+
+def category_entries(files: DataFrame) -> DataFrame:
+    """The entries under each readable file's categories, as one list. It can restore a damaged ``all_products``.
+
+    An entry's place in that list is its ``category_pos``, then its ``entry_pos``. A product listed twice stays twice.
+    """
+    shape = array_of(object_of("category_id", products=array_of(object_of("product_id", "success"))))
+    values = {
+        **{name: F.col(name).cast("bigint") for name in ("category_pos", "entry_pos")},
+        "category_id": as_integer(F.col("category_id")),
+        "listed_id": as_text(F.col("entry.product_id")),
+        "success": is_true(F.col("entry.success")),
+    }
+    listed = F.posexplode("category.products").alias("entry_pos", "entry")
+    return (
+        _documents(files, categories=shape)
+        .where("readable")
+        .select("file_name", F.posexplode("categories").alias("category_pos", "category"))
+        .select("file_name", "category_pos", "category.category_id", listed)
+        .select("file_name", *named(values))
+    )
+
+
 def _details(name: str) -> Column:
     return F.col(f"entry.details.{name}")
 
@@ -107,7 +143,7 @@ def _reject_reason() -> Column:
 
 def _judged_entries(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     shape = object_of("product_id", "success", "category_id", "category_name", details=object_of(*fields))
-    listed = F.posexplode_outer(F.col("document.all_products").try_cast(array_of("variant")))
+    listed = F.posexplode_outer("document.all_products")
     return (
         _documents(files)
         .select("file_name", "file_time", "modified_at", "readable", "start_time", listed.alias("pos", "raw_entry"))
@@ -207,8 +243,8 @@ def run_log_rows(files: DataFrame) -> DataFrame:
     """The audit row of each readable file that tells when its run started, with the ``file_time`` that orders it."""
     counts = ("successful_products", "failed_products")
     documents = _documents(files, "end_time", stats=object_of(*counts), categories=array_of(object_of("category_id")))
-    successes, errors = (F.coalesce(as_integer(F.col(f"document.stats.{name}")), F.lit(0)) for name in counts)
-    category_ids = F.transform("document.categories", lambda category: as_integer(category["category_id"]))
+    successes, errors = (F.coalesce(as_integer(F.col(f"stats.{name}")), F.lit(0)) for name in counts)
+    category_ids = F.transform("categories", lambda category: as_integer(category["category_id"]))
     values = {
         "crawl_type": "catalog_poll",
         "start_time": F.col("start_time"),
@@ -239,9 +275,9 @@ def document_audit(files: DataFrame) -> DataFrame:
         return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
     def stated(name: str) -> Column:
-        return as_number(F.col(f"document.stats.{name}"))
+        return as_number(F.col(f"stats.{name}"))
 
-    by_category = F.transform("document.categories", lambda category: listed_ids(category["products"]))
+    by_category = F.transform("categories", lambda category: listed_ids(category["products"]))
     lists = documents.withColumn("flat", F.col("document.all_products").try_cast(entry_list)).withColumns(
         {"nested_ids": F.coalesce(F.flatten(by_category), F.array()), "flat_ids": listed_ids(F.col("flat"))}
     )

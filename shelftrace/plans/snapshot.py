@@ -12,7 +12,7 @@ from shelftrace.operators.joins import lookup
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.operators.quantiles import exact_quantiles
 from shelftrace.plans.sightings import COUNTER, PRODUCT, TIME, latest_sighting, latest_sightings, product_columns
-from shelftrace.plans.views import with_seller
+from shelftrace.plans.views import View, with_seller
 from shelftrace.schemas import SIGHTING_VALUES
 from shelftrace.scratch import checkpointed
 from shelftrace.sources.tables import Catalog
@@ -71,7 +71,7 @@ def _snapshot_columns(threshold: float | None, high_rating: float) -> list[Colum
 
 def product_snapshot(
     catalog: Catalog, bestseller_quantile: float = BESTSELLER_QUANTILE, high_rating: float = HIGH_RATING
-) -> DataFrame:
+) -> View:
     """Exactly one row per product, from its latest sighting in each history, by category and product."""
     state = product_columns(catalog.products, "name", *_PRODUCT_COLUMNS)
     for history, update_time in UPDATE_TIMES.items():
@@ -81,12 +81,12 @@ def product_snapshot(
     state = checkpointed(_describe_details(state, catalog.sellers))
 
     threshold = _bestseller_threshold(state, bestseller_quantile)
-    return state.select(*_snapshot_columns(threshold, high_rating)).orderBy("category_id", PRODUCT)
+    return View(state.select(*_snapshot_columns(threshold, high_rating)), ["category_id", PRODUCT])
 
 
 def detail_snapshot(
     catalog: Catalog, bestseller_quantile: float = BESTSELLER_QUANTILE, high_rating: float = HIGH_RATING
-) -> DataFrame:
+) -> View:
     """Each product's latest price, sales and rating sightings beside every one of its detail sightings.
 
     Ties at the latest time are all kept, so a product with ``d`` ties in each history and ``n`` detail rows gets
@@ -109,8 +109,8 @@ def detail_snapshot(
     described = _describe_details(stack([details, blanks]), catalog.sellers)
     rows = checkpointed(multiplied(lookup(described, rows, PRODUCT)))
 
-    threshold = _bestseller_threshold(rows, bestseller_quantile, "weight")
+    columns = _snapshot_columns(_bestseller_threshold(rows, bestseller_quantile, "weight"), high_rating)
     chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), "weight", F.lit(_COPIES_PER_ROW))))
-    copy_numbers = F.sequence("chunk", F.least("weight", F.col("chunk") + (_COPIES_PER_ROW - 1)))
-    ordered = chunks.orderBy("category_id", PRODUCT, "id", "chunk").withColumn("copy_no", F.explode(copy_numbers))
-    return ordered.select(*_snapshot_columns(threshold, high_rating))
+    copy_no = F.explode(F.sequence("chunk", F.least("weight", F.col("chunk") + (_COPIES_PER_ROW - 1))))
+    order = ["category_id", PRODUCT, "id", "chunk"]
+    return View(chunks, order, lambda ordered: ordered.withColumn("copy_no", copy_no).select(*columns))
