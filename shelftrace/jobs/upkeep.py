@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import sum_or_zero
-from shelftrace.functions.times import time_literal
+from shelftrace.functions.times import calendar_date, time_literal, week_start
 from shelftrace.operators.ordering import number_rows
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.plans import run_documents
+from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.scratch import checkpointed, staged
 from shelftrace.session import run_together
@@ -39,12 +40,29 @@ def validate_run_files(files: DataFrame, store: Store) -> Store:
     return store.save(**{REJECTED_ENTRIES: run_documents.rejections(run_documents.entries(files))})
 
 
-def merge_dimension(files: DataFrame, store: Store, table: str, merge: Merge, loaded_at: datetime | None = None) -> Store:
+def merge_dimension(
+    files: DataFrame, store: Store, table: str, merge: Merge, loaded_at: datetime | None = None
+) -> Store:
     """Merge the files' items into ``products`` or ``sellers`` alone, by one of the functions of ``plans.merges``."""
     items = run_documents.items(run_documents.entries(files))
     return store.save(**{table: merge(store.read(table, like=CATALOG[table]), items, loaded_at or datetime.now())})
 
 
+def append_sightings(
+    rows: DataFrame, store: Store, history: str, order: Sequence[str], loaded_at: datetime | None = None
+) -> Store:
+    """Append sightings from any source to one history. ``rows`` need all of its columns but ``id``.
+
+    Ids continue along the columns of ``order``. A sighting without a time gets ``loaded_at``, which defaults to now.
+    """
+    values = CATALOG[history].names[1:]
+    timed = rows.withColumn(TIME, F.coalesce(TIME, time_literal(loaded_at or datetime.now())))
+    numbered, added = number_rows(checkpointed(timed.select(*dict.fromkeys([*values, *order]))), order, "row_no")
+    last_id = store.last_id(history)
+    sightings = numbered.select((F.col("row_no") + last_id).alias("id"), *values).to(CATALOG[history])
+    return store.commit({history: Append(sightings, last_id=last_id + added)})
+
+
 def append_run_log(files: DataFrame, store: Store) -> Store:
     """Append an audit row for each run file that has none yet. Ids continue in the order of the files' times."""
     rows = checkpointed(run_documents.run_log_rows(_not_listed_in(files, store, RUN_LOG)))
@@ -79,3 +97,13 @@ def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, Dat
 
     repaired = run_together(store.spark, repair, HISTORIES)
     return store.save(**{history: rows.drop("copies") for history, rows in repaired.items()}), repaired
+
+
+def compact_histories(store: Store) -> Store:
+    """Rewrite the four histories, which gain a folder with every load, in order of week, product and time.
+
+    A product's sightings then lie side by side, so per-product aggregates shrink them before the shuffle, and Parquet
+    statistics let a scan skip most files when it asks for one product or one time.
+    """
+    order = (week_start(calendar_date(F.col(TIME))), PRODUCT, *TIME_ORDER)
+    return store.save(**{history: store.read(history).orderBy(*order) for history in HISTORIES})

@@ -18,6 +18,7 @@ from shelftrace.functions.numbers import parse_measure, parse_whole_number, sum_
 from shelftrace.functions.product_fields import UNKNOWN_BRAND, badge_codes, brand_or_first_author
 from shelftrace.functions.times import parse_time
 from shelftrace.operators.frames import local_rows, named, stack
+from shelftrace.operators.picks import last_per_key
 from shelftrace.schemas import EXPORTS, LONG, MEASURED_HISTORIES, SIGHTING_VALUES, TIME, columns_of_type
 from shelftrace.sources.csv_files import split_records
 
@@ -115,6 +116,11 @@ def kept(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == KEPT).drop("verdict", "fault", "record_text")
 
 
+def latest_records(cleaned: DataFrame, kind: str) -> DataFrame:
+    """One cleaned record per key: the last of the newest export. The names of one kind's exports sort by time."""
+    return last_per_key(cleaned, EXPORTS[kind].names[:1], ["file_name", "record_no"])
+
+
 def quarantined(judged: DataFrame, kind: str) -> DataFrame:
     """The quarantined records among the result of ``clean``, with their origin, fault and text."""
     rows = judged.where(F.col("verdict") == QUARANTINED).drop("verdict", *cleaned_columns(kind))

@@ -1,4 +1,4 @@
-"""How completely the catalog was polled: by section, by day and by product. Only known products count."""
+"""How completely the catalog was polled: by section, by day and by product."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from shelftrace.functions.numbers import sum_or_zero
 from shelftrace.functions.sections import SECTIONS, Section
 from shelftrace.functions.times import calendar_date
 from shelftrace.operators.frames import as_rows, stack
-from shelftrace.plans.series import OBSERVATION, SECTION, in_sections, with_slots
+from shelftrace.plans.series import OBSERVATION, SECTION, SLOT, in_sections, with_slots
 from shelftrace.plans.sightings import PRODUCT, TIME, of_known_products
 from shelftrace.scratch import checkpointed
 
@@ -28,7 +28,7 @@ def _rows_by_section(sections: Sequence[Section]) -> list[Column]:
 
 
 def section_distribution(history: DataFrame, products: DataFrame, sections: Sequence[Section] = SECTIONS) -> DataFrame:
-    """Sightings and distinct products in each section, in ``any`` of them and in ``none``."""
+    """Sightings and distinct known products in each section, in ``any`` of them and in ``none``."""
     inside, outside = F.count(SECTION).alias("inside"), F.count_if(F.isnull(SECTION)).alias("outside")
     per_product = with_slots(history, sections).groupBy(PRODUCT).agg(*_rows_by_section(sections), inside, outside)
     labels = [*(section.label for section in sections), "any", "none"]
@@ -42,7 +42,7 @@ def section_distribution(history: DataFrame, products: DataFrame, sections: Sequ
 def daily_section_coverage(
     history: DataFrame, products: DataFrame, sections: Sequence[Section] = SECTIONS
 ) -> DataFrame:
-    """Raw sightings per calendar date and section, whether the date has all sections, and how many dates do."""
+    """Known products' sightings per calendar date and section, whether the date has all sections, and how many do."""
     counts = _count_columns(sections)
     day = calendar_date(F.col(TIME)).alias("section_date")
     per_product = in_sections(history, sections).groupBy(PRODUCT, day).agg(*_rows_by_section(sections))
@@ -94,3 +94,16 @@ def observation_histogram(frequency: DataFrame, bins: int = HISTOGRAM_BINS) -> D
     counts = stack([filled, every_bin]).groupBy("bin_no").agg(sum_or_zero("product_count").alias("product_count"))
     edges = edge(F.col("bin_no") - 1).alias("bin_low"), edge(F.col("bin_no")).alias("bin_high")
     return counts.select("bin_no", *edges, "product_count").orderBy("bin_no")
+
+
+def missed_sections(history: DataFrame, sections: Sequence[Section] = SECTIONS) -> DataFrame:
+    """The sections without any sighting, from the first business date that has one to the last.
+
+    ``whole_day`` marks a date that was not polled in any section, which the daily counts do not show at all.
+    """
+    polled = checkpointed(in_sections(history.select(TIME).distinct(), sections).select(*SLOT).distinct())
+    calendar = polled.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    days = stack([polled, calendar]).groupBy("date").agg(F.collect_set(SECTION).alias("polled"))
+    missed = F.explode(F.array_except(F.lit([section.label for section in sections]), "polled"))
+    whole_day = F.array_size("polled") == 0
+    return days.select(F.col("date").alias("business_date"), missed.alias(SECTION), whole_day.alias("whole_day"))

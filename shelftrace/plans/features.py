@@ -81,6 +81,22 @@ def price_endpoints(prices: DataFrame) -> DataFrame:
     )
 
 
+def observed_endpoints(catalog: Catalog) -> DataFrame:
+    """Every product's counters and prices at the two ends of the period, before any gap is filled.
+
+    ``target_basis`` tells which counters were seen: ``both``, ``opening``, ``closing`` or ``none``. Only with both is
+    the sales target a measurement.
+    """
+    opened, closed = F.isnotnull("qty_old"), F.isnotnull("qty_new")
+    basis = F.when(opened & closed, "both").when(opened, "opening").when(closed, "closing").otherwise("none")
+    return (
+        product_columns(catalog.products)
+        .join(period_endpoints(catalog.sales, sales_period(catalog.sales)), PRODUCT, "left")
+        .join(price_endpoints(catalog.prices), PRODUCT, "left")
+        .withColumn("target_basis", basis)
+    )
+
+
 def rating_peaks(ratings: DataFrame) -> DataFrame:
     """Each product's highest review count and highest rating, which need not come from the same sighting."""
     return ratings.groupBy(PRODUCT).agg(*(F.max(name).alias(name) for name in ("review_count", "rating_average")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftrace.plans import market, panels, prices
+from shelftrace.plans import events, market, panels, prices
 from shelftrace.sources.store import scratch_store
 from shelftrace.sources.tables import Catalog
 
@@ -36,6 +36,16 @@ def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.category_price_elasticity(Catalog.open(spark, data_dir))
 
 
+def counter_falls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fall of a product's sales counter, and whether it was a glitch or a recount."""
+    return events.counter_falls(Catalog.open(spark, data_dir).sales)
+
+
+def seller_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that a product passed from one seller to another."""
+    return events.seller_changes(Catalog.open(spark, data_dir).details)
+
+
 def observation_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write price, sales, rating and seller as one table with a row per product, business date and section."""
     panel = panels.observation_panel(Catalog.open(spark, data_dir))

@@ -192,3 +192,19 @@ SELECT r.seller_id, min(rival) AS group_id, count(DISTINCT rival) AS group_selle
     count(DISTINCT product_id) AS group_products
 FROM reachable r JOIN offers o ON o.seller_id = r.rival GROUP BY 1
 """
+
+COUNTER_FALLS = f"""
+SELECT *, CASE WHEN next_counter IS NULL THEN 'open' WHEN next_counter < previous_counter THEN 'recount'
+               ELSE 'glitch' END AS kind
+FROM (SELECT product_id, read_at AS crawl_timestamp, counter, lag(counter) OVER w AS previous_counter,
+          lead(counter) OVER w AS next_counter
+      FROM {_READINGS} WINDOW w AS (PARTITION BY product_id ORDER BY read_at))
+WHERE counter < previous_counter
+"""
+
+SELLER_CHANGES = """
+SELECT *, lag(seller_id) OVER w AS previous_seller_id, lag(crawl_timestamp) OVER w AS previous_time
+FROM (SELECT product_id, crawl_timestamp, arg_min(seller_id, id) AS seller_id
+      FROM product_details WHERE crawl_timestamp IS NOT NULL AND seller_id <> 0 GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY product_id ORDER BY crawl_timestamp) QUALIFY seller_id <> previous_seller_id
+"""

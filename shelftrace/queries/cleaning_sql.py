@@ -68,6 +68,14 @@ _TYPED_HISTORIES = " UNION ALL BY NAME ".join(
 
 CLEAN_HISTORY_EXPORTS = f"SELECT * EXCLUDE (time), time AS crawl_timestamp FROM ({_TYPED_HISTORIES})"
 
+DEDUP_PRODUCTS = f"""
+SELECT * FROM (
+    SELECT file_name, record_no, {_whole("id")} AS id, name, short_description, url_key,
+        {_whole("category_id")} AS category_id, category_name, time AS created_at
+    FROM {records("products")} WHERE accepted)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, record_no DESC) = 1
+"""
+
 CLEAN_PRODUCT_DETAILS = f"""
 SELECT file_name, record_no, {_whole("id")} AS id, {_whole("product_id")} AS product_id, product_name, category_name,
     specifications, {_whole("seller_id")} AS seller_id, seller_name,

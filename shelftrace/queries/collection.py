@@ -32,6 +32,12 @@ def category_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.category_stats(stored, responses.fetch_outcomes(stored)).drop("list_order")
 
 
+def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed, fetched and failed products, duration and speed of each run, without writing its documents."""
+    stored = read_responses(spark, data_dir)
+    return responses.run_stats(stored, responses.fetch_outcomes(stored))
+
+
 def assemble_run_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's responses as run files for the loader, and return the statistics of each run."""
     return assemble_runs(read_responses(spark, data_dir), scratch_folder(spark, "raw"))

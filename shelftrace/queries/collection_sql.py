@@ -68,7 +68,7 @@ LEFT JOIN (SELECT run_id, category_id, count(*) AS listed_count, count(*) FILTER
            FROM outcomes GROUP BY 1, 2) USING (run_id, category_id)
 """
 
-ASSEMBLE_RUN_DOCUMENTS = f"""{_OUTCOMES},
+RUN_STATS = f"""{_OUTCOMES},
 spans AS (
     SELECT run_id, min(fetched_at) AS start_time, max(fetched_at) AS end_time
     FROM (SELECT run_id, fetched_at FROM listing_pages UNION ALL SELECT run_id, fetched_at FROM product_responses
@@ -76,7 +76,10 @@ spans AS (
     WHERE run_id IN (SELECT run_id FROM listing_pages) GROUP BY 1)
 SELECT run_id, start_time, end_time, (SELECT count(*) FROM categories) AS total_categories,
     count(success) AS total_products, count(*) FILTER (success) AS successful_products,
-    count(*) FILTER (NOT success) AS failed_products, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_seconds,
+    count(*) FILTER (NOT success) AS failed_products,
+    (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_seconds,
     if(duration_seconds > 0, total_products / duration_seconds, 0) AS overall_speed
 FROM spans LEFT JOIN outcomes USING (run_id) GROUP BY 1, 2, 3
 """
+
+ASSEMBLE_RUN_DOCUMENTS = RUN_STATS

@@ -11,6 +11,16 @@ from shelftrace.scratch import scratch_folder
 from shelftrace.sources.tables import Catalog
 
 
+def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and the last time of the observed period."""
+    return features.period_bounds(Catalog.open(spark, data_dir).sales)
+
+
+def period_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's opening and closing counter and its first and last price as seen, with no gap filled."""
+    return features.observed_endpoints(Catalog.open(spark, data_dir))
+
+
 def target_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the units that each product sold in the observed period, and return them with the two counters."""
     return build_target(spark, data_dir, scratch_folder(spark, "features"))

@@ -2,6 +2,20 @@
 
 from shelftrace.queries.common_sql import features, target
 
+PERIOD_BOUNDS = "SELECT min(crawl_timestamp) AS first_time, max(crawl_timestamp) AS last_time FROM sales_history"
+
+PERIOD_ENDPOINTS = f"""
+WITH period AS ({PERIOD_BOUNDS}),
+seen AS (
+    SELECT product_id,
+        max(all_time_quantity_sold) FILTER (crawl_timestamp::DATE = (SELECT first_time::DATE FROM period)) AS opening,
+        max(all_time_quantity_sold) FILTER (crawl_timestamp = (SELECT last_time FROM period)) AS closing
+    FROM sales_history GROUP BY 1)
+SELECT product_id, opening AS qty_old, closing AS qty_new, price_old, price_new,
+    if(opening IS NULL, if(closing IS NULL, 'none', 'closing'), if(closing IS NULL, 'opening', 'both')) AS target_basis
+FROM {features()} LEFT JOIN seen USING (product_id)
+"""
+
 TARGET_VARIABLE = f"SELECT product_id, name, qty_old, qty_new, quantity_sold_in_period FROM {target()}"
 
 FEATURE_TABLE = f"SELECT * FROM {features()}"

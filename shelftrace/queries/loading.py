@@ -9,7 +9,7 @@ from shelftrace.jobs import load, refresh, upkeep
 from shelftrace.plans import merges, run_documents
 from shelftrace.queries import LOADED_AT, REFRESH_AS_OF
 from shelftrace.schemas import MEASURED_HISTORIES, SIGHTING_VALUES
-from shelftrace.scratch import scratch_folder
+from shelftrace.scratch import checkpointed, scratch_folder
 from shelftrace.sources.store import Store, scratch_store
 from shelftrace.sources.tables import Catalog, read_raw_table, store_from_tables
 
@@ -36,6 +36,27 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_documents.manifest(_files(spark, data_dir))
 
 
+def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times, speed and counts that each readable run file states."""
+    return run_documents.run_headers(_files(spark, data_dir))
+
+
+def flatten_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry that can be loaded as one typed row, with its product, seller, price, sales, rating and details."""
+    return _items(spark, data_dir).drop("load_order", "followers_absent")
+
+
+def union_category_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of each run file's category lists, joined into one list."""
+    return run_documents.category_entries(_files(spark, data_dir))
+
+
+def classify_new_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, whether loading it would add a product or update one."""
+    items = checkpointed(_items(spark, data_dir).select("file_name", "item_pos", "product_id", "load_order"))
+    return merges.classify_items(items, Catalog.open(spark, data_dir).products).drop("load_order")
+
+
 def rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every entry and file that cannot be loaded, and tell why."""
     store = upkeep.validate_run_files(_files(spark, data_dir), scratch_store(spark))
@@ -100,6 +121,13 @@ def upsert_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, "sellers", merges.upsert_sellers)
 
 
+def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the items' prices to the price history alone, undated ones at the load time. Returns the new rows."""
+    before = _copy_of_store(spark, data_dir)
+    after = upkeep.append_sightings(_items(spark, data_dir), before, "price_history", ["load_order"], LOADED_AT)
+    return after.read("price_history").where(F.col("id") > before.last_id("price_history"))
+
+
 def append_crawl_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the run log, with an audit row per run file."""
     return upkeep.append_run_log(_files(spark, data_dir), scratch_store(spark)).read(upkeep.RUN_LOG)

@@ -85,6 +85,40 @@ SELECT file_name, file_time, stamp IS NOT NULL AS time_from_name, load_rank, rea
 FROM files
 """
 
+READ_RUNS = f"""{with_items()}
+SELECT file_name, start_time, {_time("$.end_time")} AS end_time,
+    {json_number("doc", "$.duration_seconds")} AS duration_seconds,
+    {json_number("doc", "$.overall_speed")} AS overall_speed,
+    {json_integer("doc", "$.stats.total_categories")} AS total_categories,
+    {json_integer("doc", "$.stats.total_products")} AS total_products,
+    {json_integer("doc", "$.stats.successful_products")} AS successful_products,
+    {json_integer("doc", "$.stats.failed_products")} AS failed_products
+FROM files WHERE readable
+"""
+
+_BADGES = f"coalesce({_non_empty('badges_v3')}, {_non_empty('badges')})"
+
+FLATTEN_ITEMS = f"""{with_items()}
+SELECT file_name, item_pos, product_id, start_time AS crawl_timestamp, category_id, category_name, name,
+    short_description, url_key, price, original_price, discount, rating_average, discount_rate, review_count,
+    quantity_sold, all_time_quantity_sold, {_non_empty("brand")} AS brand, {_BADGES} AS badges,
+    seller_id, seller_name, seller_url, {json_integer("d", f"{_SELLER}.total_follower")} AS seller_total_follower
+FROM items
+"""
+
+UNION_CATEGORY_ITEMS = f"""{with_items()},
+lists AS (
+    SELECT file_name, unnest(cs) AS c, unnest(range(len(cs))) AS category_pos
+    FROM (SELECT file_name, {json_list("doc", "$.categories")} AS cs FROM files WHERE readable)),
+listed AS (
+    SELECT file_name, c, category_pos, unnest(es) AS e, unnest(range(len(es))) AS entry_pos
+    FROM (SELECT *, {json_list("c", "$.products")} AS es FROM lists))
+SELECT file_name, category_pos, entry_pos, {json_integer("c", "$.category_id")} AS category_id,
+    {json_text("e", "$.product_id")} AS listed_id,
+    json_extract(e, '$.success')::VARCHAR IS NOT DISTINCT FROM 'true' AS success
+FROM listed
+"""
+
 REJECTED_ITEMS = f"""{with_items()}
 SELECT file_name, item_pos, listed_id, reason FROM entries WHERE reason IS NOT NULL
 UNION ALL SELECT file_name, -1, NULL, 'unreadable_file' FROM files WHERE NOT readable
@@ -117,7 +151,7 @@ GROUP BY 1, 2
 BUILD_STORE = f"""{with_items()}
 SELECT item_no AS id, product_id, start_time AS crawl_timestamp, price, original_price, discount, discount_rate,
     quantity_sold, all_time_quantity_sold, rating_average, review_count, seller_id,
-    {_non_empty("brand")} AS brand, coalesce({_non_empty("badges_v3")}, {_non_empty("badges")}) AS badges
+    {_non_empty("brand")} AS brand, {_BADGES} AS badges
 FROM items
 """
 
@@ -129,6 +163,10 @@ flagged AS (
             AND seller_id NOT IN (SELECT seller_id FROM sellers) AS has_new_seller
     FROM items)"""
 
+CLASSIFY_NEW_UPDATED = f"""{with_items()}, {_FLAGGED_ITEMS}
+SELECT file_name, item_pos, product_id, if(is_new, 'new', 'updated') AS change FROM flagged
+"""
+
 UPDATE_STORE = f"""{with_items()}, {_FLAGGED_ITEMS}
 SELECT coalesce(file_name, 'TOTAL') AS file_name,
     CASE WHEN file_name IS NULL THEN 'total' WHEN bool_and(readable) THEN 'loaded' ELSE 'unreadable' END AS status,
@@ -181,6 +219,12 @@ SELECT seller_id, seller_name, seller_url, {_counter(f"{_SELLER}.total_follower"
 FROM items WHERE seller_id <> 0 QUALIFY item_no = max(item_no) OVER (PARTITION BY seller_id)
 """
 
+APPEND_HISTORY = f"""{with_items()}
+SELECT item_no + (SELECT coalesce(max(id), 0) FROM price_history) AS id, product_id, price, original_price, discount,
+    discount_rate, coalesce(start_time, {_LOADED_AT}) AS crawl_timestamp
+FROM items
+"""
+
 APPEND_CRAWL_LOG = f"""{with_items()}
 SELECT row_number() OVER (ORDER BY load_rank) AS id, file_name, 'catalog_poll' AS crawl_type, start_time,
     {_time("$.end_time")} AS end_time,

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftrace.plans import integrity, profiling, views
+from shelftrace.plans import integrity, profiling, sightings, views
 from shelftrace.sources.tables import Catalog
 
 
@@ -25,6 +25,11 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_counts(Catalog.open(spark, data_dir).tables())
 
 
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's rows, columns, types and range of times."""
+    return profiling.table_summary(Catalog.open(spark, data_dir).tables())
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows of each table with the smallest keys, as JSON."""
     return profiling.preview_rows(Catalog.open(spark, data_dir).tables())
@@ -35,6 +40,11 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_audit(Catalog.open(spark, data_dir))
 
 
+def latest_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All price sightings at each product's latest time. Ties are what multiplies the rows of the full snapshot."""
+    return sightings.latest_sightings(Catalog.open(spark, data_dir).prices)
+
+
 def products_by_category(spark: SparkSession, data_dir: str, category_id: int | None = None) -> DataFrame:
     """The products of one category in id order; by default those of the largest."""
     products = Catalog.open(spark, data_dir).products

@@ -37,6 +37,20 @@ SELECT * EXCLUDE (min_time, max_time),
 FROM ({_COLUMN_PROFILES})
 """
 
+TABLE_SUMMARY = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, count(*) AS row_count, {len(schema)}::BIGINT AS column_count,
+    '{", ".join(field.simpleString() for field in schema)}' AS column_types,
+    min({time}) AS min_time, max({time}) AS max_time
+FROM {table}"""
+    for table, schema in CATALOG.items()
+    for time in columns_of_type(schema, TIME)
+)
+
+LATEST_PER_PRODUCT = """
+SELECT * FROM price_history QUALIFY crawl_timestamp = max(crawl_timestamp) OVER (PARTITION BY product_id)
+"""
+
 _ALL_SIGHTINGS = " UNION ".join(f"SELECT product_id, crawl_timestamp FROM {history}" for history in HISTORIES)
 _UNKNOWN_SELLER = "seller_id <> 0 AND seller_id NOT IN (SELECT seller_id FROM sellers)"
 

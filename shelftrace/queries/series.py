@@ -68,6 +68,11 @@ def daily_section_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.daily_section_coverage(*_prices_and_products(spark, data_dir))
 
 
+def missed_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sections and whole days of the period in which the catalog was not polled."""
+    return coverage.missed_sections(Catalog.open(spark, data_dir).prices)
+
+
 def daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the cleaned price series per business date and section."""
     return coverage.daily_record_counts(*_prices_and_products(spark, data_dir))

@@ -91,3 +91,11 @@ SELECT bin_no, (lo + (bin_no - 1) * (hi - lo) / 50)::DOUBLE AS bin_low, (lo + bi
     ) AS product_count
 FROM bins
 """
+
+MISSED_SECTIONS = f"""
+WITH polled AS (SELECT DISTINCT date, crawl_section FROM {slotted("price_history")} WHERE crawl_section IS NOT NULL),
+calendar AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM polled),
+missed AS (
+    SELECT date, unnest(['10h-13h', '15h30-17h30', '20h30-1h']) AS crawl_section FROM calendar EXCEPT FROM polled)
+SELECT date AS business_date, crawl_section, count(*) OVER (PARTITION BY date) = 3 AS whole_day FROM missed
+"""

@@ -29,6 +29,8 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A streaming job checkpoints in every batch. Spark removes each checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -102,6 +102,20 @@ class Store:
             return self.counters[f"{table}.id"]
         return self.read(table).agg(F.max("id")).first()[0] or 0
 
+    def unused_folders(self) -> list[str]:
+        """The folders of this version's tables that it does not read: those of older versions and of failed commits.
+
+        They can be deleted once no job reads an older version. Those of later commits are never listed.
+        """
+        listed = (folder for by_day in self.folders.values() for folders in by_day.values() for folder in folders)
+        used = {folder.partition(f"/{_DAY}=")[0] for folder in listed}
+        return [
+            f"{self.path}/{table}/{attempt}"
+            for table in self.folders
+            for attempt in Location(self.spark, f"{self.path}/{table}").names("[0-9]*-*")
+            if int(attempt.partition("-")[0]) <= self.version and f"{table}/{attempt}" not in used
+        ]
+
     def without(self, tables: Collection[str]) -> Store:
         """This version less some tables, as the base for a commit that builds them anew."""
         return replace(
