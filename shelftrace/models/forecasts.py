@@ -50,10 +50,15 @@ _MAX_HALVINGS = 500
 _MAX_LOG_UNITS = 43.0
 
 
+def last_counted_date(sales: DataFrame) -> date | None:
+    """The last date on which any product has a counter; ``None`` if there is none."""
+    return counted(sales).agg(calendar_date(F.max(TIME))).first()[0]
+
+
 def backtest_cutoff(sales: DataFrame) -> date | None:
-    """The date one horizon before the last that has a counter; ``None`` if there is none."""
-    last = counted(sales).agg(F.max(TIME)).first()[0]
-    return last and last.date() - timedelta(days=HORIZON_DAYS)
+    """The latest cutoff whose whole horizon can be scored."""
+    last = last_counted_date(sales)
+    return last and last - timedelta(days=HORIZON_DAYS)
 
 
 def _sales_days(sales: DataFrame) -> DataFrame:
