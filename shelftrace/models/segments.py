@@ -33,10 +33,14 @@ def segment_products(features: DataFrame, output: Store, segments: int = SEGMENT
 
     standardized = in_fixed_layout(traits, PRODUCT).withColumns({name: scale.standardized(name) for name in TRAITS})
     points = checkpointed(standardized.withColumn("features", array_to_vector(F.array(*TRAITS))))
-    assigned = KMeans(k=segments, predictionCol="segment_id", **KMEANS_SETTINGS).fit(points).transform(points)
+    if any(map(scale.varies, TRAITS)):
+        assigned = KMeans(k=segments, predictionCol="segment_id", **KMEANS_SETTINGS).fit(points).transform(points)
+    else:
+        # MLlib cannot cluster a single point.
+        assigned = points.withColumn("segment_id", F.lit(0))
 
     means = (F.avg(name).alias(name) for name in TRAITS)
     centres = assigned.groupBy("segment_id").agg(F.count("*").alias("segment_size"), *means)
+    sizes = output.save(segment_centres=centres).read("segment_centres").select("segment_id", "segment_size")
     # One row per segment.
-    sizes = F.broadcast(output.save(segment_centres=centres).read("segment_centres").select("segment_id", "segment_size"))
-    return assigned.join(sizes, "segment_id").select(PRODUCT, "segment_id", "segment_size")
+    return assigned.join(F.broadcast(sizes), "segment_id").select(PRODUCT, "segment_id", "segment_size")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelftrace.schemas import TABLES
+from shelftrace.schemas import CATALOG, TABLES
+from shelftrace.sources.tables import Catalog
 
 
 def at(text: str) -> datetime:
@@ -27,6 +30,46 @@ def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
 
 
+def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(table, rows), TABLES[table])
+
+
+def numbered(rows: Iterable[dict]) -> list[dict]:
+    """History rows with ids in their given order."""
+    return [{"id": position, **row} for position, row in enumerate(rows, start=1)]
+
+
+def catalog_of(spark: SparkSession, **tables: Iterable[dict]) -> Catalog:
+    """A catalog with the given rows, and no others."""
+    return Catalog.of(**{table: frame(spark, table, tables.get(table, [])) for table in CATALOG})
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def csv_records(folder: str | Path) -> list[dict[str, str]]:
+    """The records of a CSV output in their written order, as Python's own reader sees them."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(encoding="utf-8-sig", newline="") as lines:
+            records += csv.DictReader(lines, strict=True)
+    return records
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a plain folder with the given tables, and all others empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -49,20 +92,24 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as sorted tuples."""
-    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
+    return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
 
 
 def _sort_key(row: Sequence) -> list[tuple]:
     return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
 
 
+def _canonical_json(text: str) -> str:
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
 def _comparable(result: DataFrame | pa.Table, json_columns: Sequence[str]) -> tuple[list[str], list[tuple]]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = table.to_pydict()
     for name in json_columns:
-        columns[name] = [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in columns[name]]
+        columns[name] = [text and _canonical_json(text) for text in columns[name]]
     return list(columns), sorted(zip(*columns.values()), key=_sort_key)
 
 
