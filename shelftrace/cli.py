@@ -135,7 +135,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them as CSV."""
     rows = QUERIES[args.name](spark, args.tables)
     if args.output:
-        print(write_csv(rows, args.output, args.name))
+        print(write_csv(rows, args.output, args.name).path)
     else:
         rows.show(_SHOWN_ROWS)
 

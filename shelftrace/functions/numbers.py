@@ -28,6 +28,11 @@ def to_hundredths(value: Column) -> Column:
     return F.rint(value * 100) / 100 + 0.0
 
 
+def floor_divide(value: Column, divisor: int) -> Column:
+    """Python's ``//`` for a positive divisor, in whole numbers throughout."""
+    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
+
+
 def share_of(part: Column, total: Column) -> Column:
     """``part / total``, null unless the total is positive."""
     return F.when(total > 0, part / total)

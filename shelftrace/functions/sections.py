@@ -1,4 +1,7 @@
-"""Sections: the slots of the day in which the catalog is meant to be polled once each."""
+"""Sections: the slots of the day in which the catalog is meant to be polled once each.
+
+The functions take a time as ``times.epoch_micros``, so that a row's time is taken apart once and the rest is arithmetic.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,8 @@ from datetime import time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftrace.functions.times import calendar_date, since_midnight
+from shelftrace.functions.numbers import floor_divide
+from shelftrace.functions.times import MICROS_PER_DAY
 
 
 @dataclass(frozen=True)
@@ -34,21 +38,21 @@ SECTIONS = (
 )
 
 
-def _interval(clock: time) -> Column:
-    return F.lit(clock.isoformat()).cast("interval hour to second")
+def _since_midnight(clock: time) -> int:
+    return ((clock.hour * 60 + clock.minute) * 60 + clock.second) * 1_000_000 + clock.microsecond
 
 
-def section_label(moment: Column, sections: Sequence[Section] = SECTIONS) -> Column:
-    """The label of the first section that holds ``moment``, else null."""
-    clock = since_midnight(moment)
+def section_label(micros: Column, sections: Sequence[Section] = SECTIONS) -> Column:
+    """The label of the first section that holds the time, else null."""
+    clock = F.pmod(micros, MICROS_PER_DAY)
     labels = []
     for section in sections:
-        started, unfinished = clock >= _interval(section.start), clock <= _interval(section.end)
+        started, unfinished = clock >= _since_midnight(section.start), clock <= _since_midnight(section.end)
         labels.append(F.when(started | unfinished if section.passes_midnight else started & unfinished, section.label))
     return F.coalesce(*labels)
 
 
-def business_date(moment: Column, sections: Sequence[Section] = SECTIONS) -> Column:
+def business_date(micros: Column, sections: Sequence[Section] = SECTIONS) -> Column:
     """The day that a poll belongs to. A new day only starts when the section that passes midnight has ended."""
     day_start = max((section.end for section in sections if section.passes_midnight), default=time.min)
-    return calendar_date(moment - _interval(day_start))
+    return F.date_from_unix_date(floor_divide(micros - _since_midnight(day_start), MICROS_PER_DAY).cast("int"))

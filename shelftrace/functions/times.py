@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
+from shelftrace.functions.numbers import floor_divide
+
+MICROS_PER_DAY = 86_400_000_000
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
@@ -49,9 +51,9 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def since_midnight(time: Column) -> Column:
-    """The time of day as an interval, exact to the microsecond."""
-    return time - calendar_date(time).cast("timestamp_ntz")
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970 on the naive clock. ``unix_micros`` would first move the time into the session's zone."""
+    return F.call_function("div", time - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def time_of_day(time: Column) -> Column:
@@ -67,4 +69,4 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Completed 24-hour periods from ``start`` to ``end``; one hour back in time is day -1."""
-    return F.floor(seconds_between(start, end) / SECONDS_PER_DAY).cast("bigint")
+    return floor_divide(epoch_micros(end) - epoch_micros(start), MICROS_PER_DAY)

@@ -1,20 +1,36 @@
 """Row numbers and running totals along an order, without moving the rows, or one group of them, into one task.
 
-They cut the ordered rows into *slices* by range partitioning, work inside each slice, and add what the
-earlier slices hold. Spark draws range bounds from a sample, so the slices are checkpointed to keep them the same for
-every reader and every retry.
+The ordered rows are cut into *slices* by range partitioning. Each slice is worked on alone, and what the earlier slices
+hold is added. Spark draws range bounds from a sample, so the slices are checkpointed to keep them the same for every
+reader and every retry.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelftrace.scratch import checkpointed
 
+# Sorted rows are cut into parts of about the larger size, or down to the smaller one while cores would be idle.
+MAX_PART_ROWS = 2_000_000
+MIN_PART_ROWS = 25_000
+
+
+def part_count(spark: SparkSession, row_count: int) -> int:
+    """Into how many parts to sort that many rows. ``spark.sql.shuffle.partitions`` is the upper limit.
+
+    Left to itself, Spark merges partitions by their compressed size. A hot key's rows are so alike that they look tiny,
+    and would be put back into one task.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_PART_ROWS)
+    wanted = max(1, busy_cores, math.ceil(row_count / MAX_PART_ROWS))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Sort by ``order``, which should leave no ties, and add column ``name`` counting from 1.
@@ -41,8 +57,8 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str =
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows in ascending ``order``, led by their ``rank``. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(count)
-    ranking = best.agg(F.sort_array(F.collect_list(F.struct(F.struct(*order), F.struct("*").alias("row")))).alias("rows"))
+    placed = F.struct(F.struct(*order), F.struct("*").alias("row"))
+    ranking = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(placed)).alias("rows"))
     return ranking.select(F.posexplode("rows.row")).select((F.col("pos") + 1).cast("bigint").alias(rank), "col.*")
 
 

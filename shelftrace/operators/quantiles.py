@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from shelftrace.operators.ordering import with_running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A bracket reaches this many times the sketch's guaranteed rank error to either side of a quantile.
-_BRACKET_MARGIN = 3
+# The sketch is off by at most one part in this many of the ranks. A bracket reaches three times as far to either side.
+_SKETCH_ACCURACY = 2_000
+_BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
 
 
 def exact_quantiles(
@@ -41,25 +43,24 @@ def exact_quantiles(
     return ranked.groupBy(*group_by).agg(*(interpolated(p).alias(name) for name, p in quantiles.items()))
 
 
-def focus_on_quantiles(rows: DataFrame, probabilities: Iterable[float], accuracy: int = 2_000) -> DataFrame:
-    """Coarsen every numeric column of ``rows`` without changing its exact quantiles at ``probabilities``.
+def quantile_brackets(value: Column, probabilities: Iterable[float]) -> Column:
+    """An aggregate: the ascending edges of a narrow range of values around each quantile, from a sketch.
 
-    One pass with a sketch finds a narrow bracket of values around each quantile. Any value outside the brackets is
-    then moved to the edge of one. That keeps the order and all ranks inside the brackets, so ``exact_quantiles`` gives
-    the same result while it shuffles and sorts only the small share of distinct values that remains.
+    It is null for so few values that a bracket could be too narrow to hold both neighbours of a position.
     """
-    margin = _BRACKET_MARGIN / accuracy
-    edges = F.lit([min(max(p + side * margin, 0.0), 1.0) for p in sorted(probabilities) for side in (-1, 1)])
-    sketches = rows.agg(*(F.struct(F.count(name), F.percentile_approx(name, edges, accuracy)) for name in rows.columns))
-
-    def focused(value: Column, count: int, bounds: list[float]) -> Column:
-        if count < accuracy:
-            # A bracket could be too narrow to hold both neighbours of a position, and there is little to save.
-            return value
-        moved = F.greatest(F.lit(bounds[0]), F.least(value, F.lit(bounds[1])))
-        for low, high in zip(bounds[2::2], bounds[3::2]):
-            moved = F.when(value >= low, F.least(value, F.lit(high))).otherwise(moved)
-        return F.when(F.isnotnull(value), moved)
-
-    columns = zip(rows.columns, sketches.first())
-    return rows.select(*(focused(F.col(name), *sketch).alias(name) for name, sketch in columns))
+    edges = [min(max(p + side * _BRACKET_MARGIN, 0.0), 1.0) for p in sorted(probabilities) for side in (-1, 1)]
+    return F.when(F.count(value) >= _SKETCH_ACCURACY, F.percentile_approx(value, edges, _SKETCH_ACCURACY))
+
+
+def focused(value: Column, brackets: Sequence[float] | None) -> Column:
+    """Move a value that lies outside the ``quantile_brackets`` to the edge of one.
+
+    That keeps the order and all ranks inside the brackets, so ``exact_quantiles`` gives the same result while it
+    shuffles and sorts only the small share of distinct values that remains.
+    """
+    if brackets is None:
+        return value
+    moved = F.when(F.isnull(value), None)
+    for low, high in reversed(list(batched(brackets, 2))):
+        moved = moved.when(value >= low, F.least(value, F.lit(high)))
+    return moved.otherwise(brackets[0])

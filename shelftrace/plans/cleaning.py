@@ -18,8 +18,9 @@ from shelftrace.functions.numbers import parse_measure, parse_whole_number, sum_
 from shelftrace.functions.product_fields import UNKNOWN_BRAND, badge_codes, brand_or_first_author
 from shelftrace.functions.times import parse_time
 from shelftrace.operators.frames import local_rows, named, stack
+from shelftrace.operators.memo import Memo
 from shelftrace.operators.picks import last_per_key
-from shelftrace.schemas import EXPORTS, LONG, MEASURED_HISTORIES, SIGHTING_VALUES, TIME, columns_of_type
+from shelftrace.schemas import EXPORTS, LONG, MEASURED_HISTORIES, SIGHTING_VALUES, TEXT, TIME, columns_of_type
 from shelftrace.sources.csv_files import split_records
 
 DETAILS = "product_details"
@@ -33,7 +34,7 @@ _CLEANED_DETAILS = (
 
 
 def export_name_pattern(kind: str) -> str:
-    """A regular expression for the names of one kind's exports. Snapshots and cleaned tables start alike but differ."""
+    """A regular expression for the names of one kind's exports, but not of snapshots and cleaned tables."""
     return rf"^{kind}(?![A-Za-z]|_latest_snapshot|_cleaned)"
 
 
@@ -68,21 +69,34 @@ def accepted(records: DataFrame, kind: str) -> DataFrame:
     return records.where(F.isnull(_fault(kind)))
 
 
-def _brand_choice() -> Column:
+def _parsed_brand(text: Column) -> Column:
+    return brand_or_first_author(parse_json_like(text))
+
+
+def _parsed_badges(text: Column) -> Column:
+    return badge_codes(parse_json_like(text))
+
+
+def _brand_choice(parsed_brand: Column) -> Column:
     """A struct of the cleaned brand ``name`` and its ``source``; null if the brand is there but of no use."""
 
     def choice(source: str, name: Column | str) -> Column:
         return F.struct(*named({"source": source, "name": name}))
 
-    brand, old_name = F.col("brand"), F.col("brand_name")
+    old_name = F.col("brand_name")
     return let(
-        brand_or_first_author(parse_json_like(brand)),
+        parsed_brand,
         lambda name: F.when(is_filled(name), choice("json", name))
         .when(is_filled(old_name), choice("old_name", old_name))
-        .when(F.isnull(brand), choice("unknown", UNKNOWN_BRAND)),
+        .when(F.isnull("brand"), choice("unknown", UNKNOWN_BRAND)),
     )
 
 
+def _with_brand_and_badges(details: DataFrame, parsed_brand: Column, parsed_badges: Column) -> DataFrame:
+    repaired = details.withColumns({"brand_name": _brand_choice(parsed_brand)["name"], "badge_names": parsed_badges})
+    return repaired.withColumn("badge_count", F.array_size("badge_names").cast("bigint"))
+
+
 def clean(records: DataFrame, kind: str) -> DataFrame:
     """Type and clean every record, and give it a ``verdict``. No row is removed.
 
@@ -98,8 +112,7 @@ def clean(records: DataFrame, kind: str) -> DataFrame:
     verdict = F.when(F.isnotnull("fault"), QUARANTINED)
     if kind == DETAILS:
         verdict = verdict.when(F.isnull("seller_id"), DROPPED)
-        repaired = {"brand_name": _brand_choice()["name"], "badge_names": badge_codes(parse_json_like(F.col("badges")))}
-        rows = rows.withColumns(repaired).withColumn("badge_count", F.array_size("badge_names").cast("bigint"))
+        rows = _with_brand_and_badges(rows, _parsed_brand(F.col("brand")), _parsed_badges(F.col("badges")))
 
     origin = (name for name in records.columns if name not in (*EXPORTS[kind].names, "fits", "record_text"))
     return rows.select(
@@ -111,6 +124,19 @@ def clean(records: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def clean_view(view: DataFrame, kind: str, table: DataFrame) -> DataFrame:
+    """The cleaned rows that exporting a view of ``table`` as CSV would lead to, without parsing it back from text."""
+    as_read = {name: F.nullif(name, F.lit("")) for name in columns_of_type(view.schema, TEXT)}
+    if kind in MEASURED_HISTORIES:
+        as_read.update({name: F.col(name).cast("double") for name in SIGHTING_VALUES[kind]})
+    rows = view.withColumns(as_read)
+    if kind == DETAILS:
+        memo = Memo.of(table, brand=_parsed_brand, badges=_parsed_badges)
+        offered = memo.recall(rows.where(F.isnotnull("seller_id")))
+        rows = _with_brand_and_badges(offered, memo.result("brand"), memo.result("badges"))
+    return rows.select(*cleaned_columns(kind))
+
+
 def kept(judged: DataFrame) -> DataFrame:
     """The cleaned rows among the result of ``clean``."""
     return judged.where(F.col("verdict") == KEPT).drop("verdict", "fault", "record_text")
@@ -197,5 +223,5 @@ def details_audit(records: DataFrame) -> DataFrame:
         "missing_seller": F.count("*") - with_seller,
         "rows_after": with_seller,
     }
-    sourced = accepted(records, DETAILS).withColumn("source", _brand_choice()["source"])
+    sourced = accepted(records, DETAILS).withColumn("source", _brand_choice(_parsed_brand(F.col("brand")))["source"])
     return sourced.groupBy("file_name").agg(*named(counts))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.functions.numbers import sum_or_zero
+from shelftrace.functions.numbers import floor_divide, sum_or_zero
 from shelftrace.functions.sections import SECTIONS, Section
 from shelftrace.functions.times import calendar_date
 from shelftrace.operators.frames import as_rows, stack
@@ -84,7 +84,7 @@ def observation_histogram(frequency: DataFrame, bins: int = HISTOGRAM_BINS) -> D
     # Counting in halves keeps the choice of bin in whole numbers, so a count on an edge cannot slip into the wrong one.
     low, width = (2 * least, 2 * (greatest - least)) if least != greatest else (2 * (least or 0) - 1, 2)
 
-    position = F.call_function("div", (F.col("observations") * 2 - low) * bins, F.lit(width))
+    position = floor_divide((F.col("observations") * 2 - low) * bins, width)
     filled = frequency.select(F.least(position + 1, F.lit(bins)).alias("bin_no"), "product_count")
     every_bin = frequency.sparkSession.range(1, 1 if least is None else bins + 1, numPartitions=1).toDF("bin_no")
 

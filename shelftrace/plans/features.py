@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import to_hundredths
 from shelftrace.functions.times import time_literal, whole_days_between
+from shelftrace.operators.frames import local_rows
 from shelftrace.operators.ordering import top_rows
 from shelftrace.plans.sightings import COUNTER, PRODUCT, TIME, TIME_ORDER, product_columns
-from shelftrace.scratch import checkpointed
 from shelftrace.sources.tables import Catalog
 
 UNITS_SOLD = "quantity_sold_in_period"
@@ -140,9 +140,10 @@ def best_sellers(target: DataFrame, count: int = BEST_SELLERS) -> DataFrame:
 
 
 def best_sellers_with_prices(catalog: Catalog, count: int = BEST_SELLERS) -> DataFrame:
-    """The period's best sellers with their first and last price. Only their own price sightings are aggregated."""
-    best = checkpointed(best_sellers(sales_target(catalog.products, catalog.sales, "name"), count))
-    # Both broadcasts have at most ``count`` rows.
-    moves = price_endpoints(catalog.prices.join(F.broadcast(best), PRODUCT, "left_semi"))
-    ranked = best.join(F.broadcast(moves), PRODUCT, "left").orderBy("sales_rank")
-    return ranked.select(*best.columns, "price_old", "price_new")
+    """The period's best sellers with their first and last price. Their ids are pushed into the scan of the prices."""
+    ranking = best_sellers(sales_target(catalog.products, catalog.sales, "name"), count)
+    best = ranking.collect()
+    moves = price_endpoints(catalog.prices.where(F.col(PRODUCT).isin([seller[PRODUCT] for seller in best])))
+    # Both sides have at most ``count`` rows.
+    priced = local_rows(ranking.sparkSession, best, ranking.schema).join(F.broadcast(moves), PRODUCT, "left")
+    return priced.select(*ranking.columns, "price_old", "price_new").orderBy("sales_rank").limit(count)

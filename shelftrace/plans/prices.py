@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from shelftrace.functions.times import calendar_date
 from shelftrace.operators.fixed_effects import day_effects
 from shelftrace.operators.frames import as_rows
-from shelftrace.operators.joins import lookup
 from shelftrace.operators.picks import last_per_key
 from shelftrace.operators.quantiles import exact_quantiles
 from shelftrace.operators.timeline import Timeline
 from shelftrace.plans.panels import next_day_units
 from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER, counted, counter_readings, dated, of_known_products
+from shelftrace.scratch import staged
 from shelftrace.sources.tables import Catalog
 
 # A price is an outlier if it is this many times above or below the product's median.
@@ -25,10 +25,11 @@ RESPONSE_WINDOW = timedelta(hours=72)
 
 def _judged_prices(prices: DataFrame, factor: float) -> DataFrame:
     """Every sighting with its product's exact ``median_price`` and, for an outlier, its ``direction``."""
-    medians = exact_quantiles(prices, "price", {"median_price": 0.5}, [PRODUCT])
+    # Once written, the medians have a known size, so the history is only shuffled if they are too many to broadcast.
+    medians = staged(exact_quantiles(prices, "price", {"median_price": 0.5}, [PRODUCT]), "medians")
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    return lookup(prices, medians, PRODUCT).withColumn("direction", direction)
+    return prices.join(medians, PRODUCT).withColumn("direction", direction)
 
 
 def price_outliers(prices: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from shelftrace.functions.times import ISO_FORMAT
 from shelftrace.operators.frames import as_rows, local_rows, named, stack
 from shelftrace.operators.ordering import top_rows
-from shelftrace.operators.quantiles import QUARTILES, exact_quantiles, focus_on_quantiles
+from shelftrace.operators.quantiles import QUARTILES, exact_quantiles, focused, quantile_brackets
 from shelftrace.schemas import TEXT, TIME, columns_of_type
 from shelftrace.session import run_together
 
@@ -21,34 +21,46 @@ PREVIEW_ROWS = 5
 
 _COLUMN = ["table_name", "column_name"]
 _COLUMN_SCHEMA = "table_name string, column_name string"
+_STATISTICS = {
+    "value_count bigint": F.count,
+    "mean double": F.avg,
+    "std double": F.stddev,
+    "min_value double": F.min,
+    "max_value double": F.max,
+}
+_NUMBER_SUMMARY = ", ".join(["column_no int", _COLUMN_SCHEMA, *_STATISTICS])
 
 
-def _values_by_column(table_name: str, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("table_name", F.lit(table_name)).unpivot("table_name", rows.columns, "column_name", "value")
+def _session(tables: Tables) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
 
 
 def describe_numbers(tables: Tables) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column."""
+    """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column, in two scans."""
     numbers = {}
     for table_name, rows in tables.items():
         names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
         if names:
-            numbers[table_name] = rows.select(*(F.col(name).cast("double") for name in names))
-
-    def moments(table_name: str) -> DataFrame:
-        statistics = {"value_count": F.count, "mean": F.avg, "std": F.stddev, "min_value": F.min, "max_value": F.max}
-        lines = (
-            {"table_name": table_name, "column_name": name, **{label: of(name) for label, of in statistics.items()}}
-            for name in numbers[table_name].columns
-        )
-        return numbers[table_name].agg(as_rows(lines))
-
-    def values(table_name: str) -> DataFrame:
-        return _values_by_column(table_name, focus_on_quantiles(numbers[table_name], QUARTILES.values()))
-
-    summary = stack(map(moments, numbers))
-    focused = stack(run_together(summary.sparkSession, values, numbers).values())
-    described = summary.join(exact_quantiles(focused, "value", QUARTILES, _COLUMN), _COLUMN, "left")
+            numbers[table_name] = {name: F.col(name).cast("double") for name in names}
+
+    def summarize(table_name: str) -> Row:
+        def summary(value: Column) -> Column:
+            return F.struct(*(of(value) for of in _STATISTICS.values()), quantile_brackets(value, QUARTILES.values()))
+
+        return tables[table_name].agg(*map(summary, numbers[table_name].values())).first()
+
+    # Values are shuffled under their column's number, which is far cheaper to group by than its two names.
+    spark, lines, values = _session(tables), [], []
+    for table_name, summaries in run_together(spark, summarize, numbers).items():
+        first_no, cells = len(lines), []
+        for (name, value), (*statistics, brackets) in zip(numbers[table_name].items(), summaries):
+            lines.append((len(lines), table_name, name, *statistics))
+            cells.append(focused(value, brackets))
+        unpivoted = tables[table_name].select(F.posexplode(F.array(*cells)).alias("position", "value"))
+        values.append(unpivoted.select((F.col("position") + first_no).alias("column_no"), "value"))
+
+    quartiles = exact_quantiles(stack(values), "value", QUARTILES, ["column_no"])
+    described = local_rows(spark, lines, _NUMBER_SUMMARY).join(quartiles, "column_no", "left")
     return described.select(*_COLUMN, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
@@ -59,7 +71,8 @@ def describe_texts(tables: Tables) -> DataFrame:
         names = columns_of_type(rows.schema, TEXT)
         if names:
             lines = local_rows(rows.sparkSession, [(table_name, name) for name in names], _COLUMN_SCHEMA)
-            values += [_values_by_column(table_name, rows.select(*names)), lines]
+            labelled = rows.withColumn("table_name", F.lit(table_name))
+            values += [labelled.unpivot("table_name", names, "column_name", "value"), lines]
 
     # A column's nulls form a group that counts 0, so they only come out on top where there is no value at all.
     counts = stack(values).groupBy(*_COLUMN, "value").agg(F.count("value").alias("n"))
@@ -123,8 +136,10 @@ def preview_rows(tables: Tables, count: int = PREVIEW_ROWS) -> DataFrame:
     def head(table_name: str) -> DataFrame:
         rows = tables[table_name]
         key = F.col(rows.columns[0])
+        # Only the key column is read in full. Parquet statistics then lead the second scan to the few wanted rows.
+        last_key = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
         text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FORMAT})
         shown = {"table_name": table_name, "row_no": F.col("row_no"), "row_key": key, "row_json": text}
-        return top_rows(rows, [key], count, "row_no").select(*named(shown))
+        return top_rows(rows.where(key <= last_key), [key], count, "row_no").select(*named(shown))
 
-    return stack(map(head, tables))
+    return stack(run_together(_session(tables), head, tables).values())

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shelftrace.functions.evaluation import once
 from shelftrace.functions.numbers import sum_or_zero
 from shelftrace.functions.sections import SECTIONS, Section, business_date, section_label
-from shelftrace.functions.times import calendar_date, time_of_day
-from shelftrace.operators.frames import as_rows
+from shelftrace.functions.times import calendar_date, epoch_micros, time_of_day
+from shelftrace.operators.frames import as_rows, named
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER, product_columns
 
@@ -27,13 +27,14 @@ OBSERVATION = (PRODUCT, *SLOT)
 
 # Which sighting stands for an observation: the earliest, the latest, or none unless it is the only one.
 Keep = Literal["first", "last", "alone"]
-_PICKS = {"first": F.min_by, "last": F.max_by, "alone": F.min_by}
+_PICKS = {"first": F.min, "last": F.max, "alone": F.min}
 
 
 def with_slots(history: DataFrame, sections: Sequence[Section] = SECTIONS) -> DataFrame:
     """Add each sighting's business ``date`` and its ``crawl_section``, which is null outside all sections."""
-    day, section = business_date(F.col(TIME), sections), once(section_label(F.col(TIME), sections))
-    return history.select("*", day.alias("date"), section.alias(SECTION))
+    micros = F.col("_micros")
+    slot = {"date": business_date(micros, sections), SECTION: section_label(micros, sections)}
+    return history.withColumn("_micros", once(epoch_micros(F.col(TIME)))).withColumns(slot).drop("_micros")
 
 
 def in_sections(history: DataFrame, sections: Sequence[Section] = SECTIONS) -> DataFrame:
@@ -51,22 +52,24 @@ def group_observations(
     """
     if keep not in _PICKS:
         raise ValueError(f"keep must be one of {', '.join(_PICKS)}, not {keep!r}")
-    distinct = with_slots(collapse_copies(history), sections)
-    groups = distinct.groupBy(*OBSERVATION).agg(
-        _PICKS[keep](F.struct(*history.columns), F.struct(*TIME_ORDER)).alias("sighting"),
+    values = [name for name in history.columns if name not in (PRODUCT, *TIME_ORDER)]
+    groups = with_slots(collapse_copies(history), sections).groupBy(*OBSERVATION).agg(
+        _PICKS[keep](F.struct(*TIME_ORDER, *values)).alias("picked"),
         F.sum("copies").alias("sightings"),
         F.count("*").alias("distinct_sightings"),
         F.count_if(calendar_date(F.col(TIME)) != F.col("date")).alias("moved_back"),
     )
-    groups = groups.withColumn("kept", F.col("distinct_sightings") == 1 if keep == "alone" else F.lit(True))
-    if products is None:
-        return groups.withColumn("known", F.lit(True))
-
-    rest = (f"sighting.{name}" for name in history.columns if name not in ("id", PRODUCT))
-    sighting = F.struct("sighting.id", PRODUCT, F.col("name").alias("product_name"), "category_name", *rest)
-    names = product_columns(products, "name", "category_name").withColumn("known", F.lit(True))
-    named = groups.join(names, PRODUCT, "left").withColumns({"sighting": sighting, "known": F.isnotnull("known")})
-    return named.drop("name", "category_name")
+
+    names, known = [], F.lit(True)
+    if products is not None:
+        listed = product_columns(products, "name", "category_name").withColumn("listed", F.lit(True))
+        groups = groups.join(listed, PRODUCT, "left")
+        names, known = [F.col("name").alias("product_name"), "category_name"], F.isnotnull("listed")
+
+    sighting = F.struct("picked.id", PRODUCT, *names, *(f"picked.{name}" for name in (*values, TIME)))
+    kept = F.col("distinct_sightings") == 1 if keep == "alone" else True
+    verdict = named({"sighting": sighting, "known": known, "kept": kept})
+    return groups.select(*OBSERVATION, *verdict, "sightings", "distinct_sightings", "moved_back")
 
 
 def series_of(groups: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shelftrace.functions.json_values import parse_json
 from shelftrace.functions.product_fields import author_names, badge_names, brand_name
 from shelftrace.operators.frames import stack
 from shelftrace.operators.joins import lookup
+from shelftrace.operators.ordering import MIN_PART_ROWS, part_count
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.operators.quantiles import exact_quantiles
 from shelftrace.plans.sightings import COUNTER, PRODUCT, TIME, latest_sighting, latest_sightings, product_columns
@@ -29,9 +32,6 @@ UPDATE_TIMES = {
 _PRODUCT_COLUMNS = ("short_description", "url_key", "category_id", "category_name")
 _DETAIL_COLUMNS = ("seller_id", "brand", "badges")
 
-# Equal rows travel through the sort as one row for up to this many copies.
-_COPIES_PER_ROW = 1_000
-
 
 def _flag(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
@@ -69,6 +69,25 @@ def _snapshot_columns(threshold: float | None, high_rating: float) -> list[Colum
     ]
 
 
+def _in_pieces(rows: DataFrame, size: int) -> DataFrame:
+    """Cut each row that stands for the copies ``first_copy`` to ``last_copy`` into rows of at most ``size`` copies."""
+    starts = rows.withColumn("first_copy", F.explode(F.sequence("first_copy", "last_copy", F.lit(size))))
+    return starts.withColumn("last_copy", F.least("last_copy", F.col("first_copy") + (size - 1)))
+
+
+def _repeated_view(rows: DataFrame, order: list[str], columns: list[Column | str]) -> View:
+    """A view that has each row ``weight`` times, with the copies of one heavy row spread over many tasks.
+
+    The sort gives every task as many rows as any other. So the rows that go through it are pieces of at most the mean
+    weight. That no more than doubles their number, and no task gets more than twice its share of the copies.
+    """
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
+    whole = rows.withColumns({"first_copy": F.lit(1), "last_copy": F.col("weight")})
+    blocks = _in_pieces(whole, max(MIN_PART_ROWS, math.isqrt(total))).repartition(part_count(rows.sparkSession, total))
+    pieces = _in_pieces(blocks, math.ceil(total / max(count, 1)))
+    return View(pieces, [*order, "first_copy"], lambda: total, lambda ordered: _in_pieces(ordered, 1).select(*columns))
+
+
 def product_snapshot(
     catalog: Catalog, bestseller_quantile: float = BESTSELLER_QUANTILE, high_rating: float = HIGH_RATING
 ) -> View:
@@ -81,7 +100,7 @@ def product_snapshot(
     state = checkpointed(_describe_details(state, catalog.sellers))
 
     threshold = _bestseller_threshold(state, bestseller_quantile)
-    return View(state.select(*_snapshot_columns(threshold, high_rating)), ["category_id", PRODUCT])
+    return View(state.select(*_snapshot_columns(threshold, high_rating)), ["category_id", PRODUCT], state.count)
 
 
 def detail_snapshot(
@@ -110,7 +129,4 @@ def detail_snapshot(
     rows = checkpointed(multiplied(lookup(described, rows, PRODUCT)))
 
     columns = _snapshot_columns(_bestseller_threshold(rows, bestseller_quantile, "weight"), high_rating)
-    chunks = rows.withColumn("chunk", F.explode(F.sequence(F.lit(1), "weight", F.lit(_COPIES_PER_ROW))))
-    copy_no = F.explode(F.sequence("chunk", F.least("weight", F.col("chunk") + (_COPIES_PER_ROW - 1))))
-    order = ["category_id", PRODUCT, "id", "chunk"]
-    return View(chunks, order, lambda ordered: ordered.withColumn("copy_no", copy_no).select(*columns))
+    return _repeated_view(rows, ["category_id", PRODUCT, "id"], columns)

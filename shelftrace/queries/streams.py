@@ -9,7 +9,7 @@ from shelftrace.plans.sightings import PRODUCT, product_columns
 from shelftrace.queries import LOADED_AT
 from shelftrace.schemas import MEASURED_HISTORIES, REQUEST_KEYS
 from shelftrace.scratch import scratch_folder
-from shelftrace.sources.tables import read_table, store_from_tables, stream_table
+from shelftrace.sources.tables import read_table, spread_if_small, store_from_tables, stream_table
 from shelftrace.streaming import monitors, prices, products
 from shelftrace.streaming.ingest import ingest_job
 from shelftrace.streaming.sink import StreamJob
@@ -22,7 +22,8 @@ def _result(spark: SparkSession, job: StreamJob) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the run files in order of arrival. Returns each product with its price rows and the last price loaded."""
     copy = store_from_tables(spark, data_dir, scratch_folder(spark, "store"))
-    store = ingest_job(stream_table(spark, data_dir, "run_files"), LOADED_AT).catch_up(copy.path)
+    files = spread_if_small(stream_table(spark, data_dir, "run_files"), data_dir, "run_files")
+    store = ingest_job(files, LOADED_AT).catch_up(copy.path)
     loaded = F.count("*").alias("price_rows"), F.max_by("price", "id").alias("last_loaded_price")
     return (
         product_columns(store.read("products"), "name", "category_id", "category_name")

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 RUNTIME_SETTINGS = {
     # Split a join partition that a hot product or seller has swollen, even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcast a side whose rows have been measured at up to this size. Estimates keep Spark's smaller limit.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # A key written twice is valid JSON. The last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state has a row per product, which is too much for the executors' heaps.

@@ -6,8 +6,9 @@ An output is a folder of part files. Each part has the header, and parts sorted
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -26,14 +27,25 @@ _WRITE_OPTIONS = {**_DIALECT, "header": "true", "emptyValue": "", "timestampNTZF
 _MISFIT = "_misfit"
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = False) -> str:
-    """Write the output ``name`` inside ``folder`` and return its path. Arrays are written as JSON.
+@dataclass(frozen=True)
+class CsvOutput:
+    """Where an output lies, how many records it has, and how many of them have a null in each column."""
+
+    path: str
+    row_count: int
+    null_counts: dict[str, int]
+
+
+def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = False) -> CsvOutput:
+    """Write the output ``name`` inside ``folder``, counting on the way. Arrays are written as JSON.
 
     The output only gets its name once every part is written. One of the same name from an earlier run stays in place
     until then, and is then set aside.
     """
+    written = Observation()
+    counted = rows.observe(written, F.array(*map(F.count, ("*", *rows.columns))).alias("counts"))
     arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-    flat = rows.withColumns({array: F.to_json(array) for array in arrays})
+    flat = counted.withColumns({array: F.to_json(array) for array in arrays})
     if byte_order_mark:
         flat = flat.withColumnRenamed(flat.columns[0], BYTE_ORDER_MARK + flat.columns[0])
 
@@ -42,7 +54,8 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
     flat.write.options(**_WRITE_OPTIONS).csv(draft.path)
     target.set_aside()
     target.publish(draft)
-    return target.path
+    row_count, *filled = written.get["counts"]
+    return CsvOutput(target.path, row_count, {column: row_count - count for column, count in zip(rows.columns, filled)})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -42,9 +42,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of bytes and of files at or below this path."""
+        summary = self._files.getContentSummary(self._hadoop_path)
+        return summary.getLength(), summary.getFileCount()
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

@@ -27,15 +27,19 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return configure(spark).read.schema(schemas.TABLES[table]).parquet(escape_glob(table_path(folder, table)))
 
 
-def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table of texts that are still to be parsed.
+def spread_if_small(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    """Deal the rows, or the stream, of a table of raw texts out to all cores if its scan would leave most of them idle.
 
-    JSON and CSV compress so well that a table too small to be split over all cores can still be slow to parse. Only
-    such a table is reshuffled.
+    JSON and CSV compress so well that a table too small to be split can still be slow to parse. No other is reshuffled.
     """
-    rows, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
-    small = Location(spark, table_path(folder, table)).size() < cores * _MIN_SPLIT_BYTES
-    return rows.repartition(cores) if small else rows
+    size, files = Location(rows.sparkSession, table_path(folder, table)).usage()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if files + size / _MIN_SPLIT_BYTES <= cores / 2 else rows
+
+
+def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of texts that are still to be parsed."""
+    return spread_if_small(read_table(spark, folder, table), folder, table)
 
 
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:

@@ -34,9 +34,9 @@ def price_series_job(prices: DataFrame, products: DataFrame, sections: Sequence[
     slotted = in_sections(prices, sections).select(*OBSERVATION, "id", TIME, "price", "discount_rate")
 
     def step(batch: DataFrame, store: Store) -> Changes:
-        arrived = checkpointed(of_known_products(first_per_key(batch, OBSERVATION, TIME_ORDER), products))
-        stored = store.read(PRICE_SERIES, like=arrived.schema, days=days_in(arrived, "date"))
-        return {PRICE_SERIES: Replace(first_per_key(stored.union(arrived), OBSERVATION, TIME_ORDER), by_day="date")}
+        stored = store.read(PRICE_SERIES, like=batch.schema, days=days_in(batch, "date"))
+        earliest = first_per_key(stored.union(batch), OBSERVATION, TIME_ORDER)
+        return {PRICE_SERIES: Replace(of_known_products(earliest, products), by_day="date")}
 
     return StreamJob(PRICE_SERIES, slotted, step)
 

@@ -41,7 +41,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """A sample catalog with enough products to judge estimates and models by."""
+    """A sample catalog with enough products to measure the errors of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from shelftrace.errors import MissingInputError
 from shelftrace.jobs import clean, export
+from shelftrace.operators import ordering
 from shelftrace.plans import cleaning, snapshot
 from shelftrace.plans.views import View
 from shelftrace.queries import cleaning_sql, exports_sql
 from shelftrace.schemas import CATALOG, EXPORTS
 from shelftrace.sources.csv_files import read_csv
+from shelftrace.sources.tables import Catalog
 from tests.support import (
     assert_same_rows,
     at,
@@ -25,7 +27,6 @@ from tests.support import (
     numbered,
     read_rows,
     run_sql,
-    session_settings,
     tuples,
 )
 
@@ -49,7 +50,8 @@ def as_field(value: object) -> str:
 
 @pytest.fixture(scope="module")
 def manifest(spark, awkward_dir, tmp_path_factory):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_PART_ROWS", 4)
         lines = export.export_store(spark, awkward_dir, str(tmp_path_factory.mktemp("exports"))).collect()
     return {line.view_name: line for line in lines}
 
@@ -87,14 +89,14 @@ def test_an_empty_view_still_has_its_header(spark, empty_dir, tmp_path):
 
 def test_a_failed_view_stops_no_other_and_leaves_no_output(spark, awkward_dir, tmp_path, monkeypatch):
     broken = spark.range(1).select(F.raise_error("lost").cast("int").alias("id"))
-    monkeypatch.setattr(export, "VIEWS", {"products": lambda _: View(broken, ["id"]), "sellers": export.VIEWS["sellers"]})
+    monkeypatch.setattr(export, "VIEWS", {"products": lambda _: View(broken, ["id"], lambda: 1), "sellers": export.VIEWS["sellers"]})
     failed, written = tuples(export.export_store(spark, awkward_dir, str(tmp_path)))
 
     assert failed == ("products", "failed", None, None, None)
     assert [str(path) for path in tmp_path.iterdir() if not path.name.startswith("_")] == [written[-1]]
 
 
-def test_cleaning_fresh_exports_loses_only_details_without_a_seller(spark, awkward_dir, manifest, tmp_path):
+def test_cleaning_fresh_exports_is_the_same_as_cleaning_their_views(spark, awkward_dir, manifest, tmp_path):
     cleaned = clean.clean_exports(spark, str(Path(manifest["products"].path).parent), str(tmp_path))
     counts = {kind: counts for kind, *counts in tuples(cleaned.summary, "table_name", "records_read", "quarantined_rows")}
     assert counts == {kind: [manifest[kind].row_count, 0] for kind in EXPORTS}
@@ -104,6 +106,11 @@ def test_cleaning_fresh_exports_loses_only_details_without_a_seller(spark, awkwa
     by_id = {record["id"]: record for record in csv_records(manifest["products"].path)}
     assert {record["id"]: record for record in csv_records(tmp_path / "products_cleaned")} == by_id
 
+    catalog = Catalog.open(spark, awkward_dir)
+    for kind, rows in cleaned.tables.items():
+        direct = cleaning.clean_view(export.VIEWS[kind](catalog).rows(), kind, catalog.table(kind))
+        assert_same_rows(direct, rows.drop("file_name"))
+
 
 def test_cleaning_damaged_files(spark, awkward_dir, tmp_path):
     exports, output = tmp_path / "exports", tmp_path / "cleaned"

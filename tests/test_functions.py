@@ -42,23 +42,21 @@ def test_section_ends_are_included_to_the_microsecond(check):
         None: ["01:00:00.000001", "02:30:00", "09:59:59.999999", "13:00:00.000001", "20:29:59.999999"],
     }
     cases = {at(f"2026-03-08T{clock}"): label for label, members in clocks.items() for clock in members}
-    check(sections.section_label, {**cases, None: None}, "timestamp_ntz")
+    check(lambda moment: sections.section_label(times.epoch_micros(moment)), {**cases, None: None}, "timestamp_ntz")
 
 
-def test_only_times_strictly_before_one_belong_to_the_previous_day(check):
-    cases = {
-        at("2026-03-01T00:00:00"): date(2026, 2, 28),
-        at("2026-03-01T00:59:59.999999"): date(2026, 2, 28),
-        at("2026-03-01T01:00:00"): date(2026, 3, 1),
-    }
-    check(sections.business_date, cases, "timestamp_ntz")
-
-
-def test_other_sections_move_the_start_of_the_day(check):
-    late = [sections.Section("late", "late", time(22), time(3))]
-    daytime = [sections.Section("noon", "noon", time(11), time(13))]
-    check(lambda moment: sections.business_date(moment, late), {at("2026-03-08T02:30"): date(2026, 3, 7)}, "timestamp_ntz")
-    check(lambda moment: sections.business_date(moment, daytime), {at("2026-03-08"): date(2026, 3, 8)}, "timestamp_ntz")
+@pytest.mark.parametrize(
+    ("slots", "cases"),
+    [
+        (sections.SECTIONS, {"2026-03-01T00:59:59.999999": "2026-02-28", "2026-03-01T01:00": "2026-03-01"}),
+        (sections.SECTIONS, {"1970-01-01T00:00": "1969-12-31", "1969-12-31T12:00": "1969-12-31"}),
+        ([sections.Section("late", "late", time(22), time(3))], {"2026-03-08T02:30": "2026-03-07"}),
+        ([sections.Section("noon", "noon", time(11), time(13))], {"2026-03-08T00:00": "2026-03-08"}),
+    ],
+)
+def test_a_day_starts_when_the_section_that_passes_midnight_ends(check, slots, cases):
+    expected = {at(moment): date.fromisoformat(day) for moment, day in cases.items()}
+    check(lambda moment: sections.business_date(times.epoch_micros(moment), slots), expected, "timestamp_ntz")
 
 
 def test_times_are_parsed_strictly(check):

@@ -17,7 +17,7 @@ from shelftrace.operators.frames import local_rows
 from shelftrace.operators.joins import lookup, upsert
 from shelftrace.operators.ordering import number_rows, top_rows, with_running_totals
 from shelftrace.operators.picks import all_last_per_key, collapse_copies, first_per_key, last_per_key
-from shelftrace.operators.quantiles import QUARTILES, exact_quantiles, focus_on_quantiles
+from shelftrace.operators.quantiles import QUARTILES, exact_quantiles, focused, quantile_brackets
 from tests.support import at, session_settings, tuples
 
 
@@ -76,7 +76,9 @@ def test_focusing_keeps_quantiles_and_drops_most_distinct_values(spark):
     noise = F.xxhash64("id") % 1_000_003
     columns = {"spread": noise, "tied": noise % 3, "sparse": F.when(F.col("id") < 9, noise)}
     rows = spark.range(60_000).select(*(value.cast("double").alias(name) for name, value in columns.items()))
-    before, after = rows.toPandas(), focus_on_quantiles(rows, QUARTILES.values()).toPandas()
+    brackets = rows.agg(*(quantile_brackets(rows[name], QUARTILES.values()).alias(name) for name in columns)).first()
+    before = rows.toPandas()
+    after = rows.withColumns({name: focused(rows[name], brackets[name]) for name in columns}).toPandas()
     assert after.quantile(list(QUARTILES.values())).equals(before.quantile(list(QUARTILES.values())))
     assert after.count().equals(before.count())
     assert after["spread"].nunique() < before["spread"].nunique() / 50
