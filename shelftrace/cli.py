@@ -20,6 +20,7 @@ from shelftrace.sources.csv_files import write_csv
 from shelftrace.sources.run_files import read_run_files, stream_run_files
 from shelftrace.sources.store import Store
 from shelftrace.sources.tables import Catalog, store_from_tables
+from shelftrace.streaming.folders import FOLDER_JOBS, folder_job
 from shelftrace.streaming.ingest import ingest_job
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,11 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     ingest_job(files).start(args.store, args.every).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a derived table current while the tables that it comes from gain files."""
+    folder_job(spark, args.tables, args.keep, args.files_per_batch).start(args.output, args.every).awaitTermination()
+
+
 def _refresh_sellers(spark: SparkSession, args: Namespace) -> None:
     """Bring sellers' names and follower counts up to their latest sighting."""
     files, store = read_run_files(spark, args.raw), Store.open(spark, args.store)
@@ -158,6 +164,10 @@ def build_parser() -> ArgumentParser:
     def with_as_of(options: ArgumentParser) -> None:
         options.add_argument("--as-of", type=datetime.fromisoformat, help="time at which ages are taken (default: now)")
 
+    def with_trigger(options: ArgumentParser) -> None:
+        options.add_argument("--every", help="keep polling at this interval, such as '1 minute' (default: run once)")
+        options.add_argument("--files-per-batch", type=int, help="most files in one commit")
+
     options = command(_assemble, "responses", "raw")
     options.add_argument("--categories", help="JSON file of categories (default: the folder's categories table)")
     options.add_argument("--limit", type=int, default=PRODUCTS_PER_CATEGORY, help="products per category and run")
@@ -170,9 +180,10 @@ def build_parser() -> ArgumentParser:
     one_file.add_argument("--latest", action="store_true", help="only the newest file")
     one_file.add_argument("--file", help="only the file of this name")
 
-    options = command(_watch, "raw", "store")
-    options.add_argument("--every", help="keep polling at this interval, such as '1 minute' (default: catch up once)")
-    options.add_argument("--files-per-batch", type=int, help="most files in one commit")
+    with_trigger(command(_watch, "raw", "store"))
+    options = command(_monitor, "tables", "output")
+    options.add_argument("--keep", choices=FOLDER_JOBS, required=True, help="the table to keep current")
+    with_trigger(options)
     command(_refresh_sellers, "raw", "store")
     command(_log_runs, "raw", "store")
     command(_repair, "store")

@@ -1,6 +1,6 @@
 """Sections: the slots of the day in which the catalog is meant to be polled once each.
 
-The functions take a time as ``times.epoch_micros``, so that a row's time is taken apart once and the rest is arithmetic.
+The functions take a time as ``times.epoch_micros``, so that it is converted once and the rest is arithmetic.
 """
 
 from __future__ import annotations

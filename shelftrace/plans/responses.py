@@ -56,7 +56,8 @@ def _per_second(count: Column, seconds: Column) -> Column:
 
 
 def _configured(categories: DataFrame) -> DataFrame:
-    return categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"), "list_order")
+    """The categories, ready to be joined. The list is configuration and does not grow with the data."""
+    return F.broadcast(categories.selectExpr("id AS category_id", "name AS category_name", "list_order"))
 
 
 def listed_products(responses: Responses, limit: int = PRODUCTS_PER_CATEGORY) -> DataFrame:
@@ -163,9 +164,8 @@ def category_stats(responses: Responses, outcomes: DataFrame) -> DataFrame:
 
     A category lasts from its first listing page to the last response about it or one of its listed products.
     """
-    categories = _configured(responses.categories)
-    # The list is configuration and does not grow with the data, so every run can carry a copy of its ids.
-    category_ids = categories.agg(F.collect_list("category_id")).scalar()
+    # The configured list is short, so every run can carry a copy of its ids.
+    category_ids = responses.categories.agg(F.collect_list("id")).scalar()
     runs = responses.listing_pages.select("run_id").distinct().withColumn("category_ids", category_ids)
     events = stack(
         [
@@ -183,7 +183,7 @@ def category_stats(responses: Responses, outcomes: DataFrame) -> DataFrame:
         "duration": duration,
         "products_per_second": _per_second(total, duration),
     }
-    counted = events.groupBy(*LISTING).agg(*named(stats)).join(categories, "category_id")
+    counted = events.groupBy(*LISTING).agg(*named(stats)).join(_configured(responses.categories), "category_id")
     return counted.select(*LISTING, "category_name", "list_order", *stats)
 
 

@@ -78,13 +78,13 @@ def _in_pieces(rows: DataFrame, size: int) -> DataFrame:
 def _repeated_view(rows: DataFrame, order: list[str], columns: list[Column | str]) -> View:
     """A view that has each row ``weight`` times, with the copies of one heavy row spread over many tasks.
 
-    The sort gives every task as many rows as any other. So the rows that go through it are pieces of at most the mean
-    weight. That no more than doubles their number, and no task gets more than twice its share of the copies.
+    The sort gives every task as many rows as any other. So the rows that go through it are pieces of at most half the
+    mean weight. That no more than triples their number, and no task gets much over 1.5 times its share of the copies.
     """
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
     whole = rows.withColumns({"first_copy": F.lit(1), "last_copy": F.col("weight")})
     blocks = _in_pieces(whole, max(MIN_PART_ROWS, math.isqrt(total))).repartition(part_count(rows.sparkSession, total))
-    pieces = _in_pieces(blocks, math.ceil(total / max(count, 1)))
+    pieces = _in_pieces(blocks, math.ceil(total / max(2 * count, 1)))
     return View(pieces, [*order, "first_copy"], lambda: total, lambda ordered: _in_pieces(ordered, 1).select(*columns))
 
 

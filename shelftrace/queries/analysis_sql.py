@@ -43,7 +43,8 @@ WITH numbered AS (
 intervals AS (
     SELECT product_id, price, min(seen_at) AS valid_from, count(*) AS sightings
     FROM numbered GROUP BY product_id, price, interval_no)
-SELECT product_id, valid_from, lead(valid_from) OVER w AS valid_to, price, sightings, lag(price) OVER w AS previous_price,
+SELECT product_id, valid_from, lead(valid_from) OVER w AS valid_to, price, sightings,
+    lag(price) OVER w AS previous_price,
     100 * (price - previous_price) / nullif(previous_price, 0) AS change_rate
 FROM intervals WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)
 """
@@ -126,7 +127,8 @@ GROUP BY 1, 2
 CATALOG_CHURN = """
 WITH listings AS (
     SELECT *, dense_rank() OVER (ORDER BY day) AS day_no, day = min(day) OVER (PARTITION BY product_id) AS is_new
-    FROM (SELECT DISTINCT product_id, crawl_timestamp::DATE AS day FROM price_history WHERE crawl_timestamp IS NOT NULL))
+    FROM (SELECT DISTINCT product_id, crawl_timestamp::DATE AS day
+          FROM price_history WHERE crawl_timestamp IS NOT NULL))
 SELECT max(day) AS listing_date, count(day) AS listed_count, count(*) FILTER (is_new) AS new_count,
     count(day) FILTER (was_listed) AS kept_count, count(*) FILTER (NOT is_new AND was_listed IS NULL) AS returned_count,
     count(*) FILTER (day IS NULL) AS dropped_count

@@ -43,7 +43,8 @@ _DETAILS = f"""(
         coalesce({parsed("badges")}, {_literal("badges")}) AS badges_json,
         if({json_text("brand_json", "$.name")} = 'Book' AND json_type(brand_json, '$.authors[0]') = 'OBJECT',
            {json_text("brand_json", "$.authors[0].name")}, {json_text("brand_json", "$.name")}) AS parsed_name,
-        CASE WHEN {if_filled("parsed_name")} IS NOT NULL THEN 'json' WHEN {if_filled("brand_name")} IS NOT NULL THEN 'old'
+        CASE WHEN {if_filled("parsed_name")} IS NOT NULL THEN 'json'
+             WHEN {if_filled("brand_name")} IS NOT NULL THEN 'old'
              WHEN brand IS NULL THEN 'unknown' ELSE 'none' END AS source
     FROM {records("product_details")} WHERE accepted)"""
 

@@ -25,7 +25,8 @@ FROM (SELECT {name} AS x, count(*) AS n FROM {table} WHERE {name} IS NOT NULL GR
 _COLUMN_PROFILES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{field.name}' AS column_name, '{field.dataType.simpleString()}' AS data_type,
-        count(*) AS row_count, count(*) - count({field.name}) AS null_count, min(time) AS min_time, max(time) AS max_time
+        count(*) AS row_count, count(*) - count({field.name}) AS null_count,
+        min(time) AS min_time, max(time) AS max_time
     FROM (SELECT *, {field.name if field.dataType == TIME else "NULL::TIMESTAMP"} AS time FROM {table})"""
     for table, schema in CATALOG.items()
     for field in schema

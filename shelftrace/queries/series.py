@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.jobs.clean import write_series
+from shelftrace.jobs.clean import save_series, write_series
 from shelftrace.jobs.upkeep import repair_replays
 from shelftrace.operators.frames import stack
 from shelftrace.plans import coverage, series
@@ -14,9 +14,9 @@ from shelftrace.sources.store import scratch_store
 from shelftrace.sources.tables import Catalog
 
 
-def _series(spark: SparkSession, data_dir: str, history: str, name: str, keep: series.Keep) -> DataFrame:
+def _saved_series(spark: SparkSession, data_dir: str, history: str, name: str, keep: series.Keep) -> DataFrame:
     catalog = Catalog.open(spark, data_dir)
-    return write_series(catalog.table(history), scratch_folder(spark, "series"), name, catalog.products, keep)
+    return save_series(catalog.table(history), scratch_store(spark), name, catalog.products, keep).read(name)
 
 
 def _prices_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -26,17 +26,18 @@ def _prices_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def clean_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the earliest price sighting of each product, business date and section."""
-    return _series(spark, data_dir, "price_history", "price_series", "first")
+    prices, products = _prices_and_products(spark, data_dir)
+    return write_series(prices, scratch_folder(spark, "series"), "price_series", products)
 
 
 def closing_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest sales sighting of each product, business date and section."""
-    return _series(spark, data_dir, "sales_history", "sales_series", "last")
+    return _saved_series(spark, data_dir, "sales_history", "sales_series", "last")
 
 
 def unambiguous_rating_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rating sightings that, replays aside, are the only one of their product, date and section."""
-    return _series(spark, data_dir, "rating_history", "rating_series", "alone")
+    return _saved_series(spark, data_dir, "rating_history", "rating_series", "alone")
 
 
 def repair_replayed_history(spark: SparkSession, data_dir: str) -> DataFrame:

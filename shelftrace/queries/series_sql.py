@@ -85,7 +85,8 @@ bounds AS (
     SELECT min(n) - if(min(n) = max(n), 0.5, 0) AS lo, max(n) + if(min(n) = max(n), 0.5, 0) AS hi
     FROM counts HAVING count(*) > 0),
 bins AS (SELECT unnest(range(1, 51)) AS bin_no, lo, hi FROM bounds)
-SELECT bin_no, (lo + (bin_no - 1) * (hi - lo) / 50)::DOUBLE AS bin_low, (lo + bin_no * (hi - lo) / 50)::DOUBLE AS bin_high,
+SELECT bin_no, (lo + (bin_no - 1) * (hi - lo) / 50)::DOUBLE AS bin_low,
+    (lo + bin_no * (hi - lo) / 50)::DOUBLE AS bin_high,
     (SELECT count(*) FROM counts
      WHERE (n - lo) * 50 >= (bin_no - 1) * (hi - lo) AND ((n - lo) * 50 < bin_no * (hi - lo) OR bin_no = 50)
     ) AS product_count

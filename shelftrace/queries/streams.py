@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from shelftrace.plans.sightings import PRODUCT, product_columns
 from shelftrace.queries import LOADED_AT
-from shelftrace.schemas import MEASURED_HISTORIES, REQUEST_KEYS
 from shelftrace.scratch import scratch_folder
-from shelftrace.sources.tables import read_table, spread_if_small, store_from_tables, stream_table
+from shelftrace.sources.tables import spread_if_small, store_from_tables, stream_table
 from shelftrace.streaming import monitors, prices, products
+from shelftrace.streaming.folders import folder_job
 from shelftrace.streaming.ingest import ingest_job
-from shelftrace.streaming.sink import StreamJob
 
 
-def _result(spark: SparkSession, job: StreamJob) -> DataFrame:
-    return job.catch_up(scratch_folder(spark, job.name)).read(job.name)
+def _kept_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return folder_job(spark, data_dir, name).catch_up(scratch_folder(spark, name)).read(name)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,33 +33,29 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest price of each product, business date and section, corrected as late runs arrive."""
-    sightings = stream_table(spark, data_dir, "price_history")
-    return _result(spark, prices.price_series_job(sightings, read_table(spark, data_dir, "products")))
+    return _kept_table(spark, data_dir, prices.PRICE_SERIES)
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each fresh sighting that is at least ten percent cheaper than the one before."""
-    return _result(spark, prices.price_drops_job(stream_table(spark, data_dir, "price_history")))
+    return _kept_table(spark, data_dir, prices.PRICE_DROPS)
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest price, sales counter and rating, from three streams."""
-    histories = (stream_table(spark, data_dir, history) for history in MEASURED_HISTORIES)
-    return _result(spark, products.current_state_job(*histories))
+    return _kept_table(spark, data_dir, products.CURRENT_STATE)
 
 
 def stream_sales_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units sold in a period that grows with the stream."""
-    sightings = stream_table(spark, data_dir, "sales_history")
-    return _result(spark, products.sales_target_job(sightings, read_table(spark, data_dir, "products")))
+    return _kept_table(spark, data_dir, products.SALES_TARGET)
 
 
 def stream_section_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rows, products and runs that each business date and section has received."""
-    return _result(spark, monitors.section_coverage_job(stream_table(spark, data_dir, "price_history")))
+    return _kept_table(spark, data_dir, monitors.SECTION_COVERAGE)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful, throttled and unanswered requests per endpoint in five-minute windows."""
-    responses = {endpoint: stream_table(spark, data_dir, endpoint) for endpoint in REQUEST_KEYS}
-    return _result(spark, monitors.fetch_health_job(responses))
+    return _kept_table(spark, data_dir, monitors.FETCH_HEALTH)

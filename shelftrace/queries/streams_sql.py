@@ -26,8 +26,9 @@ FROM fresh WINDOW w AS (PARTITION BY product_id ORDER BY id) QUALIFY price > 0 A
 """
 
 STREAM_CURRENT_STATE = f"""
-SELECT product_id, price AS current_price, discount_rate, p.crawl_timestamp AS last_price_update, all_time_quantity_sold,
-    s.crawl_timestamp AS last_sales_update, rating_average, review_count, r.crawl_timestamp AS last_rating_update
+SELECT product_id, price AS current_price, discount_rate, p.crawl_timestamp AS last_price_update,
+    all_time_quantity_sold, s.crawl_timestamp AS last_sales_update,
+    rating_average, review_count, r.crawl_timestamp AS last_rating_update
 FROM {latest("price_history")} p
 FULL JOIN {latest("sales_history")} s USING (product_id)
 FULL JOIN {latest("rating_history")} r USING (product_id)

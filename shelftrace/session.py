@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 RUNTIME_SETTINGS = {
     # Split a join partition that a hot product or seller has swollen, even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress several times better than others, so its partition is busier than its size suggests.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Broadcast a side whose rows have been measured at up to this size. Estimates keep Spark's smaller limit.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # A key written twice is valid JSON. The last value counts.
@@ -30,7 +33,7 @@ RUNTIME_SETTINGS = {
 # Settings that only count when the session starts.
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key from the skew join.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A streaming job checkpoints in every batch. Spark removes each checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression takes longer than planning the query.

@@ -1,0 +1,31 @@
+"""The streaming jobs on a plain folder of tables, in which each table is a folder that keeps gaining Parquet files."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelftrace.schemas import MEASURED_HISTORIES, REQUEST_KEYS
+from shelftrace.sources.tables import read_table, stream_table
+from shelftrace.streaming import monitors, prices, products
+from shelftrace.streaming.sink import StreamJob
+
+_Reader = Callable[[str], DataFrame]
+
+# By the name of the table that it keeps, how each job is made from a reader of streams and one of static tables.
+FOLDER_JOBS: dict[str, Callable[[_Reader, _Reader], StreamJob]] = {
+    prices.PRICE_SERIES: lambda stream, read: prices.price_series_job(stream("price_history"), read("products")),
+    prices.PRICE_DROPS: lambda stream, _: prices.price_drops_job(stream("price_history")),
+    products.CURRENT_STATE: lambda stream, _: products.current_state_job(*map(stream, MEASURED_HISTORIES)),
+    products.SALES_TARGET: lambda stream, read: products.sales_target_job(stream("sales_history"), read("products")),
+    monitors.SECTION_COVERAGE: lambda stream, _: monitors.section_coverage_job(stream("price_history")),
+    monitors.FETCH_HEALTH: lambda stream, _: monitors.fetch_health_job({name: stream(name) for name in REQUEST_KEYS}),
+}
+
+
+def folder_job(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> StreamJob:
+    """One of the ``FOLDER_JOBS`` on the tables of ``folder``."""
+    stream = partial(stream_table, spark, folder, files_per_batch=files_per_batch)
+    return FOLDER_JOBS[name](stream, partial(read_table, spark, folder))

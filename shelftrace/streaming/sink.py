@@ -25,7 +25,7 @@ class StreamJob:
     step: Callable[[DataFrame, Store], Changes]
 
     def start(self, store_path: str, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. The job polls at an ``interval`` such as ``"1 minute"``, or else stops when it is caught up."""
+        """Start or resume. The job polls at an ``interval`` such as ``"1 minute"``, or else stops once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")

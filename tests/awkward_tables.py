@@ -22,6 +22,7 @@ CLOCKS = [
     *("00:00:00", "00:59:59.999999", "01:00:00", "01:00:00.000001", "02:30:00", "10:00:00", "11:15:00.5"),
     *("13:00:00", "13:00:00.000001", "15:30:00", "17:30:00", "20:29:59.999999", "20:30:00"),
 ]
+MEASURES = ["12", "12.5", ".5", "5.", "+8", "-1e3", " 7 ", "", " ", "nan", "12d", "0x1F", "1,250", "1e999"]
 BRANDS = [
     *(None, "", " ", "null", "7", '"Acme"', "[]", "{}", "see label", '{"name": "Acme"', '{"name": "Acme"} and more'),
     *('{"name": "Acme"}', '{"name": "acme "}', '{"name": null}', '{"name": 5}', '{"name": " "}', '{"id": 1}'),
@@ -79,8 +80,8 @@ class _Maker:
 
     def sellers(self) -> list[dict]:
         return [
-            {"seller_id": seller_id, "seller_name": self.pick(None, *TEXTS), "seller_total_follower": self.pick(None, 0, 7)}
-            for seller_id in range(8)
+            {"seller_id": key, "seller_name": self.pick(None, *TEXTS), "seller_total_follower": self.pick(None, 0, 7)}
+            for key in range(8)
         ]
 
     def history(self, **choices: list) -> list[dict]:
@@ -173,12 +174,13 @@ class _Maker:
         return [*rows, {**rows[0], "run_id": f"only {', '.join(requests[0])}"}]
 
     def listing(self, category_id: int, page: int) -> dict:
-        ids = [self.mostly({"id": self.random.randrange(20, 40)}, {"id": "21"}, {"id": None}, {}, 5) for _ in range(110)]
+        odd_entries = ({"id": "21"}, {"id": None}, {}, 5)
+        ids = [self.mostly({"id": self.random.randrange(20, 40)}, *odd_entries) for _ in range(110)]
         paging = self.mostly({"current_page": page, "last_page": 4}, ABSENT, {"last_page": 9}, {"last_page": "9"})
         return _present(data=self.mostly(ids if category_id == 1 else ids[:3], ids, [], {}), paging=paging)
 
     def followers(self, seller_id: int) -> dict:
-        following = self.pick({"total_follower": seller_id}, {"total_follower": None}, {"total_follower": "1"}, {}, None)
+        following = self.pick(*({"total_follower": count} for count in (seller_id, None, "1")), {}, None)
         return self.mostly({"data": {"following": following}}, {"data": {}}, {"data": None}, {"data": []})
 
     def export_field(self, kind: str, name: str) -> str:
@@ -189,7 +191,7 @@ class _Maker:
             good = self.pick("2026-03-08T02:30:00", "2026-02-20 10:00:00.000001", "2026-02-21T10:00:00.5", "")
             return self.mostly(good, "2026-02-20", "2026-02-30 10:00:00", "2026-02-20T10:00:00Z", "####")
         if name in SIGHTING_VALUES.get(kind, ()) and kind != "product_details":
-            return self.pick("12", "12.5", ".5", "5.", "+8", "-1e3", " 7 ", "", " ", "nan", "12d", "0x1F", "1,250", "1e999")
+            return self.pick(*MEASURES)
         if data_type == LONG:
             return self.mostly(self.pick("12", "12.0", "-3", "9007199254740993"), "", "12.5", "#REF!", "9" * 20)
         return self.pick(" ", *TEXTS)
@@ -211,6 +213,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every table."""
     make = _Maker(seed)
     pages = [{"category_id": category_id, "page": page} for category_id in (1, 2, 3, 9) for page in range(6)]
+    requested = [{"product_id": str(number)} for number in range(15, 38)]
     return {
         "products": make.products(),
         "sellers": make.sellers(),
@@ -225,7 +228,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "run_files": make.run_files(),
         "categories": [{"id": number, "name": TEXTS[number], "list_order": -number} for number in (1, 2, 3, 4)],
         "listing_pages": make.responses(pages, make.listing),
-        "product_responses": make.responses([{"product_id": str(n)} for n in range(15, 38)], lambda **_: make.details()),
+        "product_responses": make.responses(requested, lambda **_: make.details()),
         "follower_responses": make.responses([{"seller_id": number} for number in range(12)], make.followers),
         "export_records": make.export_records(),
     }

@@ -9,11 +9,11 @@ from pathlib import Path
 from tests.support import at
 
 
-def entry(product_id: int, price: float = 100, seller: int | None = None, followers: int = 0, **details: object) -> dict:
+def entry(product_id: int, price: float | None = 100, seller: int = 0, followers: int = 0, **details: object) -> dict:
     """A successful entry."""
     offer = {"seller_info_enriched": {"id": seller, "name": "Shop", "total_follower": followers}} if seller else {}
     product = {"id": product_id, "name": f"Product {product_id}", "price": price, **offer, **details}
-    return {"product_id": str(product_id), "success": True, "category_id": 1, "category_name": "Toys", "details": product}
+    return {"product_id": str(product_id), "success": True, "category_id": 1, "details": product}
 
 
 def write_run(folder: Path, started: str, *entries: object, arrived: str | None = None, tag: str = "") -> Path:

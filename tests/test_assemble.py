@@ -20,6 +20,8 @@ from tests.support import at, read_rows, run_sql, tuples
 # Small enough to cut the runs of every folder of tables into parts.
 ENTRIES_PER_DOCUMENT = 16
 
+SELLER_KEYS = ("id", "name", "store_id", "link", "total_follower")
+
 
 def documents_by_run(folder: Path) -> dict[str, list[dict]]:
     runs = defaultdict(list)
@@ -57,7 +59,7 @@ def test_documents_hold_every_outcome_in_order_with_its_body_unchanged(tables, r
             entry["details"] = json.loads(bodies[request]["body"])
         if request in sellers:
             values = list(sellers[request].values())[2:]
-            entry["details"]["seller_info_enriched"] = dict(zip(("id", "name", "store_id", "link", "total_follower"), values))
+            entry["details"]["seller_info_enriched"] = dict(zip(SELLER_KEYS, values))
         expected[outcome["run_id"]].append(entry)
 
     runs = documents_by_run(raw)

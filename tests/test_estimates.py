@@ -35,7 +35,7 @@ def has_rank(estimate: float, values: list[float], quantile: float, error: float
 def test_distinct_products(spark, tables):
     starts = {"day": "day", "week": "date_trunc('week', day)::DATE", "all": f"(SELECT min(day) FROM {SIGHTINGS})"}
     statement = " UNION ALL ".join(
-        f"SELECT category_id, '{grain}', {start}, count(*), count(DISTINCT product_id) FROM {SIGHTINGS} GROUP BY 1, 2, 3"
+        f"SELECT category_id, '{grain}', {start}, count(*), count(DISTINCT product_id) FROM {SIGHTINGS} GROUP BY 1, 3"
         for grain, start in starts.items()
     )
     exact, found = keyed(tables, statement, 3), estimates.approx_distinct_products(spark, tables).collect()

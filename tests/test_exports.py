@@ -5,6 +5,7 @@ from __future__ import annotations
 import codecs
 import re
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -63,8 +64,8 @@ def test_files_hold_the_view_in_order(awkward_dir, manifest, view):
     expected = [{name: as_field(value) for name, value in row.items()} for row in rows]
     written = csv_records(manifest[view].path)
 
-    keys = [term.split()[0] for term in order.split(",")]
-    assert [[record[key] for key in keys] for record in written] == [[record[key] for key in keys] for record in expected]
+    order_fields = itemgetter(*(term.split()[0] for term in order.split(",")))
+    assert list(map(order_fields, written)) == list(map(order_fields, expected))
     assert sorted(list(record.items()) for record in written) == sorted(list(record.items()) for record in expected)
     assert manifest[view][1:4] == ("ok", len(expected), len(expected[0]))
 
@@ -77,7 +78,8 @@ def test_outputs_are_named_by_view_and_time_and_start_with_a_byte_order_mark(man
 
 
 def test_an_export_reads_back_with_its_types(spark, awkward_dir, manifest):
-    expected = [tuple(None if value == "" else value for value in row.values()) for row in read_rows(awkward_dir, "products")]
+    stored = read_rows(awkward_dir, "products")
+    expected = [tuple(None if value == "" else value for value in row.values()) for row in stored]
     assert tuples(read_csv(spark, manifest["products"].path, CATALOG["products"])) == expected
 
 
@@ -88,8 +90,8 @@ def test_an_empty_view_still_has_its_header(spark, empty_dir, tmp_path):
 
 
 def test_a_failed_view_stops_no_other_and_leaves_no_output(spark, awkward_dir, tmp_path, monkeypatch):
-    broken = spark.range(1).select(F.raise_error("lost").cast("int").alias("id"))
-    monkeypatch.setattr(export, "VIEWS", {"products": lambda _: View(broken, ["id"], lambda: 1), "sellers": export.VIEWS["sellers"]})
+    broken = View(spark.range(1).select(F.raise_error("lost").cast("int").alias("id")), ["id"], lambda: 1)
+    monkeypatch.setattr(export, "VIEWS", {"products": lambda _: broken, "sellers": export.VIEWS["sellers"]})
     failed, written = tuples(export.export_store(spark, awkward_dir, str(tmp_path)))
 
     assert failed == ("products", "failed", None, None, None)
@@ -98,8 +100,8 @@ def test_a_failed_view_stops_no_other_and_leaves_no_output(spark, awkward_dir, t
 
 def test_cleaning_fresh_exports_is_the_same_as_cleaning_their_views(spark, awkward_dir, manifest, tmp_path):
     cleaned = clean.clean_exports(spark, str(Path(manifest["products"].path).parent), str(tmp_path))
-    counts = {kind: counts for kind, *counts in tuples(cleaned.summary, "table_name", "records_read", "quarantined_rows")}
-    assert counts == {kind: [manifest[kind].row_count, 0] for kind in EXPORTS}
+    counts = tuples(cleaned.summary, "table_name", "records_read", "quarantined_rows")
+    assert counts == [(kind, manifest[kind].row_count, 0) for kind in sorted(EXPORTS)]
 
     offered = [record for record in csv_records(manifest["product_details"].path) if record["seller_id"]]
     assert len(csv_records(tmp_path / "product_details_cleaned")) == len(offered)

@@ -70,7 +70,8 @@ def test_the_feature_job_writes_both_outputs_and_reports_best_sellers(spark, tab
         table = build_features(spark, write_tables(tmp_path / "tables", **tables), str(tmp_path), AS_OF)
 
     assert [list(record) for record in csv_records(tmp_path / FEATURES_OUTPUT)] == [table.columns] * len(PRODUCTS)
-    assert {"product_id": "0", "name": "ordinary", "quantity_sold_in_period": "55"} in csv_records(tmp_path / TARGET_OUTPUT)
+    best = {"product_id": "0", "name": "ordinary", "quantity_sold_in_period": "55"}
+    assert best in csv_records(tmp_path / TARGET_OUTPUT)
     assert "from 2025-11-01 10:00:00 to 2025-11-10 21:00:00" in caplog.text
     assert "1. 55 units of product 0, ordinary" in caplog.text
 

@@ -1,4 +1,4 @@
-"""Models against NumPy's least squares, against baselines on held-out data, and against leaks from what they predict."""
+"""Models against NumPy's least squares, against baselines on held-out data, and against leaks of their labels."""
 
 from __future__ import annotations
 
@@ -177,7 +177,8 @@ def test_daily_forecasts(spark, tables):
         cutoff AS (SELECT max(day) - 7 FROM {COUNTERS}),
         horizon AS (
             SELECT product_id, (FROM cutoff) + unnest([1, 2, 3, 4, 5, 6, 7]) AS day, last_units
-            FROM (SELECT product_id, arg_max(units, day) AS last_units FROM units WHERE day <= (FROM cutoff) GROUP BY 1))
+            FROM (SELECT product_id, arg_max(units, day) AS last_units
+                  FROM units WHERE day <= (FROM cutoff) GROUP BY 1))
         SELECT product_id, day AS forecast_date, units AS actual_units, last_units
         FROM horizon LEFT JOIN units USING (product_id, day)"""
     forecasts, expected = modelling.daily_sales_forecast(spark, tables), run_sql(tables, statement)
@@ -211,7 +212,8 @@ def test_forecasts_use_nothing_after_the_cutoff_and_nothing_undated(spark, large
 def test_the_price_index_is_the_least_squares_fit(spark, request, folder):
     tables = request.getfixturevalue(folder)
     statement = f"""
-        SELECT category_id, product_id, crawl_timestamp::DATE AS day, ln(last(price ORDER BY crawl_timestamp, h.id)) AS y
+        SELECT category_id, product_id, crawl_timestamp::DATE AS day,
+            ln(last(price ORDER BY crawl_timestamp, h.id)) AS y
         FROM price_history h JOIN products p ON p.id = product_id
         WHERE crawl_timestamp IS NOT NULL AND price > 0 AND h.id NOT IN (SELECT id FROM ({analysis_sql.PRICE_OUTLIERS}))
         GROUP BY 1, 2, 3"""

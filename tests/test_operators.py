@@ -47,7 +47,8 @@ def test_rows_are_numbered_across_partitions(spark, dice):
 
 def test_top_rows_are_ranked(spark):
     rows = local_rows(spark, [(5, "a"), (9, "b"), (9, "a"), (1, "c")], "score int, name string").repartition(3)
-    assert tuples(top_rows(rows, [-F.col("score"), F.col("name")], 3, "rank")) == [(1, 9, "a"), (2, 9, "b"), (3, 5, "a")]
+    best = top_rows(rows, [-F.col("score"), F.col("name")], 3, "rank")
+    assert tuples(best) == [(1, 9, "a"), (2, 9, "b"), (3, 5, "a")]
 
 
 def test_running_totals_carry_over_slices(spark, dice):

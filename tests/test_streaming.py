@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,33 +16,20 @@ from shelftrace.queries import streams_sql
 from shelftrace.schemas import CATALOG, MEASURED_HISTORIES, REQUEST_KEYS
 from shelftrace.sources.filesystem import Location
 from shelftrace.sources.run_files import stream_run_files
-from shelftrace.sources.tables import read_table, stream_table
-from shelftrace.streaming import monitors, prices, products
+from shelftrace.streaming.folders import FOLDER_JOBS, folder_job
 from shelftrace.streaming.ingest import ingest_job
 from shelftrace.streaming.sink import StreamJob
 from tests.run_builders import entry, write_run
 from tests.support import arrow_table, assert_same_rows, at, read_rows, run_sql, tuples
 
-# Per job: the tables that it streams, how to make it from those streams and the products, and its final rows.
+# Per job: the tables that it streams, and its final rows.
 JOBS = {
-    "price_series": (["price_history"], prices.price_series_job, streams_sql.STREAM_CLEAN_PRICE_SERIES),
-    "price_drops": (["price_history"], lambda rows, _: prices.price_drops_job(rows), streams_sql.STREAM_PRICE_DROPS),
-    "sales_target": (["sales_history"], products.sales_target_job, streams_sql.STREAM_SALES_TARGET),
-    "current_state": (
-        MEASURED_HISTORIES,
-        lambda *inputs: products.current_state_job(*inputs[:-1]),
-        streams_sql.STREAM_CURRENT_STATE,
-    ),
-    "section_coverage": (
-        ["price_history"],
-        lambda rows, _: monitors.section_coverage_job(rows),
-        streams_sql.STREAM_SECTION_COVERAGE,
-    ),
-    "fetch_health": (
-        list(REQUEST_KEYS),
-        lambda *inputs: monitors.fetch_health_job(dict(zip(REQUEST_KEYS, inputs))),
-        streams_sql.STREAM_FETCH_HEALTH,
-    ),
+    "price_series": (["price_history"], streams_sql.STREAM_CLEAN_PRICE_SERIES),
+    "price_drops": (["price_history"], streams_sql.STREAM_PRICE_DROPS),
+    "current_state": (MEASURED_HISTORIES, streams_sql.STREAM_CURRENT_STATE),
+    "sales_target": (["sales_history"], streams_sql.STREAM_SALES_TARGET),
+    "section_coverage": (["price_history"], streams_sql.STREAM_SECTION_COVERAGE),
+    "fetch_health": (REQUEST_KEYS, streams_sql.STREAM_FETCH_HEALTH),
 }
 
 
@@ -59,9 +47,10 @@ def stop_at_commit(job: StreamJob, store_path: str, published: bool) -> None:
         job.catch_up(store_path)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", FOLDER_JOBS)
 def test_three_batches_with_two_stops(spark, awkward_dir, tmp_path, name):
-    tables, make_job, statement = JOBS[name]
+    tables, statement = JOBS[name]
+    shutil.copy(f"{awkward_dir}/products.parquet", tmp_path)
     arrivals = {table: read_rows(awkward_dir, table) for table in tables}
     if name != "price_drops":
         for rows in arrivals.values():
@@ -73,8 +62,7 @@ def test_three_batches_with_two_stops(spark, awkward_dir, tmp_path, name):
             path.parent.mkdir(exist_ok=True)
             pq.write_table(arrow_table(table, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]), path)
             os.utime(path, (1_700_000_000 + third,) * 2)
-        streams = (stream_table(spark, str(tmp_path), table, files_per_batch=1) for table in tables)
-        return make_job(*streams, read_table(spark, awkward_dir, "products"))
+        return folder_job(spark, str(tmp_path), name, files_per_batch=1)
 
     store_path = str(tmp_path / "store")
     stop_at_commit(job_after_arrival(0), store_path, published=True)
@@ -86,7 +74,8 @@ def test_three_batches_with_two_stops(spark, awkward_dir, tmp_path, name):
 
 
 def test_streamed_files_give_the_store_that_loading_them_one_by_one_gives(spark, tmp_path):
-    raw, streamed, loaded, now = tmp_path / "raw", str(tmp_path / "streamed"), str(tmp_path / "loaded"), at("2026-04-06")
+    raw, streamed, loaded = tmp_path / "raw", str(tmp_path / "streamed"), str(tmp_path / "loaded")
+    now = at("2026-04-06T12:00")
 
     def job() -> StreamJob:
         return ingest_job(stream_run_files(spark, str(raw)), now)
