@@ -76,6 +76,17 @@ def _refresh_sellers(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_dimension(files, store, "sellers", merges.upsert_sellers)
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Write the entries and files that a load would reject, and count them by reason."""
+    output = upkeep.validate_run_files(read_run_files(spark, args.raw), Store.open(spark, args.output))
+    output.read(upkeep.REJECTED_ENTRIES).groupBy("reason").count().show()
+
+
+def _load_details(spark: SparkSession, args: Namespace) -> None:
+    """Add the new run files' details in full, with categories, specifications and authors, to the store."""
+    upkeep.append_full_details(read_run_files(spark, args.raw), Store.open(spark, args.store))
+
+
 def _log_runs(spark: SparkSession, args: Namespace) -> None:
     """Add an audit row to the store's run log for each new run file."""
     upkeep.append_run_log(read_run_files(spark, args.raw), Store.open(spark, args.store))
@@ -89,7 +100,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the histories for fast reading, and print the folders that the store no longer needs."""
-    for folder in upkeep.compact_histories(Store.open(spark, args.store)).unused_folders():
+    for folder in upkeep.compact(Store.open(spark, args.store)).unused_folders():
         print(folder)
 
 
@@ -185,6 +196,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--keep", choices=FOLDER_JOBS, required=True, help="the table to keep current")
     with_trigger(options)
     command(_refresh_sellers, "raw", "store")
+    command(_validate, "raw", "output")
+    command(_load_details, "raw", "store")
     command(_log_runs, "raw", "store")
     command(_repair, "store")
     command(_compact, "store")

@@ -9,16 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.functions.numbers import sum_or_zero
 from shelftrace.functions.times import calendar_date, time_literal, week_start
+from shelftrace.jobs.load import LEDGER, QUARANTINE
+from shelftrace.operators.frames import stack
 from shelftrace.operators.ordering import number_rows
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.plans import run_documents
 from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.scratch import checkpointed, staged
-from shelftrace.session import run_together
-from shelftrace.sources.store import Append, Store
+from shelftrace.sources.store import Append, Replace, Store
 from shelftrace.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
@@ -88,22 +88,26 @@ def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, Dat
 
     ``store`` may be the catalog's own. Also returns each repaired history with the ``copies`` that a row stands for.
     """
+    collapsed = {history: collapse_copies(rows) for history, rows in catalog.tables(HISTORIES).items()}
+    store = store.commit({history: Replace(rows, notes=["copies"]) for history, rows in collapsed.items()})
+    repaired = {history: store.read(history, like=rows.schema) for history, rows in collapsed.items()}
 
-    def repair(history: str) -> DataFrame:
-        rows = staged(collapse_copies(catalog.table(history)), history)
-        before, after = rows.agg(sum_or_zero("copies"), F.count("*")).first()
+    counts = stack(rows.select(F.lit(history).alias("history"), "copies") for history, rows in repaired.items())
+    for history, before, after in sorted(counts.groupBy("history").agg(F.sum("copies"), F.count("*")).collect()):
         log.info("%s: %d rows before, %d removed, %d after", history, before, before - after, after)
-        return rows
+    return store, repaired
 
-    repaired = run_together(store.spark, repair, HISTORIES)
-    return store.save(**{history: rows.drop("copies") for history, rows in repaired.items()}), repaired
 
-
-def compact_histories(store: Store) -> Store:
-    """Rewrite the four histories, which gain a folder with every load, in order of week, product and time.
+def compact(store: Store) -> Store:
+    """Rewrite the tables that gain a folder with every load, the histories in order of week, product and time.
 
     A product's sightings then lie side by side, so per-product aggregates shrink them before the shuffle, and Parquet
     statistics let a scan skip most files when it asks for one product or one time.
     """
-    order = (week_start(calendar_date(F.col(TIME))), PRODUCT, *TIME_ORDER)
-    return store.save(**{history: store.read(history).orderBy(*order) for history in HISTORIES})
+    by_product = (week_start(calendar_date(F.col(TIME))), PRODUCT, *TIME_ORDER)
+    orders = {
+        **dict.fromkeys(HISTORIES, by_product),
+        "sellers": ["seller_id"],
+        **{table: ["file_name"] for table in (LEDGER, QUARANTINE) if table in store},
+    }
+    return store.save(**{table: store.read(table).orderBy(*order) for table, order in orders.items()})

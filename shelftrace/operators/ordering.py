@@ -91,7 +91,9 @@ def with_running_totals(rows: DataFrame, group_by: Sequence[str], order: str, we
     )
 
     within = Window.partitionBy("_group", "_slice").orderBy(order)
-    local = sliced.withColumns({"_earlier_rows": sums(within, first, -1), "_own_slice": sums(within, first, last)})
+    # Hashing the slices for the window would give some tasks several and others none.
+    unhashed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col("_slice"))
+    local = unhashed.withColumns({"_earlier_rows": sums(within, first, -1), "_own_slice": sums(within, first, last)})
     totals = []
     for weight in weights:
         carried = F.coalesce(f"_earlier_slices.{weight}", F.lit(0))

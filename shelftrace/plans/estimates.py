@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.times import calendar_date, week_start
 from shelftrace.operators.frames import as_rows
 from shelftrace.operators.quantiles import QUARTILES
+from shelftrace.operators.sketches import commonest_values, sketched
 from shelftrace.plans.sightings import (
     COUNTER,
     PRODUCT,
@@ -70,7 +71,7 @@ def price_quartiles(prices: DataFrame, products: DataFrame) -> DataFrame:
 def bestsellers(sales: DataFrame, products: DataFrame, quantile: float = BESTSELLER_QUANTILE) -> DataFrame:
     """Flag the products whose latest counter is above an estimated quantile of all products' counters."""
     counters = checkpointed(product_columns(products).join(latest_sighting(sales, COUNTER), PRODUCT, "left"))
-    threshold = counters.agg(F.percentile_approx(COUNTER, quantile, QUANTILE_ACCURACY)).first()[0]
+    threshold = sketched(counters, F.percentile_approx(COUNTER, quantile, QUANTILE_ACCURACY)).first()[0]
     above = F.coalesce(F.col(COUNTER) > threshold, F.lit(False))
     return counters.withColumns({"threshold": F.lit(threshold).cast("bigint"), "is_bestseller": above})
 
@@ -84,9 +85,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     candidates, tracked = math.ceil(2 / share), math.ceil(30 / share)
 
     def heaviest(name: str) -> Column:
-        sketch = F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked))
+        sketch = commonest_values(F.col(name), candidates, tracked)
         return sketch.cast("array<struct<value_text: string, approx_count: bigint>>")
 
     sketches = as_rows({"column_name": name, "values": heaviest(name), "total_rows": F.count("*")} for name in columns)
-    values = rows.agg(sketches).select("column_name", F.inline("values"), "total_rows")
+    values = sketched(rows, sketches).select("column_name", F.inline("values"), "total_rows")
     return values.where(F.isnotnull("value_text") & (F.col("approx_count") >= F.col("total_rows") * 0.75 * share))

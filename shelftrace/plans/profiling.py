@@ -12,6 +12,7 @@ from shelftrace.functions.times import ISO_FORMAT
 from shelftrace.operators.frames import as_rows, local_rows, named, stack
 from shelftrace.operators.ordering import top_rows
 from shelftrace.operators.quantiles import QUARTILES, exact_quantiles, focused, quantile_brackets
+from shelftrace.operators.sketches import sketched
 from shelftrace.schemas import TEXT, TIME, columns_of_type
 from shelftrace.session import run_together
 
@@ -47,7 +48,7 @@ def describe_numbers(tables: Tables) -> DataFrame:
         def summary(value: Column) -> Column:
             return F.struct(*(of(value) for of in _STATISTICS.values()), quantile_brackets(value, QUARTILES.values()))
 
-        return tables[table_name].agg(*map(summary, numbers[table_name].values())).first()
+        return sketched(tables[table_name], *map(summary, numbers[table_name].values())).first()
 
     # Values are shuffled under their column's number, which is far cheaper to group by than its two names.
     spark, lines, values = _session(tables), [], []

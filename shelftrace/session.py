@@ -30,6 +30,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark takes these settings from another one unless they are set. An owner who has set that one has decided both.
+_INHERITED = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "spark.sql.autoBroadcastJoinThreshold"}
+
 # Settings that only count when the session starts.
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key from the skew join.
@@ -45,7 +48,7 @@ STARTUP_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``RUNTIME_SETTINGS`` to a session, except those that its owner has set."""
     for name, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
+        if all(spark.conf.get(deciding, None) is None for deciding in {name, _INHERITED.get(name, name)}):
             spark.conf.set(name, value)
     return spark
 

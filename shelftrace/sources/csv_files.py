@@ -14,14 +14,18 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shelftrace.functions.evaluation import once
 from shelftrace.functions.times import ISO_FORMAT
+from shelftrace.operators.frames import stack
 from shelftrace.session import configure
 from shelftrace.sources.filesystem import Location, escape_glob
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_READ_OPTIONS = {**_DIALECT, "header": "true", "multiLine": "true"}
 _WRITE_OPTIONS = {**_DIALECT, "header": "true", "emptyValue": "", "timestampNTZFormat": ISO_FORMAT}
+# Unless told otherwise, the parser gives the NUL character this role and drops it from quoted fields.
+_PARSE_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = {**_PARSE_OPTIONS, "header": "true", "multiLine": "true"}
+_HEADER_BYTES = 4_096
 
 # The column in which Spark's parser leaves the text of a record with too few or too many fields.
 _MISFIT = "_misfit"
@@ -58,9 +62,23 @@ def write_csv(rows: DataFrame, folder: str, name: str, byte_order_mark: bool = F
     return CsvOutput(target.path, row_count, {column: row_count - count for column, count in zip(rows.columns, filled)})
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the records at a path end. A single file may have been saved on Windows, which its header shows.
+
+    Spark's parser can find this out itself, but it then also rewrites the line breaks inside fields.
+    """
+    location = Location(spark, path)
+    header = location.first_bytes(_HEADER_BYTES).partition(b"\n")[0] if location.is_file() else b""
+    return "\r\n" if header.endswith(b"\r") else "\n"
+
+
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
+    return configure(spark).read.options(**_READ_OPTIONS, **options).csv([escape_glob(path) for path in paths], schema)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a well-formed CSV file or folder. An empty field reads as null, and a bad record is an error."""
-    return configure(spark).read.options(**_READ_OPTIONS).csv(escape_glob(path), schema, mode="FAILFAST")
+    return _read(spark, [path], schema, lineSep=_line_end(spark, path), mode="FAILFAST")
 
 
 def _text_schema(fields: Sequence[str]) -> str:
@@ -69,7 +87,7 @@ def _text_schema(fields: Sequence[str]) -> str:
 
 def split_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add to rows with a ``record_text`` its ``fields`` as text columns, and ``fits``: whether it has just as many."""
-    options = {**_DIALECT, "columnNameOfCorruptRecord": _MISFIT}
+    options = {**_PARSE_OPTIONS, "columnNameOfCorruptRecord": _MISFIT}
     split = records.withColumn("_fields", once(F.from_csv("record_text", _text_schema(fields), options)))
     texts = (f"_fields.{name}" for name in fields)
     return split.select(*records.columns, F.isnull(f"_fields.{_MISFIT}").alias("fits"), *texts)
@@ -77,11 +95,17 @@ def split_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def read_records(spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Read CSV files or folders that may be damaged, in the layout of ``split_records`` with a ``file_name``."""
-    reader = configure(spark).read.options(**_READ_OPTIONS, columnNameOfCorruptRecord=_MISFIT)
-    rows = reader.csv([escape_glob(path) for path in paths], _text_schema(fields))
-    return rows.select(
+    by_line_end = {"\n": []}
+    for path in paths:
+        by_line_end.setdefault(_line_end(spark, path), []).append(path)
+
+    columns = (
         F.col("_metadata.file_path").alias("file_name"),
         F.coalesce(_MISFIT, F.to_csv(F.struct(*fields), _DIALECT)).alias("record_text"),
         F.isnull(_MISFIT).alias("fits"),
         *fields,
     )
+    return stack(
+        _read(spark, alike, _text_schema(fields), lineSep=line_end, columnNameOfCorruptRecord=_MISFIT).select(*columns)
+        for line_end, alike in by_line_end.items()
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -62,13 +63,15 @@ class Location:
         empty = (status for status in self._matches(pattern) if status.getLen() == 0 and status.isFile())
         return {status.getPath().getName(): status.getModificationTime() for status in empty}
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of a file."""
+        with closing(self._files.open(self._hadoop_path)) as stream:
+            return bytes(stream.readNBytes(count))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._hadoop_path)
-        try:
+        with closing(self._files.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def _hidden_sibling(self, label: str) -> Location:
         folder, _, name = self.absolute.rpartition("/")
@@ -91,9 +94,6 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         draft = self.draft()
-        stream = self._files.create(draft._hadoop_path, False)
-        try:
+        with closing(self._files.create(draft._hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.publish(draft)

@@ -51,10 +51,14 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Replace a table's rows or, with ``by_day``, only the days that the new rows hold."""
+    """Replace a table's rows or, with ``by_day``, only the days that the new rows hold.
+
+    ``notes`` are columns that are written with the rows but do not become part of the table's schema.
+    """
 
     rows: DataFrame
     by_day: str | None = None
+    notes: Collection[str] = ()
 
 
 Changes = Mapping[str, Append | Replace]
@@ -83,10 +87,13 @@ class Store:
         return table in self.schemas
 
     def read(self, table: str, like: StructType | None = None, days: Iterable[date] | None = None) -> DataFrame:
-        """A table's rows, or those of some ``days``. With a schema as ``like``, a missing table reads as empty."""
+        """A table's rows, or those of some ``days``.
+
+        With a schema as ``like``, its columns are the ones read, and a missing table reads as empty.
+        """
         if table not in self and like is None:
             raise MissingInputError(f"the store at {self.path} has no table {table}")
-        schema = StructType.fromJson(self.schemas[table]) if table in self else like
+        schema = like or StructType.fromJson(self.schemas[table])
         by_day = self.folders.get(table, {})
         wanted = by_day if days is None else map(date.isoformat, days)
         folders = (folder for day in wanted for folder in by_day.get(day, []))
@@ -133,11 +140,13 @@ class Store:
         """Write the changes, then show them and the new ``counters`` to readers at once. Returns the new version."""
         attempt = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         folders = run_together(self.spark, lambda table: self._write(table, changes[table], attempt), changes)
-        counters = dict(counters or {})
+        counters, schemas = dict(counters or {}), {}
         for table, change in changes.items():
+            notes = change.notes if isinstance(change, Replace) else ()
+            schemas[table] = StructType([column for column in change.rows.schema if column.name not in notes])
             if isinstance(change, Append) and change.last_id is not None:
                 counters[f"{table}.id"] = change.last_id
-        return self._publish({table: change.rows.schema for table, change in changes.items()}, folders, counters)
+        return self._publish(schemas, folders, counters)
 
     def save(self, **tables: DataFrame) -> Store:
         """Commit the given frames as whole tables. Returns the new version."""

@@ -39,7 +39,7 @@ def test_refreshing_twice_gives_the_same_outputs(spark, raw, tmp_path):
 
 def test_the_upkeep_commands(spark, raw, tmp_path, capsys):
     store = tmp_path / "store"
-    for command in ("watch", "refresh-sellers", "log-runs"):
+    for command in ("watch", "refresh-sellers", "load-details", "log-runs"):
         run(command, raw, store)
     run("repair", store)
     run("compact", store)
@@ -48,7 +48,7 @@ def test_the_upkeep_commands(spark, raw, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == current.unused_folders()
     assert tuples(current.read("price_history"), "id", "price") == [(1, 200.0), (2, 100.0), (3, 150.0)]
     assert tuples(current.read("sellers"), "seller_total_follower") == [(2,)]
-    assert current.read("crawl_logs").count() == 2
+    assert [current.read(table).count() for table in ("full_details", "crawl_logs")] == [4, 2]
 
 
 def test_the_steps_one_by_one(raw, tmp_path):
@@ -67,3 +67,26 @@ def test_the_steps_one_by_one(raw, tmp_path):
 def test_a_missing_input_ends_with_a_message_and_status_1(tmp_path, caplog):
     assert main(["features", str(tmp_path / "nowhere"), str(tmp_path)]) == 1
     assert "there is no store" in caplog.text
+
+
+def test_from_stored_responses_to_a_store(spark, small_dir, tmp_path, capsys):
+    raw, store = tmp_path / "raw", tmp_path / "store"
+    run("assemble", small_dir, raw, "--limit", 5)
+    run("validate", raw, tmp_path / "validation")
+    run("build", raw, store)
+
+    built = Store.open(spark, str(store))
+    assert "unsuccessful" in capsys.readouterr().out
+    assert built.read("loaded_files").count() == len(list(raw.iterdir()))
+    assert not built.read("products").isEmpty()
+
+
+def test_monitoring_and_modelling_existing_tables(spark, awkward_dir, tmp_path):
+    run("adopt", awkward_dir, tmp_path / "store")
+    run("monitor", awkward_dir, tmp_path / "alerts", "--keep", "price_drops")
+    run("train", tmp_path / "store", tmp_path / "model", "--as-of", "2026-03-31T12:00")
+    run("forecast", tmp_path / "store", tmp_path)
+
+    outputs = {"alerts": "price_drops", "model": "model", "daily": "forecasts", "weekly": "predictions"}
+    for folder, table in outputs.items():
+        assert not Store.open(spark, str(tmp_path / folder)).read(table).isEmpty()

@@ -142,7 +142,7 @@ def test_repairing_twice_and_compacting_remove_nothing_more(spark, awkward_dir,
     original = store_from_tables(spark, awkward_dir, store_path)
     repaired, _ = upkeep.repair_replays(Catalog(original.read), original)
     again, _ = upkeep.repair_replays(Catalog(repaired.read), repaired)
-    compacted = upkeep.compact_histories(again)
+    compacted = upkeep.compact(again)
 
     for history in HISTORIES:
         assert repaired.read(history).count() < original.read(history).count()

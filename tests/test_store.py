@@ -1,4 +1,4 @@
-"""Versions of a store, and where intermediate results go."""
+"""Versions of a store, session settings, and where intermediate results go."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelftrace import scratch
 from shelftrace.errors import MissingInputError, WriteConflictError
 from shelftrace.operators.frames import local_rows
+from shelftrace.session import configure
 from shelftrace.sources.store import Append, Replace, Store
 from tests.support import tuples
 
@@ -72,6 +73,14 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(spark, store):
     assert store.read("other", like=spark.range(1).schema).isEmpty()
 
 
+def test_an_owner_who_has_turned_broadcasts_off_keeps_them_off(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert configure(session).conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.staged(spark.range(3), "numbers").inputFiles())
