@@ -11,6 +11,7 @@ from shelftrace.plans.responses import PRODUCTS_PER_CATEGORY, Responses
 from shelftrace.plans.run_assembly import ENTRIES_PER_DOCUMENT, run_documents
 from shelftrace.schemas import REQUEST_KEYS
 from shelftrace.scratch import checkpointed, staged
+from shelftrace.session import run_all
 from shelftrace.sources.categories import read_category_file
 from shelftrace.sources.run_files import write_run_files
 from shelftrace.sources.tables import read_table
@@ -33,8 +34,11 @@ def assemble_runs(
     """Write every run's documents to ``raw_folder``, with ``limit`` products per category. Returns a row per run."""
     fetched = replay.fetch_outcomes(responses, limit)
     outcomes = staged(replay.with_followers(fetched, responses.follower_responses), "outcomes")
-    categories = checkpointed(replay.category_stats(responses, outcomes))
-    runs = checkpointed(replay.run_stats(responses, outcomes))
+    categories, runs = run_all(
+        outcomes.sparkSession,
+        lambda: checkpointed(replay.category_stats(responses, outcomes)),
+        lambda: checkpointed(replay.run_stats(responses, outcomes)),
+    )
     written = write_run_files(run_documents(outcomes, categories, runs, entries_per_document), raw_folder)
     log.info("Wrote %d run files to %s", written, raw_folder)
     return runs

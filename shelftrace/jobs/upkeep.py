@@ -15,6 +15,7 @@ from shelftrace.operators.frames import stack
 from shelftrace.operators.ordering import number_rows
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.plans import run_documents
+from shelftrace.plans.items import entries, loadable, rejections, rich_details
 from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.scratch import checkpointed, staged
@@ -37,14 +38,14 @@ def _not_listed_in(files: DataFrame, store: Store, table: str) -> DataFrame:
 
 def validate_run_files(files: DataFrame, store: Store) -> Store:
     """Write the entries and files that a load would reject, with reasons and JSON, without loading anything."""
-    return store.save(**{REJECTED_ENTRIES: run_documents.rejections(run_documents.entries(files))})
+    return store.save(**{REJECTED_ENTRIES: rejections(entries(files))})
 
 
 def merge_dimension(
     files: DataFrame, store: Store, table: str, merge: Merge, loaded_at: datetime | None = None
 ) -> Store:
     """Merge the files' items into ``products`` or ``sellers`` alone, by one of the functions of ``plans.merges``."""
-    items = run_documents.items(run_documents.entries(files))
+    items = loadable(entries(files))
     return store.save(**{table: merge(store.read(table, like=CATALOG[table]), items, loaded_at or datetime.now())})
 
 
@@ -78,7 +79,7 @@ def append_full_details(files: DataFrame, store: Store, loaded_at: datetime | No
     ``loaded_at`` stands in for the time of a run that does not tell when it started.
     """
     new_files = _not_listed_in(files, store, _FULL_DETAILS_FILES)
-    details = staged(run_documents.rich_details(new_files, time_literal(loaded_at or datetime.now())), "details")
+    details = staged(rich_details(new_files, time_literal(loaded_at or datetime.now())), "details")
     names = details.select("file_name").distinct()
     return store.commit({FULL_DETAILS: Append(details), _FULL_DETAILS_FILES: Append(names)})
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelftrace.operators.frames import named
 from shelftrace.scratch import checkpointed
 
 # Sorted rows are cut into parts of about the larger size, or down to the smaller one while cores would be idle.
@@ -62,6 +63,31 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) ->
     return ranking.select(F.posexplode("rows.row")).select((F.col("pos") + 1).cast("bigint").alias(rank), "col.*")
 
 
+def _running_sums(window: WindowSpec, weights: Sequence[str]) -> dict[str, Column]:
+    frames = {
+        "before": window.rowsBetween(Window.unboundedPreceding, -1),
+        "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {
+        f"{weight}_{name}": F.zeroifnull(F.sum(weight).over(frame))
+        for weight in weights
+        for name, frame in frames.items()
+    }
+
+
+def _from_other_slices(sliced: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Per group and slice, what the group's other slices add to each running sum, if they add anything."""
+    sums = _running_sums(Window.partitionBy("_group").orderBy("_slice"), weights)
+    sums.update({f"{weight}_total": sums[f"{weight}_total"] - F.col(weight) for weight in weights})
+    return (
+        sliced.groupBy("_group", "_slice")
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .withColumns({"_carried": F.struct(*named(sums)), "_slices": F.count("*").over(Window.partitionBy("_group"))})
+        .where("_slices > 1")
+        .select("_group", "_slice", "_carried")
+    )
+
+
 def with_running_totals(rows: DataFrame, group_by: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
     """For each weight column ``w``, add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
 
@@ -69,34 +95,13 @@ def with_running_totals(rows: DataFrame, group_by: Sequence[str], order: str, we
     """
     position = {"_slice": F.spark_partition_id(), "_group": F.struct(*group_by) if group_by else F.lit(0)}
     sliced = checkpointed(rows.repartitionByRange(*group_by, order).withColumns(position))
+    slice_count = max(sliced.rdd.getNumPartitions(), 1)
 
-    def sums(window: WindowSpec, start: int, end: int) -> Column:
-        frame = window.rowsBetween(start, end)
-        return F.struct(*(F.coalesce(F.sum(weight).over(frame), F.lit(0)).alias(weight) for weight in weights))
-
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    across = Window.partitionBy("_group").orderBy("_slice")
-    # Only the first and the last group of a slice can reach into another, so this has at most two rows per partition.
-    spanning = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            "_group",
-            "_slice",
-            sums(across, first, -1).alias("_earlier_slices"),
-            sums(across, first, last).alias("_all_slices"),
-            F.count("*").over(across.rowsBetween(first, last)).alias("_slice_count"),
-        )
-        .where(F.col("_slice_count") > 1)
-    )
-
-    within = Window.partitionBy("_group", "_slice").orderBy(order)
+    sums = _running_sums(Window.partitionBy("_group", "_slice").orderBy(order), weights)
     # Hashing the slices for the window would give some tasks several and others none.
-    unhashed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), F.col("_slice"))
-    local = unhashed.withColumns({"_earlier_rows": sums(within, first, -1), "_own_slice": sums(within, first, last)})
-    totals = []
-    for weight in weights:
-        carried = F.coalesce(f"_earlier_slices.{weight}", F.lit(0))
-        totals.append((carried + F.col(f"_earlier_rows.{weight}")).alias(f"{weight}_before"))
-        totals.append(F.coalesce(f"_all_slices.{weight}", f"_own_slice.{weight}").alias(f"{weight}_total"))
-    return local.join(F.broadcast(spanning), ["_group", "_slice"], "left").select(*rows.columns, *totals)
+    totals = sliced.repartitionById(slice_count, F.col("_slice")).withColumns(sums)
+    if slice_count > 1:
+        # Only the first and the last group of a slice can reach into another, so this has at most two rows per slice.
+        carried = totals.join(F.broadcast(_from_other_slices(sliced, weights)), ["_group", "_slice"], "left")
+        totals = carried.withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums})
+    return totals.select(*rows.columns, *sums)

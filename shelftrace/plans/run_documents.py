@@ -1,13 +1,7 @@
-"""Reading run documents: which files there are, which entries they hold, and which of those can be loaded.
-
-A run document is one JSON object. Its ``all_products`` array has an *entry* for every product that the run tried to
-fetch. An entry that passes validation is an *item*; it is loaded whole, and any other is rejected whole.
-"""
+"""Run files as whole documents: which there are, in what order they load, and what they say about themselves."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +11,10 @@ from shelftrace.functions.json_values import (
     as_integer,
     as_number,
     as_text,
-    element_count,
-    integer_or_zero_if_absent,
-    is_object,
     is_true,
-    json_object,
-    member,
-    non_empty_json,
     object_of,
     parse_large_object,
 )
-from shelftrace.functions.product_fields import BOOK_BRAND
 from shelftrace.functions.times import parse_stamp, parse_time
 from shelftrace.operators.frames import named
 from shelftrace.operators.ordering import with_row_number
@@ -38,15 +25,6 @@ from shelftrace.sources.run_files import is_run_file
 BY_FILE_TIME = ("file_time", "file_name")
 BY_ARRIVAL = ("modified_at", "file_name")
 
-UNREADABLE_FILE = "unreadable_file"
-
-_ITEM_FIELDS = (
-    *("id", "name", "short_description", "url_key", "price", "original_price", "discount", "discount_rate"),
-    *("quantity_sold", "all_time_quantity_sold", "rating_average", "review_count"),
-    *("brand", "badges_v3", "badges", "seller_info_enriched"),
-)
-_RICH_FIELDS = (*_ITEM_FIELDS, "authors", "categories", "specifications")
-
 
 def run_files(files: DataFrame) -> DataFrame:
     """The files that are named like run files, with their ``file_time``: the name's stamp, else ``modified_at``."""
@@ -59,7 +37,7 @@ def _time_of(value: str) -> Column:
     return parse_time(as_text(F.col(value)))
 
 
-def _documents(files: DataFrame, *leaves: str, **shapes: str) -> DataFrame:
+def parse_documents(files: DataFrame, *leaves: str, **shapes: str) -> DataFrame:
     """Parse each run file once into ``document``. Members that are asked for with a shape get a column of their own."""
     parsed = parse_large_object(F.col("file_text"), "start_time", *leaves, *shapes, all_products=array_of("variant"))
     # Only a document without entries is looked at again, to tell a missing list from a null one.
@@ -78,7 +56,7 @@ def _documents(files: DataFrame, *leaves: str, **shapes: str) -> DataFrame:
 def manifest(files: DataFrame) -> DataFrame:
     """The run files in load order. A readable one is one JSON object whose ``all_products`` is an array or absent."""
     naming, content = ("file_name", "file_time", "time_from_name"), ("readable", "entry_count", "start_time")
-    inspected = checkpointed(_documents(files).select(*naming, *content))
+    inspected = checkpointed(parse_documents(files).select(*naming, *content))
     return with_row_number(inspected, BY_FILE_TIME, "load_rank").select(*naming, "load_rank", *content)
 
 
@@ -91,7 +69,7 @@ def run_headers(files: DataFrame) -> DataFrame:
         **{name: as_number(F.col(f"document.{name}")) for name in measures},
         **{name: as_integer(F.col(f"stats.{name}")) for name in counts},
     }
-    documents = _documents(files, "end_time", *measures, stats=object_of(*counts)).where("readable")
+    documents = parse_documents(files, "end_time", *measures, stats=object_of(*counts)).where("readable")
     return documents.select("file_name", "start_time", *named(stated))
 
 
@@ -109,7 +87,7 @@ def category_entries(files: DataFrame) -> DataFrame:
     }
     listed = F.posexplode("category.products").alias("entry_pos", "entry")
     return (
-        _documents(files, categories=shape)
+        parse_documents(files, categories=shape)
         .where("readable")
         .select("file_name", F.posexplode("categories").alias("category_pos", "category"))
         .select("file_name", "category_pos", "category.category_id", listed)
@@ -117,132 +95,11 @@ def category_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def _details(name: str) -> Column:
-    return F.col(f"entry.details.{name}")
-
-
-def _quantity_sold() -> Column:
-    return integer_or_zero_if_absent(member(_details("quantity_sold"), "$.value"))
-
-
-def _reject_reason() -> Column:
-    def misshapen(name: str) -> Column:
-        return F.isnotnull(_details(name)) & ~is_object(_details(name))
-
-    return (
-        F.when(~F.col("readable"), UNREADABLE_FILE)
-        .when(F.col("item_pos") < 0, None)
-        .when(~is_true(F.col("entry.success")), "unsuccessful")
-        .when(F.isnull("entry.details") | misshapen("quantity_sold") | misshapen("seller_info_enriched"), "malformed")
-        .when(F.isnull(as_integer(_details("id"))), "no_id")
-        .when(F.isnull(as_text(_details("name"))), "no_name")
-        .when(F.isnull(as_number(_details("price"))), "no_price")
-        .when(F.isnull(_quantity_sold()), "no_quantity")
-    )
-
-
-def _judged_entries(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    shape = object_of("product_id", "success", "category_id", "category_name", details=object_of(*fields))
-    listed = F.posexplode_outer("document.all_products")
-    return (
-        _documents(files)
-        .select("file_name", "file_time", "modified_at", "readable", "start_time", listed.alias("pos", "raw_entry"))
-        .withColumn("item_pos", F.coalesce("pos", F.lit(-1)).cast("bigint"))
-        .withColumn("entry", once(F.col("raw_entry").try_cast(shape)))
-        .withColumn("reason", once(_reject_reason()))
-    )
-
-
-def _item_values() -> dict[str, Column]:
-    seller = _details("seller_info_enriched")
-    followers = member(seller, "$.total_follower")
-    return {
-        "product_id": as_integer(_details("id")),
-        "crawl_timestamp": F.col("start_time"),
-        "category_id": as_integer(F.col("entry.category_id")),
-        "category_name": as_text(F.col("entry.category_name")),
-        **{name: as_text(_details(name)) for name in ("name", "short_description", "url_key")},
-        **{name: as_number(_details(name)) for name in ("price", "original_price", "discount", "rating_average")},
-        **{name: as_integer(_details(name)) for name in ("discount_rate", "review_count")},
-        "quantity_sold": _quantity_sold(),
-        "all_time_quantity_sold": integer_or_zero_if_absent(_details("all_time_quantity_sold")),
-        "brand": non_empty_json(_details("brand")),
-        "badges": F.coalesce(non_empty_json(_details("badges_v3")), non_empty_json(_details("badges"))),
-        "seller_id": as_integer(member(seller, "$.id")),
-        "seller_name": as_text(member(seller, "$.name")),
-        "seller_url": as_text(member(seller, "$.link")),
-        "seller_total_follower": as_integer(followers),
-        "followers_absent": F.isnull(followers),
-    }
-
-
-def entries(files: DataFrame, file_order: Sequence[str] = BY_FILE_TIME) -> DataFrame:
-    """One row per entry, with its typed values, its place in ``load_order`` and, if it cannot load, the ``reason``.
-
-    A file that is unreadable or has no entries is stood for by one row with ``item_pos`` -1.
-    """
-    return _judged_entries(files, _ITEM_FIELDS).select(
-        "file_name",
-        "modified_at",
-        "item_pos",
-        F.struct(*file_order, "item_pos").alias("load_order"),
-        as_text(F.col("entry.product_id")).alias("listed_id"),
-        "reason",
-        F.when(F.isnotnull("reason"), F.to_json("raw_entry")).alias("entry_json"),
-        *named(_item_values()),
-    )
-
-
-def is_item() -> Column:
-    """Whether a row of ``entries`` is an entry that can be loaded."""
-    return F.isnull("reason") & (F.col("item_pos") >= 0)
-
-
-def items(entry_rows: DataFrame) -> DataFrame:
-    """The entries that can be loaded."""
-    return entry_rows.where(is_item()).drop("modified_at", "listed_id", "reason", "entry_json")
-
-
-def rejections(entry_rows: DataFrame) -> DataFrame:
-    """The entries and files that cannot be loaded, with the reason and each entry's JSON."""
-    return entry_rows.where(F.isnotnull("reason")).select("file_name", "item_pos", "listed_id", "reason", "entry_json")
-
-
-def rich_details(files: DataFrame, default_time: Column) -> DataFrame:
-    """Each item's details in full: with its categories and specifications, and a book's authors as its brand."""
-
-    def json_or(value: Column, default: str) -> Column:
-        return F.coalesce(F.to_json(value), F.lit(default))
-
-    def filled(value: Column) -> Column:
-        return F.isnotnull(non_empty_json(value))
-
-    brand, authors = _details("brand"), _details("authors")
-    choices = {
-        "from_authors": filled(authors) & ~filled(member(brand, "$.name")),
-        "chosen_badges": F.when(filled(_details("badges_v3")), _details("badges_v3")).otherwise(_details("badges")),
-    }
-    book = json_object(name=F.lit(BOOK_BRAND), authors=authors)
-    values = {
-        "product_id": as_integer(_details("id")),
-        "seller_id": as_integer(member(_details("seller_info_enriched"), "$.id")),
-        "crawl_timestamp": F.coalesce("start_time", default_time),
-        "from_authors": F.col("from_authors"),
-        "brand": F.when(F.col("from_authors"), book).otherwise(non_empty_json(brand)),
-        "categories": json_or(_details("categories"), "{}"),
-        "specifications": json_or(_details("specifications"), "[]"),
-        "badges": json_or(F.col("chosen_badges"), "[]"),
-        "spec_count": element_count(_details("specifications")),
-        "badge_count": element_count(F.col("chosen_badges")),
-    }
-    loadable = _judged_entries(files, _RICH_FIELDS).where(is_item())
-    return loadable.withColumns(choices).select("file_name", "item_pos", *named(values))
-
-
 def run_log_rows(files: DataFrame) -> DataFrame:
     """The audit row of each readable file that tells when its run started, with the ``file_time`` that orders it."""
     counts = ("successful_products", "failed_products")
-    documents = _documents(files, "end_time", stats=object_of(*counts), categories=array_of(object_of("category_id")))
+    categories = array_of(object_of("category_id"))
+    documents = parse_documents(files, "end_time", stats=object_of(*counts), categories=categories)
     successes, errors = (F.coalesce(as_integer(F.col(f"stats.{name}")), F.lit(0)) for name in counts)
     category_ids = F.transform("categories", lambda category: as_integer(category["category_id"]))
     values = {
@@ -266,7 +123,8 @@ def document_audit(files: DataFrame) -> DataFrame:
     """
     entry_list = array_of(object_of("product_id", "success"))
     stats = object_of("total_products", "successful_products")
-    documents = _documents(files, stats=stats, categories=array_of(object_of(products=entry_list))).where("readable")
+    categories = array_of(object_of(products=entry_list))
+    documents = parse_documents(files, stats=stats, categories=categories).where("readable")
 
     def listed_ids(entry_array: Column) -> Column:
         return F.coalesce(F.transform(entry_array, lambda entry: as_text(entry["product_id"])), F.array())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.jobs import load, refresh, upkeep
 from shelftrace.plans import merges, run_documents
+from shelftrace.plans.items import entries, loadable
 from shelftrace.queries import LOADED_AT, REFRESH_AS_OF
 from shelftrace.schemas import MEASURED_HISTORIES, SIGHTING_VALUES
 from shelftrace.scratch import checkpointed, scratch_folder
@@ -19,7 +20,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_documents.items(run_documents.entries(_files(spark, data_dir)))
+    return loadable(entries(_files(spark, data_dir)))
 
 
 def _copy_of_store(spark: SparkSession, data_dir: str) -> Store:

@@ -39,6 +39,8 @@ STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # A streaming job checkpoints in every batch. Spark removes each checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than Spark keeps by default, so a stream would compile them anew in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -65,3 +67,8 @@ def run_together(spark: SparkSession, action: Callable[[Key], Result], keys: Ite
     with ThreadPoolExecutor(max_workers=max(len(keys), 1)) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
         return {key: future.result() for key, future in futures.items()}
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``run_together`` for actions of different kinds. Their results come in the same order."""
+    return list(run_together(spark, lambda action: action(), actions).values())

@@ -17,7 +17,7 @@ from shelftrace.plans.run_documents import manifest
 from shelftrace.sources.csv_files import read_csv, read_records, split_records, write_csv
 from tests.support import at, csv_records, frame, tuples
 
-CHARACTERS = [*"\"\",,''\\\\\n\r\t  #a1é☕😀{}[]:  \0", "\r\n", "None", "\\x", "\\U0001f600"]
+CHARACTERS = [*"\"\",,''\\\\\n\r\t  #a1é☕😀{}[]:\xa0\u2028\0", "\r\n", "None", "\\x", "\\U0001f600"]
 FIELDS = ["no", "first", "second"]
 SCHEMA = "no int, first string, second string"
 CASES = 2_000
