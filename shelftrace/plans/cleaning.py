@@ -73,10 +73,6 @@ def _parsed_brand(text: Column) -> Column:
     return brand_or_first_author(parse_json_like(text))
 
 
-def _parsed_badges(text: Column) -> Column:
-    return badge_codes(parse_json_like(text))
-
-
 def _brand_choice(parsed_brand: Column) -> Column:
     """A struct of the cleaned brand ``name`` and its ``source``; null if the brand is there but of no use."""
 
@@ -92,9 +88,12 @@ def _brand_choice(parsed_brand: Column) -> Column:
     )
 
 
-def _with_brand_and_badges(details: DataFrame, parsed_brand: Column, parsed_badges: Column) -> DataFrame:
-    repaired = details.withColumns({"brand_name": _brand_choice(parsed_brand)["name"], "badge_names": parsed_badges})
-    return repaired.withColumn("badge_count", F.array_size("badge_names").cast("bigint"))
+def _with_brand_and_badges(details: DataFrame, texts: DataFrame) -> DataFrame:
+    """Derive the brand name and the badge codes. ``texts`` is a cheaper source of the same JSON-like texts."""
+    memo = Memo.of(texts, brand=_parsed_brand, badges=lambda text: badge_codes(parse_json_like(text)))
+    repaired = {"brand_name": _brand_choice(memo.result("brand"))["name"], "badge_names": memo.result("badges")}
+    count = F.array_size("badge_names").cast("bigint")
+    return memo.recall(details).withColumns(repaired).withColumn("badge_count", count)
 
 
 def clean(records: DataFrame, kind: str) -> DataFrame:
@@ -112,7 +111,7 @@ def clean(records: DataFrame, kind: str) -> DataFrame:
     verdict = F.when(F.isnotnull("fault"), QUARANTINED)
     if kind == DETAILS:
         verdict = verdict.when(F.isnull("seller_id"), DROPPED)
-        rows = _with_brand_and_badges(rows, _parsed_brand(F.col("brand")), _parsed_badges(F.col("badges")))
+        rows = _with_brand_and_badges(rows, records)
 
     origin = (name for name in records.columns if name not in (*EXPORTS[kind].names, "fits", "record_text"))
     return rows.select(
@@ -131,9 +130,7 @@ def clean_view(view: DataFrame, kind: str, table: DataFrame) -> DataFrame:
         as_read.update({name: F.col(name).cast("double") for name in SIGHTING_VALUES[kind]})
     rows = view.withColumns(as_read)
     if kind == DETAILS:
-        memo = Memo.of(table, brand=_parsed_brand, badges=_parsed_badges)
-        offered = memo.recall(rows.where(F.isnotnull("seller_id")))
-        rows = _with_brand_and_badges(offered, memo.result("brand"), memo.result("badges"))
+        rows = _with_brand_and_badges(rows.where(F.isnotnull("seller_id")), table)
     return rows.select(*cleaned_columns(kind))
 
 
@@ -197,17 +194,22 @@ def coercion_report(records: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _json_description(text: Column) -> Column:
+    def describe(reading: Column) -> Column:
+        value = reading["value"]
+        kind = F.when(is_object(value), "object").when(F.isnotnull(array_length(value)), "array").otherwise("scalar")
+        content = {"value_kind": kind, "element_count": element_count(value), "json_text": F.to_json(value)}
+        if_read = {name: F.when(F.isnotnull(value), column) for name, column in content.items()}
+        return F.struct(*named({"read_as": reading["read_as"], **if_read}))
+
+    return let(normalize_json(text), describe)
+
+
 def normalized_json(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per input row and JSON-like column: how its text was read, what it holds, and the same as valid JSON."""
-    value = F.col("value")
-    kind = F.when(is_object(value), "object").when(F.isnotnull(array_length(value)), "array").otherwise("scalar")
-    described = {"value_kind": kind, "element_count": element_count(value), "json_text": F.to_json(value)}
-    return (
-        rows.unpivot(keys, columns, "column_name", "text")
-        .select(*keys, "column_name", F.inline(F.array(normalize_json(F.col("text")))))
-        .withColumns({name: F.when(F.isnotnull(value), column) for name, column in described.items()})
-        .drop("value")
-    )
+    memo = Memo.of(rows, **dict.fromkeys(columns, _json_description))
+    described = memo.recall(rows).select(*keys, *(memo.result(name).alias(name) for name in columns))
+    return described.unpivot(keys, columns, "column_name", "description").select(*keys, "column_name", "description.*")
 
 
 def details_audit(records: DataFrame) -> DataFrame:
@@ -223,5 +225,6 @@ def details_audit(records: DataFrame) -> DataFrame:
         "missing_seller": F.count("*") - with_seller,
         "rows_after": with_seller,
     }
-    sourced = accepted(records, DETAILS).withColumn("source", _brand_choice(_parsed_brand(F.col("brand")))["source"])
+    memo = Memo.of(records, brand=_parsed_brand)
+    sourced = memo.recall(accepted(records, DETAILS)).withColumn("source", _brand_choice(memo.result("brand")).source)
     return sourced.groupBy("file_name").agg(*named(counts))

@@ -22,6 +22,7 @@ from shelftrace.functions.json_values import (
     object_of,
     object_size,
     parse_json,
+    parse_large_object,
 )
 from shelftrace.functions.times import seconds_between
 from shelftrace.operators.frames import named, stack
@@ -35,6 +36,7 @@ HTTP_THROTTLED = 429
 
 LISTING = ("run_id", "category_id")
 _PRODUCT_REQUEST = ("run_id", "product_id")
+_EMPTY_OBJECT = r"\A\s*\{\s*\}"
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ class Responses:
     follower_responses: DataFrame
 
 
-def _parsed_body(shape: str = "variant") -> Column:
-    return once(F.when(F.col("status") == HTTP_OK, parse_json(F.col("body"), shape)))
+def _if_answered(parsed_body: Column) -> Column:
+    return once(F.when(F.col("status") == HTTP_OK, parsed_body))
 
 
 def _per_second(count: Column, seconds: Column) -> Column:
@@ -73,7 +75,7 @@ def listed_products(responses: Responses, limit: int = PRODUCTS_PER_CATEGORY) ->
     # Every page that is read fills a slot, so no page beyond the limit can matter. That also bounds the window below.
     pages = (
         responses.listing_pages.where(page.between(1, limit))
-        .withColumn("body", _parsed_body(shape))
+        .withColumn("body", _if_answered(parse_json(F.col("body"), shape)))
         .where(F.array_size("body.data") > 0)
         .select(*LISTING, page, ids.alias("ids"), (current >= last).alias("is_last"))
         .distinct()
@@ -96,7 +98,7 @@ def listed_products(responses: Responses, limit: int = PRODUCTS_PER_CATEGORY) ->
 
 def fetched_products(product_responses: DataFrame) -> DataFrame:
     """One row per product request. It is a ``success`` if it was answered with a non-empty JSON object."""
-    product, seller = F.col("product"), F.col("current_seller")
+    product, seller = F.col("product"), F.col("product.current_seller")
     seller_fields = {
         "id": as_integer(member(seller, "$.id")),
         "name": as_text(member(seller, "$.name")),
@@ -104,15 +106,15 @@ def fetched_products(product_responses: DataFrame) -> DataFrame:
         "link": as_text(member(seller, "$.link")),
     }
     values = {
-        "success": F.coalesce(object_size(product) > 0, F.lit(False)),
-        "details_id": as_integer(member(product, "$.id")),
-        "name": as_text(member(product, "$.name")),
-        "price": as_number(member(product, "$.price")),
+        "success": F.isnotnull(product) & ~F.col("body").rlike(_EMPTY_OBJECT),
+        "details_id": as_integer(product["id"]),
+        "name": as_text(product["name"]),
+        "price": as_number(product["price"]),
         "seller": F.when(object_size(seller) > 0, F.struct(*named(seller_fields))),
     }
+    parsed = parse_large_object(F.col("body"), "id", "name", "price", "current_seller")
     return (
-        product_responses.withColumn("product", _parsed_body())
-        .withColumn("current_seller", member(product, "$.current_seller"))
+        product_responses.withColumn("product", _if_answered(parsed))
         .select(*_PRODUCT_REQUEST, "fetched_at", "body", *named(values))
         .dropDuplicates(list(_PRODUCT_REQUEST))
     )
@@ -125,7 +127,7 @@ def follower_counts(follower_responses: DataFrame) -> DataFrame:
     left_out = (F.when(is_object(parent) & F.isnull(child), 0) for parent, child in zip(steps, steps[1:]))
     return (
         follower_responses.where(F.col("seller_id") != 0)
-        .withColumn("answer", _parsed_body())
+        .withColumn("answer", _if_answered(parse_json(F.col("body"))))
         .groupBy("run_id", "seller_id")
         .agg(F.max(F.coalesce(as_integer(steps[-1]), *left_out)).alias("total_follower"))
     )

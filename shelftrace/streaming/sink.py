@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelftrace.errors import MissingInputError
+from shelftrace.sources.filesystem import Location
 from shelftrace.sources.store import Changes, Store
 
 
@@ -26,11 +28,17 @@ class StreamJob:
 
     def start(self, store_path: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The job polls at an ``interval`` such as ``"1 minute"``, or else stops once caught up."""
+        store = Store.open(self.stream.sparkSession, store_path)
+        checkpoint = Location(store.spark, f"{store.path}/_streams/{self.name}")
+        if self._counter in store.counters and not checkpoint.exists():
+            # The batches would be numbered from 0 again, and be taken for ones that are committed.
+            raise MissingInputError(f"{store.path} holds batches of {self.name}, but {checkpoint.path} is gone")
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_no: self._commit(batch, batch_no, store_path))
-            .option("checkpointLocation", f"{store_path.rstrip('/')}/_streams/{self.name}")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
         )
@@ -40,10 +48,14 @@ class StreamJob:
         self.start(store_path).awaitTermination()
         return Store.open(self.stream.sparkSession, store_path)
 
+    @property
+    def _counter(self) -> str:
+        return f"{self.name}.batch"
+
     def _commit(self, batch: DataFrame, batch_no: int, store_path: str) -> None:
-        store, counter = Store.open(batch.sparkSession, store_path), f"{self.name}.batch"
-        if batch_no > store.counters.get(counter, -1):
-            store.commit(self.step(batch, store), {counter: batch_no})
+        store = Store.open(batch.sparkSession, store_path)
+        if batch_no > store.counters.get(self._counter, -1):
+            store.commit(self.step(batch, store), {self._counter: batch_no})
         else:
             # Spark's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelftrace.errors import MissingInputError
 from shelftrace.jobs.load import QUARANTINE, update_store
 from shelftrace.queries import streams_sql
 from shelftrace.schemas import CATALOG, MEASURED_HISTORIES, REQUEST_KEYS
@@ -92,3 +93,11 @@ def test_streamed_files_give_the_store_that_loading_them_one_by_one_gives(spark,
     for table in (*CATALOG, QUARANTINE):
         assert_same_rows(store.read(table), expected.read(table))
     assert tuples(store.read("products"), "name") == [("Late",), ("Product 2",)]
+
+
+def test_a_store_that_has_lost_its_checkpoint_is_not_resumed(spark, awkward_dir, tmp_path):
+    job = folder_job(spark, awkward_dir, "price_drops")
+    store = job.catch_up(str(tmp_path / "store"))
+    copy = shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(MissingInputError, match="is gone"):
+        job.catch_up(str(copy))
