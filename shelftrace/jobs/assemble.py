@@ -39,6 +39,7 @@ def assemble_runs(
         lambda: checkpointed(replay.category_stats(responses, outcomes)),
         lambda: checkpointed(replay.run_stats(responses, outcomes)),
     )
-    written = write_run_files(run_documents(outcomes, categories, runs, entries_per_document), raw_folder)
+    bodies = replay.product_bodies(responses.product_responses)
+    written = write_run_files(run_documents(outcomes, bodies, categories, runs, entries_per_document), raw_folder)
     log.info("Wrote %d run files to %s", written, raw_folder)
     return runs

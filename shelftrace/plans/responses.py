@@ -35,7 +35,7 @@ HTTP_OK = 200
 HTTP_THROTTLED = 429
 
 LISTING = ("run_id", "category_id")
-_PRODUCT_REQUEST = ("run_id", "product_id")
+PRODUCT_REQUEST = ("run_id", "product_id")
 _EMPTY_OBJECT = r"\A\s*\{\s*\}"
 
 
@@ -115,11 +115,17 @@ def fetched_products(product_responses: DataFrame) -> DataFrame:
     parsed = parse_large_object(F.col("body"), "id", "name", "price", "current_seller")
     return (
         product_responses.withColumn("product", _if_answered(parsed))
-        .select(*_PRODUCT_REQUEST, "fetched_at", "body", *named(values))
-        .dropDuplicates(list(_PRODUCT_REQUEST))
+        .select(*PRODUCT_REQUEST, "fetched_at", *named(values))
+        .dropDuplicates(list(PRODUCT_REQUEST))
     )
 
 
+def product_bodies(product_responses: DataFrame) -> DataFrame:
+    """The unparsed ``body`` of each product request that was answered with status 200."""
+    answered = product_responses.where(F.col("status") == HTTP_OK)
+    return answered.select(*PRODUCT_REQUEST, "body").dropDuplicates(list(PRODUCT_REQUEST))
+
+
 def follower_counts(follower_responses: DataFrame) -> DataFrame:
     """The follower count of each run and seller that has one. The endpoint leaves out keys to say 0."""
     path = ["$", "$.data", "$.data.following", "$.data.following.total_follower"]
@@ -145,7 +151,7 @@ def enriched_sellers(responses: Responses) -> DataFrame:
     """The seller of every fetched product that has one, listed or not, with its follower count in that run."""
     offered = fetched_products(responses.product_responses).where(F.isnotnull("seller"))
     return with_followers(offered, responses.follower_responses).select(
-        *_PRODUCT_REQUEST,
+        *PRODUCT_REQUEST,
         F.col("seller.id").alias("seller_id"),
         F.col("seller.name").alias("seller_name"),
         "seller.store_id",
@@ -157,7 +163,7 @@ def enriched_sellers(responses: Responses) -> DataFrame:
 def fetch_outcomes(responses: Responses, limit: int = PRODUCTS_PER_CATEGORY) -> DataFrame:
     """Every row of ``listed_products`` with the columns of ``fetched_products``; ``success`` is false without one."""
     fetched = fetched_products(responses.product_responses)
-    outcomes = listed_products(responses, limit).join(fetched, list(_PRODUCT_REQUEST), "left")
+    outcomes = listed_products(responses, limit).join(fetched, list(PRODUCT_REQUEST), "left")
     return outcomes.fillna({"success": False})
 
 

@@ -3,6 +3,9 @@
 A document is a single value, so it has to be small. A run is therefore cut into *parts* of a fixed number of
 consecutive entries, and each part becomes a complete document: its ``stats`` count its own entries, and its
 ``run_stats`` and category ``stats`` describe the whole run. Parts sort by file name in entry order.
+
+Response bodies are nearly all of the bytes. Everything else is worked out without them, and they are shuffled twice:
+to meet their entry, and to meet the rest of their part.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.functions.json_values import json_array, json_object, with_members
+from shelftrace.functions.numbers import floor_divide
 from shelftrace.functions.times import format_iso, format_stamp
 from shelftrace.operators.frames import stack
-from shelftrace.plans.responses import LISTING
+from shelftrace.plans.responses import LISTING, PRODUCT_REQUEST
 from shelftrace.sources.run_files import NAME_PREFIX, NAME_SUFFIX
 
 ENTRIES_PER_DOCUMENT = 1_000
@@ -23,89 +27,92 @@ def _object_from(*columns: str) -> Column:
     return json_object(**{name.rpartition(".")[2]: F.col(name) for name in columns})
 
 
-def _texts_in_order(order: str, text: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"]
+def _parts_with(first_entry: Column, entry_count: Column, part_size: int) -> Column:
+    """A generator of the parts that hold a stretch of entries. An empty stretch goes into the first part."""
+    parts = F.sequence(floor_divide(first_entry, part_size), floor_divide(first_entry + entry_count - 1, part_size))
+    return F.explode(F.when(entry_count > 0, parts).otherwise(F.lit([0]))).alias("part")
 
 
-def _entry_text() -> Column:
+def _entries(outcomes: DataFrame, bodies: DataFrame, categories: DataFrame, part_size: int) -> DataFrame:
     seller = _object_from("seller.id", "seller.name", "seller.store_id", "seller.link", "seller.total_follower")
     details = with_members(F.col("body"), seller_info_enriched=F.when(F.isnotnull("seller"), seller))
-    entry = _object_from("product_id", "success", "category_id", "category_name")
-    return with_members(entry, details=F.when(F.col("success"), details))
+    wrapper = _object_from("product_id", "success", "category_id", "category_name")
+    text = with_members(wrapper, details=F.when(F.col("success"), details))
+
+    placed = outcomes.join(categories.select(*LISTING, "list_order", "first_entry"), list(LISTING))
+    return placed.join(bodies, list(PRODUCT_REQUEST), "left").select(
+        "run_id",
+        floor_divide(F.col("first_entry") + F.col("slot") - 1, part_size).alias("part"),
+        F.struct("list_order", "slot", text.alias("text")).alias("entry"),
+        "success",
+    )
 
 
-def _category_parts(outcomes: DataFrame, category_stats: DataFrame, entries_per_document: int) -> DataFrame:
-    """The comma-joined entry texts of each category within each part. An empty category goes into the first part."""
-    # The window spans the configured category list.
-    earlier = Window.partitionBy("run_id").orderBy("list_order").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = category_stats.select(*LISTING, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
-    part = F.floor((F.col("offset") + F.col("slot") - 1) / entries_per_document).alias("part")
-    filled = (
-        outcomes.join(offsets, list(LISTING))
-        .groupBy(*LISTING, part)
-        .agg(
-            F.array_join(_texts_in_order("slot", _entry_text()), ",").alias("entries"),
-            F.count("*").alias("part_total"),
-            F.count_if("success").alias("part_successful"),
-        )
-    )
-    empty = category_stats.where("total = 0").select(*LISTING, F.lit(0).alias("part"))
-    return stack([filled, empty]).join(category_stats, list(LISTING))
+def _category_heads(categories: DataFrame, part_size: int) -> DataFrame:
+    stats = _object_from("total", "successful", "failed", "duration", "products_per_second")
+    text = with_members(_object_from("category_id", "category_name"), stats=stats)
+    parts = _parts_with(F.col("first_entry"), F.col("total"), part_size)
+    return categories.select("run_id", parts, F.struct("list_order", text.alias("text")).alias("category"))
+
+
+def _run_heads(run_stats: DataFrame, part_size: int) -> DataFrame:
+    parts = _parts_with(F.lit(0), F.col("total_products"), part_size)
+    return run_stats.select("run_id", parts, F.struct(*run_stats.columns).alias("run"))
 
 
 def _file_name() -> Column:
     # The hash keeps run ids apart whatever characters they have. Nothing here changes from one rerun to the next.
-    run_tag = F.substring(F.sha2("run_id", 256), 1, 16)
-    return F.format_string(f"{NAME_PREFIX}%s_%s_%06d{NAME_SUFFIX}", format_stamp(F.col("start_time")), run_tag, "part")
+    stamp, run_tag = format_stamp(F.col("run.start_time")), F.substring(F.sha2("run_id", 256), 1, 16)
+    return F.format_string(f"{NAME_PREFIX}%s_%s_%06d{NAME_SUFFIX}", stamp, run_tag, "part")
+
+
+def _file_text() -> Column:
+    def with_products(category: Column) -> Column:
+        entries = F.filter("entries", lambda entry: entry["list_order"] == category["list_order"])
+        return with_members(category["text"], products=json_array(entries["text"]))
+
+    head = json_object(
+        run_id=F.col("run_id"),
+        part=F.col("part"),
+        **{name: format_iso(F.col(f"run.{name}")) for name in ("start_time", "end_time")},
+        **{name: F.col(f"run.{name}") for name in ("duration_seconds", "overall_speed")},
+    )
+    counts = ("total_products", "successful_products", "failed_products")
+    return with_members(
+        head,
+        stats=_object_from("run.total_categories", *counts),
+        run_stats=_object_from("run.total_categories", *(f"run.{name}" for name in counts)),
+        categories=json_array(F.transform("categories", with_products)),
+        all_products=json_array(F.col("entries.text")),
+    )
 
 
 def run_documents(
     outcomes: DataFrame,
+    bodies: DataFrame,
     category_stats: DataFrame,
     run_stats: DataFrame,
     entries_per_document: int = ENTRIES_PER_DOCUMENT,
 ) -> DataFrame:
     """``file_name`` and ``file_text`` of every run's documents. A run without entries gets one empty document.
 
-    ``outcomes`` are fetch outcomes whose sellers have their follower counts. Response bodies are embedded as they are.
+    ``outcomes`` are fetch outcomes whose sellers have their follower counts. The ``bodies`` are embedded as they are.
     """
-    category = with_members(
-        _object_from("category_id", "category_name"),
-        products=json_array(F.array("entries")),
-        stats=_object_from("total", "successful", "failed", "duration", "products_per_second"),
-    )
-    parts = (
-        _category_parts(outcomes, category_stats, entries_per_document)
-        .groupBy("run_id", "part")
-        .agg(
-            _texts_in_order("list_order", category).alias("categories"),
-            _texts_in_order("list_order", F.col("entries")).alias("entries"),
-            F.sum("part_total").alias("part_total"),
-            F.sum("part_successful").alias("part_successful"),
-        )
-    )
-    # Only an empty category list leaves a run without any part.
-    parts = stack([parts, run_stats.where("total_categories = 0").select("run_id")])
-
-    header = json_object(
-        run_id=F.col("run_id"),
-        part=F.col("part"),
-        start_time=format_iso(F.col("start_time")),
-        end_time=format_iso(F.col("end_time")),
-        duration_seconds=F.col("duration_seconds"),
-        overall_speed=F.col("overall_speed"),
-    )
-    text = with_members(
-        header,
-        stats=json_object(
-            total_categories=F.col("total_categories"),
-            total_products=F.col("part_total"),
-            successful_products=F.col("part_successful"),
-            failed_products=F.col("part_total") - F.col("part_successful"),
-        ),
-        run_stats=_object_from("total_categories", "total_products", "successful_products", "failed_products"),
-        categories=json_array(F.col("categories")),
-        all_products=json_array(F.col("entries")),
+    # The window spans the configured category list.
+    earlier = Window.partitionBy("run_id").orderBy("list_order").rowsBetween(Window.unboundedPreceding, -1)
+    categories = category_stats.withColumn("first_entry", F.zeroifnull(F.sum("total").over(earlier)))
+    pieces = [
+        _entries(outcomes, bodies, categories, entries_per_document),
+        _category_heads(categories, entries_per_document),
+        _run_heads(run_stats, entries_per_document),
+    ]
+    contents = (
+        F.max("run").alias("run"),
+        F.sort_array(F.collect_list("category")).alias("categories"),
+        F.sort_array(F.collect_list("entry")).alias("entries"),
+        F.count("success").alias("total_products"),
+        F.count_if("success").alias("successful_products"),
+        F.count_if(~F.col("success")).alias("failed_products"),
     )
-    documents = parts.fillna(0, ["part", "part_total", "part_successful"]).join(run_stats, "run_id")
-    return documents.select(_file_name().alias("file_name"), text.alias("file_text"))
+    parts = stack(pieces).groupBy("run_id", "part").agg(*contents)
+    return parts.select(_file_name().alias("file_name"), _file_text().alias("file_text"))

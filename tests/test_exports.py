@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from shelftrace.errors import MissingInputError
 from shelftrace.jobs import clean, export
 from shelftrace.operators import ordering
-from shelftrace.plans import cleaning, snapshot
-from shelftrace.plans.views import View
+from shelftrace.plans import cleaning, snapshot, views
 from shelftrace.queries import cleaning_sql, exports_sql
 from shelftrace.schemas import CATALOG, EXPORTS
 from shelftrace.sources.csv_files import read_csv
@@ -83,6 +82,12 @@ def test_an_export_reads_back_with_its_types(spark, awkward_dir, manifest):
     assert tuples(read_csv(spark, manifest["products"].path, CATALOG["products"])) == expected
 
 
+def test_the_details_view_is_the_same_with_too_many_sellers_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(views, "FEW_SELLERS", 0)
+    view = export.VIEWS["product_details"](Catalog.open(spark, awkward_dir))
+    assert_same_rows(view.sorted_rows(), run_sql(awkward_dir, exports_sql.EXPORT_PRODUCT_DETAILS))
+
+
 def test_an_empty_view_still_has_its_header(spark, empty_dir, tmp_path):
     for line in export.export_store(spark, empty_dir, str(tmp_path)).collect():
         (part,) = Path(line.path).glob("part-*")
@@ -90,7 +95,7 @@ def test_an_empty_view_still_has_its_header(spark, empty_dir, tmp_path):
 
 
 def test_a_failed_view_stops_no_other_and_leaves_no_output(spark, awkward_dir, tmp_path, monkeypatch):
-    broken = View(spark.range(1).select(F.raise_error("lost").cast("int").alias("id")), ["id"], lambda: 1)
+    broken = views.View(spark.range(1).select(F.raise_error("lost").cast("int").alias("id")), ["id"], lambda: 1)
     monkeypatch.setattr(export, "VIEWS", {"products": lambda _: broken, "sellers": export.VIEWS["sellers"]})
     failed, written = tuples(export.export_store(spark, awkward_dir, str(tmp_path)))
 
