@@ -20,7 +20,7 @@ from shelftrace.sources.csv_files import write_csv
 from shelftrace.sources.run_files import read_run_files, stream_run_files
 from shelftrace.sources.store import Store
 from shelftrace.sources.tables import Catalog, store_from_tables
-from shelftrace.streaming.folders import FOLDER_JOBS, folder_job
+from shelftrace.streaming import feeds
 from shelftrace.streaming.ingest import ingest_job
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ _PATHS = {
     "tables": "folder with a <table>.parquet for each table",
     "raw": "folder of run files",
     "store": "folder of the catalog store",
+    "source": "a catalog store, or a folder with a <table>.parquet for each table",
     "exports": "folder of CSV exports",
     "output": "folder to write to",
 }
@@ -66,8 +67,12 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep a derived table current while the tables that it comes from gain files."""
-    folder_job(spark, args.tables, args.keep, args.files_per_batch).start(args.output, args.every).awaitTermination()
+    """Keep a derived table current as a store is loaded, or as Parquet tables gain files."""
+    if Store.open(spark, args.source).version:
+        job = feeds.store_job(spark, args.source, args.keep)
+    else:
+        job = feeds.folder_job(spark, args.source, args.keep, args.files_per_batch)
+    job.start(args.output, args.every).awaitTermination()
 
 
 def _refresh_sellers(spark: SparkSession, args: Namespace) -> None:
@@ -192,8 +197,8 @@ def build_parser() -> ArgumentParser:
     one_file.add_argument("--file", help="only the file of this name")
 
     with_trigger(command(_watch, "raw", "store"))
-    options = command(_monitor, "tables", "output")
-    options.add_argument("--keep", choices=FOLDER_JOBS, required=True, help="the table to keep current")
+    options = command(_monitor, "source", "output")
+    options.add_argument("--keep", choices=feeds.JOBS, required=True, help="the table to keep current")
     with_trigger(options)
     command(_refresh_sellers, "raw", "store")
     command(_validate, "raw", "output")

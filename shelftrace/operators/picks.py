@@ -31,19 +31,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(F.max, rows, keys, order)
 
 
-def side_by_side(
-    frames: Mapping[str, DataFrame], keys: Sequence[str], order: Sequence[str], choose: Callable[[str], Column]
-) -> DataFrame:
-    """Per key, one struct for each named frame: its first (``F.min``) or last (``F.max``) row, null without one.
+def packed(frames: Mapping[str, DataFrame], keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All frames' rows, each as its keys and one struct that has its frame's name and sorts by ``order``."""
 
-    This takes one shuffle, where outer joins would take one per frame, and it also works on streams.
-    """
-
-    def packed(name: str) -> DataFrame:
+    def pack(name: str) -> DataFrame:
         values = (column for column in frames[name].columns if column not in (*keys, *order))
         return frames[name].select(*keys, F.struct(*order, *values).alias(name))
 
-    return stack(map(packed, frames)).groupBy(*keys).agg(*(choose(name).alias(name) for name in frames))
+    return stack(map(pack, frames))
+
+
+def side_by_side(rows: DataFrame, keys: Sequence[str], choose: Callable[[str], Column]) -> DataFrame:
+    """Per key of ``packed`` rows, each frame's first (``F.min``) or last (``F.max``) struct, null without one.
+
+    This takes one shuffle, where outer joins would take one per frame.
+    """
+    return rows.groupBy(*keys).agg(*(choose(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def all_last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:

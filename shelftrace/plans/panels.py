@@ -15,7 +15,7 @@ from shelftrace.functions.numbers import sum_or_zero
 from shelftrace.functions.sections import SECTIONS, Section
 from shelftrace.functions.times import calendar_date, week_start
 from shelftrace.operators.ordering import with_row_number
-from shelftrace.operators.picks import last_per_key, side_by_side
+from shelftrace.operators.picks import last_per_key, packed, side_by_side
 from shelftrace.operators.timeline import Timeline
 from shelftrace.plans.series import OBSERVATION, SECTION, in_sections
 from shelftrace.plans.sightings import (
@@ -61,7 +61,7 @@ def observation_panel(catalog: Catalog, sections: Sequence[Section] = SECTIONS)
         history: in_sections(catalog.table(history).select(PRODUCT, *TIME_ORDER, *columns), sections)
         for history, columns in _PANEL_COLUMNS.items()
     }
-    aligned = side_by_side(histories, OBSERVATION, TIME_ORDER, F.min)
+    aligned = side_by_side(packed(histories, OBSERVATION, TIME_ORDER), OBSERVATION, F.min)
     values = (f"{history}.{name}" for history, columns in _PANEL_COLUMNS.items() for name in columns)
     known = of_known_products(aligned, catalog.products, "category_id")
     return known.select(PRODUCT, F.col("date").alias("business_date"), SECTION, "category_id", *values)

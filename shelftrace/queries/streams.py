@@ -10,7 +10,7 @@ from shelftrace.queries import LOADED_AT
 from shelftrace.scratch import scratch_folder
 from shelftrace.sources.tables import spread_if_small, store_from_tables, stream_table
 from shelftrace.streaming import monitors, prices, products
-from shelftrace.streaming.folders import folder_job
+from shelftrace.streaming.feeds import folder_job
 from shelftrace.streaming.ingest import ingest_job
 
 

@@ -23,11 +23,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # A key written twice is valid JSON. The last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state has a row per product, which is too much for the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Spark takes these settings from another one unless they are set. An owner who has set that one has decided both.

@@ -31,7 +31,7 @@ from shelftrace.scratch import scratch_folder
 from shelftrace.session import configure, run_together
 from shelftrace.sources.filesystem import Location, escape_glob
 
-_VERSIONS = "_versions"
+VERSIONS = "_versions"
 _DAY = "partition_day"
 _UNPARTITIONED = "all"
 
@@ -64,6 +64,15 @@ class Replace:
 Changes = Mapping[str, Append | Replace]
 
 
+def _is_adopted(folder: str) -> bool:
+    """A store lists its own folders relative to itself, so that it can be moved, and adopted ones as URIs."""
+    return ":" in folder
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[0])
+
+
 @dataclass(frozen=True)
 class Store:
     """One version of a store. It keeps showing the same rows whatever is committed later."""
@@ -79,7 +88,7 @@ class Store:
     def open(cls, spark: SparkSession, path: str) -> Store:
         """The newest version at ``path``, or version 0, which has no tables, if nothing was committed there."""
         path = path.rstrip("/")
-        versions = Location(configure(spark), f"{path}/{_VERSIONS}")
+        versions = Location(configure(spark), f"{path}/{VERSIONS}")
         names = versions.names("[0-9]*.json")
         return cls(spark, path, **json.loads((versions / names[-1]).read_text())) if names else cls(spark, path)
 
@@ -97,8 +106,7 @@ class Store:
         by_day = self.folders.get(table, {})
         wanted = by_day if days is None else map(date.isoformat, days)
         folders = (folder for day in wanted for folder in by_day.get(day, []))
-        # The store's own folders are listed relative to it, so it can be moved. Adopted ones are URIs.
-        paths = [escape_glob(folder if ":" in folder else f"{self.path}/{folder}") for folder in folders]
+        paths = [escape_glob(folder if _is_adopted(folder) else f"{self.path}/{folder}") for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
 
     def last_id(self, table: str) -> int:
@@ -116,12 +124,21 @@ class Store:
         """
         listed = (folder for by_day in self.folders.values() for folders in by_day.values() for folder in folders)
         used = {folder.partition(f"/{_DAY}=")[0] for folder in listed}
-        return [
-            f"{self.path}/{table}/{attempt}"
+        present = (
+            f"{table}/{attempt}"
             for table in self.folders
             for attempt in Location(self.spark, f"{self.path}/{table}").names("[0-9]*-*")
-            if int(attempt.partition("-")[0]) <= self.version and f"{table}/{attempt}" not in used
-        ]
+        )
+        return [f"{self.path}/{name}" for name in present if name not in used and _version_of(name) <= self.version]
+
+    def since(self, version: int) -> Store:
+        """For reading only: the part of this version that was written after an earlier one."""
+
+        def newer(folders: list[str]) -> list[str]:
+            return [folder for folder in folders if not _is_adopted(folder) and _version_of(folder) > version]
+
+        parts = {table: {day: newer(old) for day, old in by_day.items()} for table, by_day in self.folders.items()}
+        return replace(self, folders=parts)
 
     def without(self, tables: Collection[str]) -> Store:
         """This version less some tables, as the base for a commit that builds them anew."""
@@ -174,7 +191,7 @@ class Store:
             "folders": {**self.folders, **folders},
             "counters": {**self.counters, **counters},
         }
-        Location(self.spark, f"{self.path}/{_VERSIONS}/{self.version + 1:08d}.json").publish_text(json.dumps(state))
+        Location(self.spark, f"{self.path}/{VERSIONS}/{self.version + 1:08d}.json").publish_text(json.dumps(state))
         return Store(self.spark, self.path, **state)
 
 

@@ -11,7 +11,7 @@ from shelftrace import schemas
 from shelftrace.errors import MissingInputError, WriteConflictError
 from shelftrace.session import configure
 from shelftrace.sources.filesystem import Location, escape_glob
-from shelftrace.sources.store import Store
+from shelftrace.sources.store import VERSIONS, Store
 
 # Spark gives a scan task about this many bytes at least.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
@@ -56,6 +56,12 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if location.is_file() else path)
 
 
+def stream_commits(spark: SparkSession, store_path: str) -> DataFrame:
+    """A stream with a row for each version of a store."""
+    versions = escape_glob(f"{store_path.rstrip('/')}/{VERSIONS}")
+    return configure(spark).readStream.options(**file_stream_options(None)).text(versions)
+
+
 class Catalog:
     """The six tables of a catalog: two dimensions and four histories with a row per sighting of a product."""
 

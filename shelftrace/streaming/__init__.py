@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as run files, sightings and responses arrive.
 
-Runs get loaded days late and must still count, so no job uses a watermark. State that is bounded by the size of the
-catalog lives in Spark's state store. State that grows with the history lives in tables filed by day, of which a batch
-reads only the days that it touches.
+Runs get loaded days late and must still count, so no job uses a watermark and no state ever expires. A job therefore
+keeps its state in tables, committed together with its output. State that grows with the history is filed by day, and a
+batch reads only the days that it touches.
 """

@@ -1,7 +1,8 @@
 """Tables with a row per product, kept current from streams of sightings.
 
-Both jobs are streaming aggregations of minima and maxima. Order of arrival cannot matter to those, and each task
-reduces its rows before the shuffle, so a hot product costs no more than any other.
+Both jobs merge a batch into what they have kept by taking maxima. Order of arrival cannot matter to those, and each
+task reduces its rows before the shuffle, so a hot product costs no more than any other. A run sights nearly every
+product, so writing the table anew costs about as much as reading the batch.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.times import calendar_date
 from shelftrace.operators.frames import as_rows
-from shelftrace.operators.joins import upsert
-from shelftrace.operators.picks import side_by_side
+from shelftrace.operators.picks import packed, side_by_side
 from shelftrace.plans.features import sales_target
 from shelftrace.plans.sightings import COUNTER, PRODUCT, TIME, TIME_ORDER, dated
 from shelftrace.plans.snapshot import UPDATE_TIMES
@@ -31,39 +31,42 @@ _STATE_COLUMNS = {
 }
 
 
-def _merged(changed: DataFrame, store: Store, table: str) -> DataFrame:
-    return upsert(store.read(table, like=changed.schema), changed, [PRODUCT])
-
-
 def current_state_job(prices: DataFrame, sales: DataFrame, ratings: DataFrame) -> StreamJob:
     """Keep ``current_state``: each product's latest price, sales counter and rating, with the time of each."""
     streams, shown = {}, []
     for stream, (history, columns) in zip((prices, sales, ratings), _STATE_COLUMNS.items()):
         streams[history] = dated(stream).select(PRODUCT, *TIME_ORDER, *columns)
         shown += [*(f"{history}.{name}" for name in columns), F.col(f"{history}.{TIME}").alias(UPDATE_TIMES[history])]
-    latest = side_by_side(streams, [PRODUCT], TIME_ORDER, F.max).select(PRODUCT, *shown)
-
-    def step(changed: DataFrame, store: Store) -> Changes:
-        return {CURRENT_STATE: Replace(_merged(changed, store, CURRENT_STATE))}
 
-    return StreamJob(CURRENT_STATE, latest.withColumnRenamed("price", "current_price"), step)
+    def step(batch: DataFrame, store: Store) -> Changes:
+        # The winning sightings are noted beside each row, ids included, to meet the next batch.
+        latest = side_by_side(store.read(CURRENT_STATE, like=batch.schema).union(batch), [PRODUCT], F.max)
+        state = latest.select("*", *shown).withColumnRenamed("price", "current_price")
+        return {CURRENT_STATE: Replace(state, notes=list(_STATE_COLUMNS))}
 
+    return StreamJob(CURRENT_STATE, packed(streams, [PRODUCT], TIME_ORDER), step)
 
-def sales_target_job(sales: DataFrame, products: DataFrame) -> StreamJob:
-    """Keep ``sales_target``: every product's units sold in a period that grows with the stream.
 
-    Wherever the period's ends move, only two sightings of a product can count: the one with the greatest counter on
-    its first date and the one at its last instant. Those are the state, and each batch derives the target from them.
-    """
+def _deciding_sightings(sales: DataFrame) -> DataFrame:
+    """Per product, the sighting with the greatest counter on its first date, and that at its last instant."""
     earliness = -F.unix_date(calendar_date(F.col(TIME)))
-    ends = dated(sales).groupBy(PRODUCT).agg(
+    ends = sales.groupBy(PRODUCT).agg(
         F.max(F.struct(earliness.alias("earliness"), COUNTER, TIME)).alias("opening"),
         F.max(F.struct(TIME, COUNTER)).alias("closing"),
     )
+    both = as_rows({name: F.col(f"{end}.{name}") for name in (TIME, COUNTER)} for end in ("opening", "closing"))
+    return ends.select(PRODUCT, both)
+
+
+def sales_target_job(sales: DataFrame, products: DataFrame) -> StreamJob:
+    """Keep ``sales_target``: every product's units sold in a period that grows with the stream.
+
+    Wherever the period's ends move, only two sightings of a product can count. Those are kept, and each batch derives
+    the target from them.
+    """
 
-    def step(changed: DataFrame, store: Store) -> Changes:
-        state = checkpointed(_merged(changed, store, _SALES_ENDS))
-        both = as_rows({name: F.col(f"{end}.{name}") for name in (TIME, COUNTER)} for end in ("opening", "closing"))
-        return {_SALES_ENDS: Replace(state), SALES_TARGET: Replace(sales_target(products, state.select(PRODUCT, both)))}
+    def step(batch: DataFrame, store: Store) -> Changes:
+        ends = checkpointed(_deciding_sightings(store.read(_SALES_ENDS, like=batch.schema).union(batch)))
+        return {_SALES_ENDS: Replace(ends), SALES_TARGET: Replace(sales_target(products, ends))}
 
-    return StreamJob(SALES_TARGET, ends, step)
+    return StreamJob(SALES_TARGET, dated(sales).select(PRODUCT, TIME, COUNTER), step)

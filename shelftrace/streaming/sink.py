@@ -36,8 +36,7 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_no: self._commit(batch, batch_no, store_path))
+            self.stream.writeStream.foreachBatch(lambda batch, batch_no: self._commit(batch, batch_no, store_path))
             .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
@@ -56,9 +55,6 @@ class StreamJob:
         store = Store.open(batch.sparkSession, store_path)
         if batch_no > store.counters.get(self._counter, -1):
             store.commit(self.step(batch, store), {self._counter: batch_no})
-        else:
-            # Spark's own state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
 
 def days_in(rows: DataFrame, column: str) -> list[date]:

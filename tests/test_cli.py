@@ -83,7 +83,7 @@ def test_from_stored_responses_to_a_store(spark, small_dir, tmp_path, capsys):
 
 def test_monitoring_and_modelling_existing_tables(spark, awkward_dir, tmp_path):
     run("adopt", awkward_dir, tmp_path / "store")
-    run("monitor", awkward_dir, tmp_path / "alerts", "--keep", "price_drops")
+    run("monitor", tmp_path / "store", tmp_path / "alerts", "--keep", "price_drops")
     run("train", tmp_path / "store", tmp_path / "model", "--as-of", "2026-03-31T12:00")
     run("forecast", tmp_path / "store", tmp_path)
 

@@ -15,16 +15,18 @@ from shelftrace.errors import MissingInputError
 from shelftrace.jobs.load import QUARANTINE, update_store
 from shelftrace.queries import streams_sql
 from shelftrace.schemas import CATALOG, MEASURED_HISTORIES, REQUEST_KEYS
+from shelftrace.session import run_together
 from shelftrace.sources.filesystem import Location
 from shelftrace.sources.run_files import stream_run_files
-from shelftrace.streaming.folders import FOLDER_JOBS, folder_job
+from shelftrace.sources.store import Append, Replace, Store
+from shelftrace.streaming.feeds import JOBS, folder_job, store_job
 from shelftrace.streaming.ingest import ingest_job
 from shelftrace.streaming.sink import StreamJob
 from tests.run_builders import entry, write_run
-from tests.support import arrow_table, assert_same_rows, at, read_rows, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, at, frame, read_rows, run_sql, tuples
 
 # Per job: the tables that it streams, and its final rows.
-JOBS = {
+CASES = {
     "price_series": (["price_history"], streams_sql.STREAM_CLEAN_PRICE_SERIES),
     "price_drops": (["price_history"], streams_sql.STREAM_PRICE_DROPS),
     "current_state": (MEASURED_HISTORIES, streams_sql.STREAM_CURRENT_STATE),
@@ -48,9 +50,9 @@ def stop_at_commit(job: StreamJob, store_path: str, published: bool) -> None:
         job.catch_up(store_path)
 
 
-@pytest.mark.parametrize("name", FOLDER_JOBS)
+@pytest.mark.parametrize("name", JOBS)
 def test_three_batches_with_two_stops(spark, awkward_dir, tmp_path, name):
-    tables, statement = JOBS[name]
+    tables, statement = CASES[name]
     shutil.copy(f"{awkward_dir}/products.parquet", tmp_path)
     arrivals = {table: read_rows(awkward_dir, table) for table in tables}
     if name != "price_drops":
@@ -74,6 +76,24 @@ def test_three_batches_with_two_stops(spark, awkward_dir, tmp_path, name):
     assert_same_rows(store.read(name), run_sql(awkward_dir, statement))
 
 
+def test_jobs_follow_a_store_through_loads_and_a_rewrite(spark, awkward_dir, tmp_path):
+    names = [name for name, (tables, _) in CASES.items() if set(tables) <= set(CATALOG)]
+    histories = {history: read_rows(awkward_dir, history) for history in MEASURED_HISTORIES}
+    source = Store.open(spark, str(tmp_path / "source [1]"))
+    source = source.save(products=frame(spark, "products", read_rows(awkward_dir, "products")))
+
+    def follow(name: str) -> Store:
+        return store_job(spark, source.path, name).catch_up(str(tmp_path / name))
+
+    for change, part in [(Append, slice(200)), (Append, slice(200, 400)), (Replace, slice(None))]:
+        source = source.commit({table: change(frame(spark, table, rows[part])) for table, rows in histories.items()})
+        outputs = run_together(spark, follow, names)
+
+    for name, output in outputs.items():
+        assert output.version == 3
+        assert_same_rows(output.read(name), run_sql(awkward_dir, CASES[name][1]))
+
+
 def test_streamed_files_give_the_store_that_loading_them_one_by_one_gives(spark, tmp_path):
     raw, streamed, loaded = tmp_path / "raw", str(tmp_path / "streamed"), str(tmp_path / "loaded")
     now = at("2026-04-06T12:00")
