@@ -29,5 +29,4 @@ def forecast_week(
     catalog = Catalog.open(spark, store_path)
     cutoff = cutoff or forecasts.last_counted_date(catalog.sales)
     daily = forecasts.forecast_daily_units(catalog.sales, Store.open(spark, f"{output_folder}/daily"), cutoff)
-    trained = forecasts.train_weekly_model(catalog, Store.open(spark, f"{output_folder}/weekly"), cutoff)
-    return daily, forecasts.predict_weekly_units(catalog, trained, cutoff)
+    return daily, forecasts.forecast_weekly_units(catalog, Store.open(spark, f"{output_folder}/weekly"), cutoff)

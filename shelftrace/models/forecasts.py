@@ -117,9 +117,12 @@ def _latest_at(history: DataFrame, cutoffs: Sequence[Column], name: str, *column
     return dated(history).groupBy(PRODUCT).agg(F.array(*latest).alias(name))
 
 
-def weekly_examples(catalog: Catalog, cutoffs: Sequence[date | None]) -> DataFrame:
-    """For each known product and cutoff with a counter: the ``WEEKLY_INPUTS`` then, and the next week's units."""
-    days = [F.lit(cutoff).cast("date") for cutoff in cutoffs]
+def weekly_examples(catalog: Catalog, cutoff: date | None, earlier_weeks: int = 0) -> DataFrame:
+    """The ``WEEKLY_INPUTS`` of each known product with a counter at the cutoff, and the next week's units.
+
+    The same pass gives those rows for the cutoffs of some ``earlier_weeks``, whose outcome is known by this one.
+    """
+    days = [F.date_sub(F.lit(cutoff).cast("date"), HORIZON_DAYS * back) for back in range(earlier_weeks + 1)]
     weeks = (
         F.struct(
             day.alias("cutoff_date"),
@@ -155,23 +158,22 @@ def weekly_examples(catalog: Catalog, cutoffs: Sequence[date | None]) -> DataFra
     return rows.select(PRODUCT, "week.cutoff_date", *named(values))
 
 
-def train_weekly_model(catalog: Catalog, output: Store, cutoff: date | None) -> Store:
-    """Fit and save a model of a week's log units, from the ``TRAINING_WEEKS`` that are over by the cutoff."""
-    starts = [cutoff and cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(1, TRAINING_WEEKS + 1)]
-    examples = weekly_examples(catalog, starts).where(F.isnotnull("actual_units"))
-    data = moments(examples.withColumn("label", F.log1p("actual_units")), (*WEEKLY_INPUTS, "label"))
+def train_weekly_model(examples: DataFrame, output: Store, cutoff: date | None) -> Store:
+    """Fit and save a model of a week's log units, from the ``weekly_examples`` whose week is over by the cutoff."""
+    past = examples.where((F.col("cutoff_date") < cutoff) & F.isnotnull("actual_units"))
+    data = moments(past.withColumn("label", F.log1p("actual_units")), (*WEEKLY_INPUTS, "label"))
     if data and data.count >= _MIN_EXAMPLES:
         return save_model(output, data.fit(WEEKLY_INPUTS, "label"))
     log.warning("There is too little history to learn from, so the model extends each product's recent level")
     return save_model(output, LinearModel(0.0, {"weekly_level": 1.0}))
 
 
-def predict_weekly_units(catalog: Catalog, output: Store, cutoff: date | None) -> DataFrame:
-    """Predict the week after the cutoff with the model saved in ``output``.
+def predict_weekly_units(examples: DataFrame, output: Store, cutoff: date | None) -> DataFrame:
+    """Predict the week after the cutoff from its ``weekly_examples``, with the model saved in ``output``.
 
     Saves ``predictions`` and ``errors``: the root mean squared log error, beside the spread of the log actuals.
     """
-    scored = load_model(output).predict(weekly_examples(catalog, [cutoff]))
+    scored = load_model(output).predict(examples.where(F.col("cutoff_date") == cutoff))
     units = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_UNITS)))
     predictions = checkpointed(scored.select(PRODUCT, "cutoff_date", "actual_units", units.alias("predicted_units")))
     errors = predictions.agg(
@@ -182,3 +184,10 @@ def predict_weekly_units(catalog: Catalog, output: Store, cutoff: date | None) -
     saved = output.save(predictions=predictions, errors=errors)
     log.info("Weekly prediction: %s", saved.read("errors").first().asDict())
     return saved.read("predictions")
+
+
+def forecast_weekly_units(catalog: Catalog, output: Store, cutoff: date | None = None) -> DataFrame:
+    """Train and then predict, reading the histories once for both."""
+    cutoff = cutoff or backtest_cutoff(catalog.sales)
+    examples = checkpointed(weekly_examples(catalog, cutoff, TRAINING_WEEKS))
+    return predict_weekly_units(examples, train_weekly_model(examples, output, cutoff), cutoff)

@@ -10,8 +10,6 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.scratch import checkpointed
-
 FOREST_SETTINGS = {"numTrees": 24, "maxDepth": 6, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.6", "seed": 7}
 
 # Labels on a binary grid add up without error, so the order in which tasks report cannot tip a tie between splits.
@@ -39,8 +37,8 @@ def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
 
 
-def fit_forest(rows: DataFrame, key: str, inputs: Sequence[str], label: str) -> ForestModel:
-    """Train on ``rows``, of which there must be at least one. ``key`` is a unique column."""
+def fit_forest(rows: DataFrame, inputs: Sequence[str], label: str) -> ForestModel:
+    """Train on one or more rows, which should come from a checkpoint taken ``in_fixed_layout``."""
     target = (F.rint(F.col(label) * _LABEL_GRID) / _LABEL_GRID).alias("label")
-    training = checkpointed(in_fixed_layout(rows, key).select(_vector(inputs).alias("features"), target))
+    training = rows.select(_vector(inputs).alias("features"), target)
     return ForestModel(tuple(inputs), RandomForestRegressor(**FOREST_SETTINGS).fit(training))

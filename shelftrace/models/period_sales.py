@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import signed_log
-from shelftrace.models.forest import fit_forest
+from shelftrace.models.forest import fit_forest, in_fixed_layout
 from shelftrace.models.linear import Moments, forward_selection, moments_by
 from shelftrace.models.storage import Model, save_model
 from shelftrace.operators.frames import local_rows, stack
@@ -48,7 +48,7 @@ class Examples:
         """Prepare a feature table. A product's fold follows from its id, so it is the same in every run."""
         scaled = (signed_log(F.col(name)).alias(name) for name in INPUTS)
         fold, label = F.pmod(PRODUCT, FOLDS).alias("fold"), signed_log(F.col(UNITS_SOLD)).alias("label")
-        rows = checkpointed(features.select(PRODUCT, fold, label, *scaled))
+        rows = checkpointed(in_fixed_layout(features.select(PRODUCT, fold, label, *scaled), PRODUCT))
         return cls(rows, moments_by(rows, (*INPUTS, "label"), F.col("fold")))
 
     def pooled(self, folds: Iterable[int]) -> Moments:
@@ -63,7 +63,7 @@ class Examples:
         if not folds:
             return None
         if candidate == "ensemble":
-            return fit_forest(self.rows.where(F.col("fold").isin(folds)), PRODUCT, INPUTS, "label")
+            return fit_forest(self.rows.where(F.col("fold").isin(folds)), INPUTS, "label")
         return self.pooled(folds).fit(INPUTS if candidate == "linear" else (), "label")
 
 

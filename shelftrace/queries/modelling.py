@@ -60,10 +60,7 @@ def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_next_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all but the last week, then predict that week's units per product with the saved model."""
-    catalog = Catalog.open(spark, data_dir)
-    cutoff = forecasts.backtest_cutoff(catalog.sales)
-    trained = forecasts.train_weekly_model(catalog, scratch_store(spark), cutoff)
-    return forecasts.predict_weekly_units(catalog, trained, cutoff)
+    return forecasts.forecast_weekly_units(Catalog.open(spark, data_dir), scratch_store(spark))
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.operators.joins import lookup
+from shelftrace.operators.ordering import with_row_number, with_running_totals
 from shelftrace.plans import features, series, sightings, snapshot, views
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.sources.tables import Catalog
@@ -94,3 +95,24 @@ def test_features_read_few_columns_and_reduce_each_history_before_any_join(spark
     assert not re.search(r"ReadSchema: .*(short_description|original_price|rating_average)", plan)
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 4
     assert not re.search(r"Window|Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda catalog: with_row_number(catalog.products, [F.desc("id")]),
+        lambda catalog: with_running_totals(catalog.products, [], "id", ["id"]),
+    ],
+    ids=["row numbers", "running totals"],
+)
+def test_positions_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, catalog, step):
+    with session_settings(spark, AS_IF_LARGE):
+        rows = step(catalog)
+        before = rows.collect()
+
+        context = spark.sparkContext._jsc
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert rows.collect() == before
