@@ -19,7 +19,7 @@ from shelftrace.session import build_session
 from shelftrace.sources.csv_files import write_csv
 from shelftrace.sources.run_files import read_run_files, stream_run_files
 from shelftrace.sources.store import Store
-from shelftrace.sources.tables import Catalog, store_from_tables
+from shelftrace.sources.tables import Catalog, open_for_update, store_from_tables
 from shelftrace.streaming import feeds
 from shelftrace.streaming.ingest import ingest_job
 
@@ -63,7 +63,7 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load run files as they arrive."""
     files = stream_run_files(spark, args.raw, args.files_per_batch)
-    ingest_job(files).start(args.store, args.every).awaitTermination()
+    ingest_job(files).start(open_for_update(spark, args.store).path, args.every).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +77,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh_sellers(spark: SparkSession, args: Namespace) -> None:
     """Bring sellers' names and follower counts up to their latest sighting."""
-    files, store = read_run_files(spark, args.raw), Store.open(spark, args.store)
+    files, store = read_run_files(spark, args.raw), open_for_update(spark, args.store)
     upkeep.merge_dimension(files, store, "sellers", merges.upsert_sellers)
 
 
@@ -89,23 +89,23 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _load_details(spark: SparkSession, args: Namespace) -> None:
     """Add the new run files' details in full, with categories, specifications and authors, to the store."""
-    upkeep.append_full_details(read_run_files(spark, args.raw), Store.open(spark, args.store))
+    upkeep.append_full_details(read_run_files(spark, args.raw), open_for_update(spark, args.store))
 
 
 def _log_runs(spark: SparkSession, args: Namespace) -> None:
     """Add an audit row to the store's run log for each new run file."""
-    upkeep.append_run_log(read_run_files(spark, args.raw), Store.open(spark, args.store))
+    upkeep.append_run_log(read_run_files(spark, args.raw), open_for_update(spark, args.store))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Remove the history rows that repeat an earlier row but for their id."""
-    store = Store.open(spark, args.store)
+    store = open_for_update(spark, args.store)
     upkeep.repair_replays(Catalog(store.read), store)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the histories for fast reading, and print the folders that the store no longer needs."""
-    for folder in upkeep.compact(Store.open(spark, args.store)).unused_folders():
+    for folder in upkeep.compact(open_for_update(spark, args.store)).unused_folders():
         print(folder)
 
 

@@ -22,6 +22,10 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def _has_plain_tables(spark: SparkSession, folder: str) -> bool:
+    return any(Location(spark, table_path(folder, table)).exists() for table in schemas.CATALOG)
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a plain folder, with its declared schema."""
     return configure(spark).read.schema(schemas.TABLES[table]).parquet(escape_glob(table_path(folder, table)))
@@ -79,7 +83,7 @@ class Catalog:
         store = Store.open(spark, path)
         if store.version:
             return cls(store.read)
-        if not any(Location(spark, table_path(path, table)).exists() for table in schemas.CATALOG):
+        if not _has_plain_tables(spark, path):
             raise MissingInputError(f"there is no store at {path}")
         return cls(partial(read_table, spark, path))
 
@@ -112,11 +116,17 @@ class Catalog:
         return self.table("product_details")
 
 
-def store_from_tables(
-    spark: SparkSession, folder: str, store_path: str, tables: Iterable[str] = tuple(schemas.CATALOG)
-) -> Store:
+def store_from_tables(spark: SparkSession, folder: str, store_path: str) -> Store:
     """Start a new store as a copy of a plain folder's tables. The copy shares their files, so it costs nothing."""
     store = Store.open(spark, store_path)
     if store.version:
         raise WriteConflictError(f"there already is a store at {store_path}")
-    return store.adopt({table: (table_path(folder, table), schemas.TABLES[table]) for table in tables})
+    if not _has_plain_tables(spark, folder):
+        raise MissingInputError(f"there are no catalog tables in {folder}")
+    return store.adopt({table: (table_path(folder, table), schema) for table, schema in schemas.CATALOG.items()})
+
+
+def open_for_update(spark: SparkSession, path: str) -> Store:
+    """The catalog store at ``path``. Plain tables there become its first version, and without those it starts empty."""
+    store = Store.open(spark, path)
+    return store_from_tables(spark, path, path) if not store.version and _has_plain_tables(spark, path) else store

@@ -14,7 +14,7 @@ from shelftrace.sources.run_files import read_run_files
 from shelftrace.sources.store import Store
 from shelftrace.sources.tables import Catalog, store_from_tables
 from tests.run_builders import entry, write_run
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, frame, session_settings, tuples, write_tables
 
 MONDAY, TUESDAY = at("2026-04-06T12:00"), at("2026-04-07T12:00")
 
@@ -71,6 +71,20 @@ def test_updates_load_each_file_once_and_a_late_file_wins(spark, raw, store_path
     assert tuples(late.report, "stored_items", "new_items", "updated_items") == [(1, 0, 1)]
 
 
+def test_an_update_does_not_open_the_files_that_came_before(spark, raw, store_path):
+    load.update_store(spark, str(raw), store_path)
+    small = write_run(raw, "2026-04-03T10:00", entry(4, 40))
+    # Opening any of the earlier, longer files would now be an error.
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(small.stat().st_size)}):
+        assert prices(load.update_store(spark, str(raw), store_path).after)[-1] == (4, 4, 40.0)
+
+
+def test_plain_tables_are_continued(spark, raw, tmp_path):
+    folder = write_tables(tmp_path / "tables", price_history=[{"id": 40, "product_id": 9, "price": 90}])
+    load.update_store(spark, str(raw), folder, latest=True)
+    assert tuples(Catalog.open(spark, folder).prices, "id", "price") == [(40, 90.0), (41, 20.0)]
+
+
 def test_one_file_can_be_chosen(spark, raw, store_path):
     older = write_run(raw, "2026-03-13T10:00", entry(2, 19), arrived="2026-04-05T10:00")
     assert prices(load.update_store(spark, str(raw), store_path, MONDAY, latest=True).after) == [(1, 2, 20.0)]
