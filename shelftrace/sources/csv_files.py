@@ -1,6 +1,6 @@
 """CSV as spreadsheets expect it: UTF-8, a header, doubled quotes, and line breaks inside quoted fields.
 
-An output is a folder of part files. Each part has the header, and parts sorted by name hold the rows in order.
+An output is a folder of numbered part files, which hold the rows in order. Each part has the header.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from shelftrace.functions.times import ISO_FORMAT
 from shelftrace.operators.frames import stack
 from shelftrace.session import configure
 from shelftrace.sources.filesystem import Location, escape_glob
+from shelftrace.sources.large_csv import find_records
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -27,6 +28,9 @@ _PARSE_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
 _READ_OPTIONS = {**_PARSE_OPTIONS, "header": "true", "multiLine": "true"}
 _HEADER_BYTES = 4_096
 
+# A file of up to this size is read by one task. Splitting a larger one is worth a shuffle.
+MAX_UNSPLIT_BYTES = 1024**3
+
 # The column in which Spark's parser leaves the text of a record with too few or too many fields.
 _MISFIT = "_misfit"
 
@@ -93,19 +97,27 @@ def split_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return split.select(*records.columns, F.isnull(f"_fields.{_MISFIT}").alias("fits"), *texts)
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Read CSV files or folders that may be damaged, in the layout of ``split_records`` with a ``file_name``."""
-    by_line_end = {"\n": []}
-    for path in paths:
-        by_line_end.setdefault(_line_end(spark, path), []).append(path)
-
-    columns = (
+def _read_unsplit(spark: SparkSession, paths: Sequence[str], fields: Sequence[str], line_end: str) -> DataFrame:
+    return _read(spark, paths, _text_schema(fields), lineSep=line_end, columnNameOfCorruptRecord=_MISFIT).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.coalesce(_MISFIT, F.to_csv(F.struct(*fields), _DIALECT)).alias("record_text"),
         F.isnull(_MISFIT).alias("fits"),
         *fields,
     )
-    return stack(
-        _read(spark, alike, _text_schema(fields), lineSep=line_end, columnNameOfCorruptRecord=_MISFIT).select(*columns)
-        for line_end, alike in by_line_end.items()
-    )
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Read CSV files or folders that may be damaged, in the layout of ``split_records`` with a ``file_name``."""
+    large, by_line_end = [], {"\n": []}
+    for path in paths:
+        location = Location(spark, path)
+        if location.is_file() and location.usage()[0] > MAX_UNSPLIT_BYTES:
+            large.append(path)
+        else:
+            by_line_end.setdefault(_line_end(spark, path), []).append(path)
+
+    frames = [_read_unsplit(spark, alike, fields, line_end) for line_end, alike in by_line_end.items()]
+    if large:
+        records = find_records(spark, large).where("record_no > 0 AND record_text != ''")
+        frames.append(split_records(records.drop("record_no"), fields))
+    return stack(frames)

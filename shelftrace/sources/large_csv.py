@@ -1,0 +1,68 @@
+"""Finding the records of CSV files that are too large for one task.
+
+Spark cannot split a file whose fields may hold line breaks, because a task that starts in the middle cannot know
+whether it is inside quotes. But a line starts a record exactly if an even number of quotes comes before it. So every
+block of the file counts its record starts for both cases, and the blocks before it settle which case holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shelftrace.errors import DataCheckError
+from shelftrace.scratch import staged
+from shelftrace.sources.filesystem import escape_glob
+
+# No field has this many lines. A record that seems to is the work of a stray quote.
+MAX_RECORD_LINES = 100_000
+
+_BLOCK = ["file_name", "block"]
+_RECORD = ["file_name", "record_no"]
+
+
+def _counted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with the ``parity`` of its block's earlier quotes, and the block's lines of each parity so far."""
+    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        "value",
+    )
+    so_far = Window.partitionBy(*_BLOCK).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parity = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2
+    starts = F.array(*(F.count_if(F.col("parity") == case).over(so_far) for case in (0, 1)))
+    return lines.withColumn("parity", parity).withColumn("starts", starts)
+
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """Per block, whether it begins ``in_quotes`` (1) or not (0), and how many records have begun before it."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
+        .withColumn("in_quotes", (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int"))
+        .withColumn("records_before", F.zeroifnull(F.sum(F.get("starts", "in_quotes")).over(earlier)))
+        .drop("quotes", "starts")
+    )
+
+
+def find_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_name``, ``record_no`` from 0 and ``record_text`` of every record. Quotes must come in pairs."""
+    counted = staged(_counted_lines(spark, paths), "lines")
+    record_no = F.col("records_before") + F.get("starts", "in_quotes") - 1
+    lines = counted.join(staged(_block_offsets(counted), "blocks"), _BLOCK).withColumn("record_no", record_no)
+
+    # Most records are one line and stay where they are.
+    is_whole = (F.col("parity") == F.col("in_quotes")) & (F.col("quotes") % 2 == 0)
+    pieces = lines.where(~is_whole).groupBy(*_RECORD)
+    runaway = pieces.count().where(F.col("count") > MAX_RECORD_LINES).first()
+    if runaway:
+        raise DataCheckError(f"record {runaway.record_no} of {runaway.file_name} has a quote that is not closed")
+
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "serial", "value")))["value"], "\n")
+    records = lines.where(is_whole).select(*_RECORD, "value").union(pieces.agg(joined))
+    return records.select(*_RECORD, F.rtrim("value", F.lit("\r")).alias("record_text"))

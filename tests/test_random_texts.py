@@ -10,12 +10,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelftrace.errors import DataCheckError
 from shelftrace.functions.json_literals import parse_json_like
 from shelftrace.functions.json_values import parse_json
 from shelftrace.operators.frames import local_rows
 from shelftrace.plans.run_documents import manifest
+from shelftrace.sources import csv_files, large_csv
 from shelftrace.sources.csv_files import read_csv, read_records, split_records, write_csv
-from tests.support import at, csv_records, frame, tuples
+from tests.support import at, csv_records, frame, session_settings, tuples
 
 CHARACTERS = [*"\"\",,''\\\\\n\r\t  #a1é☕😀{}[]:\xa0\u2028\0", "\r\n", "None", "\\x", "\\U0001f600"]
 FIELDS = ["no", "first", "second"]
@@ -56,11 +58,24 @@ def test_records_split_as_python_wrote_them(spark, records):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_read_as_python_wrote_them(spark, records, tmp_path, line_end):
+@pytest.mark.parametrize("unsplit_bytes", [10**6, 0], ids=["in one task", "in many blocks"])
+def test_files_read_as_python_wrote_them(spark, records, tmp_path, monkeypatch, line_end, unsplit_bytes):
     path = tmp_path / "texts.csv"
+    records.insert(500, (-1, 'longer than a "block"\n' * 200, None))
     path.write_text("".join(as_csv(record) + line_end for record in [FIELDS, *records]), "utf-8-sig", newline="")
-    read = read_records(spark, [str(path)], FIELDS).where("fits")
-    assert tuples(read.withColumn("no", F.col("no").cast("int")), *FIELDS) == records
+
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", unsplit_bytes)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = read_records(spark, [str(path)], FIELDS).where("fits")
+        assert tuples(read.withColumn("no", F.col("no").cast("int")), *FIELDS) == sorted(records)
+
+
+def test_a_stray_quote_in_a_large_file_is_reported(spark, tmp_path, monkeypatch):
+    path = tmp_path / "texts.csv"
+    path.write_text('no,name\n1,plain\n2,a 5" screen\n' + "3,plain\n" * 20)
+    monkeypatch.setattr(large_csv, "MAX_RECORD_LINES", 10)
+    with pytest.raises(DataCheckError, match="record 2 of"):
+        large_csv.find_records(spark, [str(path)])
 
 
 def damaged(dice: random.Random, text: str) -> str:
