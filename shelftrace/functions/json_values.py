@@ -61,7 +61,7 @@ def parse_large_object(text: Column, *leaves: str, **nested: str) -> Column:
 
     def whole_object(parsed: Column) -> Column:
         value, mark = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
-        return F.when(F.isnull(parsed[_DAMAGED]) & (mark["_end"] == end_mark), value)
+        return F.when(F.isnull(parsed[_DAMAGED]) & (mark["_end"] == end_mark), value.dropFields("_end"))
 
     return let(F.from_json(wrapped, schema, _STRICT), whole_object)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from shelftrace.functions.json_values import (
     as_number,
     as_text,
     is_true,
+    member,
     object_of,
     parse_large_object,
 )
@@ -25,6 +28,9 @@ from shelftrace.sources.run_files import is_run_file
 BY_FILE_TIME = ("file_time", "file_name")
 BY_ARRIVAL = ("modified_at", "file_name")
 
+_LIST = array_of("variant")
+_LISTED_ENTRY = object_of("product_id", "success")
+
 
 def run_files(files: DataFrame) -> DataFrame:
     """The files that are named like run files, with their ``file_time``: the name's stamp, else ``modified_at``."""
@@ -37,19 +43,30 @@ def _time_of(value: str) -> Column:
     return parse_time(as_text(F.col(value)))
 
 
-def parse_documents(files: DataFrame, *leaves: str, **shapes: str) -> DataFrame:
-    """Parse each run file once into ``document``. Members that are asked for with a shape get a column of their own."""
-    parsed = parse_large_object(F.col("file_text"), "start_time", *leaves, *shapes, all_products=array_of("variant"))
+def _stated(count: str) -> Column:
+    return member(F.col("document.stats"), f"$.{count}")
+
+
+def parse_documents(files: DataFrame, *leaves: str, category: str | None = None) -> DataFrame:
+    """Parse each run file once into a ``document`` with its start time, its entries and the given ``leaves``.
+
+    With the shape of a ``category``, the column ``categories`` holds the document's list of them, or null.
+    """
+    parse = partial(parse_large_object, F.col("file_text"), "start_time", *leaves, all_products=_LIST)
+    parsed, lists = parse(), {}
+    if category:
+        parsed = F.coalesce(parse(categories=_LIST), parsed.withField("categories", F.lit(None).cast(_LIST)))
+        lists["categories"] = F.transform("document.categories", lambda value: value.try_cast(category))
+
     # Only a document without entries is looked at again, to tell a missing list from a null one.
     unlisted = F.isnotnull("document") & ~F.array_contains(F.json_object_keys("file_text"), "all_products")
     entry_count = F.coalesce(F.array_size("document.all_products"), F.when(unlisted, 0))
     readable = F.isnotnull("entry_count")
-    shaped = {name: F.col(f"document.{name}").try_cast(shape) for name, shape in shapes.items()}
     return (
         run_files(files)
         .withColumn("document", once(parsed))
         .withColumn("entry_count", once(entry_count.cast("bigint")))
-        .withColumns({"readable": readable, "start_time": F.when(readable, _time_of("document.start_time")), **shaped})
+        .withColumns({"readable": readable, "start_time": F.when(readable, _time_of("document.start_time")), **lists})
     )
 
 
@@ -67,9 +84,9 @@ def run_headers(files: DataFrame) -> DataFrame:
     stated = {
         "end_time": _time_of("document.end_time"),
         **{name: as_number(F.col(f"document.{name}")) for name in measures},
-        **{name: as_integer(F.col(f"stats.{name}")) for name in counts},
+        **{name: as_integer(_stated(name)) for name in counts},
     }
-    documents = parse_documents(files, "end_time", *measures, stats=object_of(*counts)).where("readable")
+    documents = parse_documents(files, "end_time", "stats", *measures).where("readable")
     return documents.select("file_name", "start_time", *named(stated))
 
 
@@ -78,7 +95,6 @@ def category_entries(files: DataFrame) -> DataFrame:
 
     An entry's place in that list is its ``category_pos``, then its ``entry_pos``. A product listed twice stays twice.
     """
-    shape = array_of(object_of("category_id", products=array_of(object_of("product_id", "success"))))
     values = {
         **{name: F.col(name).cast("bigint") for name in ("category_pos", "entry_pos")},
         "category_id": as_integer(F.col("category_id")),
@@ -87,7 +103,7 @@ def category_entries(files: DataFrame) -> DataFrame:
     }
     listed = F.posexplode("category.products").alias("entry_pos", "entry")
     return (
-        parse_documents(files, categories=shape)
+        parse_documents(files, category=object_of("category_id", products=array_of(_LISTED_ENTRY)))
         .where("readable")
         .select("file_name", F.posexplode("categories").alias("category_pos", "category"))
         .select("file_name", "category_pos", "category.category_id", listed)
@@ -98,9 +114,8 @@ def category_entries(files: DataFrame) -> DataFrame:
 def run_log_rows(files: DataFrame) -> DataFrame:
     """The audit row of each readable file that tells when its run started, with the ``file_time`` that orders it."""
     counts = ("successful_products", "failed_products")
-    categories = array_of(object_of("category_id"))
-    documents = parse_documents(files, "end_time", stats=object_of(*counts), categories=categories)
-    successes, errors = (F.coalesce(as_integer(F.col(f"stats.{name}")), F.lit(0)) for name in counts)
+    documents = parse_documents(files, "end_time", "stats", category=object_of("category_id"))
+    successes, errors = (F.coalesce(as_integer(_stated(name)), F.lit(0)) for name in counts)
     category_ids = F.transform("categories", lambda category: as_integer(category["category_id"]))
     values = {
         "crawl_type": "catalog_poll",
@@ -121,10 +136,8 @@ def document_audit(files: DataFrame) -> DataFrame:
     A document holds every entry twice, under its category and in the flat ``all_products``, and counts them in
     ``stats``. A mismatch points at a collector's fault or an edit by hand.
     """
-    entry_list = array_of(object_of("product_id", "success"))
-    stats = object_of("total_products", "successful_products")
-    categories = array_of(object_of(products=entry_list))
-    documents = parse_documents(files, stats=stats, categories=categories).where("readable")
+    entry_list = array_of(_LISTED_ENTRY)
+    documents = parse_documents(files, "stats", category=object_of(products=entry_list)).where("readable")
 
     def listed_ids(entry_array: Column) -> Column:
         return F.coalesce(F.transform(entry_array, lambda entry: as_text(entry["product_id"])), F.array())
@@ -132,16 +145,14 @@ def document_audit(files: DataFrame) -> DataFrame:
     def length(array: Column | str) -> Column:
         return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
-    def stated(name: str) -> Column:
-        return as_number(F.col(f"stats.{name}"))
-
     by_category = F.transform("categories", lambda category: listed_ids(category["products"]))
     lists = documents.withColumn("flat", F.col("document.all_products").try_cast(entry_list)).withColumns(
         {"nested_ids": F.coalesce(F.flatten(by_category), F.array()), "flat_ids": listed_ids(F.col("flat"))}
     )
     present_ids = F.array_compact("flat_ids")
     successes = length(F.filter("flat", lambda entry: is_true(entry["success"])))
-    stats_match = (stated("total_products") == length("flat")) & (stated("successful_products") == successes)
+    total, successful = (as_number(_stated(count)) for count in ("total_products", "successful_products"))
+    stats_match = (total == length("flat")) & (successful == successes)
     return lists.select(
         "file_name",
         length("nested_ids").alias("nested_entries"),
