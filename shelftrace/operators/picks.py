@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.operators.frames import stack
-from shelftrace.operators.joins import lookup
+from shelftrace.scratch import staged
 
 
 def _pick(choose: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,7 +52,9 @@ def side_by_side(rows: DataFrame, keys: Sequence[str], choose: Callable[[str], C
 def all_last_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Every row that has its key's greatest non-null ``order`` value."""
     ordered = rows.where(F.isnotnull(order))
-    return lookup(ordered, ordered.groupBy(key).agg(F.max(order).alias(order)), key, order, how="left_semi")
+    # Once written, the maxima have a known size, so the rows are only shuffled if they are too many to broadcast.
+    maxima = staged(ordered.groupBy(key).agg(F.max(order).alias(order)), "maxima")
+    return ordered.join(maxima, [key, order], "left_semi").select(*rows.columns)
 
 
 def collapse_copies(rows: DataFrame, id_column: str = "id") -> DataFrame:

@@ -18,6 +18,7 @@ from shelftrace.plans.sightings import COUNTER, PRODUCT, TIME, latest_sighting,
 from shelftrace.plans.views import View, with_seller
 from shelftrace.schemas import SIGHTING_VALUES
 from shelftrace.scratch import checkpointed
+from shelftrace.session import run_all, run_together
 from shelftrace.sources.tables import Catalog
 
 # A bestseller has sold more than this share of the snapshot's rows, and a high rating is at least this many stars.
@@ -118,12 +119,16 @@ def detail_snapshot(
     def multiplied(joined: DataFrame) -> DataFrame:
         return joined.withColumn("weight", F.col("weight") * F.coalesce("copies", F.lit(1))).drop("copies")
 
+    details, latest = run_all(
+        rows.sparkSession,
+        lambda: checkpointed(collapse_copies(catalog.details.select("id", PRODUCT, *_DETAIL_COLUMNS))),
+        lambda: run_together(rows.sparkSession, lambda history: latest_sightings(catalog.table(history)), UPDATE_TIMES),
+    )
     for history, update_time in UPDATE_TIMES.items():
-        latest = collapse_copies(latest_sightings(catalog.table(history))).drop("id")
-        rows = multiplied(rows.join(latest.withColumnRenamed(TIME, update_time), PRODUCT, "left"))
+        tied = collapse_copies(latest[history]).drop("id").withColumnRenamed(TIME, update_time)
+        rows = multiplied(rows.join(tied, PRODUCT, "left"))
 
     # An inner join can be split on either side, so products without details get a blank row to join with.
-    details = checkpointed(collapse_copies(catalog.details.select("id", PRODUCT, *_DETAIL_COLUMNS)))
     blanks = product_columns(catalog.products).join(details.select(PRODUCT).distinct(), PRODUCT, "left_anti")
     described = _describe_details(stack([details, blanks]), catalog.sellers)
     rows = checkpointed(multiplied(lookup(described, rows, PRODUCT)))

@@ -3,7 +3,7 @@
 ``data_dir`` is a plain folder of ``<table>.parquet`` tables, and is only read. A query whose job writes something does
 so in a new folder under ``spark.checkpoint.dir``; call the job itself to choose the place and the parameters.
 
-Beside each module lies one ending in ``_sql`` with the same results stated in DuckDB's SQL, which the tests compare.
+Beside most modules lies one ending in ``_sql`` with the same results stated in DuckDB's SQL, which the tests compare.
 """
 
 from datetime import datetime
