@@ -8,6 +8,7 @@ import importlib.util
 import pytest
 
 from shelftrace.errors import MissingInputError
+from shelftrace.operators import timeline
 from shelftrace.queries.index import QUERIES
 from shelftrace.session import run_together
 from tests.support import assert_same_rows, run_sql
@@ -45,6 +46,12 @@ def test_query_matches_its_statement(spark, small_dir, awkward_dir, empty_dir, n
     run_together(spark, compare, folders)
 
 
+@pytest.mark.parametrize("name", ["price_intervals", "price_change_response", "category_revenue", "stream_price_drops"])
+def test_cutting_time_into_spans_changes_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(timeline, "MAX_TIMES_PER_SPAN", 7)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, statement_of(name)))
+
+
 @pytest.mark.parametrize("name", NEEDS_A_RUN_FILE)
 def test_no_run_file_is_an_error(spark, empty_dir, name):
     with pytest.raises(MissingInputError, match="no run file"):
