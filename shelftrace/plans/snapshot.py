@@ -86,7 +86,7 @@ def _repeated_view(rows: DataFrame, order: list[str], columns: list[Column | str
     whole = rows.withColumns({"first_copy": F.lit(1), "last_copy": F.col("weight")})
     blocks = _in_pieces(whole, max(MIN_PART_ROWS, math.isqrt(total))).repartition(part_count(rows.sparkSession, total))
     pieces = _in_pieces(blocks, math.ceil(total / max(2 * count, 1)))
-    return View(pieces, [*order, "first_copy"], lambda: total, lambda ordered: _in_pieces(ordered, 1).select(*columns))
+    return View(pieces, [*order, "first_copy"], lambda: total, expand=lambda part: _in_pieces(part, 1).select(*columns))
 
 
 def product_snapshot(
