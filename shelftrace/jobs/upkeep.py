@@ -90,7 +90,11 @@ def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, Dat
     ``store`` may be the catalog's own. Also returns each repaired history with the ``copies`` that a row stands for.
     """
     collapsed = {history: collapse_copies(rows) for history, rows in catalog.tables(HISTORIES).items()}
-    store = store.commit({history: Replace(rows, notes=["copies"]) for history, rows in collapsed.items()})
+    # The ids of removed rows are not given out again.
+    last_ids = {history: store.last_id(history) for history in HISTORIES if history in store}
+    store = store.commit(
+        {history: Replace(rows, last_id=last_ids.get(history), notes=["copies"]) for history, rows in collapsed.items()}
+    )
     repaired = {history: store.read(history, like=rows.schema) for history, rows in collapsed.items()}
 
     counts = stack(rows.select(F.lit(history).alias("history"), "copies") for history, rows in repaired.items())

@@ -37,31 +37,29 @@ _UNPARTITIONED = "all"
 
 
 @dataclass(frozen=True)
-class Append:
-    """Add rows to a table.
+class Change:
+    """Rows to write to a table.
 
-    With ``by_day``, a date column, they are filed by day so that days can be read alone. ``last_id`` is the table's
-    greatest id afterwards, which is noted so that the next writer need not scan for it.
+    With ``by_day``, a date column, they are filed by day so that days can be read alone. ``last_id`` is the greatest id
+    that the table has ever given out, which is kept so that the next writer need not scan for it. ``notes`` are columns
+    that are written with the rows but do not become part of the table's schema.
     """
 
     rows: DataFrame
     by_day: str | None = None
     last_id: int | None = None
+    notes: Collection[str] = ()
 
 
-@dataclass(frozen=True)
-class Replace:
-    """Replace a table's rows or, with ``by_day``, only the days that the new rows hold.
+class Append(Change):
+    """Add the rows to the table."""
 
-    ``notes`` are columns that are written with the rows but do not become part of the table's schema.
-    """
 
-    rows: DataFrame
-    by_day: str | None = None
-    notes: Collection[str] = ()
+class Replace(Change):
+    """Replace the table's rows or, with ``by_day``, only the days that the new rows hold."""
 
 
-Changes = Mapping[str, Append | Replace]
+Changes = Mapping[str, Change]
 
 
 def _is_adopted(folder: str) -> bool:
@@ -110,7 +108,7 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
 
     def last_id(self, table: str) -> int:
-        """The table's greatest ``id``, 0 without rows."""
+        """The greatest ``id`` that the table has given out, 0 if none."""
         if table not in self:
             return 0
         if f"{table}.id" in self.counters:
@@ -159,9 +157,8 @@ class Store:
         folders = run_together(self.spark, lambda table: self._write(table, changes[table], attempt), changes)
         counters, schemas = dict(counters or {}), {}
         for table, change in changes.items():
-            notes = change.notes if isinstance(change, Replace) else ()
-            schemas[table] = StructType([column for column in change.rows.schema if column.name not in notes])
-            if isinstance(change, Append) and change.last_id is not None:
+            schemas[table] = StructType([column for column in change.rows.schema if column.name not in change.notes])
+            if change.last_id is not None:
                 counters[f"{table}.id"] = change.last_id
         return self._publish(schemas, folders, counters)
 
@@ -169,7 +166,7 @@ class Store:
         """Commit the given frames as whole tables. Returns the new version."""
         return self.commit({table: Replace(rows) for table, rows in tables.items()})
 
-    def _write(self, table: str, change: Append | Replace, attempt: str) -> dict[str, list[str]]:
+    def _write(self, table: str, change: Change, attempt: str) -> dict[str, list[str]]:
         folder = f"{table}/{attempt}"
         target = f"{self.path}/{folder}"
         if change.by_day:

@@ -160,5 +160,6 @@ def test_repairing_twice_and_compacting_remove_nothing_more(spark, awkward_dir,
 
     for history in HISTORIES:
         assert repaired.read(history).count() < original.read(history).count()
+        assert compacted.last_id(history) == original.last_id(history)
         assert compacted.read(history).schema == CATALOG[history]
         assert_same_rows(compacted.read(history), repaired.read(history))
