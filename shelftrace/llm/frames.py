@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelftrace.operators.frames import named
 from shelftrace.scratch import staged
 from shelftrace.session import configure
 
@@ -40,6 +41,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The fields of ``row`` as columns, with the ``results`` after them or in place of those of the same name."""
+    row = F.col("row")
+    for name, result in results.items():
+        row = row.withField(f"`{name}`", F.col(f"`{name}`"))
+    return rows.select("row", *named(results)).select(row.alias("row")).select("row.*")
+
+
 def configure_for_texts(spark: SparkSession) -> SparkSession:
     """Apply the library's settings and limit Arrow batches, unless the session's owner has chosen a limit."""
     if spark.conf.get(_BATCH_BYTES[0], None) is None:

@@ -30,6 +30,7 @@ from shelftrace.llm.frames import (
     map_batches,
     map_groups,
     settled,
+    unpacked,
 )
 from shelftrace.llm.suffix_tree import (
     ALL_MARKS,
@@ -248,5 +249,4 @@ def remove_repeats(
     changing = F.when(F.col("ranges").isNotNull(), F.col("row.text"))
     text = F.coalesce(F.arrow_udf(_cut_out, "binary")(changing, "ranges").cast("string"), "row.text")
     removed = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda total, cut: total + cut["last"] - cut["first"] + 1)
-    row = F.col("row").withField("text", F.col("text")).withField(f"`{count_as}`", F.col("removed"))
-    return rows.select("row", text.alias("text"), F.zeroifnull(removed).alias("removed")).select(F.inline(F.array(row)))
+    return unpacked(rows, {"text": text, count_as: F.zeroifnull(removed)})
