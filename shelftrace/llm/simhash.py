@@ -79,7 +79,7 @@ def _shards(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
     rare = F.col("size") <= min(FAMILY_SIZE, tree_size)
     family = F.when(rare, F.pmod("key", F.lit(families))).otherwise(F.col("key"))
     part = F.pmod(F.xxhash64("bits"), F.ceil(F.col("size") / tree_size))
-    placed = filed.join(broadcast_if_small(shared, 48), "key").groupBy(family.alias("family"), part.alias("part"))
+    placed = filed.join(shared, "key").groupBy(family.alias("family"), part.alias("part"))
     return placed.agg(F.collect_list("bits").alias("members"))
 
 
@@ -136,7 +136,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Each row's id, key and fingerprint, and the ``root`` fingerprint of its group."""
     hashed = settled(_fingerprints(docs, shingle_words), "simhash")
     roots = fingerprint_roots(hashed.select("bits").distinct(), max_distance)
-    return hashed.join(broadcast_if_small(roots, 48), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    return hashed.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
