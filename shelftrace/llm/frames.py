@@ -66,6 +66,8 @@ def map_partitions(
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and would otherwise hold this task's peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(batches_of, schema)
 

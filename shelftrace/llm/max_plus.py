@@ -23,7 +23,8 @@ from shelftrace.llm.vocabulary import NO_PIECE, Vocabulary
 # A word is cut into spans of this many times the longest piece, if it is twice as long.
 _SPAN_REACHES = 8
 
-_MAX_CELLS = 1 << 21
+# How many positions are walked together. Each takes about a hundred bytes of working memory.
+_MAX_CELLS = 1 << 18
 
 
 class Transfer(NamedTuple):
@@ -180,6 +181,11 @@ def encode_texts(vocabulary: Vocabulary, texts: Sequence[bytes]) -> pa.ListArray
     cuts = np.flatnonzero(breaks)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     distinct = words.dictionary_encode()
-    ids = _encode_words(vocabulary, distinct.dictionary).take(distinct.indices)
+    # Words of like length are walked together, so that the short ones do not wait for the longest.
+    sizes = pc.binary_length(distinct.dictionary).to_numpy()
+    by_size = np.argsort(sizes, kind="stable")
+    alike = (distinct.dictionary.take(by_size[some]) for some in slices_by_weight(sizes[by_size], _MAX_CELLS))
+    encoded = pa.chunked_array([_encode_words(vocabulary, some) for some in alike], pa.large_list(pa.int32()))
+    ids = encoded.combine_chunks().take(np.argsort(by_size)[distinct.indices.to_numpy()])
     offsets = offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, text_offsets)]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.flatten())

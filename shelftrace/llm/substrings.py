@@ -46,7 +46,7 @@ from shelftrace.llm.suffix_tree import (
 from shelftrace.llm.texts import TextBlock, chain_hashes, expand_ranges, gram_hashes, run_starts, text_blocks
 
 # The mean number of suffixes in a subtree. Building one takes about 300 bytes per suffix.
-GROUP_SUFFIXES = 200_000
+GROUP_SUFFIXES = 100_000
 
 # The most prefixes of one length that can count as crowded. Their hashes travel with every task.
 MAX_CROWDED_PREFIXES = 4_000_000
