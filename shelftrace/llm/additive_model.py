@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions (Lou et al., KDD 2012 and 2013).
 
-The log odds are a sum of *terms*, each a lookup table over the bins of one feature or of two. Boosting visits the terms in
-turn and adds a shallow tree to each. The pairs are those that best explain what the single features have left over.
+The log odds are a sum of *terms*, each a lookup table over the bins of one feature or of two. Boosting visits the terms
+in turn and adds a shallow tree to each. The pairs are those that best explain what the single features have left over.
 """
 
 from __future__ import annotations

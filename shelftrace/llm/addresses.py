@@ -30,9 +30,10 @@ def domain_of(host: Column) -> Column:
 
 
 def url_key(url: Column) -> Column:
-    """The sort key under which web archives file an address: ``http://www.Example.org/A?y=2&x=1`` is ``org,example)/a?x=1&y=2``.
+    """The sort key under which web archives file an address.
 
-    Scheme, fragment, ``www`` and default ports do not count. Anything without a host is its own key, and null has the empty one.
+    That of ``http://www.Example.org/A?y=2&x=1`` is ``org,example)/a?x=1&y=2``. Scheme, fragment, ``www`` and default
+    ports do not count. Anything without a host is its own key, and null has the empty one.
     """
     host = F.array_join(F.reverse(F.split(F.regexp_replace(host_of(url), r"^www\d*\.", ""), r"\.")), ",")
     port, path, query = (_part(F.lower(url), _ADDRESS, group) for group in (2, 3, 4))

@@ -37,7 +37,7 @@ _RECORD_COLUMNS = (
 
 
 def _captures(pages: DataFrame, captured_at: Column) -> DataFrame:
-    """Each page's ``payload`` and its ``digest``, and a ``capture`` that names its record and ranks it among equal payloads."""
+    """Each page's ``payload``, its ``digest``, and a ``capture`` that names its record and ranks it among copies."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     time = F.coalesce(captured_at.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     # Formatting as CSV is the one way to print a naive time without passing it through the session's zone.
@@ -90,22 +90,24 @@ def write_archives(
     is a response and the others are revisits of it. ``captured_at`` is a naive UTC time; without one it is 1970.
 
     A null html is an empty payload, and a long one is written whole. A null id or url is left out of its record, and a
-    null id ranks last. Equal ids are ranked by time and url, and rows that are equal throughout give equal records. Other
-    columns are ignored, and no pages give a folder without records.
+    null id ranks last. Equal ids are ranked by time and url, and rows that are equal throughout give equal records.
+    Other columns are ignored, and no pages give a folder without records.
     """
     captures = _captures(pages, F.lit(captured_at)).withColumn("size", F.octet_length("payload"))
     by_payload = captures.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     repeated = by_payload.agg(F.min("capture").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     originals = settled(repeated.select("digest", "original"), "originals")
-    known = captures.join(broadcast_if_small(originals, F.zeroifnull(F.octet_length("original.url")) + 320), "digest", "left")
+    known = captures.join(
+        broadcast_if_small(originals, F.zeroifnull(F.octet_length("original.url")) + 320), "digest", "left"
+    )
 
     revisits = F.col("original.record_id") != F.col("capture.record_id")
     payload = F.when(revisits, None).otherwise(F.col("payload"))
     rows = known.withColumns({"payload": payload, "original": F.when(revisits, F.col("original"))})
     members = map_batches(rows, partial(_members, level=compression_level), "member binary")
 
-    # Spark's text writer passes bytes through, and its line separator supplies the zero. So the files get Spark's commit
-    # protocol and file systems, and a retried task leaves no second copy.
+    # Spark's text writer passes bytes through, and its line separator supplies the zero. So the files get Spark's
+    # commit protocol and file systems, and a retried task leaves no second copy.
     target = Location(pages.sparkSession, folder)
     draft = target.draft()
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
@@ -143,19 +145,25 @@ def _parse_files(files: pa.RecordBatch, with_payloads: bool) -> Iterator[Columns
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """A row for each record of the folder's ``*.warc`` and ``*.warc.gz`` files, each of which one task reads whole.
 
-    ``file``, ``offset`` and ``length`` locate the record. ``payload_bytes`` and ``payload_digest`` (SHA-256) are measured
-    on the stored bytes. A revisit takes them, and its ``payload``, from the record that it refers to, whose page is
-    ``refers_to``; they are null if that record is not in the folder. A stretch that cannot be read gives a row of
-    ``record_type`` "damaged" and costs no other record.
+    ``file``, ``offset`` and ``length`` locate the record. ``payload_bytes`` and ``payload_digest`` (SHA-256) are
+    measured on the stored bytes. A revisit takes them, and its ``payload``, from the record that it refers to, whose
+    page is ``refers_to``; they are null if that record is not in the folder. A stretch that cannot be read gives a row
+    of ``record_type`` "damaged" and costs no other record.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(escape_glob(folder))
-    parsed = map_batches(files.select("path", "content"), partial(_parse_files, with_payloads=with_payloads), _RECORD_COLUMNS)
-    typed = {"page_id": F.col("page_id").try_cast("bigint"), "captured_at": F.col("captured_at").try_cast("timestamp_ntz")}
+    parsed = map_batches(
+        files.select("path", "content"), partial(_parse_files, with_payloads=with_payloads), _RECORD_COLUMNS
+    )
+    typed = {
+        "page_id": F.col("page_id").try_cast("bigint"), "captured_at": F.col("captured_at").try_cast("timestamp_ntz")
+    }
     records = settled(parsed.withColumns(typed), "records")
 
     inherited = ["payload_bytes", "payload_digest", "payload"]
     revisits, others = records.where("refers_to_record IS NOT NULL"), records.where("refers_to_record IS NULL")
-    referred = others.join(revisits.select(F.col("refers_to_record").alias("record_id")).distinct(), "record_id", "left_semi")
+    referred = others.join(
+        revisits.select(F.col("refers_to_record").alias("record_id")).distinct(), "record_id", "left_semi"
+    )
     original = F.min(F.struct(F.col("page_id").alias("refers_to"), *inherited)).alias("original")
     originals = referred.groupBy(F.col("record_id").alias("refers_to_record")).agg(original)
     resolved = lookup(revisits.drop(*inherited), originals, "refers_to_record", how="left").select("*", "original.*")

@@ -96,7 +96,10 @@ class Profile:
         return child.term.occurrences > 1.5 * self.term.occurrences
 
     def match(self, page: Term) -> list[tuple[Term, Profile]]:
-        """Each term inside a page's term with its profile. A term that the wrapper lacks is judged by this page alone."""
+        """Each term inside a page's term with its profile.
+
+        A term that the wrapper lacks is judged by this page alone.
+        """
         matched = []
         for known, part in align(self.term.children, page.children):
             if part:
@@ -115,10 +118,15 @@ def _headlines(page: Term, profile: Profile) -> Iterator[Block]:
 
 
 def _content(page: Term, profile: Profile, varies: bool) -> Iterator[Block]:
-    """The blocks inside an article, without the boxes in it. Fixed text only counts against a box if the article ``varies``."""
+    """The blocks inside an article, without the boxes in it.
+
+    Fixed text only counts against a box if the article ``varies``.
+    """
     yield from page.blocks
     for part, known in profile.match(page):
-        boxed = known.tag in ("div", "section") or (known.is_prose and "." in known.term.signature and known.tag != "h1")
+        boxed = known.tag in ("div", "section") or (
+            known.is_prose and "." in known.term.signature and known.tag != "h1"
+        )
         minor = 2 * known.own_chars < profile.own_chars
         if known.is_furniture:
             yield from _headlines(part, known)
@@ -127,7 +135,7 @@ def _content(page: Term, profile: Profile, varies: bool) -> Iterator[Block]:
 
 
 def article_text(page: Term, profile: Profile) -> str:
-    """Descend to the element that holds the article, and join its blocks, and any headline passed on the way, in page order."""
+    """Descend to the article's element, and join its blocks and any headline passed on the way, in page order."""
     blocks: list[Block] = []
     while profile.tag != "article":
         parts = [(part, known) for part, known in profile.match(page) if not known.is_furniture]

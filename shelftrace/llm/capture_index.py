@@ -86,11 +86,13 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def index_captures(records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:
     """The responses and revisits among the ``records`` of ``read_archives``, as the capture history of each address.
 
-    ``position`` counts from 0 in the order of ``url_key``, ``captured_at`` and place in the archives. ``capture_no`` counts
-    from 1 among the ``n_captures`` of one ``url_key``. A missing url or time comes first, repeated records are all
-    listed, and no records give no rows.
+    ``position`` counts from 0 in the order of ``url_key``, ``captured_at`` and place in the archives. ``capture_no``
+    counts from 1 among the ``n_captures`` of one ``url_key``. A missing url or time comes first, repeated records are
+    all listed, and no records give no rows.
     """
-    captures = records.where(F.col("record_type").isin("response", "revisit")).withColumn("url_key", url_key(F.col("url")))
+    captures = records.where(F.col("record_type").isin("response", "revisit")).withColumn(
+        "url_key", url_key(F.col("url"))
+    )
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("captured_at"))
     keyed = captures.select(*_CARRIED, F.coalesce(micros, F.lit(-(2**63))).alias("micros"))
     place = {"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
@@ -103,7 +105,9 @@ def index_captures(records: DataFrame, captures_per_range: int = CAPTURES_PER_RA
 
     sizes = dict(merged.groupBy("range").count().collect())
     before = offsets_of([sizes.get(number, 0) for number in range(ranges)]).tolist()
-    ordered = merged.withColumn("position", F.col("rank") + F.get(F.from_json(F.lit(str(before)), "array<bigint>"), "range"))
+    ordered = merged.withColumn(
+        "position", F.col("rank") + F.get(F.from_json(F.lit(str(before)), "array<bigint>"), "range")
+    )
     histories = ordered.groupBy("url_key").agg(F.min("position").alias("first"), F.count("*").alias("n_captures"))
     capture_no = (F.col("position") - F.col("first") + 1).alias("capture_no")
     return lookup(ordered, histories, "url_key").select("position", *_CARRIED, capture_no, "n_captures")

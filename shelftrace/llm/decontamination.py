@@ -59,7 +59,7 @@ def _ones(mask: str) -> list[int]:
 
 
 def _seeds(texts: DataFrame, carried: Sequence[str], scheme: SeedScheme) -> DataFrame:
-    """A row per position and mask, with its ``seed``, the ``context`` of token hashes around it, and the text's ``length``."""
+    """A row per position and mask, with its ``seed``, its ``context`` of token hashes, and the text's ``length``."""
     words = F.array_remove(F.split(F.lower("text"), _SEPARATORS), "")
     # Null tokens equal nothing, so a window may hang over either end of a text.
     margin = F.array_repeat(F.lit(None).cast("bigint"), scheme.window)
@@ -72,7 +72,9 @@ def _seeds(texts: DataFrame, carried: Sequence[str], scheme: SeedScheme) -> Data
     placed = tokenized.where(length >= scheme.min_tokens).withColumn("at", F.explode(positions))
     masked = placed.withColumn("mask", F.explode(F.lit(list(range(len(scheme.masks))))))
     seeds = [
-        F.when(F.col("mask") == number, F.xxhash64("mask", *(F.get("tokens", F.col("at") + one) for one in _ones(mask))))
+        F.when(
+            F.col("mask") == number, F.xxhash64("mask", *(F.get("tokens", F.col("at") + one) for one in _ones(mask)))
+        )
         for number, mask in enumerate(scheme.masks)
     ]
     fits = F.col("at") + F.get(F.lit([len(mask) for mask in scheme.masks]), "mask") <= length + scheme.window
@@ -121,7 +123,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> Data
     hits = _passing_filter(seeds, index).join(broadcast_if_small(index, 8 * F.size("item_context") + 80), "seed")
     found = hits.where(_equal_tokens(scheme) >= F.col("needed")).groupBy(*DOCUMENT_KEY)
     overlaps = found.agg(
-        F.min("item_id").alias("benchmark_item"), F.min("position").alias("first_hit"), F.max("position").alias("last_hit")
+        F.min("item_id").alias("benchmark_item"),
+        F.min("position").alias("first_hit"),
+        F.max("position").alias("last_hit"),
     )
     return broadcast_if_small(settled(overlaps, "overlaps"), 80)
 
@@ -133,8 +137,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
     and layout hide nothing. A contaminated document gets the smallest item that it overlaps, and the token positions of
     its first and last verified seed.
 
-    Null, empty and very short texts overlap nothing, on either side, and long ones are searched whole. An empty benchmark
-    flags nothing. Rows with null or repeated ids are each judged by their own text, and other columns are ignored.
+    Null, empty and very short texts overlap nothing, on either side, and long ones are searched whole. An empty
+    benchmark flags nothing. Rows with null or repeated ids are each judged by their own text, and other columns are
+    ignored.
     """
     judged = docs.select(*document_key(), "doc_id").join(_overlaps(docs, benchmark, scheme), DOCUMENT_KEY, "left")
     contaminated = F.col("first_hit").isNotNull().alias("contaminated")

@@ -20,7 +20,8 @@ _MAX_DEPTH = 64
 
 # Elements that hold running text, and those that lay out the page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption address summary hgroup".split())
+_LIST_TAGS = frozenset("ul ol li dl dt dd".split())
+PROSE_TAGS = HEADINGS | _LIST_TAGS | set("p pre blockquote figure figcaption caption address summary hgroup".split())
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog search".split())
 _LAYOUT_TAGS = frozenset("div section article main center details fieldset table thead tbody tfoot tr td th".split())
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
@@ -40,10 +41,10 @@ _IMPLIED_ENDS = {
 
 # Words of classes, ids and roles that name page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies copyright dialog foot footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share side sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies copyright dialog foot footer header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply search share side sidebar social sponsor sponsored subscribe
+    toolbar widget""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -69,7 +70,10 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _signature(tag: str, attribute_text: str) -> str:
-    """``tag.name`` and a hint. The name is the first class, or a layout element's id, without what numbers single pages."""
+    """``tag.name`` and a hint.
+
+    The name is the first class, or a layout element's id, without what numbers single pages.
+    """
     if not attribute_text and tag in PROSE_TAGS:
         return tag
     attributes = _attributes(attribute_text)
@@ -80,8 +84,8 @@ def _signature(tag: str, attribute_text: str) -> str:
     named = f"{tag}.{name}" if name else tag
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or _is_hidden(attributes):
         return named + FURNITURE
-    is_main = tag in ("article", "main") or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
-    return named + MAIN if is_main else named
+    declared = attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody"
+    return named + MAIN if declared or tag in ("article", "main") else named
 
 
 def tokens(html: str) -> Iterator[Token]:

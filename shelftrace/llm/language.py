@@ -4,11 +4,12 @@ The posterior of a language is the product of three things:
 
 - the likelihood of the text under that language's model of byte triples;
 - the prior of its address: the host's other texts, leaning on the other hosts of its domain, which lean on the other
-  domains of its suffix, which lean on the whole corpus. So the suffix speaks for a new host and not for a well-known one;
+  domains of its suffix, which lean on the whole corpus. So the suffix speaks for a new host and not for a well-known
+  one;
 - how much likelier than usual the language is under what the markup declares, from other texts with that declaration.
 
-The last two come from sums of the texts' own posteriors by group, so they need no labels and no list of countries, and a
-declaration that many sites leave at a wrong default earns little trust. A long text outweighs both.
+The last two come from sums of the texts' own posteriors by group, so they need no labels and no list of countries, and
+a declaration that many sites leave at a wrong default earns little trust. A long text outweighs both.
 """
 
 from __future__ import annotations
@@ -25,7 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm.addresses import domain_of, suffix_of
-from shelftrace.llm.frames import DOCUMENT_KEY, Columns, broadcast_if_small, document_key, map_batches, settled, unpacked
+from shelftrace.llm.frames import (
+    DOCUMENT_KEY,
+    Columns,
+    broadcast_if_small,
+    document_key,
+    map_batches,
+    settled,
+    unpacked,
+)
 from shelftrace.llm.texts import TextBlock, text_blocks
 from shelftrace.llm.training import labelled_sample
 
@@ -80,7 +89,10 @@ class LanguageModel:
     log_ratios: np.ndarray
 
     def evidence(self, texts: pa.Array) -> pa.Array:
-        """Per text, the log likelihood ratio of each language against chance. Each byte, though in three triples, counts once."""
+        """Per text, the log likelihood ratio of each language against chance.
+
+        Each byte, though in three triples, counts once.
+        """
         parts = [np.empty((0, len(self.languages)))]
         for block in _lowered_blocks(texts):
             buckets, offsets = _triples(block)
@@ -131,7 +143,7 @@ def _normalised(weights: Column) -> Column:
 
 
 def _smoothed(group: str, member: str, above: Column) -> Column:
-    """The language shares of a group without one member, leaning on those ``above``; just those if there is no group."""
+    """The language shares of a group without one member, leaning on those ``above``, or else just those."""
     others = F.zip_with(group, member, lambda whole, own: F.greatest(whole - own, F.lit(0.0)))
     return F.coalesce(_normalised(F.zip_with(others, above, lambda seen, usual: seen + _PRIOR_TEXTS * usual)), above)
 
@@ -148,7 +160,8 @@ def _posteriors(texts: DataFrame, languages: Sequence[str]) -> DataFrame:
 
     hosts = settled(texts.dropna(subset="host").groupBy("host", "domain", "suffix").agg(summed.alias("own")), "hosts")
     by_domain = _smoothed("in_domain", "own", _smoothed("in_suffix", "in_domain", usual)).alias("by_domain")
-    priors = with_sums(with_sums(hosts, hosts, "domain"), hosts, "suffix").select("host", F.col("own").alias("in_host"), by_domain)
+    levels = with_sums(with_sums(hosts, hosts, "domain"), hosts, "suffix")
+    priors = levels.select("host", F.col("own").alias("in_host"), by_domain)
     known = texts.join(broadcast_if_small(settled(priors, "host-priors"), 16 * len(languages) + 160), "host", "left")
 
     named = F.transform(F.lit(list(languages)), lambda language: language.eqNullSafe(F.col("declared")).cast("double"))
@@ -172,10 +185,10 @@ def identify_languages(
     wanted: Collection[str] | None = None,
     min_confidence: float = 0.65,
 ) -> DataFrame:
-    """The ``carry`` columns of every row, with its ``language``, that language's posterior ``confidence``, and ``kept``.
+    """The ``carry`` columns of every row, with its ``language``, the posterior ``confidence`` in it, and ``kept``.
 
-    ``host`` is a host name or any other source, and ``declared`` a language tag; null is no evidence. A row is kept if its
-    language is ``wanted``, by default any that the model knows, with at least ``min_confidence``.
+    ``host`` is a host name or any other source, and ``declared`` a language tag; null is no evidence. A row is kept if
+    its language is ``wanted``, by default any that the model knows, with at least ``min_confidence``.
 
     A text that no language explains better than chance, as one that is null, empty, without letters or in an unknown
     script, is "und" with confidence 0. Long texts are read whole, and ties go to the first language in the alphabet.
@@ -202,14 +215,18 @@ def identify_languages(
         "language": F.coalesce(likeliest, F.lit(UNDETERMINED)),
         "confidence": F.zeroifnull(F.round(confidence, 9)),
         "kept": F.coalesce(
-            likeliest.isin(*(model.languages if wanted is None else wanted)) & (confidence >= min_confidence), F.lit(False)
+            likeliest.isin(*(model.languages if wanted is None else wanted)) & (confidence >= min_confidence),
+            F.lit(False),
         ),
     }
     return unpacked(_posteriors(texts, model.languages), results)
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, host: Column | None = None, **options: object) -> DataFrame:
-    """The rows that ``identify_languages`` keeps, with all their columns. Rows equal in id, text and host go together."""
+    """The rows that ``identify_languages`` keeps, with all their columns.
+
+    Rows equal in id, text and host go together.
+    """
     key = [*document_key(), F.xxhash64(F.lit(host).cast("string")).alias("host_key")]
     rejected = settled(identify_languages(docs, model, host, carry=key, **options).where("NOT kept"), "rejected")
     keyed = docs.select(*key, F.struct("*").alias("row"))

@@ -1,8 +1,9 @@
 """The main text of web pages, by a wrapper that is inferred from all pages of each host.
 
-Tasks reduce their pages to one expression per host and shape. Those are aligned in rounds, each of which merges 64 of the
-last round's groups, so a host with a third of all pages is shared among thousands of tasks. Shapes meet in a fixed order,
-which makes the wrapper independent of how the pages are partitioned. Each page is then matched against its host's wrapper.
+Tasks reduce their pages to one expression per host and shape. Those are aligned in levels, each of which merges 64
+groups of the one before, so a host with a third of all pages is shared among thousands of tasks. Shapes meet in a fixed
+order, which makes the wrapper independent of how the pages are partitioned. Each page is then matched against its
+host's wrapper.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from shelftrace.llm.wrappers import Term, forget_rare_terms, generalise, page_ex
 # A wrapper keeps this many terms. A part of a page that it has forgotten is judged by that page alone.
 MAX_WRAPPER_TERMS = 1_000
 
-_GROUPS_PER_ROUND = (4096, 64, 1)
+_GROUPS_PER_LEVEL = (4096, 64, 1)
 _SCHEMA = "host string, shape bigint, wrapper string"
 
 
@@ -57,7 +58,7 @@ def _host_and_html() -> list[Column]:
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_WRAPPER_TERMS) -> DataFrame:
     """``(host, wrapper)``, with each wrapper in the form that ``wrappers.Term.from_json`` reads."""
     wrappers = map_batches(pages.select(*_host_and_html()).dropna(), _page_shapes, _SCHEMA)
-    for groups in _GROUPS_PER_ROUND:
+    for groups in _GROUPS_PER_LEVEL:
         grouped = wrappers.withColumn("group", F.col("shape") % groups).repartition("host", "group")
         in_order = grouped.sortWithinPartitions("host", "group", "shape")
         wrappers = map_partitions(in_order, partial(_merge_groups, max_terms=max_terms), _SCHEMA)
@@ -77,12 +78,13 @@ def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
 def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Every row with its article in column ``text``, by the given ``wrappers`` or by those inferred from these pages.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. Character
-    references are decoded, white space in a block becomes one space, and the trimmed blocks are joined by line breaks.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
+    Character references are decoded, white space in a block becomes one space, and the trimmed blocks are joined by
+    line breaks.
 
-    A null or empty html gives the empty text, and a long one is read whole. A page without a host, or the only one of its
-    host, is judged by its own markup. Ids play no part, and repeated rows give equal texts. All columns pass through,
-    except that one named ``text`` is replaced.
+    A null or empty html gives the empty text, and a long one is read whole. A page without a host, or the only one of
+    its host, is judged by its own markup. Ids play no part, and repeated rows give equal texts. All columns pass
+    through, except that one named ``text`` is replaced.
     """
     known = settled(infer_wrappers(pages) if wrappers is None else wrappers, "wrappers")
     rows = pages.select(*_host_and_html(), F.struct("*").alias("row"))

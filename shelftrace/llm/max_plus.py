@@ -1,9 +1,9 @@
 """Best paths through piece lattices, as products in the (max, +) semiring.
 
-The *states* of a border in a text are the pieces that cover the character before it. A span's *transfer matrix* holds the
-best weight from each state of its first border to each state of its last. Matrices multiply associatively, so a tree of
-products finds the best state of every border. Each such piece ends where two pieces of the best path meet, and between
-those cuts the text is encoded independently.
+The *states* of a border in a text are the pieces that cover the character before it. A span's *transfer matrix* holds
+the best weight from each state of its first border to each state of its last. Matrices multiply associatively, so a
+tree of products finds the best state of every border. Each such piece ends where two pieces of the best path meet, and
+between those cuts the text is encoded independently.
 """
 
 from __future__ import annotations
@@ -76,7 +76,8 @@ def _forward(
         reached = walking[best[cells[walking] + step] > -np.inf]
         owners, pieces = vocabulary.matches(codes, starts[reached] + step, ends[reached])
         sources = cells[reached[owners]] + step
-        weights, targets = best[sources] + vocabulary.weights(last[sources], pieces), sources + vocabulary.lengths[pieces]
+        weights = best[sources] + vocabulary.weights(last[sources], pieces)
+        targets = sources + vocabulary.lengths[pieces]
         better = np.flatnonzero(weights > best[targets])
         best[targets[better]], last[targets[better]] = weights[better], pieces[better]
     return cells, best, last
@@ -172,7 +173,8 @@ def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
 def encode_texts(vocabulary: Vocabulary, texts: Sequence[bytes]) -> pa.ListArray:
     """The ids of the best path through each valid UTF-8 text, which must already have its prefix.
 
-    No piece reaches from a word into the spaces after it, so each distinct word, with the spaces before it, is encoded once.
+    No piece reaches from a word into the spaces after it, so each distinct word, with the spaces before it, is encoded
+    once.
     """
     data, text_offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
     breaks = np.zeros(len(data) + 1, bool)

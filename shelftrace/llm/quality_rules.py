@@ -1,7 +1,8 @@
 """Quality rules: two fixed rules on word counts, then a calibrated logistic regression on hashed n-grams.
 
 Training is one pass over a bounded sample. It is dealt into parts by id, tasks fit one regression each, and the weights
-are averaged (Mann et al., NeurIPS 2009). A fifth of the sample is held back to turn margins into probabilities (Platt, 1999).
+are averaged (Mann et al., NeurIPS 2009). A fifth of the sample is held back to turn margins into probabilities (Platt,
+1999).
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ _GOLDEN = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A text needs ``min_words``, may have up to ``max_repeat_percent`` of them in repeats, and needs ``min_probability``."""
+    """A text needs ``min_words``, at most ``max_repeat_percent`` of them in repeats, and ``min_probability``."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -82,7 +83,10 @@ class NgramModel:
 
 
 def _fit_part(part: pa.Table) -> Columns:
-    """Stochastic gradient descent on the log loss, in an order that the ids decide. The weights come times the part's rows."""
+    """Stochastic gradient descent on the log loss, in an order that the ids decide.
+
+    The weights come times the part's rows.
+    """
     part, examples = part.sort_by("doc_id"), []
     for _, block in text_blocks(part):
         owners, buckets, values = ngram_features(block)
@@ -119,16 +123,20 @@ def calibration_line(margins: np.ndarray, labels: np.ndarray) -> tuple[float, fl
 
 
 def train_ngram_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> NgramModel:
-    """Fit on at most ``max_rows`` documents that ``labels`` marks with ``quality`` 1 or 0. Without any, all texts get 0.5."""
+    """Fit on at most ``max_rows`` documents that ``labels`` marks with ``quality`` 1 or 0. Without any, all texts get
+    0.5.
+    """
     marked = labels.select("doc_id", (F.col("quality") > 0).cast("int").alias("quality"))
     sample = settled(labelled_sample(docs, marked, "quality", max_rows), "quality-sample")
     held_back = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
     training_rows = max(sample.where(~held_back).count(), 1)
 
     part = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(training_rows / _ROWS_PER_PART)))
-    fitted = map_groups(sample.where(~held_back).withColumn("part", part), ["part"], _fit_part, "bucket int, weight double")
+    parts = sample.where(~held_back).withColumn("part", part)
+    fitted = map_groups(parts, ["part"], _fit_part, "bucket int, weight double")
     # Decimal sums do not depend on the order of their terms.
-    mixed = fitted.groupBy("bucket").agg(F.sum(F.col("weight").cast("decimal(24,8)")).cast("double").alias("sum")).toArrow()
+    total = F.sum(F.col("weight").cast("decimal(24,8)")).cast("double")
+    mixed = fitted.groupBy("bucket").agg(total.alias("sum")).toArrow()
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
     weights[mixed["bucket"].to_numpy()] = mixed["sum"].to_numpy() / training_rows
 
@@ -148,11 +156,11 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel, thresholds: Threshol
     """For every row ``doc_id``, its counts, ``base_failed``, ``kept`` and the model's ``probability`` of good quality.
 
     The counts are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters of ``#*$%&|<>``),
-    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in triples that the text
-    holds more than once). ``base_failed`` means too few words or too many repeated ones.
+    ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in triples that the
+    text holds more than once). ``base_failed`` means too few words or too many repeated ones.
 
-    A null or empty text has zero counts and fails. Long texts are read whole, and a value exactly at a threshold passes.
-    Rows with null or repeated ids are each judged by their own text, and other columns are ignored.
+    A null or empty text has zero counts and fails. Long texts are read whole, and a value exactly at a threshold
+    passes. Rows with null or repeated ids are each judged by their own text, and other columns are ignored.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *counts)) + ", probability double"

@@ -47,8 +47,8 @@ def _score(batch: pa.RecordBatch, model: AdditiveModel) -> Iterator[Columns]:
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``(doc_id, score, predicted)`` for every row: the probability of good quality, and 1 if that is at least 0.5.
 
-    The score depends on the whole text and on nothing else, so repeated texts score alike and null ids do no harm. A null
-    text scores like an empty one, which has all features at zero. Other columns are ignored.
+    The score depends on the whole text and on nothing else, so repeated texts score alike and null ids do no harm. A
+    null text scores like an empty one, which has all features at zero. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scored = map_batches(texts, partial(_score, model=model), "doc_id bigint, score double")

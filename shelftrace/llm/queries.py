@@ -43,7 +43,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages as WARC, read the files back, and list each page's record with its place in the capture index."""
+    """Archive all pages as WARC, read the files back, and list each page's record with its place in the index."""
     folder = scratch_folder(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     index = index_captures(read_archives(spark, folder, with_payloads=False))
@@ -66,7 +66,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 20-word windows that occurred before, and the digest of the words it keeps."""
+    """How many words each document loses to 20-word windows that occurred before, and the digest of the rest."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
     spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     kept = cleaned.select("doc_id", "n_removed", spaced.alias("words"))
@@ -95,5 +95,6 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     pages = with_main_text(read_corpus_table(spark, data_dir, "pages"))
     surroundings = [host_of(F.col("url")).alias("host"), declared_language(F.col("html")).alias("declared")]
-    texts = stack([docs.select("doc_id", "text", F.col("source").alias("host")), pages.select("page_id", "text", *surroundings)])
-    return identify_languages(texts, train_language_model(docs), F.col("host"), F.col("declared"), ["doc_id", "page_id"])
+    sourced = docs.select("doc_id", "text", F.col("source").alias("host"))
+    texts, model = stack([sourced, pages.select("page_id", "text", *surroundings)]), train_language_model(docs)
+    return identify_languages(texts, model, F.col("host"), F.col("declared"), ["doc_id", "page_id"])

@@ -10,7 +10,8 @@ WITH texts AS (
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT *, width = 20 AND row_number() OVER (PARTITION BY sequence ORDER BY doc_id, place) > 1 AS repeats FROM windows
+    SELECT *, width = 20 AND row_number() OVER (PARTITION BY sequence ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
 )

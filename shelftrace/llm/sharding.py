@@ -65,8 +65,8 @@ class _Line:
     def cuts(self, shards: int) -> list[int]:
         """Where shards 1 and up start at the least capacity.
 
-        Filling every shard to the brim would leave the last ones empty behind one huge group. So each cut takes, between
-        the greedy cuts from either end, the position nearest to an even share of what is left.
+        Filling every shard to the brim would leave the last ones empty behind one huge group. So each cut takes,
+        between the greedy cuts from either end, the position nearest to an even share of what is left.
         """
         capacity = bisect_left(range(self.total + 1), True, key=lambda capacity: self.fits(shards, capacity))
         earliest = [self.total]
@@ -86,7 +86,9 @@ def _count_at_most(bounds: Sequence[int], value: Column) -> Column:
     table = F.from_json(F.lit(str(list(bounds))), "array<bigint>")
     strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length() or 1))])
     return F.aggregate(
-        strides, F.lit(0), lambda known, stride: known + F.when(F.get(table, known + stride - 1) <= value, stride).otherwise(0)
+        strides,
+        F.lit(0),
+        lambda known, stride: known + F.when(F.get(table, known + stride - 1) <= value, stride).otherwise(0),
     )
 
 
@@ -123,14 +125,14 @@ def assign_shards(
     carry: Sequence[Column | str] = ("*",),
     cells_per_pass: int = CELLS_PER_PASS,
 ) -> DataFrame:
-    """The ``carry`` columns of every row, with its ``size``, its ``shard`` from 0, and its gapless ``slot`` from 0 there.
+    """The ``carry`` columns of every row, with its ``size``, its ``shard`` and its gapless ``slot``, both from 0.
 
     A row's size is the UTF-8 bytes of its text plus one. Rows with equal ``group`` share a shard, and the largest shard
     is as small as any cut of the ordered groups allows. The result does not depend on how the input is partitioned.
 
     A null text has no bytes, and a null group is that of the empty text. A huge group or text gets a shard of its size,
-    and with too few groups some shards stay empty. Null ids come last in their group, and repeated rows get a slot each.
-    Carried columns named like the three results are replaced by them.
+    and with too few groups some shards stay empty. Null ids come last in their group, and repeated rows get a slot
+    each. Carried columns named like the three results are replaced by them.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -151,6 +153,6 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, shards: int, path: str, group: Column | str = "text") -> None:
-    """Write the rows of ``assign_shards`` to a new Parquet folder, with a ``shard=N`` folder of files in slot order each."""
+    """Write the rows of ``assign_shards`` to a new Parquet folder, in slot order within each ``shard=N``."""
     assigned = assign_shards(docs, shards, group).sortWithinPartitions("shard", "slot")
     assigned.write.partitionBy("shard").parquet(path)

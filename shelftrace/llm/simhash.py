@@ -2,7 +2,8 @@
 
 Fingerprints that differ in at most ``r`` bits agree on two of ``r + 2`` blocks of bits (Manku et al., WWW 2007). So a
 fingerprint is filed under every pair of its blocks, and only has to search the trees that hold those keys. Equal
-fingerprints are merged first, and matches leave a task as a spanning forest, so no group of copies yields all its pairs.
+fingerprints are merged first, and matches leave a task as a spanning forest, so no group of copies yields all its
+pairs.
 """
 
 from __future__ import annotations
@@ -70,7 +71,10 @@ def _key_masks(radius: int) -> list[int]:
 
 
 def _shards(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """``(family, part, members)``. Fingerprints that share a key are in one family; those that share none are left out."""
+    """``(family, part, members)``.
+
+    Fingerprints that share a key are in one family; those that share none are left out.
+    """
     keys = [F.xxhash64(F.lit(mask), F.col("bits").bitwiseAND(mask)) for mask in _key_masks(radius)]
     filed = distinct.select("bits", F.explode(F.array(*keys)).alias("key"))
     shared = settled(filed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "simhash-keys")
@@ -116,8 +120,8 @@ def fingerprint_roots(
 ) -> DataFrame:
     """``(bits, root)`` for distinct fingerprints ``bits``: the least one reachable in steps of ``radius`` bits.
 
-    A root itself gets no row. The trees are broadcast to the queries if they measure at most ``broadcast_bytes`` in all.
-    Beyond that each tree is shuffled to its own queries, with the same result.
+    A root itself gets no row. The trees are broadcast to the queries if they measure at most ``broadcast_bytes`` in
+    all. Beyond that each tree is shuffled to its own queries, with the same result.
     """
     if not 0 <= radius <= 62:
         raise ValueError("the bit distance must lie between 0 and 62")

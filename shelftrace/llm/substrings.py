@@ -1,7 +1,7 @@
 """Removing passages that occurred earlier in the corpus, with prefix-partitioned suffix trees.
 
-1. Suffixes that cannot lie below a deep node are left out. Every window has an *anchor*, its n-gram with the least hash.
-   Equal windows have equal anchors, so a window whose anchor occurs once in the corpus is no repeat of anything.
+1. Suffixes that cannot lie below a deep node are left out. Every window has an *anchor*, its n-gram with the least
+   hash. Equal windows have equal anchors, so a window whose anchor occurs once in the corpus is no repeat of anything.
 2. The other suffixes are counted by prefix. A prefix that is too common is extended, until all groups fit into memory.
 3. Each group becomes a subtree, whose deep nodes give the two ends of every maximal repeat (``suffix_tree``).
 4. The ends are paired per document, and the words between them are cut out.
@@ -61,8 +61,8 @@ def _keys_of(rows: pa.RecordBatch, owners: np.ndarray) -> dict[str, np.ndarray]:
 def _anchors(batch: pa.RecordBatch, window: int) -> Iterator[Columns]:
     """One row for each run of windows with the same anchor.
 
-    An anchor that recurs within the block is known to be ``shared``. Only its first row still has to meet those of other
-    blocks, and the rest are scattered, so a passage in a third of all documents does not swell one task.
+    An anchor that recurs within the block is known to be ``shared``. Only its first row still has to meet those of
+    other blocks, and the rest are scattered, so a passage in a third of all documents does not swell one task.
     """
     width = min(_ANCHOR_WORDS, window)
     for rows, block in text_blocks(batch):
@@ -211,7 +211,9 @@ def _repeated_ranges(docs: DataFrame, window: int, group_suffixes: int) -> DataF
 def repeated_spans(docs: DataFrame, window: int = 20, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """``(doc_id, first, last)``: the longest runs of words, counted from 0, that ``remove_repeats`` would cut out."""
     ids = docs.select(*document_key(), "doc_id")
-    return _join_ranges(ids, _repeated_ranges(docs, window, group_suffixes), "inner").select("doc_id", F.inline("ranges"))
+    return _join_ranges(
+        ids, _repeated_ranges(docs, window, group_suffixes), "inner"
+    ).select("doc_id", F.inline("ranges"))
 
 
 def _without(text: bytes, ranges: list[dict[str, int]]) -> bytes:

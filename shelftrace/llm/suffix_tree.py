@@ -1,8 +1,9 @@
 """Subtrees of a corpus's word suffix tree, cut off just below the depth at which a repeat starts to count.
 
 A suffix is spelled as a few 64-bit *labels*, each the hash of its next words. Labels cover more words the deeper they
-lie, since the tree branches less there, and the last one is the single word after the window. As in ERA (Mansour et al.,
-VLDB 2011), a subtree is held as its leaves from left to right and the depth at which each branches off its neighbour.
+lie, since the tree branches less there, and the last one is the single word after the window. As in ERA (Mansour et
+al., VLDB 2011), a subtree is held as its leaves from left to right and the depth at which each branches off its
+neighbour.
 
 A *deep node* has a whole window as its path. Each of its leaves but the earliest repeats that window. The repeat is
 maximal to the right if the leaf is the earliest below its child of the node, and maximal to the left if it is the
@@ -86,13 +87,18 @@ class Subtree:
 
 @dataclass(frozen=True)
 class PrefixPartition:
-    """Variable-length prefixes that deal suffixes into ``groups``. ``crowded[i]`` are those too common at ``i + 1`` labels."""
+    """Variable-length prefixes that deal suffixes into ``groups``.
+
+    ``crowded[i]`` are those too common at ``i + 1`` labels.
+    """
 
     groups: int = 1
     crowded: tuple[np.ndarray, ...] = ()
 
     def prefixes(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each suffix's shortest prefix that is not known to be crowded, and which suffixes passed all levels."""
+        """The hash of each suffix's shortest prefix that is not known to be crowded, and which suffixes passed all
+        levels.
+        """
         prefixes, extending = labels[:, 0].copy(), np.arange(len(labels))
         for level, crowded in enumerate(self.crowded, start=1):
             nearest = crowded.take(np.searchsorted(crowded, prefixes[extending]), mode="clip")

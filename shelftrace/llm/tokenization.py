@@ -63,7 +63,8 @@ def _cut_chunks(batch: pa.RecordBatch, shared: Broadcast[Vocabulary], chunk_char
 
 def _without_whole_words(text: str, start: int, end: int, reach: int) -> tuple[str, int, int]:
     """A chunk without its inner words. Every path crosses them alike, so they add one constant to the whole matrix."""
-    first, last = _WORD_END.search(text, start + reach, end - reach), _LAST_WORD_END.match(text, start + reach, end - reach)
+    inner = start + reach, end - reach
+    first, last = _WORD_END.search(text, *inner), _LAST_WORD_END.match(text, *inner)
     if first is None:
         return text, start, end
     return text[: first.end()] + text[last.end() :], start, end - (last.end() - first.end())
@@ -73,7 +74,8 @@ def _chunk_matrices(batch: pa.RecordBatch, shared: Broadcast[Vocabulary]) -> Ite
     chunks = zip(*(batch[name].to_pylist() for name in ("text", "start", "end")))
     texts, starts, ends = zip(*(_without_whole_words(*chunk, shared.value.reach) for chunk in chunks))
     offsets = offsets_of([len(text) for text in texts])
-    stretches, bounds = np.column_stack((starts, ends)) + offsets[:-1, None], np.column_stack((offsets[:-1], offsets[1:]))
+    stretches = np.column_stack((starts, ends)) + offsets[:-1, None]
+    bounds = np.column_stack((offsets[:-1], offsets[1:]))
     matrices, overhangs = [], []
     for _, transfers in stretch_transfers(shared.value, code_points("".join(texts)), stretches, bounds):
         matrices.append(reduce(product, (transfer.matrix for transfer in transfers)).ravel())
@@ -131,10 +133,10 @@ def _encode_giants(giants: DataFrame, shared: Broadcast[Vocabulary], chunk_chars
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``(doc_id, token_ids, n_tokens, round_trip)`` for every row, where ``round_trip`` says that decoding gave the text back.
+    """``(doc_id, token_ids, n_tokens, round_trip)`` for every row; the last says that decoding gave the text back.
 
-    The ids are those of the SentencePiece library, whatever ``chunk_chars`` is, with two exceptions. A literal U+2581 is
-    written as its bytes and not as a space, so that it comes back. And of a unigram model's paths with exactly equal
+    The ids are those of the SentencePiece library, whatever ``chunk_chars`` is, with two exceptions. A literal U+2581
+    is written as its bytes and not as a space, so that it comes back. And of a unigram model's paths with exactly equal
     scores, another may be chosen.
 
     A null or empty text has no tokens. Invalid UTF-8 is read as U+FFFD. Rows with null or repeated ids each get a row,
@@ -154,6 +156,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, text)`` from ``doc_id`` and ``token_ids``. A null list gives null, and bytes that are no UTF-8 give U+FFFD."""
+    """``(doc_id, text)`` from ``doc_id`` and ``token_ids``.
+
+    A null list gives null, and bytes that are no UTF-8 give U+FFFD.
+    """
     shared = configure_for_texts(encoded.sparkSession).sparkContext.broadcast(vocabulary)
     return encoded.select("doc_id", _decoded(F.col("token_ids"), shared).alias("text"))

@@ -1,8 +1,8 @@
 """A SentencePiece vocabulary as arrays, and the weights under which its encoding is the best path through a lattice.
 
-With a unigram model a piece weighs its score. A BPE encoding is the one segmentation in which every two neighbours would
-stay apart if they alone were encoded (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So there a
-piece weighs 0 after a neighbour that it stays apart from, and minus infinity after any other.
+With a unigram model a piece weighs its score. A BPE encoding is the one segmentation in which every two neighbours
+would stay apart if they alone were encoded (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So there
+a piece weighs 0 after a neighbour that it stays apart from, and minus infinity after any other.
 """
 
 from __future__ import annotations
@@ -68,7 +68,10 @@ class _Table:
 
 
 def _merge_steps(piece: str, scores: Mapping[str, float]) -> list[tuple[str, str, float]]:
-    """The first symbol, last symbol and next merge's score at each step of BPE on a piece. None if BPE never forms it."""
+    """The first symbol, last symbol and next merge's score at each step of BPE on a piece.
+
+    None if BPE never forms it.
+    """
     symbols, steps = list(piece), []
     while len(symbols) > 1:
         merged = [scores.get(left + right, -np.inf) for left, right in pairwise(symbols)]
@@ -208,7 +211,10 @@ class Vocabulary:
         return weights
 
     def decode(self, token_ids: pa.Array) -> list[bytes]:
-        """The bytes of each list of ids. Control ids and nulls spell nothing; an id outside the vocabulary is an error."""
+        """The bytes of each list of ids.
+
+        Control ids and nulls spell nothing; an id outside the vocabulary is an error.
+        """
         spelled = self._spelling_array.take(token_ids.flatten()).fill_null(b"")
         token_offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         borders = np.frombuffer(spelled.buffers()[1], np.int64, len(spelled) + 1)[token_offsets]

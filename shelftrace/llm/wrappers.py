@@ -22,15 +22,18 @@ SLOT = "#text"
 # Unnamed layout elements keep their own places among their siblings until this many are alike.
 _MIN_UNNAMED_REPEATS = 4
 
-_STORED = ("signature", "key", "optional", "repeated", "tied", "pages", "occurrences", "chars", "link_chars", "constant")
+_STORED = (
+    "signature", "key", "optional", "repeated", "tied", "pages", "occurrences", "chars", "link_chars", "constant"
+)
 
 
 @dataclass(eq=False)
 class Term:
     """An element with the terms inside it, or a text.
 
-    A ``repeated`` term belongs to a repeated group, that of the term before it if it is ``tied``. ``constant`` is the hash
-    of a text that has never differed. In the expression of one page, ``blocks`` holds the numbered texts themselves.
+    A ``repeated`` term belongs to a repeated group, that of the term before it if it is ``tied``. ``constant`` is the
+    hash of a text that has never differed. In the expression of one page, ``blocks`` holds the numbered texts
+    themselves.
     """
 
     signature: str
@@ -62,7 +65,9 @@ class Term:
         return xxh3_64_intdigest(repr([(term.key, len(term.children)) for term in self.walk()]).encode()) >> 1
 
     def expression(self) -> str:
-        """The inner terms in the usual notation, with ``#text`` for a slot and ``#fixed`` for a text that never differed."""
+        """The inner terms in the usual notation, with ``#text`` for a slot and ``#fixed`` for a text that never
+        differed.
+        """
         groups: list[list[Term]] = []
         for term in self.children:
             if term.tied and groups:
@@ -75,7 +80,9 @@ class Term:
             whole = text if term.signature == SLOT else f"<{term.signature}>{term.expression()}</{term.tag}>"
             return f"({whole})?" if term.optional else whole
 
-        return "".join(("({})+" if group[0].repeated else "{}").format("".join(map(written, group))) for group in groups)
+        return "".join(
+            ("({})+" if group[0].repeated else "{}").format("".join(map(written, group))) for group in groups
+        )
 
     def to_json(self) -> str:
         return json.dumps(self, default=lambda term: [*(getattr(term, name) for name in _STORED), term.children])
@@ -89,7 +96,10 @@ class Term:
 
 
 def align(ours: Sequence[Term], theirs: Sequence[Term], by: str = "key") -> Iterator[tuple[Term | None, Term | None]]:
-    """Two sequences of siblings side by side, with None where one lacks a term. Equal keys match first, then signatures."""
+    """Two sequences of siblings side by side, with None where one lacks a term.
+
+    Equal keys match first, then signatures.
+    """
     left, right = [getattr(term, by) for term in ours], [getattr(term, by) for term in theirs]
     if left == right:
         yield from zip(ours, theirs)

@@ -14,7 +14,9 @@ from shelftrace.operators.frames import local_rows
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("row", "id_key", "text_key", "ranges", "bits", "seed", "hash", "host", "digest", "copy_no", "first", "a.b")
+CLASHING_NAMES = (
+    "row", "id_key", "text_key", "ranges", "bits", "seed", "hash", "host", "digest", "copy_no", "first", "a.b"
+)
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Two words", "\x00 \x1f\x85   ", " É é\x0bÉ\x0c😀\r\n漢字 ", "a ▁ b"]
 
@@ -33,7 +35,9 @@ def odd_documents(first_id: int = 9000) -> list[Document]:
     """Odd texts, a very long one, a repeated row, an id with two texts, and two null ids."""
     texts = [*ODD_TEXTS, prose("long", 70_000)]
     twice = (first_id + 50, prose("twice", 60))
-    others = [(first_id + 51, prose("this", 60)), (first_id + 51, prose("that", 60)), (None, prose("null", 60)), (None, None)]
+    others = [
+        (first_id + 51, prose("this", 60)), (first_id + 51, prose("that", 60)), (None, prose("null", 60)), (None, None)
+    ]
     return [*enumerate(texts, first_id), twice, twice, *others]
 
 
@@ -48,7 +52,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
 
 def pages(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """``(page_id, url, html)`` and the clashing columns, in several partitions."""
-    return with_clashing_columns(local_rows(spark, rows, "page_id bigint, url string, html string").repartition(partitions))
+    return with_clashing_columns(
+        local_rows(spark, rows, "page_id bigint, url string, html string").repartition(partitions)
+    )
 
 
 def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:

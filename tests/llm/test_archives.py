@@ -20,7 +20,8 @@ from shelftrace.llm.warc_format import compressed_record, ending_in_zero, read_r
 from shelftrace.operators.frames import local_rows
 from tests.llm.corpora import in_any_order, pages, prose
 
-# Made up for the test: a payload that looks like the end of a record and the start of another, and an address with a header.
+# Made up for the test: a payload that looks like the end of a record and the start of another, and an address with a
+# header.
 FORGED = "\x00\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né" + "x" * 80
 FORGED_URL = "http://a.example/ x\r\nWARC-Type: revisit"
 
@@ -41,7 +42,9 @@ def folder(spark, tmp_path_factory) -> str:
     """The pages, captured in the hour that the session's time zone skips."""
     path = str(tmp_path_factory.mktemp("warc") / "archives")
     start = F.lit("2026-03-08 02:00:00").cast("timestamp_ntz")
-    write_archives(pages(spark, PAGES), path, F.timestamp_add("MINUTE", F.col("page_id") % 7, start), records_per_file=20)
+    write_archives(
+        pages(spark, PAGES), path, F.timestamp_add("MINUTE", F.col("page_id") % 7, start), records_per_file=20
+    )
     return path
 
 
@@ -59,7 +62,9 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(records):
         time = datetime(1970, 1, 1) if page_id is None else datetime(2026, 3, 8, 2, page_id % 7)
         expected.append((page_id, url, time, payload, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
 
-    columns = ["page_id", "url", "captured_at", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    columns = [
+        "page_id", "url", "captured_at", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    ]
     assert in_any_order(records.select(columns).collect()) == in_any_order(expected)
 
 
@@ -69,10 +74,16 @@ def test_the_index_is_ordered_across_ranges_and_locates_each_record(records):
     assert [row.position for row in index] == list(range(len(PAGES)))
     assert index == sorted(index, key=lambda row: (row.url_key, row.captured_at, row.file, row.offset))
     for history in (list(captures) for _, captures in groupby(index, lambda row: row.url_key)):
-        assert [(row.capture_no, row.n_captures) for row in history] == [(n + 1, len(history)) for n in range(len(history))]
+        assert [(row.capture_no, row.n_captures) for row in history] == [
+            (n + 1, len(history)) for n in range(len(history))
+        ]
     for row in index:
-        record = gzip.decompress(Path(row.file.removeprefix("file:")).read_bytes()[row.offset : row.offset + row.length])
-        assert record.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode()) and record.endswith(b"\r\n\r\n")
+        record = gzip.decompress(
+            Path(row.file.removeprefix("file:")).read_bytes()[row.offset : row.offset + row.length]
+        )
+        assert record.startswith(
+            f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode()
+        ) and record.endswith(b"\r\n\r\n")
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 8, 33])
@@ -89,7 +100,9 @@ def test_damage_costs_only_its_own_record(compressed):
     # Deliberately corrupted for the test: the second record loses its start, and the last its end.
     found = read_records(first + second[5:] + third + fourth[:-9], compressed)
 
-    assert [record.payload.decode() if record.fields else None for record in found] == [prose(0, 30), None, prose(2, 30), None]
+    assert [
+        record.payload.decode() if record.fields else None for record in found
+    ] == [prose(0, 30), None, prose(2, 30), None]
 
 
 def test_a_huge_record_can_end_in_zero_too():

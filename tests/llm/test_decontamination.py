@@ -31,7 +31,9 @@ def overlaps(text: str | None, item: str | None) -> bool:
         for place in places.get(token, ()):
             diagonals[position - place].append(position)
     needed = min(len(wanted), 11)
-    return len(wanted) >= 9 and any(b - a < 13 for equal in diagonals.values() for a, b in zip(equal, equal[needed - 1 :]))
+    return len(wanted) >= 9 and any(
+        b - a < 13 for equal in diagonals.values() for a, b in zip(equal, equal[needed - 1 :])
+    )
 
 
 def with_replaced(text: str, places: tuple[int, ...]) -> str:
@@ -41,12 +43,20 @@ def with_replaced(text: str, places: tuple[int, ...]) -> str:
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     replacements = [places for count in range(4) for places in combinations(range(13), count)]
-    edited = [f"{prose(n, n % 3)} {with_replaced(prose('item', 13), at)} {prose(n, n % 2)}" for n, at in enumerate(replacements)]
+    edited = [
+        f"{prose(n, n % 3)} {with_replaced(prose('item', 13), at)} {prose(n, n % 2)}"
+        for n, at in enumerate(replacements)
+    ]
     disguised = prose("long item", 40).upper().replace(" ", ",\n— ")
     short = [prose("short", 9), with_replaced(prose("short", 9), (8,)), prose("tiny", 8), prose("long item", 10)]
     by_chance = [prose(n, 60, vocabulary=3) for n in range(60)]
     late = f"{prose('filler', 50_000)} {prose('item', 13)}"
-    return [*enumerate([*edited, disguised, *short, *by_chance, late]), (None, disguised), (9051, disguised), *odd_documents()]
+    return [
+        *enumerate([*edited, disguised, *short, *by_chance, late]),
+        (None, disguised),
+        (9051, disguised),
+        *odd_documents(),
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,9 @@ def test_accuracy_on_unseen_documents(spark, large_dir):
 
 
 def test_surroundings_decide_only_where_the_text_does_not(spark, model):
-    background = [(None, AA, f"site{n}.aa", "aa") for n in range(30)] + [(None, BB, f"site{n}.bb", "bb") for n in range(10)]
+    background = [(None, AA, f"site{n}.aa", "aa") for n in range(30)] + [
+        (None, BB, f"site{n}.bb", "bb") for n in range(10)
+    ]
     hosts = [(None, BB, "old.blog.com", None)] * 20 + [(None, AA, "other.com", None)] * 20
     cases = {
         "nothing": (EITHER, None, None, "aa"),
@@ -43,11 +45,14 @@ def test_surroundings_decide_only_where_the_text_does_not(spark, model):
     }
     rows = [*background, *hosts, *((name, *case[:3]) for name, case in cases.items())]
     texts = local_rows(spark, rows, "name string, text string, host string, declared string")
-    found = identify_languages(texts, model, F.col("host"), F.col("declared"), ["name"], wanted=["bb"]).dropna().collect()
+    found = identify_languages(
+        texts, model, F.col("host"), F.col("declared"), ["name"], wanted=["bb"]
+    ).dropna().collect()
 
     assert {row.name: row.language for row in found} == {name: case[3] for name, case in cases.items()}
     assert all(row.kept == (row.language == "bb" and row.confidence >= 0.65) for row in found)
-    # With no surroundings the posterior is the corpus's share: 51 texts and 6 halves of 87, and one more of each language.
+    # With no surroundings the posterior is the corpus's share: 51 texts and 6 halves of 87, and one more of each
+    # language.
     assert next(row.confidence for row in found if row.name == "nothing") == pytest.approx(55 / 89, abs=1e-6)
 
 
@@ -73,5 +78,7 @@ def test_declarations(spark):
         ('<html lang="english"><p lang="es">', None),
         (None, None),
     ]
-    found = local_rows(spark, [row[:1] for row in expected], "html string").select("html", declared_language(F.col("html")))
+    found = local_rows(spark, [row[:1] for row in expected], "html string").select(
+        "html", declared_language(F.col("html"))
+    )
     assert in_any_order(found.collect()) == in_any_order(expected)

@@ -19,11 +19,14 @@ LAYOUTS = {
     "semantic": """<!DOCTYPE html><html><head><title>{title}</title><script>var p = "</p>";</script></head><body>
         <header><h1>Site</h1></header><nav>{menu}</nav><div class="cookie-notice">{notice}</div><main><article>
         <header><h1>{title}</h1></header><div class="ad">{advert}</div>{body}<form><p>Sign up</p></form></article>
-        <section id="comments"><article>{comments}</article></section></main><aside><p>{advert}</p></aside><footer>Site""",
+        <section id="comments"><article>{comments}</article></section></main>
+        <aside><p>{advert}</p></aside><footer>Site""",
     "meaningless-classes": """<div class="k">{menu}</div>{notice}<div class="w"><div class="q"><h1>{title}</h1>{body}
         <div class="z">Tell your friends</div><div class="y"><h3>What readers say</h3><p>{advert}</p></div></div>
-        <div class="r">{comments}</div><div class="s"><p>{advert}</p></div></div><div class="f">All rights reserved</div>""",
-    "no-classes": """<div>{menu}</div>{notice}<div><h1>{title}</h1>{body}</div><div>{comments}</div><div>{advert}</div>""",
+        <div class="r">{comments}</div><div class="s"><p>{advert}</p></div></div>
+        <div class="f">All rights reserved</div>""",
+    "no-classes": """<div>{menu}</div>{notice}<div><h1>{title}</h1>{body}</div>
+        <div>{comments}</div><div>{advert}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table><p>All rights reserved""",
     "headline-apart": """<form><div class="page has-sidebar"><div id="top-{number}"><h1>{title}</h1></div>
         <div id="post-{number}">{body}</div><div class="box">{advert}</div></div></form>""",
@@ -76,8 +79,14 @@ def test_a_hosts_wrapper_finds_each_article(layout):
     ("html", "expected"),
     [
         ("just  text", "just text"),
-        ("<P title='a > b'> a&amp;b &lt;p&gt;\n&#233;&#x41;&nbsp;<B>bo</B>ld <!-- <p>no --></P></i></div><p>1 < 2", "a&b <p> éA bold\n1 < 2"),
-        ("<article><p>one<br>two<style>p{}</style><span hidden>no</span> <a href=x>link</a><p><a href=y>alone</a>", "one\ntwo link\nalone"),
+        (
+            "<P title='a > b'> a&amp;b &lt;p&gt;\n&#233;&#x41;&nbsp;<B>bo</B>ld <!-- <p>no --></P></i></div><p>1 < 2",
+            "a&b <p> éA bold\n1 < 2",
+        ),
+        (
+            "<article><p>one<br>two<style>p{}</style><span hidden>no</span> <a href=x>link</a><p><a href=y>alone</a>",
+            "one\ntwo link\nalone",
+        ),
         ("<div>advert</div><article></article>", ""),
         ("<p>before<script>never closed", "before"),
         ("<p>cut <a href='off", "cut"),
@@ -106,7 +115,9 @@ def test_all_hosts_and_odd_rows_at_once(spark):
     rows = sites + copies + odd
     given = pages(spark, [row[:3] for row in rows])
 
-    assert in_any_order(with_main_text(given).collect()) == in_any_order((*row[:3], *CLASHING_NAMES, row[3]) for row in rows)
+    assert in_any_order(with_main_text(given).collect()) == in_any_order(
+        (*row[:3], *CLASHING_NAMES, row[3]) for row in rows
+    )
     assert dict(infer_wrappers(given).collect()) == dict(infer_wrappers(given.repartition(11)).collect())
 
 

@@ -36,20 +36,36 @@ def labelled(spark, large_dir):
 
 
 def test_counts_and_base_rule_without_any_label(spark):
-    edges = [prose(1, 49), prose(1, 50), f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}", f"{prose(2, 15)} {prose(3, 29)} {prose(2, 15)}"]
-    texts = [*edges, "a a a a", "a b\n \n \na b\na b \na b\r\n<#>", "a b c", "a b c", *(prose(n, 80, vocabulary=6) for n in range(9))]
+    edges = [
+        prose(1, 49),
+        prose(1, 50),
+        f"{prose(2, 15)} {prose(3, 30)} {prose(2, 15)}",
+        f"{prose(2, 15)} {prose(3, 29)} {prose(2, 15)}",
+    ]
+    texts = [
+        *edges,
+        "a a a a",
+        "a b\n \n \na b\na b \na b\r\n<#>",
+        "a b c",
+        "a b c",
+        *(prose(n, 80, vocabulary=6) for n in range(9)),
+    ]
     corpus = [*enumerate(texts), *odd_documents()]
     docs = documents(spark, corpus)
     rows = apply_quality_rules(docs, train_ngram_model(docs, local_rows(spark, [], LABELS))).collect()
 
     assert [plain_counts(text)[-1] for text in edges] == [True, False, False, True]
-    assert in_any_order(row[:7] for row in rows) == in_any_order((doc_id, *plain_counts(text)) for doc_id, text in corpus)
+    assert in_any_order(row[:7] for row in rows) == in_any_order(
+        (doc_id, *plain_counts(text)) for doc_id, text in corpus
+    )
     assert all(row.probability == 0.5 and row.kept != row.base_failed for row in rows)
 
 
 def test_rules_and_regression_tell_unseen_junk(labelled):
     docs, seen, unseen = labelled
-    judged = apply_quality_rules(docs.join(unseen, "doc_id"), train_ngram_model(docs, seen)).join(unseen, "doc_id").toPandas()
+    judged = apply_quality_rules(
+        docs.join(unseen, "doc_id"), train_ngram_model(docs, seen)
+    ).join(unseen, "doc_id").toPandas()
 
     long_enough = judged[judged.n_words >= 50]
     assert (long_enough.kept == long_enough.quality).mean() > 0.98
@@ -65,7 +81,9 @@ def test_calibration_recovers_a_known_line():
 
 def test_the_additive_model_tells_unseen_junk(labelled):
     docs, seen, unseen = labelled
-    scored = score_quality(docs.join(unseen, "doc_id"), train_quality_model(docs, seen)).join(unseen, "doc_id").toPandas()
+    scored = score_quality(
+        docs.join(unseen, "doc_id"), train_quality_model(docs, seen)
+    ).join(unseen, "doc_id").toPandas()
     assert (scored.predicted == scored.quality).mean() > 0.98
 
 
@@ -82,7 +100,9 @@ def test_only_a_pair_term_can_learn_an_interaction():
 def test_both_models_learn_from_odd_rows_and_score_them(spark):
     corpus = odd_documents()
     docs = documents(spark, corpus)
-    labels = local_rows(spark, [*((doc_id, n % 2) for n, (doc_id, _) in enumerate(corpus)), (9003, None), (1, 1)], LABELS)
+    labels = local_rows(
+        spark, [*((doc_id, n % 2) for n, (doc_id, _) in enumerate(corpus)), (9003, None), (1, 1)], LABELS
+    )
     scores = score_quality(docs, train_quality_model(docs, labels)).collect()
 
     assert in_any_order(row[:1] for row in scores) == in_any_order(row[:1] for row in corpus)
@@ -96,5 +116,7 @@ def test_empty_tables(spark):
     docs, labels = documents(spark, []), local_rows(spark, [], LABELS)
     model = train_quality_model(docs, labels)
 
-    assert score_quality(docs, model).collect() == apply_quality_rules(docs, train_ngram_model(docs, labels)).collect() == []
+    assert score_quality(docs, model).collect() == apply_quality_rules(
+        docs, train_ngram_model(docs, labels)
+    ).collect() == []
     assert tuple(score_quality(documents(spark, [(1, "text")]), model).first()) == (1, 0.5, 1)

@@ -19,8 +19,12 @@ from tests.support import assert_same_rows, read_rows
 LEADING_COLUMNS = {
     queries.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.piece_tokens: "doc_id:bigint,token_ids:array<int>,n_tokens:bigint,round_trip:boolean",
-    queries.balanced_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
-    queries.archived_captures: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint",
+    queries.balanced_shards: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
+    queries.archived_captures: (
+        "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint"
+    ),
     queries.quality_verdicts: "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint",
     queries.benchmark_overlaps: "doc_id:bigint,contaminated:boolean",
     queries.text_languages: "doc_id:bigint,page_id:bigint,language:string,confidence:double,kept:boolean",
@@ -35,13 +39,17 @@ def test_every_row_of_the_table_is_answered_once(spark, small_dir, query):
     assert result.schema.simpleString().startswith(f"struct<{LEADING_COLUMNS[query]}")
     for table, key in {"documents": "doc_id", "pages": "page_id"}.items():
         if key in result.columns:
-            assert sorted(row[key] for row in rows if row[key] is not None) == [row[key] for row in read_rows(small_dir, table)]
+            assert sorted(row[key] for row in rows if row[key] is not None) == [
+                row[key] for row in read_rows(small_dir, table)
+            ]
 
 
 def test_repeat_removal_equals_its_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
-        assert_same_rows(queries.repeat_removal(spark, small_dir), connection.sql(queries_sql.REPEAT_REMOVAL).to_arrow_table())
+        assert_same_rows(
+            queries.repeat_removal(spark, small_dir), connection.sql(queries_sql.REPEAT_REMOVAL).to_arrow_table()
+        )
 
 
 def test_the_held_out_third_follows_the_checksum_of_the_id(spark, small_dir):
@@ -54,13 +62,17 @@ def test_page_texts_are_the_articles(spark, small_dir):
     expected = []
     for page in read_rows(small_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)))
+        )
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert in_any_order(queries.page_texts(spark, small_dir).collect()) == in_any_order(expected)
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, small_dir):
-    words = sorted({word for row in read_rows(small_dir, "documents") if row["lang"] == "en" for word in row["text"].split()})
+    words = sorted(
+        {word for row in read_rows(small_dir, "documents") if row["lang"] == "en" for word in row["text"].split()}
+    )
     words = [word for word in words if word.isalpha() and word.isascii() and word.islower()]
     one, two, three, four, five, passage = (" ".join(words[start::11][:120]) for start in range(6))
     leak = read_rows(small_dir, "benchmark")[0]["text"]

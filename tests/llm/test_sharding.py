@@ -17,7 +17,9 @@ def least_capacity(sizes: list[int], shards: int) -> int:
     totals = np.cumsum([0, *sizes])
     best = totals
     for _ in range(1, shards):
-        best = np.array([np.maximum(best[: end + 1], totals[end] - totals[: end + 1]).min() for end in range(len(totals))])
+        best = np.array(
+            [np.maximum(best[: end + 1], totals[end] - totals[: end + 1]).min() for end in range(len(totals))]
+        )
     return best[-1]
 
 
@@ -40,7 +42,9 @@ def test_capacity_is_the_least_that_keeps_groups_whole(spark, name):
 
     assert in_any_order(row[:-3] for row in rows) == in_any_order((*row, *CLASHING_NAMES) for row in CORPORA[name])
     assert all(row["size"] == len((row.text or "").encode()) + 1 and 0 <= row.shard < 16 for row in rows)
-    assert [row.slot for row in rows] == [slot for count in Counter(row.shard for row in rows).values() for slot in range(count)]
+    assert [row.slot for row in rows] == [
+        slot for count in Counter(row.shard for row in rows).values() for slot in range(count)
+    ]
     groups = [list(members) for _, members in groupby(rows, lambda row: (row.shard, row.text or ""))]
     assert len(groups) == len({row.text or "" for row in rows})
     largest = max(sum(row["size"] for row in members) for _, members in groupby(rows, lambda row: row.shard))
@@ -52,7 +56,9 @@ def test_written_shards_are_all_used_and_do_not_depend_on_partitioning(spark, tm
     write_shards(documents(spark, corpus, partitions=7).select("doc_id", "text"), 16, str(tmp_path / "shards"))
 
     written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "size", "shard", "slot").collect()
-    assert in_any_order(written) == in_any_order(assign_shards(documents(spark, corpus), 16, carry=["doc_id"]).collect())
+    assert in_any_order(written) == in_any_order(
+        assign_shards(documents(spark, corpus), 16, carry=["doc_id"]).collect()
+    )
     assert {row.shard for row in written} == set(range(16))
 
 

@@ -37,7 +37,9 @@ def hard_texts(model) -> list[str]:
     """Pieces glued together without spaces, long runs of one character, and characters that only bytes can spell."""
     library, chance = SentencePieceProcessor(model_proto=model), random.Random(2)
     pieces = [library.id_to_piece(piece) for piece in range(259, len(library))]
-    glued = ["".join(chance.choices(pieces, k=size)).replace("▁", gap) for size in (3, 40, 400) * 8 for gap in ("", " ")]
+    glued = [
+        "".join(chance.choices(pieces, k=size)).replace("▁", gap) for size in (3, 40, 400) * 8 for gap in ("", " ")
+    ]
     mixed = ["".join(chance.choices(letters, k=700)) for letters in ("ab", "et ", "-=*", " \n\r", "e🫠漢\x00", "inters")]
     return [*glued, *mixed, *(character * size for character in " a-" for size in (1, 2, 17, 301))]
 
@@ -55,7 +57,9 @@ def test_unigram_paths_score_as_well_as_those_of_a_plain_search(model, hard_text
     for text, ids in zip(texts, encode_texts(unigram, [text.encode() for text in texts]).to_pylist()):
         best = [0.0]
         for end in range(1, len(text) + 1):
-            best.append(max(best[start] + scores.get(text[start:end], -np.inf) for start in range(max(end - 16, 0), end)))
+            best.append(
+                max(best[start] + scores.get(text[start:end], -np.inf) for start in range(max(end - 16, 0), end))
+            )
         assert unigram.scores[ids].sum() == best[-1]
         assert b"".join(unigram.spellings[piece] for piece in ids) == text.encode()
 
