@@ -1,8 +1,8 @@
 """From raw documents to token ids: language filter, near-duplicate removal, repeat removal, decontamination, encoding.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables. All but the last return the
-columns of ``documents`` and no others. Every stage takes nulls in any column, empty and long texts, repeated rows, extra
-columns and empty tables, as its operator describes.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables. All but the last return
+the columns of ``documents`` and no others. Every stage takes nulls in any column, empty and long texts, repeated rows,
+extra columns and empty tables, as its operator describes.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out 20-word windows that occurred before, recount ``n_chars``, and drop documents that lose all their words."""
+    """Cut out 20-word windows that occurred before, recount ``n_chars``, and drop documents that lose every word."""
     cleaned = remove_repeats(docs.select(*DOCUMENT_COLUMNS), window=20)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
