@@ -7,17 +7,16 @@ data, so that the forecast can be scored. With the last date as the cutoff it is
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.functions.numbers import signed_log
 from shelftrace.functions.times import calendar_date
 from shelftrace.models.linear import LinearModel, moments
 from shelftrace.models.storage import load_model, save_model
-from shelftrace.operators.frames import named
+from shelftrace.operators.frames import named, stack
 from shelftrace.plans.panels import daily_units
 from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER, counted, dated, of_known_products
 from shelftrace.scratch import checkpointed
@@ -29,8 +28,6 @@ log = logging.getLogger(__name__)
 HORIZON_DAYS = 7
 # A day's sales count half as much towards a product's level for every week of age.
 HALF_LIFE_DAYS = 7
-# The weekly model learns from this many weeks before the cutoff.
-TRAINING_WEEKS = 2
 
 WEEKLY_INPUTS = (
     "weekly_level",
@@ -43,8 +40,10 @@ WEEKLY_INPUTS = (
     "reviews",
 )
 
-# With fewer examples than this the fit would be noise, and the weekly model just extends each product's level.
-_MIN_EXAMPLES = 10 * len(WEEKLY_INPUTS)
+# Before it has seen any example, the weekly model extends each product's level. The fit is pulled that way this
+# strongly.
+_PRIOR_SLOPES = {**dict.fromkeys(WEEKLY_INPUTS, 0.0), "weekly_level": 1.0}
+_PRIOR_STRENGTH = 10.0
 # Weights stop halving before they would underflow, and no prediction exceeds what a bigint counter can show.
 _MAX_HALVINGS = 500
 _MAX_LOG_UNITS = 43.0
@@ -67,11 +66,14 @@ def _sales_days(sales: DataFrame) -> DataFrame:
     return daily_units(sales).withColumn("units", F.when(one_day, F.greatest("units", F.lit(0))))
 
 
+def _day_weight(cutoff: Column) -> Column:
+    age = F.date_diff(cutoff, "day")
+    return F.when(F.isnotnull("units") & (age >= 0), F.pow(0.5, F.least(age / HALF_LIFE_DAYS, F.lit(_MAX_HALVINGS))))
+
+
 def _daily_level(cutoff: Column) -> Column:
     """An aggregate: exponential smoothing of units up to the cutoff. The log scale damps recounts of the counter."""
-    age = F.date_diff(cutoff, "day")
-    weight = F.when(F.isnotnull("units") & (age >= 0), F.pow(0.5, F.least(age / HALF_LIFE_DAYS, F.lit(_MAX_HALVINGS))))
-    return F.expm1(F.sum(weight * F.log1p("units")) / F.sum(weight))
+    return F.expm1(F.sum(_day_weight(cutoff) * F.log1p("units")) / F.sum(_day_weight(cutoff)))
 
 
 def _on(day: Column, value: str) -> Column:
@@ -110,62 +112,64 @@ def forecast_daily_units(sales: DataFrame, output: Store, cutoff: date | None =
     return saved.read("forecasts")
 
 
-def _latest_at(history: DataFrame, cutoffs: Sequence[Column], name: str, *columns: str) -> DataFrame:
-    """Per product, an array ``name`` with ``columns`` of its latest sighting on or before each cutoff."""
-    day = calendar_date(F.col(TIME))
-    latest = (F.max(F.when(day <= cutoff, F.struct(*TIME_ORDER, *columns))) for cutoff in cutoffs)
-    return dated(history).groupBy(PRODUCT).agg(F.array(*latest).alias(name))
-
-
-def weekly_examples(catalog: Catalog, cutoff: date | None, earlier_weeks: int = 0) -> DataFrame:
+def weekly_examples(catalog: Catalog, cutoff: date | None) -> DataFrame:
     """The ``WEEKLY_INPUTS`` of each known product with a counter at the cutoff, and the next week's units.
 
-    The same pass gives those rows for the cutoffs of some ``earlier_weeks``, whose outcome is known by this one.
+    The same pass gives those rows for every date a whole number of weeks earlier. Histories are reduced to a row per
+    product and week, and a window over those rows carries each product's past forward.
     """
-    days = [F.date_sub(F.lit(cutoff).cast("date"), HORIZON_DAYS * back) for back in range(earlier_weeks + 1)]
-    weeks = (
-        F.struct(
-            day.alias("cutoff_date"),
-            _on(day, "counter").alias("counter"),
-            _on(F.date_add(day, HORIZON_DAYS), "counter").alias("later_counter"),
-            _daily_level(day).alias("level"),
-        )
-        for day in days
-    )
-    per_product = _sales_days(catalog.sales).groupBy(PRODUCT).agg(F.array(*weeks).alias("weeks"))
-    rows = (
-        of_known_products(per_product, catalog.products)
-        .join(_latest_at(catalog.prices, days, "offers", "price", "discount_rate"), PRODUCT, "left")
-        .join(_latest_at(catalog.ratings, days, "ratings", "rating_average", "review_count"), PRODUCT, "left")
-        .select("*", F.posexplode("weeks").alias("week_no", "week"))
-        .where(F.isnotnull("week.counter"))
-    )
+    last, day = F.lit(cutoff).cast("date"), F.col("day")
+
+    def sightings(history: DataFrame, name: str, *columns: str) -> DataFrame:
+        sighting = F.struct(*TIME_ORDER, *columns).alias(name)
+        return dated(history).select(PRODUCT, calendar_date(F.col(TIME)).alias("day"), sighting)
+
+    histories = [
+        _sales_days(catalog.sales),
+        sightings(catalog.prices, "offer", "price", "discount_rate"),
+        sightings(catalog.ratings, "review", "rating_average", "review_count"),
+    ]
+    week_end = F.date_add(day, F.pmod(F.date_diff(last, day), HORIZON_DAYS))
+    of_week = {
+        "counter": _on(F.col("cutoff_date"), "counter"),
+        "weight": F.sum(_day_weight(last)),
+        "weighted": F.sum(_day_weight(last) * F.log1p("units")),
+        **{name: F.max(name) for name in ("offer", "review")},
+    }
+    days = stack(histories).where(day <= F.date_add(last, HORIZON_DAYS)).withColumn("cutoff_date", week_end)
+    so_far = Window.partitionBy(PRODUCT).orderBy(F.unix_date("cutoff_date"))
+    carried = {
+        "later_counter": F.max("counter").over(so_far.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)),
+        "level": F.expm1(F.sum("weighted").over(so_far) / F.sum("weight").over(so_far)),
+        **{name: F.max(name).over(so_far) for name in ("offer", "review")},
+    }
+    weeks = days.groupBy(PRODUCT, "cutoff_date").agg(*named(of_week)).withColumns(carried)
 
-    offer, rating = F.get("offers", "week_no"), F.get("ratings", "week_no")
-    gain, lifetime = F.col("week.later_counter") - F.col("week.counter"), signed_log(F.col("week.counter"))
-    is_new = F.isnull("week.level").cast("double")
+    gain, lifetime = F.col("later_counter") - F.col("counter"), signed_log(F.col("counter"))
+    is_new = F.isnull("level").cast("double")
     values = {
         "actual_units": F.when(gain < 0, 0).otherwise(gain),
-        "weekly_level": signed_log(F.col("week.level") * HORIZON_DAYS),
+        "weekly_level": signed_log(F.col("level") * HORIZON_DAYS),
         "lifetime_units": lifetime,
         "is_new": is_new,
         "lifetime_units_if_new": is_new * lifetime,
-        "log_price": signed_log(offer["price"]),
-        "discount": signed_log(offer["discount_rate"]),
-        "rating": signed_log(rating["rating_average"]),
-        "reviews": signed_log(rating["review_count"]),
+        "log_price": signed_log(F.col("offer.price")),
+        "discount": signed_log(F.col("offer.discount_rate")),
+        "rating": signed_log(F.col("review.rating_average")),
+        "reviews": signed_log(F.col("review.review_count")),
     }
-    return rows.select(PRODUCT, "week.cutoff_date", *named(values))
+    rows = of_known_products(weeks.where(F.isnotnull("counter")), catalog.products)
+    return rows.where(F.col("cutoff_date") <= last).select(PRODUCT, "cutoff_date", *named(values))
 
 
 def train_weekly_model(examples: DataFrame, output: Store, cutoff: date | None) -> Store:
-    """Fit and save a model of a week's log units, from the ``weekly_examples`` whose week is over by the cutoff."""
+    """Fit and save a ridge model of a week's log units, from all ``weekly_examples`` that end by the cutoff."""
     past = examples.where((F.col("cutoff_date") < cutoff) & F.isnotnull("actual_units"))
     data = moments(past.withColumn("label", F.log1p("actual_units")), (*WEEKLY_INPUTS, "label"))
-    if data and data.count >= _MIN_EXAMPLES:
-        return save_model(output, data.fit(WEEKLY_INPUTS, "label"))
-    log.warning("There is too little history to learn from, so the model extends each product's recent level")
-    return save_model(output, LinearModel(0.0, {"weekly_level": 1.0}))
+    if data is None:
+        log.warning("There is no complete week to learn from, so the model extends each product's recent level")
+        return save_model(output, LinearModel(0.0, _PRIOR_SLOPES))
+    return save_model(output, data.fit_near(_PRIOR_SLOPES, "label", _PRIOR_STRENGTH))
 
 
 def predict_weekly_units(examples: DataFrame, output: Store, cutoff: date | None) -> DataFrame:
@@ -189,5 +193,5 @@ def predict_weekly_units(examples: DataFrame, output: Store, cutoff: date | None
 def forecast_weekly_units(catalog: Catalog, output: Store, cutoff: date | None = None) -> DataFrame:
     """Train and then predict, reading the histories once for both."""
     cutoff = cutoff or backtest_cutoff(catalog.sales)
-    examples = checkpointed(weekly_examples(catalog, cutoff, TRAINING_WEEKS))
+    examples = checkpointed(weekly_examples(catalog, cutoff))
     return predict_weekly_units(examples, train_weekly_model(examples, output, cutoff), cutoff)

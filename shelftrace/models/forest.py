@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 FOREST_SETTINGS = {"numTrees": 24, "maxDepth": 6, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.6", "seed": 7}
 
+ROWS_PER_PART = 100_000
+
 # Labels on a binary grid add up without error, so the order in which tasks report cannot tip a tie between splits.
 _LABEL_GRID = 1024
 
@@ -33,8 +36,11 @@ class ForestModel:
 
 
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` in partitions and an order that depend on their keys alone. MLlib draws its samples by position."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
+    """Checkpointed ``rows`` in partitions and an order that depend on their keys alone, and not on the cluster.
+
+    MLlib draws its samples by position.
+    """
+    return rows.repartition(max(math.ceil(rows.count() / ROWS_PER_PART), 1), key).sortWithinPartitions(key)
 
 
 def fit_forest(rows: DataFrame, inputs: Sequence[str], label: str) -> ForestModel:

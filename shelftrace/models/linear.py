@@ -6,7 +6,7 @@ inputs, or on any union of folds, then follows from matrices whose size is the n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -68,6 +68,13 @@ class Moments:
         intercept = float(self.mean[y] - slopes @ self.mean[x])
         return LinearModel(intercept, {**dict.fromkeys(inputs, 0.0), **dict(zip(used, slopes.tolist()))})
 
+    def fit_near(self, prior: Mapping[str, float], label: str, strength: float) -> LinearModel:
+        """The ridge fit that pulls each slope towards its ``prior``. The more rows there are, the less that matters."""
+        x, y = [self.columns.index(name) for name in prior], self.columns.index(label)
+        pull = strength * np.array(list(prior.values()))
+        slopes = np.linalg.solve(self.scatter[np.ix_(x, x)] + strength * np.eye(len(x)), self.scatter[x, y] + pull)
+        return LinearModel(float(self.mean[y] - slopes @ self.mean[x]), dict(zip(prior, slopes.tolist())))
+
     def r_squared(self, inputs: Sequence[str], label: str) -> float:
         """The share of the label's variation that ``fit`` explains. The label must vary."""
         y, slopes = self.columns.index(label), self.fit(inputs, label).slopes

@@ -48,7 +48,7 @@ class Examples:
         """Prepare a feature table. A product's fold follows from its id, so it is the same in every run."""
         scaled = (signed_log(F.col(name)).alias(name) for name in INPUTS)
         fold, label = F.pmod(PRODUCT, FOLDS).alias("fold"), signed_log(F.col(UNITS_SOLD)).alias("label")
-        rows = checkpointed(in_fixed_layout(features.select(PRODUCT, fold, label, *scaled), PRODUCT))
+        rows = checkpointed(in_fixed_layout(checkpointed(features.select(PRODUCT, fold, label, *scaled)), PRODUCT))
         return cls(rows, moments_by(rows, (*INPUTS, "label"), F.col("fold")))
 
     def pooled(self, folds: Iterable[int]) -> Moments:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftrace.jobs.training import forecast_week
+from shelftrace.models import forecasts as weekly
 from shelftrace.models import period_sales
 from shelftrace.models.period_sales import INPUTS, Examples
 from shelftrace.models.segments import TRAITS, segment_products
@@ -18,7 +19,7 @@ from shelftrace.plans.features import UNITS_SOLD
 from shelftrace.queries import analysis, analysis_sql, features_sql, modelling
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.sources.store import Store, scratch_store
-from tests.support import assert_same_rows, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, at, catalog_of, numbered, read_rows, run_sql, tuples, write_tables
 
 COUNTERS = """(
     SELECT product_id, crawl_timestamp::DATE AS day, max(all_time_quantity_sold) AS counter FROM sales_history
@@ -169,6 +170,28 @@ def test_weekly_predictions(spark, tables):
         assert rmse(scored.predicted_units - scored.actual_units) <= 0.6 * scored.actual_units.std(ddof=0)
 
 
+def test_the_weekly_model_learns_from_every_complete_week_however_few_the_products(spark):
+    start = at("2026-01-01T10:00")
+    sales = numbered(
+        {"product_id": 1, "all_time_quantity_sold": day * day, "crawl_timestamp": start + timedelta(days=day)}
+        for day in range(71)
+    )
+    cutoff = start.date() + timedelta(days=70)
+    examples = weekly.weekly_examples(catalog_of(spark, products=[{"id": 1}], sales_history=sales), cutoff)
+
+    complete = [(start.date() + timedelta(weeks=week), 49 * (2 * week + 1)) for week in range(10)]
+    assert tuples(examples, "cutoff_date", "actual_units") == [*complete, (cutoff, None)]
+    assert load_model(weekly.train_weekly_model(examples, scratch_store(spark), cutoff)).slopes["lifetime_units"] != 0
+
+
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, small_dir, monkeypatch):
+    def predictions(cores: int) -> list[tuple]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return tuples(modelling.sales_ensemble(spark, small_dir))
+
+    assert predictions(2) == predictions(4)
+
+
 def test_daily_forecasts(spark, tables):
     statement = f"""
         WITH units AS (
