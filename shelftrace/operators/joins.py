@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrace.operators.frames import local_rows
+
+# A key whose join gives more rows than this is worth splitting into cells.
+CELL_ROWS = 250
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that was aggregated by ``keys``. A null key matches a null key.
@@ -19,6 +27,45 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def max_cells(spark: SparkSession) -> int:
+    """Into how many cells ``grid_join`` splits a key at most.
+
+    No key beyond that many of the largest can swell a task.
+    """
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, sizes: Mapping[int, tuple[int, int]]) -> DataFrame:
+    """A left join that spreads the pairs of crowded keys, whose rows on both sides ``sizes`` gives, over many tasks.
+
+    Spark judges skew by a join's input, which can be tiny where the output is huge. Here a crowded key's pairs form a
+    grid: each left row goes to the cells of one grid row and each right row to those of one column, so they meet once.
+    ``sizes`` must have at most ``max_cells`` keys.
+    """
+    spark, grids = left.sparkSession, []
+    most = max_cells(spark)
+    for value, (lefts, rights) in sizes.items():
+        cells = min(math.ceil(lefts * max(rights, 1) / CELL_ROWS), most)
+        height = min(math.ceil(math.sqrt(cells * lefts / max(rights, 1))), cells)
+        if cells > 1:
+            grids.append((value, height, math.ceil(cells / height)))
+    if not grids:
+        return left.join(right, key, "left")
+    shapes = F.broadcast(local_rows(spark, grids, f"{key} bigint, _row_count int, _column_count int"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(shapes, key).withColumn(own, F.pmod(F.hash(*rows.columns), F.col(f"{own}_count")))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_count") - 1)))
+        return copied.drop(f"{own}_count").repartition(most, key, "_row", "_column")
+
+    met = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), [key, "_row", "_column"], "left")
+    # A key without right rows has a grid of one column. In a wider grid, a row without a match only met an empty
+    # column.
+    crowded = met.where("_row_count IS NOT NULL OR _column_count = 1")
+    others = left.join(shapes, key, "left_anti").join(right.join(shapes, key, "left_anti"), key, "left")
+    return others.unionByName(crowded.select(*others.columns))
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """``stored`` with each ``incoming`` row added or, if its key is there, put in place of the whole stored row."""
     row = F.struct(*stored.columns)

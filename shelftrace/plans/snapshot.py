@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,23 @@ from pyspark.sql import functions as F
 from shelftrace.functions.json_values import parse_json
 from shelftrace.functions.product_fields import author_names, badge_names, brand_name
 from shelftrace.operators.frames import stack
-from shelftrace.operators.joins import lookup
+from shelftrace.operators.joins import CELL_ROWS, grid_join, max_cells
 from shelftrace.operators.ordering import MIN_PART_ROWS, part_count
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.operators.quantiles import exact_quantiles
-from shelftrace.plans.sightings import COUNTER, PRODUCT, TIME, latest_sighting, latest_sightings, product_columns
+from shelftrace.plans.sightings import (
+    COUNTER,
+    PRODUCT,
+    TIME,
+    latest_sighting,
+    latest_sightings,
+    of_known_products,
+    product_columns,
+)
 from shelftrace.plans.views import View, with_seller
-from shelftrace.schemas import SIGHTING_VALUES
+from shelftrace.schemas import HISTORIES, SIGHTING_VALUES
 from shelftrace.scratch import checkpointed
-from shelftrace.session import run_all, run_together
+from shelftrace.session import run_together
 from shelftrace.sources.tables import Catalog
 
 # A bestseller has sold more than this share of the snapshot's rows, and a high rating is at least this many stars.
@@ -104,6 +113,40 @@ def product_snapshot(
     return View(state.select(*_snapshot_columns(threshold, high_rating)), ["category_id", PRODUCT], state.count)
 
 
+def _variants(catalog: Catalog, history: str) -> DataFrame:
+    """The different sightings that a history adds to each product's rows, each with its number of ``copies``."""
+    if history not in UPDATE_TIMES:
+        return checkpointed(collapse_copies(catalog.details.select("id", PRODUCT, *_DETAIL_COLUMNS)))
+    tied = collapse_copies(latest_sightings(catalog.table(history)))
+    return checkpointed(tied.withColumnsRenamed({"id": f"{history}_id", TIME: UPDATE_TIMES[history]}))
+
+
+def _crowded_products(variants: dict[str, DataFrame]) -> dict[int, list[int]]:
+    """For the products with the most combinations, their numbers of variants in each history."""
+    rows = stack(side.select(PRODUCT, F.lit(history).alias("history")) for history, side in variants.items())
+    counts = rows.groupBy(PRODUCT).agg(*(F.count_if(F.col("history") == name).alias(name) for name in variants))
+    combinations = math.prod(F.greatest(name, F.lit(1)).cast("double") for name in variants)
+    largest = counts.where(combinations > CELL_ROWS).orderBy(combinations.desc()).take(max_cells(rows.sparkSession))
+    return {product_id: sizes for product_id, *sizes in largest}
+
+
+def combination_steps(catalog: Catalog) -> Iterator[DataFrame]:
+    """The products joined to the variants of one history after the other. Each row stands for ``weight`` equal ones."""
+    variants = run_together(catalog.products.sparkSession, lambda history: _variants(catalog, history), HISTORIES)
+    crowded = _crowded_products(variants)
+    rows = product_columns(catalog.products).withColumn("weight", F.lit(1))
+    for step, (history, side) in enumerate(variants.items()):
+        if history not in UPDATE_TIMES:
+            # The wide product columns go through this last join only. A product without details gets blank ones.
+            blanks = product_columns(catalog.products).join(side.select(PRODUCT).distinct(), PRODUCT, "left_anti")
+            described = _describe_details(stack([side, blanks]), catalog.sellers)
+            side = of_known_products(described, catalog.products, "name", *_PRODUCT_COLUMNS)
+        sizes = {key: (math.prod(count or 1 for count in own[:step]), own[step]) for key, own in crowded.items()}
+        joined = grid_join(rows, side, PRODUCT, sizes)
+        rows = joined.withColumn("weight", F.col("weight") * F.coalesce("copies", F.lit(1))).drop("copies")
+        yield rows
+
+
 def detail_snapshot(
     catalog: Catalog, bestseller_quantile: float = BESTSELLER_QUANTILE, high_rating: float = HIGH_RATING
 ) -> View:
@@ -114,24 +157,7 @@ def detail_snapshot(
     carried as one row with a number of copies through the joins, the JSON parsing, the quantile and the sort, and
     only multiplied out at the very end. ``product_snapshot`` is the compact alternative.
     """
-    rows = product_columns(catalog.products, "name", *_PRODUCT_COLUMNS).withColumn("weight", F.lit(1))
-
-    def multiplied(joined: DataFrame) -> DataFrame:
-        return joined.withColumn("weight", F.col("weight") * F.coalesce("copies", F.lit(1))).drop("copies")
-
-    details, latest = run_all(
-        rows.sparkSession,
-        lambda: checkpointed(collapse_copies(catalog.details.select("id", PRODUCT, *_DETAIL_COLUMNS))),
-        lambda: run_together(rows.sparkSession, lambda history: latest_sightings(catalog.table(history)), UPDATE_TIMES),
-    )
-    for history, update_time in UPDATE_TIMES.items():
-        tied = collapse_copies(latest[history]).drop("id").withColumnRenamed(TIME, update_time)
-        rows = multiplied(rows.join(tied, PRODUCT, "left"))
-
-    # An inner join can be split on either side, so products without details get a blank row to join with.
-    blanks = product_columns(catalog.products).join(details.select(PRODUCT).distinct(), PRODUCT, "left_anti")
-    described = _describe_details(stack([details, blanks]), catalog.sellers)
-    rows = checkpointed(multiplied(lookup(described, rows, PRODUCT)))
-
+    *_, combinations = combination_steps(catalog)
+    rows = checkpointed(combinations)
     columns = _snapshot_columns(_bestseller_threshold(rows, bestseller_quantile, "weight"), high_rating)
-    return _repeated_view(rows, ["category_id", PRODUCT, "id"], columns)
+    return _repeated_view(rows, ["category_id", PRODUCT, "id", *(f"{name}_id" for name in UPDATE_TIMES)], columns)

@@ -15,7 +15,7 @@ from shelftrace.operators.ordering import with_row_number, with_running_totals
 from shelftrace.plans import features, series, sightings, snapshot, views
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.sources.tables import Catalog
-from tests.support import at, session_settings
+from tests.support import at, catalog_of, numbered, session_settings
 
 SIGHTINGS, PRODUCTS, RUNS = 240_000, 4_000, 40
 
@@ -87,6 +87,16 @@ def test_the_hot_product_is_split_or_reduced_when_nothing_can_be_broadcast(spark
         assert largest_share(step(catalog)) < 0.1
 
 
+def test_differing_ties_at_the_latest_time_are_multiplied_by_many_tasks(spark):
+    seen = {"product_id": 1, "crawl_timestamp": at("2026-03-01T10:00")}
+    ties = numbered({**seen, "price": n, "quantity_sold": n, "review_count": n} for n in range(100))
+    tied = catalog_of(spark, products=[{"id": 1}, {"id": 2}], **dict.fromkeys(snapshot.UPDATE_TIMES, ties))
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"}):
+        _, *multiplied = snapshot.combination_steps(tied)
+        assert all(largest_share(rows.select("product_id", "price")) <= 1 / 4 for rows in multiplied)
+        assert multiplied[-1].select("price", "quantity_sold", "review_count").distinct().count() == 100**3 + 1
+
+
 def test_features_read_few_columns_and_reduce_each_history_before_any_join(spark, catalog):
     with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(features.feature_table(catalog, at("2026-05-01")))
