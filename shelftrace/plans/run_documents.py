@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ BY_FILE_TIME = ("file_time", "file_name")
 BY_ARRIVAL = ("modified_at", "file_name")
 
 _LIST = array_of("variant")
-_LISTED_ENTRY = object_of("product_id", "success")
+_TEXTS = array_of("string")
+_LISTED_FIELDS = ("product_id", "success")
+_LISTED_ENTRY = object_of(*_LISTED_FIELDS)
 
 
 def run_files(files: DataFrame) -> DataFrame:
@@ -47,16 +50,36 @@ def _stated(count: str) -> Column:
     return member(F.col("document.stats"), f"$.{count}")
 
 
-def parse_documents(files: DataFrame, *leaves: str, category: str | None = None) -> DataFrame:
+def _categories(with_entries: bool) -> Column:
+    """Each category's id and, if asked for, its listed entries.
+
+    An element of another shape is null and keeps its place.
+
+    A variant has a size limit. If a category exceeds it, the list is read as JSON texts, which have none.
+    """
+
+    def from_text(text: Column) -> Column:
+        category, listed = parse_large_object(text, "category_id"), parse_large_object(text, products=_TEXTS)
+        products = F.transform(listed["products"], lambda entry: parse_large_object(entry, *_LISTED_FIELDS))
+        return category.withField("products", products) if with_entries else category
+
+    shape = object_of("category_id", products=array_of(_LISTED_ENTRY)) if with_entries else object_of("category_id")
+    return F.coalesce(
+        F.transform("document.categories", lambda value: value.try_cast(shape)),
+        F.transform(parse_large_object(F.col("file_text"), categories=_TEXTS)["categories"], from_text),
+    )
+
+
+def parse_documents(files: DataFrame, *leaves: str, categories: Literal["ids", "entries"] | None = None) -> DataFrame:
     """Parse each run file once into a ``document`` with its start time, its entries and the given ``leaves``.
 
-    With the shape of a ``category``, the column ``categories`` holds the document's list of them, or null.
+    On request, the column ``categories`` holds the document's list of them, or null if it has no such list.
     """
     parse = partial(parse_large_object, F.col("file_text"), "start_time", *leaves, all_products=_LIST)
     parsed, lists = parse(), {}
-    if category:
+    if categories:
         parsed = F.coalesce(parse(categories=_LIST), parsed.withField("categories", F.lit(None).cast(_LIST)))
-        lists["categories"] = F.transform("document.categories", lambda value: value.try_cast(category))
+        lists["categories"] = _categories(with_entries=categories == "entries")
 
     # Only a document without entries is looked at again, to tell a missing list from a null one.
     unlisted = F.isnotnull("document") & ~F.array_contains(F.json_object_keys("file_text"), "all_products")
@@ -103,7 +126,7 @@ def category_entries(files: DataFrame) -> DataFrame:
     }
     listed = F.posexplode("category.products").alias("entry_pos", "entry")
     return (
-        parse_documents(files, category=object_of("category_id", products=array_of(_LISTED_ENTRY)))
+        parse_documents(files, categories="entries")
         .where("readable")
         .select("file_name", F.posexplode("categories").alias("category_pos", "category"))
         .select("file_name", "category_pos", "category.category_id", listed)
@@ -114,7 +137,7 @@ def category_entries(files: DataFrame) -> DataFrame:
 def run_log_rows(files: DataFrame) -> DataFrame:
     """The audit row of each readable file that tells when its run started, with the ``file_time`` that orders it."""
     counts = ("successful_products", "failed_products")
-    documents = parse_documents(files, "end_time", "stats", category=object_of("category_id"))
+    documents = parse_documents(files, "end_time", "stats", categories="ids")
     successes, errors = (F.coalesce(as_integer(_stated(name)), F.lit(0)) for name in counts)
     category_ids = F.transform("categories", lambda category: as_integer(category["category_id"]))
     values = {
@@ -137,7 +160,7 @@ def document_audit(files: DataFrame) -> DataFrame:
     ``stats``. A mismatch points at a collector's fault or an edit by hand.
     """
     entry_list = array_of(_LISTED_ENTRY)
-    documents = parse_documents(files, "stats", category=object_of(products=entry_list)).where("readable")
+    documents = parse_documents(files, "stats", categories="entries").where("readable")
 
     def listed_ids(entry_array: Column) -> Column:
         return F.coalesce(F.transform(entry_array, lambda entry: as_text(entry["product_id"])), F.array())
