@@ -10,18 +10,30 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from shelftrace.errors import ShelftraceError
-from shelftrace.jobs import assemble, clean, export, features, load, refresh, training, upkeep
+from shelftrace.jobs import (
+    assemble,
+    clean,
+    export,
+    features,
+    load,
+    profile,
+    refresh,
+    restore,
+    rich_details,
+    training,
+    upkeep,
+)
 from shelftrace.plans import merges
 from shelftrace.plans.responses import PRODUCTS_PER_CATEGORY
 from shelftrace.queries.index import QUERIES
 from shelftrace.schemas import MEASURED_HISTORIES
 from shelftrace.session import build_session
 from shelftrace.sources.csv_files import write_csv
-from shelftrace.sources.run_files import read_run_files, stream_run_files
+from shelftrace.sources.run_files import read_run_files
 from shelftrace.sources.store import Store
 from shelftrace.sources.tables import Catalog, open_for_update, store_from_tables
 from shelftrace.streaming import feeds
-from shelftrace.streaming.ingest import ingest_job
+from shelftrace.streaming.ingest import watch_job
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +44,7 @@ _PATHS = {
     "store": "folder of the catalog store",
     "source": "a catalog store, or a folder with a <table>.parquet for each table",
     "exports": "folder of CSV exports",
+    "csv": "folder of CSV exports, or of cleaned CSV tables",
     "output": "folder to write to",
 }
 _SHOWN_ROWS = 50
@@ -62,8 +75,8 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load run files as they arrive."""
-    files = stream_run_files(spark, args.raw, args.files_per_batch)
-    ingest_job(files).start(open_for_update(spark, args.store).path, args.every).awaitTermination()
+    job = watch_job(spark, args.raw, files_per_batch=args.files_per_batch)
+    job.start(open_for_update(spark, args.store).path, args.every).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -88,8 +101,14 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_details(spark: SparkSession, args: Namespace) -> None:
-    """Add the new run files' details in full, with categories, specifications and authors, to the store."""
-    upkeep.append_full_details(read_run_files(spark, args.raw), open_for_update(spark, args.store))
+    """Give the loaded details their categories, specifications and authors, and keep those in a table of their own."""
+    files = read_run_files(spark, args.raw)
+    upkeep.append_full_details(files, rich_details.enrich_loaded_details(files, open_for_update(spark, args.store)))
+
+
+def _load_rich(spark: SparkSession, args: Namespace) -> None:
+    """Load run files with categories, specifications and authors, and export the details and the compact snapshot."""
+    rich_details.load_and_export(spark, args.raw, args.store, args.output)
 
 
 def _log_runs(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +141,21 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     clean.clean_exports(spark, args.exports, args.output).summary.show(truncate=False)
 
 
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Write a profile of every column of CSV exports, before and after cleaning."""
+    write_csv(profile.profile_folder(spark, args.csv), args.output, "export_profile")
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a store from CSV exports."""
+    restore.restore_store(spark, args.exports, args.store).store.read(restore.REPORT).show(truncate=False)
+
+
+def _csv_series(spark: SparkSession, args: Namespace) -> None:
+    """Make the price series from CSV, without a store."""
+    clean.price_series_from_csv(spark, args.csv, args.output)
+
+
 def _series(spark: SparkSession, args: Namespace) -> None:
     """Reduce a history to a row per product, business date and section."""
     catalog, name = Catalog.open(spark, args.store), args.history.replace("history", "series")
@@ -133,6 +167,11 @@ def _target(spark: SparkSession, args: Namespace) -> None:
     features.build_target(spark, args.store, args.output)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Write the units that each product sold, corrected for counter glitches and recounts."""
+    features.build_corrected_target(spark, args.store, args.output)
+
+
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write the sales target and the feature table."""
     features.build_features(spark, args.store, args.output, args.as_of)
@@ -203,6 +242,7 @@ def build_parser() -> ArgumentParser:
     command(_refresh_sellers, "raw", "store")
     command(_validate, "raw", "output")
     command(_load_details, "raw", "store")
+    command(_load_rich, "raw", "store", "output")
     command(_log_runs, "raw", "store")
     command(_repair, "store")
     command(_compact, "store")
@@ -211,11 +251,15 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--view", choices=["all", *export.VIEWS], default="all")
     options.add_argument("--one-row-per-product", action="store_true", help="the compact form of the snapshot")
     command(_clean, "exports", "output")
+    command(_profile, "csv", "output")
+    command(_restore, "exports", "store")
+    command(_csv_series, "csv", "output")
 
     options = command(_series, "store", "output")
     options.add_argument("--history", choices=MEASURED_HISTORIES, default="price_history")
     options.add_argument("--keep", choices=["first", "last", "alone"], default="first", help="which sighting stays")
     command(_target, "store", "output")
+    command(_reconcile, "store", "output")
     with_as_of(command(_features, "store", "output"))
     with_as_of(command(_refresh, "raw", "store", "output"))
     with_as_of(command(_train, "store", "output"))
@@ -227,7 +271,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     options.add_argument("tables", help=f"{_PATHS['tables']}; a store will do for a query on its six tables")
     options.add_argument("--output", help=_PATHS["output"])
-    options.epilog = "queries:\n" + "\n".join(f"  {name:27}{query.__doc__}" for name, query in QUERIES.items())
+    options.epilog = "queries:\n" + "\n".join(f"  {name:30}{query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

@@ -20,6 +20,12 @@ def parse_whole_number(text: Column) -> Column:
     return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
 
 
+def parse_whole_measure(text: Column) -> Column:
+    """A measure that is whole, in any spelling such as ``1e3``, as a bigint, else null."""
+    value = parse_measure(text)
+    return F.coalesce(parse_whole_number(text), F.when(value == F.rint(value), value.try_cast("bigint")))
+
+
 def to_hundredths(value: Column) -> Column:
     """Two decimal places as NumPy gives them: scale, take the nearest integer with halves to even, scale back.
 

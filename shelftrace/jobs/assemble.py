@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftrace.plans import responses as replay
 from shelftrace.plans.responses import PRODUCTS_PER_CATEGORY, Responses
-from shelftrace.plans.run_assembly import ENTRIES_PER_DOCUMENT, run_documents
+from shelftrace.plans.run_assembly import ENTRIES_PER_DOCUMENT, assembled_files, run_documents, run_tag
 from shelftrace.schemas import REQUEST_KEYS
 from shelftrace.scratch import checkpointed, staged
 from shelftrace.session import run_all
 from shelftrace.sources.categories import read_category_file
-from shelftrace.sources.run_files import write_run_files
+from shelftrace.sources.filesystem import Location
+from shelftrace.sources.run_files import run_file_names, write_run_files
 from shelftrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,10 @@ def assemble_runs(
     limit: int = PRODUCTS_PER_CATEGORY,
     entries_per_document: int = ENTRIES_PER_DOCUMENT,
 ) -> DataFrame:
-    """Write every run's documents to ``raw_folder``, with ``limit`` products per category. Returns a row per run."""
+    """Write every run's documents to ``raw_folder``, with ``limit`` products per category. Returns a row per run.
+
+    A rerun writes a run's parts under the names that they had before, and sets aside those that it no longer needs.
+    """
     fetched = replay.fetch_outcomes(responses, limit)
     outcomes = staged(replay.with_followers(fetched, responses.follower_responses), "outcomes")
     categories, runs = run_all(
@@ -40,6 +44,12 @@ def assemble_runs(
         lambda: checkpointed(replay.run_stats(responses, outcomes)),
     )
     bodies = replay.product_bodies(responses.product_responses)
-    written = write_run_files(run_documents(outcomes, bodies, categories, runs, entries_per_document), raw_folder)
-    log.info("Wrote %d run files to %s", written, raw_folder)
+    earlier = assembled_files(run_file_names(runs.sparkSession, raw_folder))
+    documents = run_documents(outcomes, bodies, categories, runs, earlier, entries_per_document)
+    written = write_run_files(documents, raw_folder)
+    log.info("Wrote %d run files to %s", written.count(), raw_folder)
+
+    surplus = earlier.join(runs.select(run_tag()), "run_tag", "left_semi").join(written, "file_name", "left_anti")
+    for (name,) in surplus.select("file_name").toLocalIterator():
+        (Location(runs.sparkSession, raw_folder) / name).set_aside()
     return runs

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.functions.times import calendar_date, time_literal, week_start
+from shelftrace.functions.times import calendar_date, time_literal
 from shelftrace.jobs.load import LEDGER, QUARANTINE
-from shelftrace.operators.frames import stack
+from shelftrace.operators.frames import local_rows, stack
 from shelftrace.operators.ordering import number_rows
 from shelftrace.operators.picks import collapse_copies
 from shelftrace.plans import run_documents
@@ -19,7 +19,7 @@ from shelftrace.plans.items import entries, loadable, rejections, rich_details
 from shelftrace.plans.sightings import PRODUCT, TIME, TIME_ORDER
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.scratch import checkpointed, staged
-from shelftrace.sources.store import Append, Replace, Store
+from shelftrace.sources.store import Append, Rewrite, Store
 from shelftrace.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ REJECTED_ENTRIES = "rejected_entries"
 RUN_LOG = "crawl_logs"
 FULL_DETAILS = "full_details"
 _FULL_DETAILS_FILES = "full_details_files"
+_APPENDED_BATCHES = "appended_batches"
 
 Merge = Callable[[DataFrame, DataFrame, datetime], DataFrame]
 
@@ -50,18 +51,28 @@ def merge_dimension(
 
 
 def append_sightings(
-    rows: DataFrame, store: Store, history: str, order: Sequence[str], loaded_at: datetime | None = None
+    rows: DataFrame,
+    store: Store,
+    history: str,
+    order: Sequence[str],
+    loaded_at: datetime | None = None,
+    batch_key: str | None = None,
 ) -> Store:
     """Append sightings from any source to one history. ``rows`` need all of its columns but ``id``.
 
     Ids continue along the columns of ``order``. A sighting without a time gets ``loaded_at``, which defaults to now.
+    Rows under a ``batch_key`` that the history has already taken are skipped, which makes a rerun safe.
     """
+    batch = local_rows(store.spark, [(history, batch_key)], "history string, batch_key string")
+    if batch_key and _APPENDED_BATCHES in store and not store.read(_APPENDED_BATCHES).intersect(batch).isEmpty():
+        return store
     values = CATALOG[history].names[1:]
     timed = rows.withColumn(TIME, F.coalesce(TIME, time_literal(loaded_at or datetime.now())))
     numbered, added = number_rows(checkpointed(timed.select(*dict.fromkeys([*values, *order]))), order, "row_no")
     last_id = store.last_id(history)
     sightings = numbered.select((F.col("row_no") + last_id).alias("id"), *values).to(CATALOG[history])
-    return store.commit({history: Append(sightings, last_id=last_id + added)})
+    noted = {_APPENDED_BATCHES: Append(batch)} if batch_key else {}
+    return store.commit({history: Append(sightings, by_day=TIME, last_id=last_id + added), **noted})
 
 
 def append_run_log(files: DataFrame, store: Store) -> Store:
@@ -93,7 +104,7 @@ def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, Dat
     # The ids of removed rows are not given out again.
     last_ids = {history: store.last_id(history) for history in HISTORIES if history in store}
     store = store.commit(
-        {history: Replace(rows, last_id=last_ids.get(history), notes=["copies"]) for history, rows in collapsed.items()}
+        {history: Rewrite(rows, last_id=last_ids.get(history), notes=["copies"]) for history, rows in collapsed.items()}
     )
     repaired = {history: store.read(history, like=rows.schema) for history, rows in collapsed.items()}
 
@@ -104,15 +115,16 @@ def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, Dat
 
 
 def compact(store: Store) -> Store:
-    """Rewrite the tables that gain a folder with every load, the histories in order of week, product and time.
+    """Rewrite the tables that gain a folder with every load, the histories by day and in order of product and time.
 
-    A product's sightings then lie side by side, so per-product aggregates shrink them before the shuffle, and Parquet
-    statistics let a scan skip most files when it asks for one product or one time.
+    A product's sightings of a day then lie side by side, so per-product aggregates shrink them before the shuffle, and
+    Parquet statistics let a scan skip most files when it asks for one product.
     """
-    by_product = (week_start(calendar_date(F.col(TIME))), PRODUCT, *TIME_ORDER)
-    orders = {
-        **dict.fromkeys(HISTORIES, by_product),
-        "sellers": ["seller_id"],
-        **{table: ["file_name"] for table in (LEDGER, QUARANTINE) if table in store},
-    }
-    return store.save(**{table: store.read(table).orderBy(*order) for table, order in orders.items()})
+    by_product = (calendar_date(F.col(TIME)), PRODUCT, *TIME_ORDER)
+    keys = {"sellers": "seller_id", **{table: "file_name" for table in (LEDGER, QUARANTINE) if table in store}}
+    return store.commit(
+        {
+            **{history: Rewrite(store.read(history).orderBy(*by_product), by_day=TIME) for history in HISTORIES},
+            **{table: Rewrite(store.read(table).orderBy(key)) for table, key in keys.items()},
+        }
+    )

@@ -32,11 +32,15 @@ def nearest(column: str) -> Column:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Windows over the non-null column ``time`` for each ``key``, with time cut into spans at ``cuts``."""
+    """Windows over the non-null column ``time`` for each ``key``, with time cut into spans at ``cuts``.
+
+    Rows that already carry the number of their span, rising with time, can name that column as ``span`` instead.
+    """
 
     key: str = "product_id"
     time: str = "crawl_timestamp"
     cuts: tuple[datetime, ...] = ()
+    span: str | None = None
 
     @classmethod
     def of(cls, *histories: DataFrame, key: str = "product_id", time: str = "crawl_timestamp") -> Timeline:
@@ -74,10 +78,11 @@ class Timeline:
             return {name: fold(name).over(window.rowsBetween(Window.unboundedPreceding, up_to)) for name in names}
 
         order = [direction(name) for name in (self.time, *then_by)]
-        if not self.cuts:
+        if not self.cuts and not self.span:
             return rows.withColumns(folded(Window.partitionBy(self.key).orderBy(*order)))
 
-        spanned = checkpointed(rows.withColumn("_span", self._span(0, len(self.cuts))))
+        span = F.col(self.span) if self.span else self._span(0, len(self.cuts))
+        spanned = checkpointed(rows.withColumn("_span", span))
         in_span = Window.partitionBy(self.key, "_span")
         ends_span = F.isnull(F.lead(self.time).over(in_span.orderBy(*order)))
         summaries = spanned.withColumns({**folded(in_span.orderBy(*order), 0), "_ends": ends_span}).where("_ends")

@@ -10,21 +10,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelftrace.functions.evaluation import let
 from shelftrace.functions.json_literals import is_filled, normalize_json, parse_json_like
 from shelftrace.functions.json_values import array_length, element_count, is_object
-from shelftrace.functions.numbers import parse_measure, parse_whole_number, sum_or_zero
+from shelftrace.functions.numbers import parse_measure, parse_whole_measure, parse_whole_number, sum_or_zero
 from shelftrace.functions.product_fields import UNKNOWN_BRAND, badge_codes, brand_or_first_author
 from shelftrace.functions.times import parse_time
 from shelftrace.operators.frames import local_rows, named, stack
 from shelftrace.operators.memo import Memo
 from shelftrace.operators.picks import last_per_key
-from shelftrace.schemas import EXPORTS, LONG, MEASURED_HISTORIES, SIGHTING_VALUES, TEXT, TIME, columns_of_type
+from shelftrace.schemas import (
+    CATALOG,
+    DOUBLE,
+    EXPORTS,
+    LONG,
+    MEASURED_HISTORIES,
+    SIGHTING_VALUES,
+    TEXT,
+    TIME,
+    columns_of_type,
+)
 from shelftrace.sources.csv_files import split_records
 
 DETAILS = "product_details"
 QUARANTINED, DROPPED, KEPT = "quarantined", "dropped", "kept"
+ORIGIN = ["file_name", "record_no"]
+
+# The columns that no stored row may lack.
+_REQUIRED = ("name", "product_id", "price", "quantity_sold")
 
 _CLEANED_DETAILS = (
     *("id", "product_id", "product_name", "category_name", "specifications"),
@@ -54,6 +69,13 @@ def cleaned_columns(kind: str) -> list[str]:
     return list(_CLEANED_DETAILS if kind == DETAILS else EXPORTS[kind].names)
 
 
+def cleaned_csv_schema(kind: str) -> StructType:
+    """The types in which the kind's cleaned table is read back from CSV, where a list is JSON text."""
+    measures = SIGHTING_VALUES[kind] if kind in MEASURED_HISTORIES else ()
+    fields = (StructField(name, DOUBLE) if name in measures else EXPORTS[kind][name] for name in cleaned_columns(kind))
+    return StructType(list(fields))
+
+
 def _fault(kind: str) -> Column:
     """Why a record cannot be trusted at all; null for an accepted one."""
     key, time = F.col(EXPORTS[kind].names[0]), F.col(time_column(kind))
@@ -88,12 +110,13 @@ def _brand_choice(parsed_brand: Column) -> Column:
     )
 
 
-def _with_brand_and_badges(details: DataFrame, texts: DataFrame) -> DataFrame:
-    """Derive the brand name and the badge codes. ``texts`` is a cheaper source of the same JSON-like texts."""
-    memo = Memo.of(texts, brand=_parsed_brand, badges=lambda text: badge_codes(parse_json_like(text)))
-    repaired = {"brand_name": _brand_choice(memo.result("brand"))["name"], "badge_names": memo.result("badges")}
-    count = F.array_size("badge_names").cast("bigint")
-    return memo.recall(details).withColumns(repaired).withColumn("badge_count", count)
+def _parsed_badges(text: Column) -> Column:
+    return badge_codes(parse_json_like(text))
+
+
+def _with_brand_and_badges(details: DataFrame, parsed_brand: Column, parsed_badges: Column) -> DataFrame:
+    repaired = {"brand_name": _brand_choice(parsed_brand)["name"], "badge_names": parsed_badges}
+    return details.withColumns(repaired).withColumn("badge_count", F.array_size("badge_names").cast("bigint"))
 
 
 def clean(records: DataFrame, kind: str) -> DataFrame:
@@ -111,7 +134,7 @@ def clean(records: DataFrame, kind: str) -> DataFrame:
     verdict = F.when(F.isnotnull("fault"), QUARANTINED)
     if kind == DETAILS:
         verdict = verdict.when(F.isnull("seller_id"), DROPPED)
-        rows = _with_brand_and_badges(rows, records)
+        rows = _with_brand_and_badges(rows, _parsed_brand(F.col("brand")), _parsed_badges(F.col("badges")))
 
     origin = (name for name in records.columns if name not in (*EXPORTS[kind].names, "fits", "record_text"))
     return rows.select(
@@ -130,10 +153,25 @@ def clean_view(view: DataFrame, kind: str, table: DataFrame) -> DataFrame:
         as_read.update({name: F.col(name).cast("double") for name in SIGHTING_VALUES[kind]})
     rows = view.withColumns(as_read)
     if kind == DETAILS:
-        rows = _with_brand_and_badges(rows.where(F.isnotnull("seller_id")), table)
+        memo = Memo.of(table, table.count(), brand=_parsed_brand, badges=_parsed_badges)
+        offered = memo.recall(rows.where(F.isnotnull("seller_id")))
+        rows = _with_brand_and_badges(offered, memo.result("brand"), memo.result("badges"))
     return rows.select(*cleaned_columns(kind))
 
 
+def as_stored(records: DataFrame, kind: str) -> DataFrame:
+    """Every record in the columns and types of the store's table, with its origin and its text verbatim.
+
+    One that ``clean`` would quarantine, or that lacks a value which the store requires, has a ``fault`` and its text.
+    """
+    parsers = {LONG: parse_whole_measure, DOUBLE: parse_measure, TIME: parse_time, TEXT: lambda text: text}
+    typed = {column.name: parsers[column.dataType](F.col(column.name)) for column in CATALOG[kind]}
+    lacking = (F.when(F.isnull(name), f"no_{name}") for name in _REQUIRED if name in typed)
+    rows = records.withColumns({"fault": _fault(kind), **typed}).withColumn("fault", F.coalesce("fault", *lacking))
+    record_text = F.when(F.isnotnull("fault"), F.col("record_text")).alias("record_text")
+    return rows.select(*ORIGIN, "fault", record_text, *typed)
+
+
 def kept(judged: DataFrame) -> DataFrame:
     """The cleaned rows among the result of ``clean``."""
     return judged.where(F.col("verdict") == KEPT).drop("verdict", "fault", "record_text")
@@ -141,7 +179,7 @@ def kept(judged: DataFrame) -> DataFrame:
 
 def latest_records(cleaned: DataFrame, kind: str) -> DataFrame:
     """One cleaned record per key: the last of the newest export. The names of one kind's exports sort by time."""
-    return last_per_key(cleaned, EXPORTS[kind].names[:1], ["file_name", "record_no"])
+    return last_per_key(cleaned, EXPORTS[kind].names[:1], ORIGIN)
 
 
 def quarantined(judged: DataFrame, kind: str) -> DataFrame:
@@ -207,8 +245,7 @@ def _json_description(text: Column) -> Column:
 
 def normalized_json(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per input row and JSON-like column: how its text was read, what it holds, and the same as valid JSON."""
-    memo = Memo.of(rows, **dict.fromkeys(columns, _json_description))
-    described = memo.recall(rows).select(*keys, *(memo.result(name).alias(name) for name in columns))
+    described = rows.select(*keys, *(_json_description(F.col(name)).alias(name) for name in columns))
     return described.unpivot(keys, columns, "column_name", "description").select(*keys, "column_name", "description.*")
 
 
@@ -225,6 +262,5 @@ def details_audit(records: DataFrame) -> DataFrame:
         "missing_seller": F.count("*") - with_seller,
         "rows_after": with_seller,
     }
-    memo = Memo.of(records, brand=_parsed_brand)
-    sourced = memo.recall(accepted(records, DETAILS)).withColumn("source", _brand_choice(memo.result("brand")).source)
+    sourced = accepted(records, DETAILS).withColumn("source", _brand_choice(_parsed_brand(F.col("brand"))).source)
     return sourced.groupBy("file_name").agg(*named(counts))

@@ -5,21 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.operators.frames import named
 from shelftrace.operators.timeline import Timeline
+from shelftrace.plans.features import UNITS_SOLD, sales_target
 from shelftrace.plans.sightings import PRODUCT, TIME, counter_readings, dated
 
 
+def _judged_readings(sales: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each counter reading with its two neighbours and, if it is a fall, the fall's ``kind``."""
+    counter, previous = F.col("counter"), F.col("previous_counter")
+    readings = timeline.look_back(counter_readings(sales), {"previous_counter": counter})
+    recovers = F.col("next_counter") >= previous
+    kind = F.when(recovers, "glitch").when(~recovers, "recount").otherwise("undecided")
+    return timeline.look_ahead(readings, {"next_counter": counter}).withColumn("kind", F.when(counter < previous, kind))
+
+
 def counter_falls(sales: DataFrame) -> DataFrame:
     """The readings at which a product's running sales counter is lower than at the reading before.
 
     A fall's ``kind`` is ``glitch`` if the next reading is back at the earlier level, ``recount`` if it is not, and
-    ``open`` while there is none. A glitch at either end of the period falsifies the product's sales target.
+    ``undecided`` while there is none. A glitch at either end of the period falsifies the product's sales target.
     """
-    timeline, counter = Timeline.of(sales), F.col("counter")
-    readings = timeline.look_back(counter_readings(sales), {"previous_counter": counter})
-    falls = timeline.look_ahead(readings, {"next_counter": counter}).where("counter < previous_counter")
-    recovers = F.col("next_counter") >= F.col("previous_counter")
-    return falls.withColumn("kind", F.when(recovers, "glitch").when(~recovers, "recount").otherwise("open"))
+    return _judged_readings(sales, Timeline.of(sales)).where(F.isnotnull("kind"))
+
+
+def reconciled_target(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every product's ``corrected_units``: the rises of its counter once glitches and undecided falls are left out.
+
+    They exceed the plain target by ``recounted_units``, the lasting falls, and by ``endpoint_units``, which is what the
+    plain target gets wrong by reading the counter only on the period's first date and at its last instant.
+    """
+    timeline, kept = Timeline.of(sales), F.col("kept_counter")
+    trusted = F.when(F.isnull("kind") | (F.col("kind") == "recount"), F.col("counter"))
+    steps = timeline.look_back(_judged_readings(sales, timeline).withColumn("kept_counter", trusted), {"before": kept})
+    change, kept_time = kept - F.col("before"), F.when(F.isnotnull(kept), F.col(TIME))
+    counts = {"kept_readings": F.count(kept), "dropped_readings": F.count_if(F.isnull(kept))}
+    ends = {"first_counter": F.min_by(kept, kept_time), "last_counter": F.max_by(kept, kept_time)}
+    sums = {"recounted_units": F.sum(F.when(change < 0, -change)), "corrected_units": F.sum(F.when(change > 0, change))}
+    read = steps.groupBy(PRODUCT).agg(*named(counts | ends | sums))
+
+    rows = sales_target(products, sales, "name").join(read, PRODUCT, "left").fillna(0, [*counts, *sums])
+    endpoint_units = (F.col("corrected_units") - F.col("recounted_units") - F.col(UNITS_SOLD)).alias("endpoint_units")
+    return rows.select(PRODUCT, "name", *counts, *ends, UNITS_SOLD, endpoint_units, *sums)
 
 
 def seller_changes(details: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from shelftrace.functions.numbers import parse_measure
 from shelftrace.functions.times import ISO_FORMAT
 from shelftrace.operators.frames import as_rows, local_rows, named, stack
 from shelftrace.operators.ordering import top_rows
@@ -114,6 +115,24 @@ def null_counts(tables: Tables) -> DataFrame:
     return profiles.select(*_COLUMN, "data_type", "row_count", "null_count", rank, "min_time", "max_time")
 
 
+def with_inferred_numbers(texts: DataFrame) -> DataFrame:
+    """A table of texts, with each column whose values all read as numbers turned into doubles."""
+    misfits = (F.count_if(F.isnotnull(name) & F.isnull(parse_measure(F.col(name)))) for name in texts.columns)
+    counts = dict(zip(texts.columns, texts.agg(*misfits).first()))
+    return texts.withColumns({name: parse_measure(F.col(name)) for name, count in counts.items() if count == 0})
+
+
+def profile_columns(tables: Tables) -> DataFrame:
+    """Every column's kind (number, text, time or list), rows and nulls, with the statistics that suit its kind."""
+    data_type = F.col("data_type")
+    kind = F.when(data_type == "string", "text").when(data_type == "timestamp_ntz", "time")
+    kind = kind.when(data_type.startswith("array"), "list").otherwise("number").alias("column_kind")
+    numbers, texts = (describe(tables).drop("value_count") for describe in (describe_numbers, describe_texts))
+    profiles = null_counts(tables).join(numbers, _COLUMN, "left").join(texts, _COLUMN, "left")
+    statistics = (*numbers.columns[2:], *texts.columns[2:], "min_time", "max_time")
+    return profiles.select(*_COLUMN, kind, "row_count", "null_count", *statistics)
+
+
 def table_summary(tables: Tables) -> DataFrame:
     """One row per table: its size, its column types, and the range of its first time column."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.json_values import json_array, json_object, with_members
 from shelftrace.functions.numbers import floor_divide
 from shelftrace.functions.times import format_iso, format_stamp
-from shelftrace.operators.frames import stack
+from shelftrace.operators.frames import named, stack
 from shelftrace.plans.responses import LISTING, PRODUCT_REQUEST
 from shelftrace.sources.run_files import NAME_PREFIX, NAME_SUFFIX
 
@@ -55,15 +55,29 @@ def _category_heads(categories: DataFrame, part_size: int) -> DataFrame:
     return categories.select("run_id", parts, F.struct("list_order", text.alias("text")).alias("category"))
 
 
-def _run_heads(run_stats: DataFrame, part_size: int) -> DataFrame:
+def run_tag() -> Column:
+    """What stands for ``run_id`` in file names, whatever characters the id has."""
+    return F.substring(F.sha2("run_id", 256), 1, 16).alias("run_tag")
+
+
+def assembled_files(names: DataFrame) -> DataFrame:
+    """The ``file_name`` rows that are named like this module's documents, with their ``stamp`` and ``run_tag``."""
+    pattern = rf"^{NAME_PREFIX}(\d{{8}}_\d{{6}})_([0-9a-f]{{16}})_\d{{6,}}\{NAME_SUFFIX}$"
+    parts = {name: F.regexp_extract("file_name", pattern, group) for group, name in enumerate(("stamp", "run_tag"), 1)}
+    return names.where(F.col("file_name").rlike(pattern)).select("file_name", *named(parts))
+
+
+def _run_heads(run_stats: DataFrame, earlier_files: DataFrame, part_size: int) -> DataFrame:
+    # A late response can move a run's start. Its files keep their first stamp, because a store knows them by name.
+    stamps = earlier_files.groupBy("run_tag").agg(F.min("stamp").alias("stamp"))
+    stamp = F.coalesce("stamp", format_stamp(F.col("start_time"))).alias("stamp")
+    runs = run_stats.select("*", run_tag()).join(stamps, "run_tag", "left")
     parts = _parts_with(F.lit(0), F.col("total_products"), part_size)
-    return run_stats.select("run_id", parts, F.struct(*run_stats.columns).alias("run"))
+    return runs.select("run_id", parts, F.struct(*run_stats.columns, stamp).alias("run"))
 
 
 def _file_name() -> Column:
-    # The hash keeps run ids apart whatever characters they have. Nothing here changes from one rerun to the next.
-    stamp, run_tag = format_stamp(F.col("run.start_time")), F.substring(F.sha2("run_id", 256), 1, 16)
-    return F.format_string(f"{NAME_PREFIX}%s_%s_%06d{NAME_SUFFIX}", stamp, run_tag, "part")
+    return F.format_string(f"{NAME_PREFIX}%s_%s_%06d{NAME_SUFFIX}", "run.stamp", run_tag(), "part")
 
 
 def _file_text() -> Column:
@@ -92,11 +106,13 @@ def run_documents(
     bodies: DataFrame,
     category_stats: DataFrame,
     run_stats: DataFrame,
+    earlier_files: DataFrame,
     entries_per_document: int = ENTRIES_PER_DOCUMENT,
 ) -> DataFrame:
     """``file_name`` and ``file_text`` of every run's documents. A run without entries gets one empty document.
 
     ``outcomes`` are fetch outcomes whose sellers have their follower counts. The ``bodies`` are embedded as they are.
+    ``earlier_files`` are the ``assembled_files`` that the raw folder already holds.
     """
     # The window spans the configured category list.
     earlier = Window.partitionBy("run_id").orderBy("list_order").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +120,7 @@ def run_documents(
     pieces = [
         _entries(outcomes, bodies, categories, entries_per_document),
         _category_heads(categories, entries_per_document),
-        _run_heads(run_stats, entries_per_document),
+        _run_heads(run_stats, earlier_files, entries_per_document),
     ]
     contents = (
         F.max("run").alias("run"),

@@ -43,18 +43,24 @@ def in_sections(history: DataFrame, sections: Sequence[Section] = SECTIONS) -> D
 
 
 def group_observations(
-    history: DataFrame, products: DataFrame | None = None, keep: Keep = "first", sections: Sequence[Section] = SECTIONS
+    history: DataFrame,
+    products: DataFrame | None = None,
+    keep: Keep = "first",
+    sections: Sequence[Section] = SECTIONS,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per product, date and section, with the ``sighting`` to keep and counts of what it stands for.
 
     Nothing is dropped yet, so that both ``series_of`` and ``cleaning_steps`` can be read off the result. With
-    ``products``, sightings get their product's names and ``known`` tells whether there is such a product.
+    ``products``, sightings get their product's names and ``known`` tells whether there is such a product. Where ids
+    may repeat, the columns ``then_by`` order the sightings of equal time and id, nulls last.
     """
     if keep not in _PICKS:
         raise ValueError(f"keep must be one of {', '.join(_PICKS)}, not {keep!r}")
     values = [name for name in history.columns if name not in (PRODUCT, *TIME_ORDER)]
+    ties = (F.struct(F.isnull(name), name).alias(f"_by_{name}") for name in then_by)
     groups = with_slots(collapse_copies(history), sections).groupBy(*OBSERVATION).agg(
-        _PICKS[keep](F.struct(*TIME_ORDER, *values)).alias("picked"),
+        _PICKS[keep](F.struct(*TIME_ORDER, *ties, *values)).alias("picked"),
         F.sum("copies").alias("sightings"),
         F.count("*").alias("distinct_sightings"),
         F.count_if(calendar_date(F.col(TIME)) != F.col("date")).alias("moved_back"),

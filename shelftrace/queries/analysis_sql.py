@@ -196,7 +196,7 @@ FROM reachable r JOIN offers o ON o.seller_id = r.rival GROUP BY 1
 """
 
 COUNTER_FALLS = f"""
-SELECT *, CASE WHEN next_counter IS NULL THEN 'open' WHEN next_counter < previous_counter THEN 'recount'
+SELECT *, CASE WHEN next_counter IS NULL THEN 'undecided' WHEN next_counter < previous_counter THEN 'recount'
                ELSE 'glitch' END AS kind
 FROM (SELECT product_id, read_at AS crawl_timestamp, counter, lag(counter) OVER w AS previous_counter,
           lead(counter) OVER w AS next_counter

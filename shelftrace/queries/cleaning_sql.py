@@ -1,7 +1,19 @@
 """Cleaning CSV exports in DuckDB's SQL."""
 
-from shelftrace.queries.common_sql import badge_codes, if_filled, json_size, json_text, parsed
-from shelftrace.schemas import EXPORTS, MEASURED_HISTORIES, SIGHTING_VALUES, TIME, columns_of_type
+from shelftrace.plans.cleaning import cleaned_csv_schema
+from shelftrace.queries.common_sql import badge_codes, if_filled, json_size, json_text, parsed, slotted
+from shelftrace.schemas import (
+    CATALOG,
+    DOUBLE,
+    EXPORTS,
+    HISTORIES,
+    LONG,
+    MEASURED_HISTORIES,
+    SIGHTING_VALUES,
+    TEXT,
+    TIME,
+    columns_of_type,
+)
 
 _FIELD = '("(?:[^"]|"")*"|[^,]*),'
 _LITERAL_PIECE = r"""(?s)"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|\w+|."""
@@ -118,3 +130,87 @@ SELECT file_name, count(*) AS rows_before, count(*) FILTER (source = 'json') AS
     count({_whole("seller_id")}) AS rows_after
 FROM {_DETAILS} GROUP BY 1
 """
+
+PRICE_SERIES_FROM_EXPORTS = f"""
+SELECT id, product_id, product_name, category_name, price, original_price, discount, discount_rate, crawl_timestamp,
+    date, crawl_section, crawl_timestamp::DATE AS section_date, strftime(crawl_timestamp, '%H:%M:%S.%f') AS time
+FROM {slotted(f"({CLEAN_HISTORY_EXPORTS})")} WHERE table_name = 'price_history' AND crawl_section IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY product_id, date, crawl_section
+    ORDER BY crawl_timestamp, id, price, original_price, discount, discount_rate, product_name, category_name) = 1
+"""
+
+
+def _restored(table: str) -> str:
+    def typed(name: str) -> str:
+        whole = f"coalesce({_whole(name)}, TRY_CAST(if({_measure(name)} % 1 = 0, {_measure(name)}, NULL) AS BIGINT))"
+        return {LONG: whole, DOUBLE: _measure(name), TIME: "time", TEXT: name}[CATALOG[table][name].dataType]
+
+    key, *values = CATALOG[table].names
+    required = [name for name in (key, *values) if name in (key, "name", "product_id", "price", "quantity_sold")]
+    if table in HISTORIES:
+        row_id, winner = "row_number() OVER (ORDER BY file_name, record_no)", f"{', '.join(values)} ORDER BY origin"
+    else:
+        row_id, winner = key, f"{key} ORDER BY origin DESC"
+    return f"""(
+    SELECT '{table}' AS table_name, {row_id} AS row_id, {columns_of_type(CATALOG[table], TIME)[0]} AS row_time, *
+    FROM (FROM (SELECT file_name, record_no, (file_name, record_no) AS origin,
+                    {", ".join(f"{typed(name)} AS {name}" for name in (key, *values))}
+                FROM {records(table)} WHERE accepted)
+          WHERE {" AND ".join(f"{name} IS NOT NULL" for name in required)}
+          QUALIFY row_number() OVER (PARTITION BY {winner}) = 1))"""
+
+
+RESTORE_STORE_FROM_EXPORTS = f"""
+SELECT table_name, row_id AS id, file_name, record_no, row_time, product_id, name, category_id, seller_id,
+    seller_total_follower, price, discount_rate, quantity_sold, all_time_quantity_sold, rating_average, review_count,
+    brand
+FROM ({" UNION ALL BY NAME ".join(map(_restored, CATALOG))})
+"""
+
+
+def _cleaned_table(kind: str) -> str:
+    if kind == "product_details":
+        return CLEAN_PRODUCT_DETAILS
+    parsers = {LONG: _whole, DOUBLE: _measure, TIME: lambda _: "time", TEXT: str}
+    typed = (f"{parsers[field.dataType](field.name)} AS {field.name}" for field in cleaned_csv_schema(kind))
+    return f"SELECT {', '.join(typed)} FROM exported_{kind}"
+
+
+def _cells(stage: str, kind: str, column_kinds: dict[str, str]) -> str:
+    """A row of weight 1 for each field of a table, and one of weight 0 for each column."""
+    return " UNION ALL ".join(
+        f"""SELECT '{stage}' AS stage, '{kind}' AS table_name, '{name}' AS column_name, '{column_kind}' AS declared, *
+        FROM (SELECT {name}::VARCHAR AS value, 1 AS weight FROM {stage}_{kind} UNION ALL SELECT NULL, 0)"""
+        for name, column_kind in column_kinds.items()
+    )
+
+
+def _both_stages(kind: str) -> str:
+    kinds = {LONG: "number", DOUBLE: "number", TIME: "time", TEXT: "text"}
+    cleaned = {field.name: kinds[field.dataType] for field in cleaned_csv_schema(kind)}
+    cleaned.update({"badge_names": "list"} if "badge_names" in cleaned else {})
+    return f"""(
+    WITH exported_{kind} AS MATERIALIZED (FROM {records(kind)} WHERE accepted),
+        cleaned_{kind} AS MATERIALIZED ({_cleaned_table(kind)})
+    {_cells("exported", kind, dict.fromkeys(EXPORTS[kind].names, ""))} UNION ALL {_cells("cleaned", kind, cleaned)})"""
+
+
+PROFILE_EXPORTS = f"""
+WITH cells AS ({" UNION ALL ".join(map(_both_stages, EXPORTS))}),
+judged AS (
+    SELECT *, count(value) OVER (PARTITION BY stage, table_name, column_name, value) AS n,
+        coalesce(nullif(declared, ''), if(count(value) OVER w = count({_measure("value")}) OVER w, 'number', 'text'))
+            AS column_kind
+    FROM cells WINDOW w AS (PARTITION BY stage, table_name, column_name))
+SELECT stage, table_name, column_name, column_kind, sum(weight)::BIGINT AS row_count,
+    sum(weight)::BIGINT - count(value) AS null_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
+    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value,
+    if(column_kind = 'text', count(DISTINCT value), NULL) AS distinct_count,
+    if(column_kind = 'text', first(value ORDER BY n DESC, value), NULL) AS top_value,
+    if(column_kind = 'text', nullif(max(n), 0), NULL) AS top_count, min(time) AS min_time, max(time) AS max_time
+FROM (SELECT *, TRY_CAST(if(column_kind = 'number', value, NULL) AS DOUBLE) AS x,
+          TRY_CAST(if(column_kind = 'time', value, NULL) AS TIMESTAMP) AS time
+      FROM judged)
+GROUP BY stage, table_name, column_name, column_kind
+"""

@@ -35,6 +35,11 @@ LEFT JOIN sellers ON sellers.seller_id = d.seller_id
 """
 
 
+def author_names(brand: str) -> str:
+    """The names of the authors in a brand's JSON text, joined."""
+    return _names(parsed(brand), "$.authors")
+
+
 EXPORT_PRODUCTS = "SELECT * FROM products"
 
 EXPORT_SELLERS = """

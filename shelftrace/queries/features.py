@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftrace.jobs.features import build_features, build_target
+from shelftrace.jobs.features import build_corrected_target, build_features, build_target
 from shelftrace.plans import features
 from shelftrace.queries import FEATURES_AS_OF
 from shelftrace.scratch import scratch_folder
@@ -26,6 +26,11 @@ def target_variable(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_target(spark, data_dir, scratch_folder(spark, "features"))
 
 
+def reconcile_sales_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write units sold corrected for counter glitches and recounts, and account for each difference from the target."""
+    return build_corrected_target(spark, data_dir, scratch_folder(spark, "features"))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model table: period sales, price change, price elasticity and review density per product."""
     return build_features(spark, data_dir, scratch_folder(spark, "features"), FEATURES_AS_OF)

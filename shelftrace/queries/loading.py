@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.jobs import load, refresh, upkeep
+from shelftrace.functions.json_values import parse_json
+from shelftrace.functions.product_fields import author_names
+from shelftrace.jobs import load, refresh, rich_details, upkeep
 from shelftrace.plans import merges, run_documents
 from shelftrace.plans.items import entries, loadable
 from shelftrace.queries import LOADED_AT, REFRESH_AS_OF
@@ -138,3 +140,14 @@ def load_full_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each item's details in full, with categories, specifications and a book's authors."""
     store = upkeep.append_full_details(_files(spark, data_dir), scratch_store(spark), LOADED_AT)
     return store.read(upkeep.FULL_DETAILS)
+
+
+def load_and_export_rich_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the run files with authors, categories and specifications, and export and return the details that result."""
+    files, store = _files(spark, data_dir), _copy_of_store(spark, data_dir)
+    exports = rich_details.load_and_export_from(files, store, scratch_folder(spark, "exports"), LOADED_AT)
+    return exports["product_details"].rows.select(
+        *("id", "product_id", "product_name", "category_name", "seller_id", "seller_name", "seller_total_follower"),
+        *("crawl_timestamp", "brand_name", author_names(parse_json(F.col("brand"))).alias("authors")),
+        *("spec_count", "badge_count", "badge_names"),
+    )

@@ -2,6 +2,7 @@
 
 from shelftrace.queries import LOADED_AT, REFRESH_AS_OF
 from shelftrace.queries.common_sql import features, json_integer, json_list, json_number, json_size, json_text, parsed
+from shelftrace.queries.exports_sql import EXPORT_PRODUCT_DETAILS, author_names
 from shelftrace.schemas import HISTORIES
 
 _LOADED_AT = f"TIMESTAMP '{LOADED_AT}'"
@@ -246,3 +247,16 @@ SELECT file_name, item_pos, product_id, seller_id, coalesce(start_time, {_LOADED
     {json_size("specifications::JSON")} AS spec_count, {json_size("badges::JSON")} AS badge_count
 FROM items
 """
+
+LOAD_AND_EXPORT_RICH_DETAILS = f"""
+WITH new_products AS ({UPSERT_PRODUCTS}), new_sellers AS ({INSERT_NEW_SELLERS}),
+new_details AS (
+    SELECT * FROM product_details UNION ALL
+    SELECT row_number() OVER (ORDER BY load_rank, item_pos) + (SELECT coalesce(max(id), 0) FROM product_details),
+        product_id, brand, categories, specifications, badges, seller_id, crawl_timestamp
+    FROM ({LOAD_FULL_DETAILS}) JOIN ({RUN_MANIFEST}) USING (file_name))
+SELECT id, product_id, product_name, category_name, seller_id, seller_name, seller_total_follower, crawl_timestamp,
+    brand_name, {author_names("brand")} AS authors, spec_count, badge_count, badge_names
+FROM (WITH products AS (FROM new_products), sellers AS (FROM new_sellers), product_details AS (FROM new_details)
+      {EXPORT_PRODUCT_DETAILS})
+"""

@@ -55,7 +55,8 @@ def product_day_lookup(
     spark: SparkSession, data_dir: str, product_id: int | None = None, day: date | None = None
 ) -> DataFrame:
     """One product's price sightings in time order, on one date if given; by default the busiest product and date."""
-    catalog = Catalog.open(spark, data_dir)
     if product_id is None:
-        product_id, day = views.busiest_product_day(catalog.prices, catalog.products)
+        whole = Catalog.open(spark, data_dir)
+        product_id, day = views.busiest_product_day(whole.prices, whole.products)
+    catalog = Catalog.open(spark, data_dir, days=day and [day])
     return views.product_sightings(catalog.prices, catalog.products, product_id, day)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -42,7 +43,8 @@ CATALOG = {
     },
 }
 
-# The store's record of the run files that it has taken in.
+# The store's record of the run files that it has taken in. A file's detail rows have consecutive ids, and may be
+# ``rich``.
 LOADED_FILES = _table(
     file_name=TEXT,
     modified_at=TIME,
@@ -53,6 +55,8 @@ LOADED_FILES = _table(
     new_items=LONG,
     updated_items=LONG,
     new_sellers=LONG,
+    first_detail_id=LONG,
+    rich=BooleanType(),
 )
 
 # What identifies a request to each endpoint within a run.

@@ -14,10 +14,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shelftrace.functions.evaluation import once
 from shelftrace.functions.times import ISO_FORMAT
-from shelftrace.operators.frames import stack
 from shelftrace.session import configure
 from shelftrace.sources.filesystem import Location, escape_glob
-from shelftrace.sources.large_csv import find_records
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -28,9 +26,6 @@ _PARSE_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
 _READ_OPTIONS = {**_PARSE_OPTIONS, "header": "true", "multiLine": "true"}
 _HEADER_BYTES = 4_096
 
-# A file of up to this size is read by one task. Splitting a larger one is worth a shuffle.
-MAX_UNSPLIT_BYTES = 1024**3
-
 # The column in which Spark's parser leaves the text of a record with too few or too many fields.
 _MISFIT = "_misfit"
 
@@ -76,13 +71,10 @@ def _line_end(spark: SparkSession, path: str) -> str:
     return "\r\n" if header.endswith(b"\r") else "\n"
 
 
-def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
-    return configure(spark).read.options(**_READ_OPTIONS, **options).csv([escape_glob(path) for path in paths], schema)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a well-formed CSV file or folder. An empty field reads as null, and a bad record is an error."""
-    return _read(spark, [path], schema, lineSep=_line_end(spark, path), mode="FAILFAST")
+    reader = configure(spark).read.options(**_READ_OPTIONS, lineSep=_line_end(spark, path), mode="FAILFAST")
+    return reader.csv(escape_glob(path), schema)
 
 
 def _text_schema(fields: Sequence[str]) -> str:
@@ -95,29 +87,3 @@ def split_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     split = records.withColumn("_fields", once(F.from_csv("record_text", _text_schema(fields), options)))
     texts = (f"_fields.{name}" for name in fields)
     return split.select(*records.columns, F.isnull(f"_fields.{_MISFIT}").alias("fits"), *texts)
-
-
-def _read_unsplit(spark: SparkSession, paths: Sequence[str], fields: Sequence[str], line_end: str) -> DataFrame:
-    return _read(spark, paths, _text_schema(fields), lineSep=line_end, columnNameOfCorruptRecord=_MISFIT).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.coalesce(_MISFIT, F.to_csv(F.struct(*fields), _DIALECT)).alias("record_text"),
-        F.isnull(_MISFIT).alias("fits"),
-        *fields,
-    )
-
-
-def read_records(spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Read CSV files or folders that may be damaged, in the layout of ``split_records`` with a ``file_name``."""
-    large, by_line_end = [], {"\n": []}
-    for path in paths:
-        location = Location(spark, path)
-        if location.is_file() and location.usage()[0] > MAX_UNSPLIT_BYTES:
-            large.append(path)
-        else:
-            by_line_end.setdefault(_line_end(spark, path), []).append(path)
-
-    frames = [_read_unsplit(spark, alike, fields, line_end) for line_end, alike in by_line_end.items()]
-    if large:
-        records = find_records(spark, large).where("record_no > 0 AND record_text != ''")
-        frames.append(split_records(records.drop("record_no"), fields))
-    return stack(frames)

@@ -7,16 +7,24 @@ import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from shelftrace.errors import WriteConflictError
 
+_SCHEME_AND_AUTHORITY = "^[^/]*(//[^/]*)?"
+
 
 def escape_glob(path: str) -> str:
     """``path`` in a form that Spark's readers take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decoded_name(listed: Column) -> Column:
+    """A name or path as it is written, from the URL-encoded form in which Spark lists it."""
+    return F.url_decode(F.replace(listed, F.lit("+"), F.lit("%2B")))
+
+
 class Location:
     """A path or URI, resolved with the session's Hadoop configuration."""
 
@@ -43,6 +51,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._hadoop_path)
 
+    def is_empty_file(self) -> bool:
+        return self.is_file() and self.usage()[0] == 0
+
     def usage(self) -> tuple[int, int]:
         """The number of bytes and of files at or below this path."""
         summary = self._files.getContentSummary(self._hadoop_path)
@@ -51,17 +62,23 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
-    def _matches(self, pattern: str) -> list[JavaObject]:
-        return self._files.globStatus(self._as_hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
-
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's children that match a glob pattern; none if the folder is missing."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
-
-    def empty_files(self, pattern: str = "*") -> dict[str, int]:
-        """The folder's matching files of length zero, each with its modification time in epoch milliseconds."""
-        empty = (status for status in self._matches(pattern) if status.getLen() == 0 and status.isFile())
-        return {status.getPath().getName(): status.getModificationTime() for status in empty}
+        statuses = self._files.globStatus(self._as_hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        if not statuses:
+            return []
+        # The listing crosses from the JVM as one text, since a call per file would take minutes in a large folder.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
+
+    def relative_name(self, listed_path: Column) -> Column:
+        """The part below this folder of a path as Spark lists it."""
+        depth = re.sub(_SCHEME_AND_AUTHORITY, "", self.absolute).rstrip("/").count("/")
+        return decoded_name(F.regexp_replace(listed_path, f"{_SCHEME_AND_AUTHORITY}(/[^/]*){{{depth}}}/", ""))
+
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
 
     def first_bytes(self, count: int) -> bytes:
         """The start of a file."""
@@ -73,6 +90,11 @@ class Location:
         with closing(self._files.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file in place. A reader may catch it half written."""
+        with closing(self._files.create(self._hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
     def _hidden_sibling(self, label: str) -> Location:
         folder, _, name = self.absolute.rpartition("/")
         return Location(self._spark, f"{folder}/_{label}-{uuid.uuid4().hex[:12]}-{name}")
@@ -94,6 +116,5 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         draft = self.draft()
-        with closing(self._files.create(draft._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+        draft.write_text(text)
         self.publish(draft)

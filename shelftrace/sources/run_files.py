@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.errors import MissingInputError
+from shelftrace.operators.frames import local_rows
+from shelftrace.scratch import checkpointed
 from shelftrace.session import configure
-from shelftrace.sources.filesystem import Location, escape_glob
+from shelftrace.sources.filesystem import Location, decoded_name, escape_glob
 from shelftrace.sources.tables import file_stream_options
 
 # How the collectors name their files.
@@ -35,9 +37,9 @@ def is_run_file(name: Column) -> Column:
 
 
 def _as_run_files(binary_files: DataFrame) -> DataFrame:
-    # Name and time come from the file listing, so filters on them skip files unopened. The listed name is URL-encoded.
+    # Name and time come from the file listing, so filters on them skip files unopened.
     return binary_files.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit("")).alias("file_text"),
     )
@@ -50,15 +52,22 @@ def _existing_folder(spark: SparkSession, raw_folder: str) -> Location:
     return folder
 
 
+def run_file_names(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The ``file_name`` of everything in the folder that is named like a run file; none if there is no such folder."""
+    names = pa.array(Location(spark, raw_folder).names(NAME_PATTERN), pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names}))
+
+
 def read_run_files(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The run files of a folder. One that is not UTF-8 reads as empty text, which makes it unreadable downstream."""
     folder = _existing_folder(spark, raw_folder)
     files = _as_run_files(spark.read.load(escape_glob(folder.path), "binaryFile", pathGlobFilter=NAME_PATTERN))
     # Spark's scans pass over empty files in silence, but a collector that wrote nothing should be reported.
-    empty = folder.empty_files(NAME_PATTERN)
+    unscanned = run_file_names(spark, raw_folder).join(files, "file_name", "left_anti").collect()
+    empty = [(name, (folder / name).modified_millis()) for (name,) in unscanned if (folder / name).is_empty_file()]
     if not empty:
         return files
-    listed = spark.createDataFrame(pa.table({"file_name": list(empty), "millis": list(empty.values())}))
+    listed = local_rows(spark, empty, "file_name string, millis bigint")
     return files.union(listed.select("file_name", F.timestamp_millis("millis").cast("timestamp_ntz"), F.lit("")))
 
 
@@ -80,8 +89,8 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.select(["file_name"])
 
 
-def write_run_files(files: DataFrame, raw_folder: str) -> int:
-    """Write each row's ``file_text`` as UTF-8 under its ``file_name``, and return the number of files.
+def write_run_files(files: DataFrame, raw_folder: str) -> DataFrame:
+    """Write each row's ``file_text`` as UTF-8 under its ``file_name``, and return the names.
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems. Each file is renamed
     into place when it is complete, and a retried task or a rerun writes the same content under the same name.
@@ -90,4 +99,4 @@ def write_run_files(files: DataFrame, raw_folder: str) -> int:
     folder.make_folder()
     folder_uri = quote(folder.absolute.replace("s3a://", "s3://", 1), safe="/:@")
     written = files.select("file_name", "file_text").mapInArrow(partial(_write_files, folder_uri), "file_name string")
-    return written.count()
+    return checkpointed(written)

@@ -6,11 +6,12 @@ version file, published last, lists the folders that make up every table::
     store/
       _versions/00000002.json
       products/00000002-3f9c1a7e/part-*.parquet
-      price_history/00000001-b04d22c8/part-*.parquet
-      price_history/00000002-3f9c1a7e/part-*.parquet
+      price_history/00000001-b04d22c8/partition_day=2026-04-01/part-*.parquet
+      price_history/00000002-3f9c1a7e/partition_day=2026-04-02/part-*.parquet
 
 Readers follow the newest version file. A job that stops halfway leaves only folders that no version lists, and its
 rerun starts from the same state. Written files are never changed or removed. There is one writer at a time.
+The one exception is ``_versions/_newest``, a hint that saves listing the versions and that may be stale or missing.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,7 @@ from shelftrace.session import configure, run_together
 from shelftrace.sources.filesystem import Location, escape_glob
 
 VERSIONS = "_versions"
+_NEWEST = "_newest"
 _DAY = "partition_day"
 _UNPARTITIONED = "all"
 
@@ -40,9 +43,9 @@ _UNPARTITIONED = "all"
 class Change:
     """Rows to write to a table.
 
-    With ``by_day``, a date column, they are filed by day so that days can be read alone. ``last_id`` is the greatest id
-    that the table has ever given out, which is kept so that the next writer need not scan for it. ``notes`` are columns
-    that are written with the rows but do not become part of the table's schema.
+    With ``by_day``, a date or time column, they are filed by day so that days can be read alone. ``last_id`` is the
+    greatest id that the table has ever given out, which is kept so that the next writer need not scan for it. ``notes``
+    are columns that are written with the rows but do not become part of the table's schema.
     """
 
     rows: DataFrame
@@ -59,6 +62,10 @@ class Replace(Change):
     """Replace the table's rows or, with ``by_day``, only the days that the new rows hold."""
 
 
+class Rewrite(Change):
+    """Replace all of the table's rows, however the old and the new ones are filed."""
+
+
 Changes = Mapping[str, Change]
 
 
@@ -71,6 +78,22 @@ def _version_of(folder: str) -> int:
     return int(folder.split("/")[1].partition("-")[0])
 
 
+def _version_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _newest_version(versions: Location) -> int:
+    if not versions.exists():
+        return 0
+    try:
+        version = int((versions / _NEWEST).read_text())
+    except (Py4JJavaError, ValueError):
+        return max((int(name.partition(".")[0]) for name in versions.names("[0-9]*.json")), default=0)
+    while (versions / _version_name(version + 1)).exists():
+        version += 1
+    return version
+
+
 @dataclass(frozen=True)
 class Store:
     """One version of a store. It keeps showing the same rows whatever is committed later."""
@@ -87,14 +110,15 @@ class Store:
         """The newest version at ``path``, or version 0, which has no tables, if nothing was committed there."""
         path = path.rstrip("/")
         versions = Location(configure(spark), f"{path}/{VERSIONS}")
-        names = versions.names("[0-9]*.json")
-        return cls(spark, path, **json.loads((versions / names[-1]).read_text())) if names else cls(spark, path)
+        version = _newest_version(versions)
+        state = json.loads((versions / _version_name(version)).read_text()) if version else {}
+        return cls(spark, path, **state)
 
     def __contains__(self, table: str) -> bool:
         return table in self.schemas
 
     def read(self, table: str, like: StructType | None = None, days: Iterable[date] | None = None) -> DataFrame:
-        """A table's rows, or those of some ``days``.
+        """A table's rows, or those of some ``days`` together with any that are not filed by day.
 
         With a schema as ``like``, its columns are the ones read, and a missing table reads as empty.
         """
@@ -102,7 +126,7 @@ class Store:
             raise MissingInputError(f"the store at {self.path} has no table {table}")
         schema = like or StructType.fromJson(self.schemas[table])
         by_day = self.folders.get(table, {})
-        wanted = by_day if days is None else map(date.isoformat, days)
+        wanted = by_day if days is None else [_UNPARTITIONED, *map(date.isoformat, days)]
         folders = (folder for day in wanted for folder in by_day.get(day, []))
         paths = [escape_glob(folder if _is_adopted(folder) else f"{self.path}/{folder}") for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
@@ -170,14 +194,15 @@ class Store:
         folder = f"{table}/{attempt}"
         target = f"{self.path}/{folder}"
         if change.by_day:
-            change.rows.withColumn(_DAY, F.col(change.by_day)).write.partitionBy(_DAY).parquet(target)
+            change.rows.withColumn(_DAY, F.col(change.by_day).cast("date")).write.partitionBy(_DAY).parquet(target)
             names = Location(self.spark, target).names(f"{_DAY}=*")
             written = {name.removeprefix(f"{_DAY}="): f"{folder}/{name}" for name in names}
         else:
             change.rows.write.parquet(target)
             written = {_UNPARTITIONED: folder}
 
-        before = self.folders.get(table, {})
+        replaces_all = isinstance(change, Rewrite) or (isinstance(change, Replace) and not change.by_day)
+        before = {} if replaces_all else self.folders.get(table, {})
         kept = before if isinstance(change, Append) else {}
         return {**before, **{day: [*kept.get(day, []), new] for day, new in written.items()}}
 
@@ -188,7 +213,9 @@ class Store:
             "folders": {**self.folders, **folders},
             "counters": {**self.counters, **counters},
         }
-        Location(self.spark, f"{self.path}/{VERSIONS}/{self.version + 1:08d}.json").publish_text(json.dumps(state))
+        versions = Location(self.spark, f"{self.path}/{VERSIONS}")
+        (versions / _version_name(self.version + 1)).publish_text(json.dumps(state))
+        (versions / _NEWEST).write_text(str(self.version + 1))
         return Store(self.spark, self.path, **state)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,11 +79,14 @@ class Catalog:
         return cls(tables.__getitem__)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Catalog:
-        """The newest version of the store at ``path``, or else the plain folder of tables there."""
+    def open(cls, spark: SparkSession, path: str, days: Collection[date] | None = None) -> Catalog:
+        """The newest version of the store at ``path``, or else the plain folder of tables there.
+
+        With ``days``, the folders in which a store has filed other days are not read.
+        """
         store = Store.open(spark, path)
         if store.version:
-            return cls(store.read)
+            return cls(partial(store.read, days=days))
         if not _has_plain_tables(spark, path):
             raise MissingInputError(f"there is no store at {path}")
         return cls(partial(read_table, spark, path))

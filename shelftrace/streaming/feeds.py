@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftrace.errors import DataCheckError
+from shelftrace.jobs.load import BUILDS
 from shelftrace.operators.frames import local_rows
 from shelftrace.schemas import MEASURED_HISTORIES, REQUEST_KEYS
 from shelftrace.sources.store import Changes, Replace, Store
@@ -37,7 +39,7 @@ def folder_job(spark: SparkSession, folder: str, name: str, files_per_batch: int
 def store_job(spark: SparkSession, source_path: str, name: str) -> StreamJob:
     """One of the ``JOBS`` on a catalog store. After a commit there, the sightings with new ids form the next batch.
 
-    Compacting the source delivers nothing again. Rebuilding it starts its ids anew, and calls for a new output.
+    Compacting the source delivers nothing again. Rebuilding it starts its ids anew, so the job then refuses to go on.
     """
     progress_table = f"{name}_progress"
 
@@ -46,15 +48,18 @@ def store_job(spark: SparkSession, source_path: str, name: str) -> StreamJob:
         # One row per history.
         progress = output.read(progress_table).collect() if progress_table in output else []
         seen, reached = {line.history: line for line in progress}, []
+        build = source.counters.get(BUILDS, 0)
+        if any(line.asDict().get("build", 0) != build for line in progress):
+            raise DataCheckError(f"{source_path} has been built anew since {name} last read it; start a new output")
 
         def new_sightings(history: str) -> DataFrame:
-            reached.append((history, source.version, source.last_id(history)))
+            reached.append((history, build, source.version, source.last_id(history)))
             if history not in seen:
                 return source.read(history)
             return source.since(seen[history].version).read(history).where(F.col("id") > seen[history].last_id)
 
         job = JOBS[name](new_sightings, source.read)
-        marks = local_rows(output.spark, reached, "history string, version bigint, last_id bigint")
+        marks = local_rows(output.spark, reached, "history string, build bigint, version bigint, last_id bigint")
         return {**job.step(job.stream, output), progress_table: Replace(marks)}
 
     return StreamJob(name, stream_commits(spark, source_path), step)

@@ -4,16 +4,37 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelftrace.jobs.load import prepare_load
+from shelftrace.jobs.load import LEDGER, only_named, prepare_load
 from shelftrace.plans.run_documents import BY_ARRIVAL
+from shelftrace.schemas import LOADED_FILES
+from shelftrace.sources.run_files import read_run_files, stream_run_files
+from shelftrace.sources.store import Changes, Store
 from shelftrace.streaming.sink import StreamJob
 
 
 def ingest_job(files: DataFrame, loaded_at: datetime | None = None) -> StreamJob:
-    """Load each file once, in order of arrival, so a late file has the last word on its products.
+    """Load each file of a streamed archive once, in order of arrival, so a late file has the last word on its products.
 
     A file that a batch load has already taken in is skipped. ``loaded_at`` defaults to the time of each batch.
     """
     return StreamJob("ingest", files, lambda batch, store: prepare_load(batch, store, loaded_at, BY_ARRIVAL).changes)
+
+
+def watch_job(
+    spark: SparkSession, raw_folder: str, loaded_at: datetime | None = None, files_per_batch: int | None = None
+) -> StreamJob:
+    """Like ``ingest_job`` for a raw folder, with a result that does not depend on ``files_per_batch``.
+
+    Spark cuts its batches by modification time alone, which the shards of one run may share. So its batches only set
+    the pace: each loads the first of the folder's unloaded files in the order of time and name.
+    """
+
+    def step(_: DataFrame, store: Store) -> Changes:
+        files = read_run_files(store.spark, raw_folder)
+        waiting = files.select(*BY_ARRIVAL).join(store.read(LEDGER, like=LOADED_FILES), "file_name", "left_anti")
+        due = waiting.orderBy(*BY_ARRIVAL).limit(files_per_batch) if files_per_batch else waiting
+        return prepare_load(only_named(files, due), store, loaded_at, BY_ARRIVAL).changes
+
+    return StreamJob("ingest", stream_run_files(spark, raw_folder, files_per_batch), step)

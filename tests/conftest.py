@@ -13,6 +13,12 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -35,13 +41,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the sample catalogs."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """A sample catalog with enough products to measure the errors of estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelftrace.jobs.assemble import assemble_runs, read_responses
 from shelftrace.jobs.load import build_store
@@ -25,7 +28,7 @@ SELLER_KEYS = ("id", "name", "store_id", "link", "total_follower")
 
 def documents_by_run(folder: Path) -> dict[str, list[dict]]:
     runs = defaultdict(list)
-    for path in sorted(folder.iterdir()):
+    for path in sorted(folder.glob("[!_]*")):
         assert re.fullmatch(r"parallel_crawl_results_\d{8}_\d{6}.*\.json", path.name)
         document = json.loads(path.read_text(encoding="utf-8"))
         runs[document["run_id"]].append(document)
@@ -106,6 +109,20 @@ def test_a_rerun_completes_a_stopped_one_with_the_same_files(spark, tables, raw,
     }
 
 
+def test_a_rerun_with_an_earlier_start_and_fewer_parts_leaves_each_run_once(spark, awkward_dir, tmp_path):
+    def entries_by_run() -> dict[str, list[list]]:
+        return {run: [part["all_products"] for part in parts] for run, parts in documents_by_run(tmp_path).items()}
+
+    responses = read_responses(spark, awkward_dir)
+    assemble_runs(responses, str(tmp_path), entries_per_document=ENTRIES_PER_DOCUMENT)
+    before, first_parts = entries_by_run(), set(tmp_path.glob("*_000000.json"))
+    earlier_pages = responses.listing_pages.withColumn("fetched_at", F.col("fetched_at") - timedelta(hours=1))
+    assemble_runs(replace(responses, listing_pages=earlier_pages), str(tmp_path))
+
+    assert set(tmp_path.glob("[!_]*")) == first_parts
+    assert entries_by_run() == {run: [sum(parts, [])] for run, parts in before.items()} != before
+
+
 def test_categories_can_come_from_a_file(spark, tmp_path):
     path = tmp_path / "categories.json"
     listed = [{"id": 9, "name": "Đồ chơi", "url": "toys"}, {"id": 2, "name": "Books"}, {"id": 9}, {"name": "No id"}]

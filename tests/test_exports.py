@@ -116,7 +116,7 @@ def test_cleaning_fresh_exports_is_the_same_as_cleaning_their_views(spark, awkwa
     catalog = Catalog.open(spark, awkward_dir)
     for kind, rows in cleaned.tables.items():
         direct = cleaning.clean_view(export.VIEWS[kind](catalog).rows(), kind, catalog.table(kind))
-        assert_same_rows(direct, rows.drop("file_name"))
+        assert_same_rows(direct, rows.drop(*cleaning.ORIGIN))
 
 
 def test_cleaning_damaged_files(spark, awkward_dir, tmp_path):

@@ -8,6 +8,8 @@ import pytest
 
 from shelftrace.errors import MissingInputError
 from shelftrace.jobs import load, upkeep
+from shelftrace.plans import run_documents
+from shelftrace.queries.profiling import product_day_lookup
 from shelftrace.schemas import CATALOG, HISTORIES
 from shelftrace.sources.filesystem import Location
 from shelftrace.sources.run_files import read_run_files
@@ -73,12 +75,35 @@ def test_updates_load_each_file_once_and_a_late_file_wins(spark, raw, store_path
 
 def test_an_update_does_not_open_the_files_that_came_before(spark, raw, store_path):
     load.update_store(spark, str(raw), store_path)
-    small = write_run(raw, "2026-04-03T10:00", entry(4, 40))
-    # Opening any of the earlier, longer files would now be an error.
+    small = write_run(raw, "2026-03-03T10:00", entry(4, 40))
+    # Opening any of the loaded files, which are longer and newer, would now be an error.
     with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(small.stat().st_size)}):
         assert prices(load.update_store(spark, str(raw), store_path).after)[-1] == (4, 4, 40.0)
 
 
+def test_a_lookup_reads_only_the_folder_of_its_day(spark, raw, store_path):
+    day = at("2026-04-02").date()
+    store = load.update_store(spark, str(raw), store_path).after
+    for _ in range(2):
+        assert {path.split("/")[-2] for path in Catalog.open(spark, store_path, [day]).prices.inputFiles()} == {
+            "partition_day=2026-04-02"
+        }
+        assert tuples(product_day_lookup(spark, store_path, 2, day), "price") == [(20.0,)]
+        store = upkeep.compact(store)
+
+
+def test_a_category_too_large_for_a_variant_keeps_its_entries(spark, tmp_path):
+    listed = [entry(1), 7, {"product_id": "2", "success": False}]
+    huge = {"category_id": 5, "products": listed, "notes": ["x" * 10**6] * 140}
+    document = {"start_time": "2026-04-01T10:00:00", "categories": ["no object", huge], "all_products": listed}
+    (tmp_path / "parallel_crawl_results_large.json").write_text(json.dumps(document))
+    files = read_run_files(spark, str(tmp_path))
+
+    expected = [(1, 0, 5, "1", True), (1, 1, 5, None, False), (1, 2, 5, "2", False)]
+    assert tuples(run_documents.category_entries(files).drop("file_name")) == expected
+    assert tuples(run_documents.run_log_rows(files), "categories_crawled") == [("[5]",)]
+
+
 def test_plain_tables_are_continued(spark, raw, tmp_path):
     folder = write_tables(tmp_path / "tables", price_history=[{"id": 40, "product_id": 9, "price": 90}])
     load.update_store(spark, str(raw), folder, latest=True)
@@ -152,6 +177,13 @@ def test_sightings_from_elsewhere_continue_the_ids(spark, store_path):
     assert tuples(store.read("price_history"), "id", "product_id", "crawl_timestamp") == expected
 
 
+def test_a_batch_with_a_key_is_appended_once(spark, store_path):
+    rows, store = frame(spark, "price_history", [{"product_id": 2, "price": 5}]), Store.open(spark, store_path)
+    for key in ("monday", "monday", "tuesday"):
+        store = upkeep.append_sightings(rows, store, "price_history", ["product_id"], batch_key=key)
+    assert prices(store) == [(1, 2, 5.0), (2, 2, 5.0)]
+
+
 def test_repairing_twice_and_compacting_remove_nothing_more(spark, awkward_dir, store_path):
     original = store_from_tables(spark, awkward_dir, store_path)
     repaired, _ = upkeep.repair_replays(Catalog(original.read), original)

@@ -14,7 +14,7 @@ from shelftrace.operators import memo, timeline
 from shelftrace.operators.components import component_roots
 from shelftrace.operators.fixed_effects import day_effects
 from shelftrace.operators.frames import local_rows
-from shelftrace.operators.joins import lookup, upsert
+from shelftrace.operators.joins import grid_join, lookup, upsert
 from shelftrace.operators.ordering import number_rows, top_rows, with_running_totals
 from shelftrace.operators.picks import all_last_per_key, collapse_copies, first_per_key, last_per_key
 from shelftrace.operators.quantiles import QUARTILES, exact_quantiles, focused, quantile_brackets
@@ -110,13 +110,24 @@ def test_upsert_overwrites_with_nulls_too(spark):
     assert tuples(upsert(stored, incoming, ["k"])) == [(1, "kept"), (2, None), (3, "added")]
 
 
+def test_a_grid_join_is_a_left_join(spark):
+    sizes = {1: (40, 40), 2: (600, 0), 3: (1, 700), 4: (900, 2), 5: (2, 2), 6: (1, 0), 7: (0, 300)}
+    left, right = (
+        local_rows(
+            spark, [(key, n) for key, both in sizes.items() for n in range(both[side])], f"key bigint, {name} int"
+        )
+        for side, name in enumerate("ab")
+    )
+    assert tuples(grid_join(left, right, "key", sizes)) == tuples(left.join(right, "key", "left"))
+
+
 def test_a_memo_too_small_for_all_texts_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(memo, "MEMO_TEXTS", 3)
     texts = [None, "", "x" * (memo.MEMO_TEXT_BYTES + 1), *["hot"] * 50, *(f"rare {number}" for number in range(50))]
     rows = local_rows(spark, zip(texts), "text string")
-    lengths = memo.Memo.of(rows, text=F.length)
+    lengths = memo.Memo.of(rows, len(texts), text=F.length)
     result = lengths.recall(rows).select("text", lengths.result("text"))
-    assert "hot" in lengths.common_texts.first().text
+    assert ("hot",) in tuples(lengths.common_texts, "item")
     assert tuples(result) == tuples(rows.select("text", F.length("text")))
 
 

@@ -10,13 +10,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelftrace.errors import DataCheckError
 from shelftrace.functions.json_literals import parse_json_like
 from shelftrace.functions.json_values import parse_json
 from shelftrace.operators.frames import local_rows
 from shelftrace.plans.run_documents import manifest
-from shelftrace.sources import csv_files, large_csv
-from shelftrace.sources.csv_files import read_csv, read_records, split_records, write_csv
+from shelftrace.sources.csv_files import read_csv, split_records, write_csv
+from shelftrace.sources.csv_records import find_records
 from tests.support import at, csv_records, frame, session_settings, tuples
 
 CHARACTERS = [*"\"\",,''\\\\\n\r\t  #a1é☕😀{}[]:\xa0\u2028\0", "\r\n", "None", "\\x", "\\U0001f600"]
@@ -58,24 +57,33 @@ def test_records_split_as_python_wrote_them(spark, records):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("unsplit_bytes", [10**6, 0], ids=["in one task", "in many blocks"])
-def test_files_read_as_python_wrote_them(spark, records, tmp_path, monkeypatch, line_end, unsplit_bytes):
-    path = tmp_path / "texts.csv"
-    records.insert(500, (-1, 'longer than a "block"\n' * 200, None))
-    path.write_text("".join(as_csv(record) + line_end for record in [FIELDS, *records]), "utf-8-sig", newline="")
-
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", unsplit_bytes)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        read = read_records(spark, [str(path)], FIELDS).where("fits")
-        assert tuples(read.withColumn("no", F.col("no").cast("int")), *FIELDS) == sorted(records)
-
-
-def test_a_stray_quote_in_a_large_file_is_reported(spark, tmp_path, monkeypatch):
-    path = tmp_path / "texts.csv"
-    path.write_text('no,name\n1,plain\n2,a 5" screen\n' + "3,plain\n" * 20)
-    monkeypatch.setattr(large_csv, "MAX_RECORD_LINES", 10)
-    with pytest.raises(DataCheckError, match="record 2 of"):
-        large_csv.find_records(spark, [str(path)])
+@pytest.mark.parametrize("block_bytes", ["1m", "2k"], ids=["in one task", "in many blocks"])
+def test_files_read_as_python_wrote_them_and_bad_quotes_cost_no_other_record(
+    spark, records, tmp_path, line_end, block_bytes
+):
+    records.insert(500, (-1, 'longer than a "block"\n' * 400, "and\nanother"))
+    plain, quoted = ["3,plain,x"] * 900, '4,"two\nlines","a, b"'
+    bad = [
+        '1,TV 32" shop,x',
+        *plain,
+        '1,5" and 7",x"',
+        quoted,
+        '2,"never closed,x',
+        *plain,
+        quoted,
+        '2,x,"nor this',
+        *plain,
+    ]
+    texts = {"good.csv": list(map(as_csv, records)), "bad.csv": bad}
+    for name, lines in texts.items():
+        content = "".join(line + line_end for line in [as_csv(FIELDS), *lines])
+        (tmp_path / name).write_text(content, "utf-8-sig", newline="")
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        found = find_records(spark, [str(tmp_path)]).where("record_no > 0")
+    rows = split_records(found, FIELDS).orderBy("record_no").collect()
+    assert {name: [row.record_text for row in rows if row.file_name.endswith(name)] for name in texts} == texts
+    assert [(int(row.no), row.first, row.second) for row in rows if row.file_name.endswith("good.csv")] == records
 
 
 def damaged(dice: random.Random, text: str) -> str:

@@ -15,6 +15,7 @@ from shelftrace import scratch
 from shelftrace.errors import MissingInputError, WriteConflictError
 from shelftrace.operators.frames import local_rows
 from shelftrace.session import configure
+from shelftrace.sources.filesystem import Location
 from shelftrace.sources.store import Append, Replace, Store
 from tests.support import tuples
 
@@ -33,6 +34,34 @@ def test_a_version_keeps_showing_its_own_rows(spark, store):
     assert later.last_id("numbers") == 5
 
 
+@pytest.mark.parametrize("hint", ["1", "", None], ids=["stale", "half written", "missing"])
+def test_the_newest_version_is_found_whatever_the_hint_says(spark, store, hint):
+    later, pointer = store.commit({}).commit({}), Path(store.path, "_versions", "_newest")
+    if hint is None:
+        pointer.unlink()
+    else:
+        Location(spark, str(pointer)).write_text(hint)
+    assert Store.open(spark, store.path) == later
+
+
+def test_calls_to_the_jvm_do_not_grow_with_versions_or_files(spark, store, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(
+        client, "send_command", lambda command, **options: calls.append(command) or send(command, **options)
+    )
+
+    def calls_to_open_and_list() -> int:
+        calls.clear()
+        assert Store.open(spark, store.path).version == len(Location(spark, f"{store.path}/_versions").names("*.json"))
+        return sum(command.startswith("c\n") for command in calls)
+
+    with_one = calls_to_open_and_list()
+    for _ in range(20):
+        store = store.commit({})
+    assert calls_to_open_and_list() == with_one
+
+
 def test_one_failing_table_keeps_the_whole_commit_from_readers(spark, store):
     with pytest.raises(PySparkException):
         store.save(numbers=spark.range(9), other=spark.range(1).select(F.raise_error("lost").cast("int")))

@@ -12,15 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelftrace.errors import MissingInputError
-from shelftrace.jobs.load import QUARANTINE, update_store
+from shelftrace.jobs.load import QUARANTINE, build_store, update_store
 from shelftrace.queries import streams_sql
 from shelftrace.schemas import CATALOG, MEASURED_HISTORIES, REQUEST_KEYS
 from shelftrace.session import run_together
 from shelftrace.sources.filesystem import Location
-from shelftrace.sources.run_files import stream_run_files
 from shelftrace.sources.store import Append, Replace, Store
 from shelftrace.streaming.feeds import JOBS, folder_job, store_job
-from shelftrace.streaming.ingest import ingest_job
+from shelftrace.streaming.ingest import watch_job
 from shelftrace.streaming.sink import StreamJob
 from tests.run_builders import entry, write_run
 from tests.support import arrow_table, assert_same_rows, at, frame, read_rows, run_sql, tuples
@@ -99,7 +98,7 @@ def test_streamed_files_give_the_store_that_loading_them_one_by_one_gives(spark,
     now = at("2026-04-06T12:00")
 
     def job() -> StreamJob:
-        return ingest_job(stream_run_files(spark, str(raw)), now)
+        return watch_job(spark, str(raw), now)
 
     files = [write_run(raw, "2026-04-01T10:00", entry(1, 10, seller=7, followers=1), entry(2, None))]
     stop_at_commit(job(), streamed, published=True)
@@ -115,6 +114,32 @@ def test_streamed_files_give_the_store_that_loading_them_one_by_one_gives(spark,
     assert tuples(store.read("products"), "name") == [("Late",), ("Product 2",)]
 
 
+def test_files_of_one_modification_time_load_by_name_in_batches_of_any_size(spark, tmp_path):
+    for number, tag in enumerate("abcd"):
+        last = write_run(tmp_path / "raw", "2026-04-01T10:00", entry(1, number, name=tag), tag=tag)
+    last.with_name("parallel_crawl_results_empty.json").touch()
+
+    def job(files_per_batch: int | None) -> StreamJob:
+        return watch_job(spark, str(last.parent), files_per_batch=files_per_batch)
+
+    stop_at_commit(job(3), str(tmp_path / "3"), published=True)
+    stores = run_together(spark, lambda size: job(size).catch_up(str(tmp_path / str(size))), (1, 3, None))
+    for store in stores.values():
+        assert tuples(store.read("price_history"), "id", "price") == [(1, 0.0), (2, 1.0), (3, 2.0), (4, 3.0)]
+        assert tuples(store.read("products"), "name") == [("d",)]
+        assert tuples(store.read(QUARANTINE), "file_name") == [("parallel_crawl_results_empty.json",)]
+
+
+def test_a_monitor_refuses_a_source_that_was_built_anew(spark, tmp_path):
+    raw, source = str(write_run(tmp_path / "raw", "2026-04-02T10:00", entry(1)).parent), str(tmp_path / "source")
+    build_store(spark, raw, source)
+    store_job(spark, source, "section_coverage").catch_up(str(tmp_path / "coverage"))
+
+    build_store(spark, raw, source)
+    with pytest.raises(StreamingQueryException, match="built anew"):
+        store_job(spark, source, "section_coverage").catch_up(str(tmp_path / "coverage"))
+
+
 def test_a_store_that_has_lost_its_checkpoint_is_not_resumed(spark, awkward_dir, tmp_path):
     job = folder_job(spark, awkward_dir, "price_drops")
     store = job.catch_up(str(tmp_path / "store"))
