@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.llm.frames import Columns, configure_for_texts, map_batches, settled
 from shelftrace.llm.max_plus import Transfer, best_overhangs, code_points, encode_texts, product, stretch_transfers
-from shelftrace.llm.texts import offsets_of, slices_by_weight, utf8
+from shelftrace.llm.texts import BLOCK_BYTES, offsets_of, slices_by_weight, utf8
 from shelftrace.llm.vocabulary import Vocabulary
 from shelftrace.operators.joins import lookup
 from shelftrace.sources.filesystem import Location
@@ -27,7 +27,6 @@ from shelftrace.sources.filesystem import Location
 # A document of at least twice this many characters is a giant.
 CHUNK_CHARS = 49_152
 
-_BLOCK_BYTES = 4 << 20
 _WORD_END = re.compile(r"[^ ](?= )")
 _LAST_WORD_END = re.compile(r".*[^ ](?= )", re.DOTALL)
 
@@ -40,7 +39,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 
 def _encode_whole(batch: pa.RecordBatch, shared: Broadcast[Vocabulary]) -> Iterator[Columns]:
     vocabulary, texts = shared.value, utf8(batch["text"])
-    for rows in slices_by_weight(np.array([len(text) for text in texts]), _BLOCK_BYTES):
+    for rows in slices_by_weight(np.array([len(text) for text in texts]), BLOCK_BYTES):
         token_ids = encode_texts(vocabulary, [text and vocabulary.prefix.encode() + text for text in texts[rows]])
         round_trip = [decoded == text for decoded, text in zip(vocabulary.decode(token_ids), texts[rows])]
         yield {"doc_id": batch["doc_id"][rows], "token_ids": token_ids, "round_trip": round_trip}
