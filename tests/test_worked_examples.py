@@ -202,3 +202,54 @@ def test_a_listing_ends_at_its_first_missing_page_and_an_entry_without_id_takes_
     )
     outcomes = tuples(responses.fetch_outcomes(stored), "slot", "product_id", "success")
     assert outcomes == [(1, "5", True), (2, None, False), (3, "6", False), (4, "5", True)]
+
+
+def second(number: int) -> datetime:
+    return datetime(2026, 4, 3, 10, 0, number)
+
+
+@pytest.fixture(scope="module")
+def polled(spark):
+    """Run r lists products 5, 6 and 5 among the toys, and 6 is throttled. Run s has no listing page."""
+
+    def answer(at: int, body: object, status: int = 200, run_id: str = "r", **request: object) -> dict:
+        return {"run_id": run_id, "status": status, "body": json.dumps(body), "fetched_at": second(at), **request}
+
+    categories = [{"id": 7, "name": "Toys", "list_order": 1}, {"id": 8, "name": "Books", "list_order": 2}]
+    toys = answer(2, {"data": [{"id": 5}, {"id": 6}, {"id": 5}]}, category_id=7, page=1)
+    not_configured = answer(0, {"data": [{"id": 4}]}, category_id=9, page=1)
+    products = [
+        answer(4, {"id": 5}, product_id="5"),
+        answer(8, {"id": 6}, status=429, product_id="6"),
+        answer(10, {"id": 4}, product_id="4"),
+        answer(30, {"id": 6}, run_id="s", product_id="6"),
+    ]
+    return responses.Responses(
+        frame(spark, "categories", categories),
+        frame(spark, "listing_pages", [toys, toys, not_configured]),
+        frame(spark, "product_responses", products),
+        frame(spark, "follower_responses", [answer(12, {}, seller_id=1)]),
+    )
+
+
+def test_a_category_lasts_until_its_last_listed_product_and_one_without_pages_counts_nothing(polled):
+    stats = responses.category_stats(polled, responses.fetch_outcomes(polled))
+    shown = ("run_id", "category_id", "total", "successful", "failed", "duration", "products_per_second")
+    assert tuples(stats, *shown) == [("r", 7, 3, 2, 1, 6.0, 0.5), ("r", 8, 0, 0, 0, 0.0, 0.0)]
+
+
+def test_a_run_spans_all_of_its_responses_and_needs_a_listing_page(polled):
+    stats = responses.run_stats(polled, responses.fetch_outcomes(polled))
+    counts = ("total_categories", "total_products", "successful_products", "failed_products")
+    shown = ("run_id", "start_time", "end_time", *counts, "duration_seconds", "overall_speed")
+    assert tuples(stats, *shown) == [("r", second(0), second(12), 2, 3, 2, 1, 12.0, 0.25)]
+
+
+def test_a_summary_counts_undated_rows_and_lists_empty_tables(spark):
+    sales = frame(spark, "sales_history", counters((1, 4, 10), (1, 2, 14), (2, None, 5)))
+    tables = {"dated": sales.select("id", "crawl_timestamp"), "empty": sales.select("id").where("false")}
+    summary = profiling.table_summary(tables)
+    assert tuples(summary, *summary.columns) == [
+        ("dated", 3, 2, "id:bigint, crawl_timestamp:timestamp_ntz", noon(2), noon(4)),
+        ("empty", 0, 1, "id:bigint", None, None),
+    ]
