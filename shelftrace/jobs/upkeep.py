@@ -72,7 +72,7 @@ def append_sightings(
     last_id = store.last_id(history)
     sightings = numbered.select((F.col("row_no") + last_id).alias("id"), *values).to(CATALOG[history])
     noted = {_APPENDED_BATCHES: Append(batch)} if batch_key else {}
-    return store.commit({history: Append(sightings, by_day=TIME, last_id=last_id + added), **noted})
+    return store.commit({history: Append(sightings, by_day=TIME, last_id=last_id + added), **noted}).consolidate()
 
 
 def append_run_log(files: DataFrame, store: Store) -> Store:
@@ -81,7 +81,7 @@ def append_run_log(files: DataFrame, store: Store) -> Store:
     numbered, added = number_rows(rows, run_documents.BY_FILE_TIME, "file_no")
     last_id = store.last_id(RUN_LOG)
     logged = numbered.select((F.col("file_no") + last_id).alias("id"), *rows.columns).drop("file_time")
-    return store.commit({RUN_LOG: Append(logged, last_id=last_id + added)})
+    return store.commit({RUN_LOG: Append(logged, last_id=last_id + added)}).consolidate()
 
 
 def append_full_details(files: DataFrame, store: Store, loaded_at: datetime | None = None) -> Store:
@@ -92,7 +92,7 @@ def append_full_details(files: DataFrame, store: Store, loaded_at: datetime | No
     new_files = _not_listed_in(files, store, _FULL_DETAILS_FILES)
     details = staged(rich_details(new_files, time_literal(loaded_at or datetime.now())), "details")
     names = details.select("file_name").distinct()
-    return store.commit({FULL_DETAILS: Append(details), _FULL_DETAILS_FILES: Append(names)})
+    return store.commit({FULL_DETAILS: Append(details), _FULL_DETAILS_FILES: Append(names)}).consolidate()
 
 
 def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, DataFrame]]:

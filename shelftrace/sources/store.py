@@ -38,6 +38,9 @@ _NEWEST = "_newest"
 _DAY = "partition_day"
 _UNPARTITIONED = "all"
 
+# How many appended folders a table, or one day of it, may gather before they are merged.
+MAX_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Change:
@@ -127,9 +130,7 @@ class Store:
         schema = like or StructType.fromJson(self.schemas[table])
         by_day = self.folders.get(table, {})
         wanted = by_day if days is None else [_UNPARTITIONED, *map(date.isoformat, days)]
-        folders = (folder for day in wanted for folder in by_day.get(day, []))
-        paths = [escape_glob(folder if _is_adopted(folder) else f"{self.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
+        return self._read_folders((folder for day in wanted for folder in by_day.get(day, [])), schema)
 
     def last_id(self, table: str) -> int:
         """The greatest ``id`` that the table has given out, 0 if none."""
@@ -177,7 +178,7 @@ class Store:
 
     def commit(self, changes: Changes, counters: Mapping[str, int] | None = None) -> Store:
         """Write the changes, then show them and the new ``counters`` to readers at once. Returns the new version."""
-        attempt = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        attempt = self._new_attempt()
         folders = run_together(self.spark, lambda table: self._write(table, changes[table], attempt), changes)
         counters, schemas = dict(counters or {}), {}
         for table, change in changes.items():
@@ -190,6 +191,40 @@ class Store:
         """Commit the given frames as whole tables. Returns the new version."""
         return self.commit({table: Replace(rows) for table, rows in tables.items()})
 
+    def consolidate(self) -> Store:
+        """Merge the folders of each table, or day of a table, that has over ``MAX_FOLDERS``. No row changes.
+
+        Jobs that append call this after each commit, so that version files and listings grow with the days and not
+        with the commits. Other days and adopted data are not touched. With nothing to merge, nothing is committed.
+        """
+        own = {
+            (table, day): [folder for folder in folders if not _is_adopted(folder)]
+            for table, by_day in self.folders.items()
+            for day, folders in by_day.items()
+        }
+        crowded = [place for place, folders in own.items() if len(folders) > MAX_FOLDERS]
+        if not crowded:
+            return self
+
+        def merge(place: tuple[str, str]) -> str:
+            table, day = place
+            folder = f"{table}/{self._new_attempt()}" + ("" if day == _UNPARTITIONED else f"/{_DAY}={day}")
+            rows = self._read_folders(own[place], StructType.fromJson(self.schemas[table]))
+            rows.write.parquet(f"{self.path}/{folder}")
+            return folder
+
+        folders = {table: dict(by_day) for table, by_day in self.folders.items()}
+        for (table, day), merged in run_together(self.spark, merge, crowded).items():
+            folders[table][day] = [*filter(_is_adopted, folders[table][day]), merged]
+        return self._publish({}, folders, {})
+
+    def _new_attempt(self) -> str:
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [escape_glob(folder if _is_adopted(folder) else f"{self.path}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
+
     def _write(self, table: str, change: Change, attempt: str) -> dict[str, list[str]]:
         folder = f"{table}/{attempt}"
         target = f"{self.path}/{folder}"

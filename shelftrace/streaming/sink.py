@@ -54,7 +54,7 @@ class StreamJob:
     def _commit(self, batch: DataFrame, batch_no: int, store_path: str) -> None:
         store = Store.open(batch.sparkSession, store_path)
         if batch_no > store.counters.get(self._counter, -1):
-            store.commit(self.step(batch, store), {self._counter: batch_no})
+            store.commit(self.step(batch, store), {self._counter: batch_no}).consolidate()
 
 
 def days_in(rows: DataFrame, column: str) -> list[date]:

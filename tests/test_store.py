@@ -121,3 +121,26 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_crowded_days_are_merged_and_adopted_data_stays_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelftrace.sources.store.MAX_FOLDERS", 2)
+    schema = "id bigint, day date"
+    given = local_rows(spark, [(0, FIRST)], schema)
+    given.write.parquet(str(tmp_path / "given"))
+    before = Store.open(spark, str(tmp_path / "store")).adopt({"plain": (str(tmp_path / "given"), given.schema)})
+    for batch in ([(1, FIRST), (2, SECOND), (3, None)], [(4, SECOND), (5, None)], [(6, SECOND), (7, None)]):
+        assert before.consolidate() is before
+        rows = local_rows(spark, batch, schema)
+        before = before.commit({"plain": Append(rows), "daily": Append(rows, by_day="day", last_id=batch[-1][0])})
+
+    after = before.consolidate()
+    assert after == Store.open(spark, before.path)
+    assert after.last_id("daily") == 7
+    assert [len(folders) for folders in after.folders["daily"].values()] == [1, 1, 1]
+    assert after.folders["daily"][FIRST.isoformat()] == before.folders["daily"][FIRST.isoformat()]
+    assert after.folders["plain"]["all"][:-1] == before.folders["plain"]["all"][:1]
+    assert tuples(after.read("daily", days=[SECOND]), "id") == [(2,), (4,), (6,)]
+    for table in ("plain", "daily"):
+        assert tuples(after.read(table), "id", "day") == tuples(before.read(table), "id", "day")
+    assert len(after.unused_folders()) == 5

@@ -146,3 +146,17 @@ def test_a_store_that_has_lost_its_checkpoint_is_not_resumed(spark, awkward_dir,
     copy = shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
     with pytest.raises(MissingInputError, match="is gone"):
         job.catch_up(str(copy))
+
+
+def test_a_watched_store_merges_its_folders_and_its_monitor_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelftrace.sources.store.MAX_FOLDERS", 1)
+    raw, source = tmp_path / "raw", str(tmp_path / "source")
+    for started in ("2026-04-01T10:00", "2026-04-01T11:00"):
+        write_run(raw, started, entry(1, seller=7))
+        store = watch_job(spark, str(raw)).catch_up(source)
+        stepwise = store_job(spark, source, "section_coverage").catch_up(str(tmp_path / "stepwise"))
+
+    assert {len(folders) for by_day in store.folders.values() for folders in by_day.values()} == {1}
+    assert tuples(store.read("price_history"), "id") == [(1,), (2,)]
+    at_once = store_job(spark, source, "section_coverage").catch_up(str(tmp_path / "at_once"))
+    assert_same_rows(stepwise.read("section_coverage"), at_once.read("section_coverage"))
