@@ -115,10 +115,12 @@ def _count_triples(batch: pa.RecordBatch, languages: Sequence[str]) -> Iterator[
 def train_language_model(docs: DataFrame, label: str = "lang", max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Count triples in at most ``max_rows`` documents whose ``label`` names their language.
 
-    Without labels the model knows no language, and finds every text undetermined.
+    A label that is null, blank or no valid UTF-8 names none. Without labels the model knows no language, and finds
+    every text undetermined.
     """
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    sample = settled(labelled_sample(texts, docs, label, max_rows), "language-sample")
+    labels = docs.select("doc_id", F.nullif(F.trim(F.try_validate_utf8(label)), F.lit("")).alias("label"))
+    sample = settled(labelled_sample(texts, labels, "label", max_rows), "language-sample")
     languages = sorted(row.label for row in sample.select("label").distinct().take(MAX_LANGUAGES + 1)) or [UNDETERMINED]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"column {label} names more than {MAX_LANGUAGES} languages")
