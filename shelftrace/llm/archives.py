@@ -42,7 +42,8 @@ def _captures(pages: DataFrame, captured_at: Column) -> DataFrame:
     time = F.coalesce(captured_at.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     # Formatting as CSV is the one way to print a naive time without passing it through the session's zone.
     date = F.to_csv(F.struct(time), {"timestampNTZFormat": _DATE_FORMAT})
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", date.alias("date"), payload.alias("payload"))
+    url = F.make_valid_utf8("url").alias("url")
+    rows = pages.select(F.col("page_id").cast("bigint"), url, date.alias("date"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     name = F.md5(F.to_json(F.struct("page_id", "url", "date", "digest")))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
@@ -91,7 +92,7 @@ def write_archives(
 
     A null html is an empty payload, and a long one is written whole. A null id or url is left out of its record, and a
     null id ranks last. Equal ids are ranked by time and url, and rows that are equal throughout give equal records.
-    Other columns are ignored, and no pages give a folder without records.
+    Invalid UTF-8 in a url is read as U+FFFD. Other columns are ignored, and no pages give a folder without records.
     """
     captures = _captures(pages, F.lit(captured_at)).withColumn("size", F.octet_length("payload"))
     by_payload = captures.where(F.col("size") >= min_revisit_bytes).groupBy("digest")

@@ -23,7 +23,7 @@ from shelftrace.operators.joins import lookup
 
 CAPTURES_PER_RANGE = 50_000
 
-_KEY = ("url_key", "micros", "file", "offset")
+_KEY = ("url_key", "micros", "page_key", "file", "offset")
 _CARRIED = {
     "url_key": "string",
     "captured_at": "timestamp_ntz",
@@ -86,15 +86,17 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def index_captures(records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:
     """The responses and revisits among the ``records`` of ``read_archives``, as the capture history of each address.
 
-    ``position`` counts from 0 in the order of ``url_key``, ``captured_at`` and place in the archives. ``capture_no``
-    counts from 1 among the ``n_captures`` of one ``url_key``. A missing url or time comes first, repeated records are
-    all listed, and no records give no rows.
+    ``position`` counts from 0 in the order of ``url_key``, ``captured_at``, ``page_id`` and only then the place in the
+    archives, so that it does not depend on how pages were dealt to files. ``capture_no`` counts from 1 among the
+    ``n_captures`` of one ``url_key``. A missing url or time comes first and a missing id last. Repeated records are all
+    listed, and no records give no rows.
     """
     captures = records.where(F.col("record_type").isin("response", "revisit")).withColumn(
         "url_key", url_key(F.col("url"))
     )
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("captured_at"))
-    keyed = captures.select(*_CARRIED, F.coalesce(micros, F.lit(-(2**63))).alias("micros"))
+    page_key = F.coalesce("page_id", F.lit(2**63 - 1)).alias("page_key")
+    keyed = captures.select(*_CARRIED, F.coalesce(micros, F.lit(-(2**63))).alias("micros"), page_key)
     place = {"run": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     runs = settled(keyed.sortWithinPartitions(*_KEY).withColumns(place), "capture-runs")
 

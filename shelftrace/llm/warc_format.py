@@ -36,8 +36,11 @@ class Record(NamedTuple):
 
     @property
     def url(self) -> str | None:
-        exact = self.fields.get(EXACT_URI_FIELD.lower())
-        return bytes.fromhex(exact).decode() if exact else self.fields.get("warc-target-uri")
+        """The exact address if the record has a readable one, or else the standard field."""
+        try:
+            return bytes.fromhex(self.fields[EXACT_URI_FIELD.lower()]).decode()
+        except (KeyError, ValueError):
+            return self.fields.get("warc-target-uri")
 
 
 def header_uri(url: str | None) -> str | None:

@@ -72,7 +72,7 @@ def test_the_index_is_ordered_across_ranges_and_locates_each_record(records):
     index = index_captures(records, captures_per_range=9).orderBy("position").collect()
 
     assert [row.position for row in index] == list(range(len(PAGES)))
-    assert index == sorted(index, key=lambda row: (row.url_key, row.captured_at, row.file, row.offset))
+    assert index == sorted(index, key=lambda row: (row.url_key, row.captured_at, row.page_id, row.file, row.offset))
     for history in (list(captures) for _, captures in groupby(index, lambda row: row.url_key)):
         assert [(row.capture_no, row.n_captures) for row in history] == [
             (n + 1, len(history)) for n in range(len(history))
@@ -130,3 +130,10 @@ def test_parts_of_addresses(spark):
         url, url_key(url), domain_of(host_of(url)), suffix_of(host_of(url))
     )
     assert in_any_order(parts.collect()) == in_any_order(expected)
+
+
+def test_a_damaged_exact_address_gives_way_to_the_standard_one():
+    # The damage is made up for the test.
+    fields = {"WARC-Target-URI": "https://site.example/a%20b", "WARC-Target-URI-Hex": "68zz"}
+    (record,) = read_records(compressed_record(fields, b"", 1), compressed=True)
+    assert record.url == "https://site.example/a%20b"
