@@ -18,8 +18,9 @@ Columns = Mapping[str, object]
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
-# A side of a join is broadcast if its rows have been measured at up to this size.
+# A side of a join is broadcast if its rows have been measured at up to this size, which the setting can change.
 MAX_BROADCAST_BYTES = 32 << 20
+BROADCAST_SETTING = "spark.shelftrace.maxBroadcastBytes"
 
 # Spark's default of 64 MiB per Arrow batch is too much for code that holds several arrays per byte of text.
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
@@ -94,7 +95,9 @@ def settled(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int, limit: int | None = None) -> DataFrame:
     """Measure settled ``rows``, and mark them for a broadcast join if they are small or else for a merge join."""
+    if limit is None:
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return rows.hint("broadcast" if size <= limit else "merge")

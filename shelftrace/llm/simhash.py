@@ -22,7 +22,6 @@ from xxhash import xxh64_intdigest
 from shelftrace.llm.bk_tree import BKTree
 from shelftrace.llm.frames import (
     DOCUMENT_KEY,
-    MAX_BROADCAST_BYTES,
     Columns,
     broadcast_if_small,
     document_key,
@@ -116,12 +115,12 @@ def _search_trees(searches: pa.RecordBatch, radius: int) -> Iterator[Columns]:
 
 
 def fingerprint_roots(
-    distinct: DataFrame, radius: int, tree_size: int = TREE_SIZE, broadcast_bytes: int = MAX_BROADCAST_BYTES
+    distinct: DataFrame, radius: int, tree_size: int = TREE_SIZE, broadcast_bytes: int | None = None
 ) -> DataFrame:
     """``(bits, root)`` for distinct fingerprints ``bits``: the least one reachable in steps of ``radius`` bits.
 
     A root itself gets no row. The trees are broadcast to the queries if they measure at most ``broadcast_bytes`` in
-    all. Beyond that each tree is shuffled to its own queries, with the same result.
+    all, by default the session's limit. Beyond that each tree is shuffled to its own queries, with the same result.
     """
     if not 0 <= radius <= 62:
         raise ValueError("the bit distance must lie between 0 and 62")
