@@ -249,6 +249,8 @@ def remove_repeats(
     rows = _join_ranges(keyed_rows(docs), _repeated_ranges(docs, window, group_suffixes), "left")
     # Only the texts that change travel to Python.
     changing = F.when(F.col("ranges").isNotNull(), F.col("row.text"))
-    text = F.coalesce(F.arrow_udf(_cut_out, "binary")(changing, "ranges").cast("string"), "row.text")
+    # The mark keeps a later filter on the text from getting a copy of the call, and a second worker for each task.
+    cut_out = F.arrow_udf(_cut_out, "binary").asNondeterministic()
+    text = F.coalesce(cut_out(changing, "ranges").cast("string"), "row.text")
     removed = F.aggregate("ranges", F.lit(0).cast("bigint"), lambda total, cut: total + cut["last"] - cut["first"] + 1)
     return unpacked(rows, {"text": text, count_as: F.zeroifnull(removed)})

@@ -68,3 +68,9 @@ def test_one_window_in_many_surroundings_is_spread_over_the_groups():
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_filter_on_the_result_does_not_cut_the_texts_again(spark):
+    cleaned = remove_repeats(documents(spark, [(1, prose(1, 30)), (2, prose(1, 30))])).where("text != ''")
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [row.doc_id for row in cleaned.collect()] == [1]
