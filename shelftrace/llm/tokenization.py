@@ -120,7 +120,8 @@ def _encode_giants(giants: DataFrame, shared: Broadcast[Vocabulary], chunk_chars
     schema = "digest string, chunk int, matrix array<double>, overhangs array<int>"
     matrices = map_batches(chunks, partial(_chunk_matrices, shared=shared), schema).groupBy("digest")
     in_order = matrices.agg(F.sort_array(F.collect_list(F.struct("chunk", "matrix", "overhangs"))).alias("chunks"))
-    moves = map_batches(in_order, _scan, "digest string, chunk int, start_move int, end_move int")
+    # Written out, so that no task scans and traces at once, which would keep two workers alive for each core.
+    moves = settled(map_batches(in_order, _scan, "digest string, chunk int, start_move int, end_move int"), "moves")
 
     start, end = F.col("start") + F.col("start_move"), F.col("end") + F.col("end_move")
     moved = chunks.join(moves, ["digest", "chunk"]).withColumn("text", F.col("text").substr(start + 1, end - start))
