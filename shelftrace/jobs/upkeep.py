@@ -98,13 +98,18 @@ def append_full_details(files: DataFrame, store: Store, loaded_at: datetime | No
 def repair_replays(catalog: Catalog, store: Store) -> tuple[Store, dict[str, DataFrame]]:
     """Write the catalog's four histories to ``store`` without the rows that repeat an earlier one but for their id.
 
-    ``store`` may be the catalog's own. Also returns each repaired history with the ``copies`` that a row stands for.
+    They are filed by day, as loads file them, and ``store`` may be the catalog's own. Also returns each repaired
+    history with the ``copies`` that a row stands for.
     """
     collapsed = {history: collapse_copies(rows) for history, rows in catalog.tables(HISTORIES).items()}
     # The ids of removed rows are not given out again.
     last_ids = {history: store.last_id(history) for history in HISTORIES if history in store}
+    # Gathered by run, since every task would otherwise write a small file for every day.
     store = store.commit(
-        {history: Rewrite(rows, last_id=last_ids.get(history), notes=["copies"]) for history, rows in collapsed.items()}
+        {
+            history: Rewrite(rows.hint("rebalance", TIME), by_day=TIME, last_id=last_ids.get(history), notes=["copies"])
+            for history, rows in collapsed.items()
+        }
     )
     repaired = {history: store.read(history, like=rows.schema) for history, rows in collapsed.items()}
 

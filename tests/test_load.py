@@ -195,3 +195,14 @@ def test_repairing_twice_and_compacting_remove_nothing_more(spark, awkward_dir,
         assert compacted.last_id(history) == original.last_id(history)
         assert compacted.read(history).schema == CATALOG[history]
         assert_same_rows(compacted.read(history), repaired.read(history))
+
+
+def test_one_day_of_a_repaired_history_can_be_read_alone(spark, awkward_dir, store_path):
+    original = store_from_tables(spark, awkward_dir, store_path)
+    repaired, _ = upkeep.repair_replays(Catalog(original.read), original)
+    prices = repaired.read("price_history")
+    day = prices.selectExpr("max(CAST(crawl_timestamp AS date))").first()[0]
+
+    of_that_day = prices.where(prices.crawl_timestamp.cast("date") == day)
+    assert 0 < of_that_day.count() < prices.count()
+    assert_same_rows(repaired.read("price_history", days=[day]), of_that_day)
