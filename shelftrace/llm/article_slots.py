@@ -95,15 +95,34 @@ class Profile:
     def repeats(self, child: Profile) -> bool:
         return child.term.occurrences > 1.5 * self.term.occurrences
 
+    @cached_property
+    def places(self) -> dict[str, list[int]]:
+        places: dict[str, list[int]] = {}
+        for place, term in enumerate(self.term.children):
+            places.setdefault(term.signature, []).append(place)
+        return places
+
+    def candidates(self, page: Term) -> list[Term]:
+        """The inner terms that could match those of ``page``, each with the next one to stand for any gap after it.
+
+        They align as all inner terms would, at a cost that does not grow with the host's other layouts.
+        """
+        terms = self.term.children
+        if len(terms) <= 2 * len(page.children):
+            return terms
+        signatures = {part.signature for part in page.children}
+        alike = {place for signature in signatures for place in self.places.get(signature, ())}
+        return [terms[place] for place in sorted(alike | {place + 1 for place in alike}) if place < len(terms)]
+
     def match(self, page: Term) -> list[tuple[Term, Profile]]:
         """Each term inside a page's term with its profile.
 
         A term that the wrapper lacks is judged by this page alone.
         """
-        matched = []
-        for known, part in align(self.term.children, page.children):
+        matched, candidates = [], self.candidates(page)
+        for known, part in align(candidates, page.children):
             if part:
-                known = known or next((term for term in self.children if term.key == part.key), None)
+                known = known or next((term for term in candidates if term.key == part.key), None)
                 matched.append((part, self.children[known] if known else Profile(part)))
         return matched
 

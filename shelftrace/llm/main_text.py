@@ -3,13 +3,13 @@
 Tasks reduce their pages to one expression per host and shape. Those are aligned in levels, each of which merges 64
 groups of the one before, so a host with a third of all pages is shared among thousands of tasks. Shapes meet in a fixed
 order, which makes the wrapper independent of how the pages are partitioned. Each page is then matched against its
-host's wrapper.
+host's wrapper, which holds every term of every page.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,10 +21,11 @@ from shelftrace.llm.addresses import host_of
 from shelftrace.llm.article_slots import Profile, article_text
 from shelftrace.llm.frames import Columns, broadcast_if_small, map_batches, map_partitions, settled, unpacked
 from shelftrace.llm.html_tokens import tokens
-from shelftrace.llm.wrappers import Term, forget_rare_terms, generalise, page_expression
+from shelftrace.llm.wrappers import Term, generalise, page_expression
 
-# A wrapper keeps this many terms. A part of a page that it has forgotten is judged by that page alone.
-MAX_WRAPPER_TERMS = 1_000
+# A wrapper up to this size travels beside each page. A larger one is sent once ahead of each share of its host's pages.
+_INLINE_WRAPPER_BYTES = 64 << 10
+_PAGES_PER_SHARE = 500
 
 _GROUPS_PER_LEVEL = (4096, 64, 1)
 _SCHEMA = "host string, shape bigint, wrapper string"
@@ -40,14 +41,14 @@ def _page_shapes(pages: pa.RecordBatch) -> Iterator[Columns]:
     yield {"host": hosts, "shape": hashes, "wrapper": [wrapper.to_json() for wrapper in shapes.values()]}
 
 
-def _merge_groups(batches: Iterator[pa.RecordBatch], max_terms: int) -> Iterator[Columns]:
+def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One wrapper for each group of sorted rows, of which only two are in memory at a time."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for (host, group), members in groupby(rows, itemgetter("host", "group")):
         wrapper = None
         for _, alike in groupby(members, itemgetter("shape")):
             sample = reduce(generalise, (Term.from_json(row["wrapper"]) for row in alike))
-            wrapper = forget_rare_terms(generalise(wrapper, sample) if wrapper else sample, max_terms)
+            wrapper = generalise(wrapper, sample) if wrapper else sample
         yield {"host": [host], "shape": [group], "wrapper": [wrapper.to_json()]}
 
 
@@ -55,13 +56,13 @@ def _host_and_html() -> list[Column]:
     return [host_of(F.make_valid_utf8("url")).alias("host"), F.make_valid_utf8("html").alias("html")]
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = MAX_WRAPPER_TERMS) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)``, with each wrapper in the form that ``wrappers.Term.from_json`` reads."""
     wrappers = map_batches(pages.select(*_host_and_html()).dropna(), _page_shapes, _SCHEMA)
     for groups in _GROUPS_PER_LEVEL:
         grouped = wrappers.withColumn("group", F.col("shape") % groups).repartition("host", "group")
         in_order = grouped.sortWithinPartitions("host", "group", "shape")
-        wrappers = map_partitions(in_order, partial(_merge_groups, max_terms=max_terms), _SCHEMA)
+        wrappers = map_partitions(in_order, _merge_groups, _SCHEMA)
     return wrappers.select("host", "wrapper")
 
 
@@ -75,6 +76,40 @@ def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _extract_shares(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The text of each page by the last wrapper before it. A row that brings a wrapper gets null."""
+    profile = None
+    for htmls, wrappers in batches:
+        texts = []
+        for html, wrapper in zip(htmls.to_pylist(), wrappers.to_pylist()):
+            if wrapper:
+                profile = Profile(Term.from_json(wrapper))
+            texts.append(None if wrapper else article_text(page_expression(tokens(html or "")), profile))
+        yield pa.array(texts, pa.string())
+
+
+def _texts_by_join(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    matched = rows.join(broadcast_if_small(wrappers, F.octet_length("wrapper") + 128), "host", "left")
+    # Marked so that the optimizer computes the text once, however often later steps name it.
+    text = F.arrow_udf(_extract, "string").asNondeterministic()("html", "wrapper")
+    return matched.select("row", text.alias("text"))
+
+
+def _texts_by_share(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal out each host's pages in shares, at most one for each partition, and head each share with the wrapper."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.least(F.ceil(F.count("*") / _PAGES_PER_SHARE), F.lit(partitions))
+    hosts = settled(rows.groupBy("host").agg(shares.alias("shares")), "host-shares")
+    hosts = broadcast_if_small(hosts, F.octet_length("host") + 128)
+    heads = wrappers.join(hosts, "host").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    dealt = rows.join(hosts, "host").withColumn("share", F.pmod(F.xxhash64("row.url", "html"), F.col("shares")))
+    together = dealt.unionByName(heads, allowMissingColumns=True).repartition("host", "share")
+    in_order = together.sortWithinPartitions("host", "share", F.col("wrapper").isNull())
+    # The mark also keeps the optimizer from dropping the heads before they have been read.
+    text = F.arrow_udf(_extract_shares, "string").asNondeterministic()("html", "wrapper")
+    return in_order.select("row", text.alias("text")).where(F.col("text").isNotNull())
+
+
 def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Every row with its article in column ``text``, by the given ``wrappers`` or by those inferred from these pages.
 
@@ -88,7 +123,12 @@ def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataF
     """
     known = settled(infer_wrappers(pages) if wrappers is None else wrappers, "wrappers")
     rows = pages.select(*_host_and_html(), F.struct("*").alias("row"))
-    matched = rows.join(broadcast_if_small(known, F.octet_length("wrapper") + 128), "host", "left")
-    # Marked so that the optimizer computes the text once, however often later steps name it.
-    text = F.arrow_udf(_extract, "string").asNondeterministic()("html", "wrapper")
-    return unpacked(matched, {"text": text})
+    is_large = F.octet_length("wrapper") > _INLINE_WRAPPER_BYTES
+    large = known.where(is_large)
+    if large.isEmpty():
+        texts = _texts_by_join(rows, known)
+    else:
+        hosts = broadcast_if_small(large.select("host"), F.octet_length("host") + 128)
+        texts = _texts_by_join(rows.join(hosts, "host", "left_anti"), known.where(~is_large))
+        texts = texts.unionByName(_texts_by_share(rows.join(hosts, "host", "left_semi"), large))
+    return unpacked(texts, {"text": F.col("text")})

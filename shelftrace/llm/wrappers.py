@@ -175,13 +175,3 @@ def page_expression(page: Iterable[Token]) -> Term:
         path[-1].link_chars += term.link_chars
     path[0].children = _with_repeats_folded(path[0].children, same_page=True)
     return path[0]
-
-
-def forget_rare_terms(wrapper: Term, max_terms: int) -> Term:
-    """Reduce ``wrapper`` to at most ``max_terms`` terms, those that the most pages have."""
-    terms = list(wrapper.walk())
-    if len(terms) > max_terms:
-        common = set(sorted(terms, key=lambda term: -term.pages)[:max_terms])
-        for term in terms:
-            term.children = [child for child in term.children if child in common]
-    return wrapper

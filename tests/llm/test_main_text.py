@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import reduce
+from string import ascii_lowercase
 
 import pytest
 
 from shelftrace.llm.article_slots import Profile, article_text
 from shelftrace.llm.html_tokens import tokens
 from shelftrace.llm.main_text import infer_wrappers, with_main_text
-from shelftrace.llm.wrappers import Term, forget_rare_terms, generalise, page_expression
+from shelftrace.llm.wrappers import Term, align, generalise, page_expression
 from tests.llm.corpora import CLASHING_NAMES, in_any_order, pages, prose
 
 SIGN_OFF = "Every article ends with this paragraph."
@@ -51,6 +53,13 @@ def made_up_page(layout: str, number: int) -> tuple[str, str]:
     return html, "\n".join([title, *blocks, SIGN_OFF])
 
 
+def themed_page(theme: int, number: int) -> tuple[str, str]:
+    """A page whose class names are those of its theme alone, and its article."""
+    html, article = made_up_page("meaningless-classes", 1000 * theme + number)
+    suffix = "".join(ascii_lowercase[digit] for digit in divmod(theme, 26))
+    return re.sub(r'class="(\w)"', rf'class="\1x{suffix}"', html), article
+
+
 def wrapper_of(*htmls: str) -> Term:
     return reduce(generalise, (page_expression(tokens(html)) for html in htmls))
 
@@ -99,9 +108,9 @@ def test_single_pages_with_careless_markup(html, expected):
     assert text_of(html) == expected
 
 
-def test_parts_that_a_wrapper_has_forgotten_are_still_extracted():
+def test_parts_that_a_wrapper_lacks_are_still_extracted():
     htmls = [f"<article><h1>{n}</h1><p class='{'x' * n}'>text {n}</p></article>" for n in range(1, 40)]
-    wrapper = forget_rare_terms(wrapper_of(*htmls), 10)
+    wrapper = wrapper_of(*htmls[:3])
 
     assert len(list(wrapper.walk())) == 10
     assert [text_of(html, wrapper) for html in htmls] == [f"{n}\ntext {n}" for n in range(1, 40)]
@@ -121,5 +130,34 @@ def test_all_hosts_and_odd_rows_at_once(spark):
     assert dict(infer_wrappers(given).collect()) == dict(infer_wrappers(given.repartition(11)).collect())
 
 
+def test_a_host_with_many_themes_keeps_the_template_of_each(spark):
+    themed = [themed_page(theme, n) for theme in range(60) for n in range(8 if theme else 600)]
+    whole = wrapper_of(*(html for html, _ in themed))
+    profile = Profile(whole)
+    assert len(list(whole.walk())) > 1500
+    assert [article_text(wrapper_of(html), profile) for html, _ in themed] == [article for _, article in themed]
+
+    rows = [(n, f"https://themes.example/{n}", *page) for n, page in enumerate(themed)]
+    rows += [(n, f"https://more.example/{n}", *themed_page(60 + n // 8, n)) for n in range(400)]
+    rows += [(n, f"https://table.example/{n}", *made_up_page("table", n)) for n in range(40)]
+    rows += [rows[0], (None, "https://themes.example/", None, ""), (None, None, "<p>alone", "alone")]
+    extracted = with_main_text(pages(spark, [row[:3] for row in rows]))
+
+    assert in_any_order(extracted.collect()) == in_any_order((*row[:3], *CLASHING_NAMES, row[3]) for row in rows)
+
+
+def test_candidates_align_as_all_siblings_do():
+    chance = random.Random(0)
+
+    def element(size: int) -> Term:
+        names = chance.choices("abcdefghijkl", k=size)
+        return Term("div", "div", children=[Term(name, name + chance.choice(["", ">p"])) for name in names])
+
+    for _ in range(500):
+        wrapper, page = element(40), element(chance.randrange(8))
+        expected = [pair for pair in align(wrapper.children, page.children) if pair[1]]
+        assert [pair for pair in align(Profile(wrapper).candidates(page), page.children) if pair[1]] == expected
+
+
 def test_no_pages_give_no_rows(spark):
     assert with_main_text(pages(spark, [])).collect() == []
