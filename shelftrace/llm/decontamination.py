@@ -3,6 +3,7 @@
 A *mask* such as ``11101011`` hashes the tokens at its ones and ignores those at its zeros. The masks are chosen so that
 wherever the substitutions of an overlap fall, some mask fits between them (Kucherov et al., "Multiseed lossless
 filtration", 2005). Equal seeds of a document and a benchmark item align the two, and the tokens around the hit decide.
+An item too short for those masks is hashed whole, by a mask of as many ones as it has tokens.
 
 The corpus is never shuffled whole. Its seeds first meet a Bloom filter of the benchmark's seeds, which has a fixed
 largest size, and only those that pass go on to the join, each with its few surrounding tokens.
@@ -24,15 +25,23 @@ from shelftrace.llm.frames import DOCUMENT_KEY, broadcast_if_small, document_key
 MAX_FILTER_WORDS = 1 << 22
 
 _FILTER_BITS_PER_SEED = 4
-_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+
+# In scripts without spaces, each character with its marks is a token. So are the signs that Japanese scripts share.
+_UNSPACED_SCRIPTS = """Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet
+    Javanese Balinese""".split()
+_SHARED_SIGNS = r"\u3006\u3031-\u3035\u30fc\uff70\uff9e\uff9f"
+_SCRIPT_CLASSES = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS)
+# All of them lie above U+0DFF, which spares other text the look-up of its script.
+_UNSPACED = rf"[[^\x00-\u0dff]&&[\p{{L}}\p{{N}}]&&[{_SCRIPT_CLASSES}{_SHARED_SIGNS}]]"
+_TOKEN = rf"{_UNSPACED}\p{{M}}*|[[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]+"
 
 
 @dataclass(frozen=True)
 class SeedScheme:
     """An overlap is ``window`` aligned positions of which all but ``substitutions`` hold equal tokens.
 
-    An item that is too short for that overlaps where it occurs whole. One of fewer than ``min_tokens`` tokens is no
-    evidence of anything. Masks that could miss an overlap are refused.
+    An item that is too short for that overlaps where it occurs whole. One of fewer than ``min_tokens`` tokens is
+    found by the hash of all its tokens instead of by the ``masks``. Masks that could miss an overlap are refused.
     """
 
     window: int = 13
@@ -58,28 +67,41 @@ def _ones(mask: str) -> list[int]:
     return [position for position, digit in enumerate(mask) if digit == "1"]
 
 
-def _seeds(texts: DataFrame, carried: Sequence[str], scheme: SeedScheme) -> DataFrame:
-    """A row per position and mask, with its ``seed``, its ``context`` of token hashes, and the text's ``length``."""
-    words = F.array_remove(F.split(F.lower("text"), _SEPARATORS), "")
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
+
+
+def _masks(benchmark: DataFrame, scheme: SeedScheme) -> list[str]:
+    """The scheme's masks, followed by a solid one for each length that a short item has."""
+    lengths = benchmark.select(F.size(_words()).alias("length"))
+    short = lengths.where(F.col("length").between(1, scheme.min_tokens - 1)).distinct()
+    return [*scheme.masks, *sorted("1" * row.length for row in short.collect())]
+
+
+def _seeds(texts: DataFrame, carried: Sequence[str], scheme: SeedScheme, masks: Sequence[str]) -> DataFrame:
+    """A row per position and ``mask``, with its ``seed``, ``context`` of token hashes, and the text's ``length``."""
     # Null tokens equal nothing, so a window may hang over either end of a text.
     margin = F.array_repeat(F.lit(None).cast("bigint"), scheme.window)
-    tokens = F.concat(margin, F.transform(words, lambda word: F.xxhash64(word)), margin)
+    tokens = F.concat(margin, F.transform(_words(), lambda word: F.xxhash64(word)), margin)
     # The generator keeps the optimizer from tokenizing again for each use of the tokens.
     tokenized = texts.select(*carried, F.explode(F.array(tokens)).alias("tokens"))
 
     length = F.size("tokens") - 2 * scheme.window
-    positions = F.sequence(F.lit(scheme.window), length + scheme.lead)
-    placed = tokenized.where(length >= scheme.min_tokens).withColumn("at", F.explode(positions))
-    masked = placed.withColumn("mask", F.explode(F.lit(list(range(len(scheme.masks))))))
+    shortest = min(map(len, masks))
+    positions = F.sequence(F.lit(scheme.window), length + scheme.window - shortest)
+    placed = tokenized.where(length >= shortest).withColumn("at", F.explode(positions))
+    masked = placed.withColumn("mask", F.explode(F.lit(list(range(len(masks))))))
     seeds = [
         F.when(
             F.col("mask") == number, F.xxhash64("mask", *(F.get("tokens", F.col("at") + one) for one in _ones(mask)))
         )
-        for number, mask in enumerate(scheme.masks)
+        for number, mask in enumerate(masks)
     ]
-    fits = F.col("at") + F.get(F.lit([len(mask) for mask in scheme.masks]), "mask") <= length + scheme.window
-    return masked.where(fits).select(
+    span = F.get(F.lit([len(mask) for mask in masks]), "mask")
+    return masked.where(F.col("at") + span <= length + scheme.window).select(
         *carried,
+        "mask",
+        (span == length).alias("whole"),
         length.alias("length"),
         (F.col("at") - scheme.window).alias("position"),
         F.coalesce(*seeds, F.lit(0)).alias("seed"),
@@ -114,12 +136,15 @@ def _equal_tokens(scheme: SeedScheme) -> Column:
 def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     """One row for each document with a verified hit, ready to be joined by the document key."""
     needed = F.least(F.col("length"), F.lit(scheme.window - scheme.substitutions)).alias("needed")
-    item_seeds = _seeds(benchmark.select("item_id", "text"), ["item_id"], scheme)
+    masks = _masks(benchmark, scheme)
+    spaced = F.col("mask") < len(scheme.masks)
+    suits_item = F.when(F.col("length") >= scheme.min_tokens, spaced).otherwise(~spaced & F.col("whole"))
+    item_seeds = _seeds(benchmark.select("item_id", "text"), ["item_id"], scheme, masks).where(suits_item)
     # Items that share a passage, such as a prompt template, answer for it once.
     passages = item_seeds.groupBy("seed", F.col("context").alias("item_context"), needed)
     index = settled(passages.agg(F.min("item_id").alias("item_id")), "benchmark-seeds")
 
-    seeds = _seeds(docs.select(*document_key(), "text"), DOCUMENT_KEY, scheme)
+    seeds = _seeds(docs.select(*document_key(), "text"), DOCUMENT_KEY, scheme, masks)
     hits = _passing_filter(seeds, index).join(broadcast_if_small(index, 8 * F.size("item_context") + 80), "seed")
     found = hits.where(_equal_tokens(scheme) >= F.col("needed")).groupBy(*DOCUMENT_KEY)
     overlaps = found.agg(
@@ -134,12 +159,12 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
     """``(doc_id, contaminated, benchmark_item, first_hit, last_hit)`` for every row of ``docs``.
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters and digits, so case, punctuation
-    and layout hide nothing. A contaminated document gets the smallest item that it overlaps, and the token positions of
-    its first and last verified seed.
+    and layout hide nothing. In scripts without spaces, each character is a token. A contaminated document gets the
+    smallest item that it overlaps, and the token positions of its first and last verified seed.
 
-    Null, empty and very short texts overlap nothing, on either side, and long ones are searched whole. An empty
-    benchmark flags nothing. Rows with null or repeated ids are each judged by their own text, and other columns are
-    ignored.
+    Texts without tokens overlap nothing, on either side, and long ones are searched whole. Any other item counts,
+    however short: one of a single word flags every document with that word. An empty benchmark flags nothing. Rows with
+    null or repeated ids are each judged by their own text, and other columns are ignored.
     """
     judged = docs.select(*document_key(), "doc_id").join(_overlaps(docs, benchmark, scheme), DOCUMENT_KEY, "left")
     contaminated = F.col("first_hit").isNotNull().alias("contaminated")

@@ -31,7 +31,7 @@ def overlaps(text: str | None, item: str | None) -> bool:
         for place in places.get(token, ()):
             diagonals[position - place].append(position)
     needed = min(len(wanted), 11)
-    return len(wanted) >= 9 and any(
+    return bool(wanted) and any(
         b - a < 13 for equal in diagonals.values() for a, b in zip(equal, equal[needed - 1 :])
     )
 
@@ -68,7 +68,7 @@ def test_flags_equal_those_of_every_alignment(spark, corpus, benchmark):
     first_items = [next((item_id for item_id, item in BENCHMARK if overlaps(text, item)), None) for _, text in corpus]
     flagged = flag_contamination(documents(spark, corpus), benchmark).select("doc_id", "contaminated", "benchmark_item")
 
-    assert {0, 1, 2, 6, None} == set(first_items)
+    assert {0, 1, 2, 3, 6, None} == set(first_items)
     expected = [(doc_id, item is not None, item) for (doc_id, _), item in zip(corpus, first_items)]
     assert in_any_order(flagged.collect()) == in_any_order(expected)
 
@@ -78,6 +78,35 @@ def test_clean_rows_stay_with_all_their_columns(spark, corpus, benchmark):
     assert in_any_order(drop_contaminated(documents(spark, corpus), benchmark).collect()) == in_any_order(clean)
 
 
+def items_found(spark, texts: list[str], items: list[str]) -> list[int | None]:
+    benchmark = local_rows(spark, list(enumerate(items)), "item_id bigint, text string")
+    flagged = flag_contamination(documents(spark, list(enumerate(texts))), benchmark)
+    return [row.benchmark_item for row in sorted(flagged.collect())]
+
+
+def test_short_items_are_found_where_they_occur_whole(spark):
+    items = [" ".join(f"item{length}word{n}" for n in range(length)) for length in range(1, 11)]
+    embedded = [f"{prose('before', 20)} {item.upper()}, {prose('after', 20)}" for item in items]
+    changed = [with_replaced(item, (n // 2,)) for n, item in enumerate(items)]
+
+    found = items_found(spark, [*items, *embedded, *changed, "?!"], [*items, "?!"])
+    assert found == [*range(10), *range(10), *[None] * 11]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The items and documents are made up for the test.
+    items = ["小明有三个苹果他吃了一个还剩下几个苹果", "แมวสีดำนอนอยู่บนหลังคาบ้านของฉัน", "コーヒー"]
+    expected = {
+        f"请回答{items[0]}并说明理由": 0,
+        "请回答小明有五个苹果他吃了两个还剩下几个苹果呢": 0,
+        "小明有三个朋友他们今天都去了学校": None,
+        f"เมื่อวาน{items[1]}ทั้งวัน": 1,
+        "朝にコーヒー2杯を飲む": 2,
+        "朝にコピーを取る": None,
+    }
+    assert items_found(spark, list(expected), items) == list(expected.values())
+
+
 def test_empty_tables(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).collect() == []
     assert not flag_contamination(documents(spark, [(1, prose("item", 13))]), benchmark.limit(0)).first().contaminated
