@@ -24,23 +24,34 @@ _HEADLINE_FACTOR = 5
 class Profile:
     """What the counts of a wrapper's term say about it."""
 
-    def __init__(self, term: Term):
+    def __init__(self, term: Term, inner: dict[Term, Profile] | None = None):
+        # Profiles are made from the inside out, since a page can be deeper than the call stack.
+        if inner is None:
+            inner = {}
+            for part in reversed(list(term.walk())[1:]):
+                inner[part] = Profile(part, inner)
         self.term, self.tag = term, term.tag
-        self.children = {child: Profile(child) for child in term.children}
+        self.children = {child: inner[child] for child in term.children}
+        self.content = [child for child in self.children.values() if not child.is_furniture]
+        self.is_template = self._is_template()
+        self.opens_with_template = self._opens_with_template()
+        self.has_headline = self._has_headline()
+        self.has_main = term.signature.endswith(MAIN) or any(child.has_main for child in self.content)
+        self.has_main_tag = self.tag == "main" or any(child.has_main_tag for child in self.children.values())
+        self.own_chars = self._own_chars()
+        self.is_furniture = self._is_furniture()
 
     @cached_property
     def is_prose(self) -> bool:
         return self.tag in PROSE_TAGS or self.tag == SLOT
 
-    @cached_property
-    def is_template(self) -> bool:
+    def _is_template(self) -> bool:
         """Whether no text inside ever changes from page to page."""
         if self.tag == SLOT:
             return self.term.constant is not None and self.term.pages >= _MIN_TEMPLATE_PAGES
         return all(child.is_template for child in self.children.values())
 
-    @cached_property
-    def opens_with_template(self) -> bool:
+    def _opens_with_template(self) -> bool:
         """Whether the first text is a fixed label, as above comments or related links."""
         first = next((child for child in self.children.values() if child.term.chars), None)
         return first.opens_with_template if first else self.is_template
@@ -49,29 +60,18 @@ class Profile:
     def is_links(self) -> bool:
         return 2 * self.term.link_chars > self.term.chars
 
-    @cached_property
-    def has_headline(self) -> bool:
+    def _has_headline(self) -> bool:
         if self.tag == "h1":
             return not self.is_template and not self.is_links
         return any(child.has_headline for child in self.children.values())
 
-    @cached_property
-    def has_main(self) -> bool:
-        return self.term.signature.endswith(MAIN) or any(child.has_main for child in self.content)
-
-    @cached_property
-    def is_furniture(self) -> bool:
+    def _is_furniture(self) -> bool:
         if not self.term.signature.endswith(FURNITURE):
             return False
         frames_page = self.has_headline and (self.has_main or self.weight >= _MIN_ARTICLE_CHARS)
-        return not (frames_page or any(term.tag == "main" for term in self.term.walk()))
-
-    @cached_property
-    def content(self) -> list[Profile]:
-        return [child for child in self.children.values() if not child.is_furniture]
+        return not (frames_page or self.has_main_tag)
 
-    @cached_property
-    def own_chars(self) -> float:
+    def _own_chars(self) -> float:
         """The characters outside links and furniture on all pages. A text that never differs counts once."""
         if self.tag != SLOT:
             return sum(child.own_chars for child in self.content)
@@ -128,12 +128,13 @@ class Profile:
 
 
 def _headlines(page: Term, profile: Profile) -> Iterator[Block]:
-    if profile.tag == "h1":
-        yield from (block for term in page.walk() for block in term.blocks)
-        return
-    for part, known in profile.match(page):
-        if known.has_headline:
-            yield from _headlines(part, known)
+    pending = [(page, profile)]
+    while pending:
+        page, profile = pending.pop()
+        if profile.tag == "h1":
+            yield from (block for term in page.walk() for block in term.blocks)
+        else:
+            pending += [(part, known) for part, known in profile.match(page) if known.has_headline]
 
 
 def _content(page: Term, profile: Profile, varies: bool) -> Iterator[Block]:
@@ -141,16 +142,19 @@ def _content(page: Term, profile: Profile, varies: bool) -> Iterator[Block]:
 
     Fixed text only counts against a box if the article ``varies``.
     """
-    yield from page.blocks
-    for part, known in profile.match(page):
-        boxed = known.tag in ("div", "section") or (
-            known.is_prose and "." in known.term.signature and known.tag != "h1"
-        )
-        minor = 2 * known.own_chars < profile.own_chars
-        if known.is_furniture:
-            yield from _headlines(part, known)
-        elif not (boxed and minor and (known.is_links or (varies and known.opens_with_template))):
-            yield from _content(part, known, varies)
+    pending = [(page, profile)]
+    while pending:
+        page, profile = pending.pop()
+        yield from page.blocks
+        for part, known in profile.match(page):
+            boxed = known.tag in ("div", "section") or (
+                known.is_prose and "." in known.term.signature and known.tag != "h1"
+            )
+            minor = 2 * known.own_chars < profile.own_chars
+            if known.is_furniture:
+                yield from _headlines(part, known)
+            elif not (boxed and minor and (known.is_links or (varies and known.opens_with_template))):
+                pending.append((part, known))
 
 
 def article_text(page: Term, profile: Profile) -> str:
@@ -164,7 +168,10 @@ def article_text(page: Term, profile: Profile) -> str:
         declared = inner.has_main or (inner.has_headline and len(inner.children) > 1)
         spread = 2 * inner.weight < sum(known.weight for _, known in parts)
         in_pieces = profile.repeats(inner) and all(child.is_prose for child in inner.content)
-        if inner.is_prose or (not declared and (spread or in_pieces)):
+        # Blocks whose end tags are missing lie inside each other, and the text begins in the outermost.
+        nested = inner_page.key == page.key and any(part.key == page.key for part in inner_page.children)
+        runs_on = nested and any(known.is_prose and not known.is_template and not known.is_links for _, known in parts)
+        if inner.is_prose or (not declared and (spread or in_pieces or runs_on)):
             break
         if not inner.has_headline:
             beside_headline = any(known.tag == "h1" and known.has_headline for _, known in parts)

@@ -15,9 +15,6 @@ Token = tuple[int, str, int]
 # What a signature ends in if the markup calls its element page furniture, or the main content.
 FURNITURE, MAIN = "!", "*"
 
-# Elements below this depth only part text blocks.
-_MAX_DEPTH = 64
-
 # Elements that hold running text, and those that lay out the page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LIST_TAGS = frozenset("ul ol li dl dt dd".split())
@@ -125,13 +122,11 @@ def tokens(html: str) -> Iterator[Token]:
             ended = open_tags.pop()
             depths[ended] -= 1
             in_link = False
-            if len(open_tags) < _MAX_DEPTH:
-                yield CLOSE, "", 0
+            yield CLOSE, "", 0
             if closing and ended == tag:
                 break
         if not closing:
-            if len(open_tags) < _MAX_DEPTH:
-                yield OPEN, _signature(tag, attribute_text), 0
+            yield OPEN, _signature(tag, attribute_text), 0
             open_tags.append(tag)
             depths[tag] += 1
-    yield from [(CLOSE, "", 0)] * min(len(open_tags), _MAX_DEPTH)
+    yield from [(CLOSE, "", 0)] * len(open_tags)

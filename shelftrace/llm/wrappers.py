@@ -19,6 +19,9 @@ from shelftrace.llm.html_tokens import CLOSE, FURNITURE, MAIN, OPEN, PROSE_TAGS,
 
 SLOT = "#text"
 
+# Work on a term, which yields any work on inner terms that must be done before it goes on.
+Steps = Iterator["Steps"]
+
 # Unnamed layout elements keep their own places among their siblings until this many are alike.
 _MIN_UNNAMED_REPEATS = 4
 
@@ -85,14 +88,15 @@ class Term:
         )
 
     def to_json(self) -> str:
-        return json.dumps(self, default=lambda term: [*(getattr(term, name) for name in _STORED), term.children])
+        """A flat list of the terms in page order, each with its number of children."""
+        return json.dumps([[*(getattr(term, name) for name in _STORED), len(term.children)] for term in self.walk()])
 
     @classmethod
     def from_json(cls, text: str) -> Term:
-        def restored(values: list) -> Term:
-            return cls(*values[:-1], [restored(child) for child in values[-1]])
-
-        return restored(json.loads(text))
+        restored: list[Term] = []
+        for *values, children in reversed(json.loads(text)):
+            restored.append(cls(*values, [restored.pop() for _ in range(children)]))
+        return restored[0]
 
 
 def align(ours: Sequence[Term], theirs: Sequence[Term], by: str = "key") -> Iterator[tuple[Term | None, Term | None]]:
@@ -114,26 +118,33 @@ def align(ours: Sequence[Term], theirs: Sequence[Term], by: str = "key") -> Iter
             yield from [*((term, None) for term in our_part), *((None, term) for term in their_part)]
 
 
-def _with_repeats_folded(siblings: list[Term], same_page: bool) -> list[Term]:
-    """Merge each term into an earlier one of its kind. The stretch between them becomes a repeated group."""
-    if len(siblings) < 2:
-        return siblings
-    alike, places, folded = Counter(term.key for term in siblings), {}, []
-    for term in siblings:
+def _run(steps: Steps) -> None:
+    """Carry out nested work without recursion, since a page can be deeper than the call stack."""
+    pending = [steps]
+    while pending:
+        if inner := next(pending[-1], None):
+            pending.append(inner)
+        else:
+            pending.pop()
+
+
+def _folding_repeats(parent: Term, same_page: bool) -> Steps:
+    """Merge each child into an earlier one of its kind. The stretch between them becomes a repeated group."""
+    alike, places, folded = Counter(term.key for term in parent.children), {}, []
+    for term in parent.children:
         if term.key not in places or (term.key != term.signature and alike[term.key] < _MIN_UNNAMED_REPEATS):
             places[term.key] = len(folded)
             folded.append(term)
             continue
         first, *between = folded[places[term.key] :]
-        generalise(first, term, same_page)
+        yield _generalising(first, term, same_page)
         first.repeated, first.optional = True, first.optional or bool(between)
         for member in between:
             member.repeated = member.tied = member.optional = True
-    return folded
+    parent.children = folded
 
 
-def generalise(wrapper: Term, sample: Term, same_page: bool = False) -> Term:
-    """Change ``wrapper`` so that it also matches all that ``sample`` matches, and return it."""
+def _generalising(wrapper: Term, sample: Term, same_page: bool) -> Steps:
     wrapper.pages += 0 if same_page else sample.pages
     wrapper.occurrences += sample.occurrences
     wrapper.chars += sample.chars
@@ -147,9 +158,18 @@ def generalise(wrapper: Term, sample: Term, same_page: bool = False) -> Term:
     if wrapper.children or sample.children:
         merged = []
         for ours, theirs in align(wrapper.children, sample.children):
-            merged.append(generalise(ours, theirs, same_page) if ours and theirs else ours or theirs)
+            if ours and theirs:
+                yield _generalising(ours, theirs, same_page)
+            merged.append(ours or theirs)
             merged[-1].optional |= not (ours and theirs)
-        wrapper.children = _with_repeats_folded(merged, same_page) if len(merged) > len(wrapper.children) else merged
+        if len(merged) > len(wrapper.children):
+            wrapper.children = merged
+            yield _folding_repeats(wrapper, same_page)
+
+
+def generalise(wrapper: Term, sample: Term, same_page: bool = False) -> Term:
+    """Change ``wrapper`` so that it also matches all that ``sample`` matches, and return it."""
+    _run(_generalising(wrapper, sample, same_page))
     return wrapper
 
 
@@ -162,7 +182,8 @@ def page_expression(page: Iterable[Token]) -> Term:
             continue
         if kind == CLOSE:
             term = path.pop()
-            term.children = _with_repeats_folded(term.children, same_page=True)
+            if len(term.children) > 1:
+                _run(_folding_repeats(term, same_page=True))
             if term.signature not in PROSE_TAGS and term.signature.isalnum():
                 # An unnamed layout element is told from its siblings by what it begins with.
                 beginning = term.children[0].signature if term.children else ""
@@ -173,5 +194,5 @@ def page_expression(page: Iterable[Token]) -> Term:
         path[-1].children.append(term)
         path[-1].chars += term.chars
         path[-1].link_chars += term.link_chars
-    path[0].children = _with_repeats_folded(path[0].children, same_page=True)
+    _run(_folding_repeats(path[0], same_page=True))
     return path[0]

@@ -159,5 +159,29 @@ def test_candidates_align_as_all_siblings_do():
         assert [pair for pair in align(Profile(wrapper).candidates(page), page.children) if pair[1]] == expected
 
 
+def deep_page(depth: int, number: int, frame: str = "article") -> tuple[str, str]:
+    """A page whose blocks are never closed, with furniture at the bottom, and its article."""
+    title, blocks = f"Title {number}", [f"Block {n} of page {number}." for n in range(depth)]
+    furniture = "<nav>Menu</nav><aside>More</aside><div class='ad'>Buy</div><p hidden>No</p><footer>Site</footer>"
+    body = "".join(f"<div><p>{block}</p>" for block in blocks)
+    return f"<{frame}><h1>{title}</h1>{body}{furniture}<p>{SIGN_OFF}", "\n".join([title, *blocks, SIGN_OFF])
+
+
+@pytest.mark.parametrize("frame", ["article", "section"])
+@pytest.mark.parametrize("depth", [10, 70, 5000])
+def test_furniture_is_left_out_at_any_depth(depth, frame):
+    html, article = deep_page(depth, 0, frame)
+    assert text_of(html).split("\n") == article.split("\n")
+
+
+def test_wrappers_are_inferred_at_any_depth(spark):
+    buried = [made_up_page("meaningless-classes", n) for n in range(8)]
+    rows = [(n, "https://buried.example/", "<div>" * 3000 + html, text) for n, (html, text) in enumerate(buried)]
+    rows += [(n, "https://deep.example/", *deep_page(3000 + n, n)) for n in range(4)]
+    extracted = with_main_text(pages(spark, [row[:3] for row in rows])).select("page_id", "url", "text")
+
+    assert in_any_order(extracted.collect()) == in_any_order((*row[:2], row[3]) for row in rows)
+
+
 def test_no_pages_give_no_rows(spark):
     assert with_main_text(pages(spark, [])).collect() == []
