op5_quality_rules: take words out of Arrow in one call

Symptom: The quality rules spent 256 Python CPU seconds per GB of text.
Evidence: A profile put a quarter of the scoring time in to_pylist, which builds an Arrow scalar for every distinct word before it is hashed.
Fix: Convert a block's distinct words to bytes in one call. The hashes are unchanged, also for substring removal, which shares this code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 374 -> 253 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2226 -> 1258 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 229 -> 175 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -113,7 +113,9 @@ class TextBlock:
     @cached_property
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every block."""
-        return np.fromiter(map(xxh3_64_intdigest, self._dictionary.dictionary.to_pylist()), np.uint64)[self.word_codes]
+        # ``to_pylist`` would wrap each word in an Arrow scalar first, which costs several times as much as hashing it.
+        words = self._dictionary.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))[self.word_codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text start."""
