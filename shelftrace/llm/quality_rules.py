op5_quality_rules: sort n-grams within each text

Symptom: The quality rules still spent 189 Python CPU seconds per GB of text.
Evidence: The profile's next largest item was one sort of over a million 64-bit text-and-bucket keys per block, with several 64-bit arrays per byte built to feed it.
Fix: Sort each text's 32-bit buckets on their own, since the texts are already in order. Features and probabilities are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 374 -> 253 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 2226 -> 1258 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 229 -> 175 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.llm.frames import Columns, map_batches, map_groups, settled
 from shelftrace.llm.text_measures import base_counts
-from shelftrace.llm.texts import TextBlock, chain_hashes, run_starts, text_blocks
+from shelftrace.llm.texts import TextBlock, gram_hashes, run_starts, text_blocks
 from shelftrace.llm.training import labelled_sample, logistic
 
 MAX_TRAINING_ROWS = 15_000
@@ -46,24 +46,31 @@ class Thresholds:
     min_probability: float = 0.5
 
 
+def _sorted_buckets(block: TextBlock) -> list[np.ndarray]:
+    """For each text, the buckets of its byte triples, words and word pairs in rising order."""
+    data = block.data.astype(np.uint32)
+    triples = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * _GOLDEN >> 32 - BUCKET_BITS
+    words, pairs = ((gram_hashes(block.word_hashes, width) >> 64 - BUCKET_BITS).astype(np.uint32) for width in (1, 2))
+    texts = []
+    for (start, end), (first, last) in zip(pairwise(block.offsets.tolist()), pairwise(block.word_offsets.tolist())):
+        # The last two triples and the last pair reach into the next text.
+        own = np.concatenate((triples[start : max(end - 2, 0)], words[first:last], pairs[first : max(last - 1, 0)]))
+        own.sort()
+        texts.append(own)
+    return texts
+
+
 def ngram_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows as (text, bucket, value), in that order, of hashed words, word pairs and byte triples.
 
     A value is the root of the bucket's share of the text's n-grams, so all rows have length one, however long the text.
     """
-    data, pairs = block.data.astype(np.uint32), block.window_starts(2)
-    byte_owners = np.repeat(np.arange(len(block)), np.diff(block.offsets))
-    triples = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * _GOLDEN >> 32 - BUCKET_BITS
-    word_grams = np.append(block.word_hashes, chain_hashes(block.word_hashes[pairs], block.word_hashes[pairs + 1]))
-    word_owners = np.append(block.word_owners, block.word_owners[pairs])
-    cells = np.append(
-        (byte_owners[:-2] << BUCKET_BITS | triples)[byte_owners[:-2] == byte_owners[2:]],
-        word_owners << BUCKET_BITS | (word_grams >> 64 - BUCKET_BITS).view(np.int64),
-    )
-    cells.sort()
-    firsts = np.flatnonzero(run_starts(cells))
-    owners, counts = cells[firsts] >> BUCKET_BITS, np.diff(firsts, append=len(cells))
-    return owners, cells[firsts] % (1 << BUCKET_BITS), np.sqrt(counts / np.bincount(owners, counts)[owners])
+    texts = _sorted_buckets(block)
+    buckets, sizes = np.concatenate(texts), np.array([len(own) for own in texts])
+    owners = np.repeat(np.arange(len(block), dtype=np.int32), sizes)
+    firsts = np.flatnonzero(run_starts(owners, buckets))
+    owners, counts = owners[firsts].astype(np.intp), np.diff(firsts, append=len(buckets))
+    return owners, buckets[firsts].astype(np.intp), np.sqrt(counts / sizes[owners])
 
 
 @dataclass(frozen=True)

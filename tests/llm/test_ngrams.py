@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import tracemalloc
+from collections import Counter
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from xxhash import xxh3_64_intdigest
 
-from shelftrace.llm.texts import TextBlock
+from shelftrace.llm.quality_rules import BUCKET_BITS, ngram_features
+from shelftrace.llm.texts import TextBlock, chain_hashes
 from tests.llm.corpora import ODD_TEXTS, prose
 
 BLOCKS = {
@@ -34,3 +39,30 @@ def test_words_do_not_leave_arrow_one_by_one():
 
     assert len(set(block.word_hashes)) == 4
     block._dictionary.dictionary.to_pylist.assert_not_called()
+
+
+def plain_features(text: bytes) -> list[tuple[int, float]]:
+    line, words = text + b"\n", np.array([xxh3_64_intdigest(word) for word in text.split()], np.uint64)
+    triples = (int.from_bytes(line[start : start + 3]) * 0x9E3779B1 % 2**32 for start in range(len(line) - 2))
+    counts = Counter(triple >> 32 - BUCKET_BITS for triple in triples)
+    counts.update(int(gram) >> 64 - BUCKET_BITS for gram in (*words, *chain_hashes(words[:-1], words[1:])))
+    return [(bucket, math.sqrt(count / counts.total())) for bucket, count in sorted(counts.items())]
+
+
+@pytest.mark.parametrize("name", BLOCKS)
+def test_each_text_has_the_features_of_its_own_ngrams(name):
+    block = block_of(BLOCKS[name])
+    expected = [(owner, *feature) for owner, text in enumerate(block.texts) for feature in plain_features(text)]
+    assert list(zip(*ngram_features(block))) == expected
+
+
+def test_counting_ngrams_takes_little_memory_per_byte():
+    block = block_of([prose(seed, 1_000, vocabulary=20) for seed in range(100)])
+    ngram_features(block)
+    tracemalloc.start()
+    try:
+        ngram_features(block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 36 * len(block.data)
